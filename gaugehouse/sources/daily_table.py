@@ -1,0 +1,101 @@
+"""A stored table that is changed day by day rather than rewritten whole."""
+
+from collections.abc import Collection, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from gaugehouse.sources.folders import Folder, finish_publishing, publishing
+from gaugehouse.sources.schemas import READING_KEY, ReadingSpec
+from gaugehouse.sources.tables import DAY_COLUMN, ROWS_PER_FILE, daily_writer, table_path
+
+
+class DailyTable:
+    """Plain Parquet in ``day=`` folders, which follow ``time_column``.
+
+    ``key`` identifies a row. Since a key's rows always fall on one day, a change reads and
+    rewrites only the days it touches. Opening the table completes any interrupted change.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        time_column: str,
+        rows_per_file: int = ROWS_PER_FILE,
+    ):
+        self.spark = spark
+        self.folder = Folder(spark, path)
+        self.schema = schema
+        self.columns = StructType.fromDDL(schema).names
+        self.key = list(key)
+        self.time_column = time_column
+        self.rows_per_file = rows_per_file
+        self.folder.make()
+        finish_publishing(self.folder)
+
+    def is_empty(self) -> bool:
+        """Tell whether no day has been written yet."""
+        return not any(entry.startswith(f"{DAY_COLUMN}=") for entry in self.folder.entries())
+
+    def read(self, days: Collection[date] | None = None, since: date | None = None) -> DataFrame:
+        """Read the whole table, only the given days, or only the days from ``since`` on."""
+        rows = self.spark.read.schema(f"{self.schema}, {DAY_COLUMN} date").parquet(self.folder.path)
+        if days is not None:
+            rows = rows.where(F.col(DAY_COLUMN).isin(list(days)))
+        if since is not None:
+            rows = rows.where(F.col(DAY_COLUMN) >= since)
+        return rows.drop(DAY_COLUMN)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows without looking at the stored ones."""
+        self._writer(rows).mode("append").parquet(self.folder.path)
+
+    def append_missing(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Add the rows, all within ``days``, whose key is not stored. Repeating it adds nothing."""
+        if not self.is_empty():
+            rows = rows.join(self.read(days).select(self.key), self.key, "left_anti")
+        self.append(rows)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, days: Collection[date]) -> None:
+        """Take out the stored rows of ``keys`` and put in ``rows``, all within ``days``."""
+        if not self.is_empty():
+            kept = self.read(days).join(keys.select(self.key), self.key, "left_anti")
+            rows = kept.unionByName(rows.select(self.columns))
+        self.replace_days(rows, days)
+
+    def replace_days(self, rows: DataFrame, days: Collection[date], marker: str | None = None) -> None:
+        """Make ``rows`` the whole content of ``days`` and of the days they fall on.
+
+        ``rows`` may be computed from the table itself. ``marker`` names an empty file that
+        appears in the table's folder together with the change, as proof that it was made.
+        """
+        with publishing(self.spark, self.folder.path) as stage:
+            self._writer(rows).mode("append").parquet(stage)
+            staged = Folder(self.spark, stage)
+            for day in days:
+                staged.make(f"{DAY_COLUMN}={day}")
+            if marker:
+                staged.mark(marker)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.select(self.columns)
+        return daily_writer(rows, self.time_column, self.key, self.rows_per_file)
+
+
+def reading_table(
+    spark: SparkSession, folder: str, spec: ReadingSpec, rows_per_file: int = ROWS_PER_FILE
+) -> DailyTable:
+    """Open a folder's rain or level table, keyed by station and time."""
+    path = table_path(folder, spec.name)
+    return DailyTable(spark, path, spec.schema, READING_KEY, "observed_at", rows_per_file)
+
+
+def days_of(rows: DataFrame, time_column: str) -> list[date]:
+    """List the calendar days on which the rows fall."""
+    days = rows.select(F.col(time_column).cast("date")).dropna().distinct()
+    return sorted(day for (day,) in days.collect())
