@@ -12,7 +12,7 @@ from gaugehouse.functions.clock import HOUR, floor_time, is_on_the_hour
 from gaugehouse.functions.situation import RAIN_READINGS_PER_HOUR
 from gaugehouse.operators.joins import broadcast_if_small, join_dimension
 from gaugehouse.operators.versions import current_readings
-from gaugehouse.sources.schemas import QUALITY_FLAG, RAINFALL, STATION, WATER_LEVEL
+from gaugehouse.sources.schemas import QUALITY_FLAG, RAINFALL, STATION, WATER_LEVEL, TableSpec
 from gaugehouse.sources.tables import Tables
 
 # A day's rain total is trusted when it rests on this many of its 96 quarter hours.
@@ -83,3 +83,9 @@ def full_rain_days(rain: DataFrame) -> DataFrame:
         .where(F.col("reading_count").between(*READINGS_PER_FULL_DAY))
         .drop("reading_count")
     )
+
+
+def stations_in(tables: Tables, lookup: TableSpec, *columns: str) -> DataFrame:
+    """Return the stations whose code is in a lookup, with that code and any other ``columns``."""
+    known = tables[STATION].join(broadcast_if_small(tables[lookup]), lookup.id_column, "left_semi")
+    return known.select("station_id", lookup.id_column, *columns)

@@ -131,6 +131,7 @@ def _report_figures(tables: Tables) -> DataFrame:
             F.count_if(F.col("rows_report") > 1).alias("duplicate_keys"),
             *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts],
         )
+        .withColumn("labels_seen", sum((F.col(label) > 0).cast("bigint") for label in SITUATIONS))
     )
 
 

@@ -1,13 +1,11 @@
 """Searches for what breaks the declared constraints. An empty result means that they hold."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.operators import constraints
 from gaugehouse.operators.frames import stack, stack_labelled
 from gaugehouse.operators.report import situation_report
-from gaugehouse.session import run_together
+from gaugehouse.session import map_together
 from gaugehouse.sources.schemas import WAREHOUSE
 from gaugehouse.sources.tables import Tables
 
@@ -87,11 +85,7 @@ def require_integrity(spark: SparkSession, source: str) -> None:
         check_violations,
         domain_violations,
     )
-    examples = run_together(spark, *[_first_find(search, spark, source) for search in searches])
+    examples = map_together(spark, lambda search: search(spark, source).first(), searches)
     faults = [f"{search.__name__}: {row}" for search, row in zip(searches, examples) if row]
     if faults:
         raise constraints.IntegrityError("; ".join(faults))
-
-
-def _first_find(search: Callable[..., DataFrame], spark: SparkSession, source: str) -> Callable:
-    return lambda: search(spark, source).first()

@@ -1,7 +1,8 @@
 """Session set-up and concurrent submission of independent Spark actions."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,3 +33,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def map_together(spark: SparkSession, action: Callable[..., T], items: Iterable) -> list[T]:
+    """Run one Spark action for each item, side by side."""
+    return run_together(spark, *[partial(action, item) for item in items])

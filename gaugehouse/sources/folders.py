@@ -24,6 +24,10 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._locate(".").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self, name: str) -> str:
+        """Return an entry's absolute path, with the scheme of its file system."""
+        return self._files.makeQualified(self._locate(name)).toString()
+
     def has(self, name: str = ".") -> bool:
         """Tell whether an entry, by default the folder itself, exists."""
         return self._files.exists(self._locate(name))

@@ -67,6 +67,10 @@ class TableSpec:
         """The columns and their types as Spark DDL."""
         return ", ".join(f"{column.name} {column.data_type}" for column in self.fields)
 
+    def type_of(self, name: str) -> str:
+        """The type of the named column."""
+        return self.fields[self.columns.index(name)].data_type
+
     def required_columns(self, strict: bool) -> list[str]:
         """The columns that may not be null under the strict or the standard schema."""
         levels = {Required.ALWAYS, Required.IF_STRICT} if strict else {Required.ALWAYS}

@@ -99,12 +99,6 @@ def write_table(
     writer.parquet(table_path(folder, spec.name))
 
 
-def save(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write rows as a table that the folder does not hold yet, and return them as stored."""
-    rows.write.parquet(table_path(folder, name))
-    return rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name))
-
-
 def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write rows as a table in place of any earlier one, and return them as stored."""
     with publishing(rows.sparkSession, folder) as stage:
