@@ -36,7 +36,7 @@ def scaled_number(text: Column, factor: Column) -> Column:
     a plus sign, an exponent or other digits than 0 to 9 gives null, as does a vast product.
     """
     multiplier = (factor * int(1 / _FACTOR_UNIT)).cast("bigint")
-    unsigned = F.ltrim(text, F.lit("-"))
+    unsigned = F.replace(text, F.lit("-"))
     whole = F.substring_index(unsigned, ".", 1).try_cast("bigint")
     fraction_digits = F.regexp_extract_all(
         F.split_part(unsigned, F.lit("."), F.lit(2)), F.lit("."), 0

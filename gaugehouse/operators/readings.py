@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import HOUR, floor_time, is_on_the_hour
 from gaugehouse.functions.situation import RAIN_READINGS_PER_HOUR
-from gaugehouse.operators.joins import broadcast_if_small, join_dimension
-from gaugehouse.operators.versions import current_readings
+from gaugehouse.operators.frames import stack
+from gaugehouse.operators.joins import broadcast_if_small, join_dimension, join_totals
+from gaugehouse.operators.versions import current_readings, has_key
 from gaugehouse.sources.schemas import QUALITY_FLAG, RAINFALL, STATION, WATER_LEVEL, TableSpec
 from gaugehouse.sources.tables import Tables
 
@@ -85,7 +86,35 @@ def full_rain_days(rain: DataFrame) -> DataFrame:
     )
 
 
+def levels_beside_rain(levels: DataFrame, hourly_rain: DataFrame) -> DataFrame:
+    """Give each station-hour that has either a ``level`` and the ``rain`` of the hour it starts.
+
+    The result is partitioned by station, so windows over it need no further shuffle.
+    """
+    return (
+        stack([levels.withColumnRenamed("observed_at", "report_hour"), hourly_rain])
+        .repartition("station_id")
+        .groupBy("station_id", "report_hour")
+        .agg(
+            F.max("water_level_m_msl").alias("level"),
+            F.max("rainfall_1h_mm").cast("double").alias("rain"),
+        )
+    )
+
+
 def stations_in(tables: Tables, lookup: TableSpec, *columns: str) -> DataFrame:
     """Return the stations whose code is in a lookup, with that code and any other ``columns``."""
     known = tables[STATION].join(broadcast_if_small(tables[lookup]), lookup.id_column, "left_semi")
     return known.select("station_id", lookup.id_column, *columns)
+
+
+def touched_hours(readings: DataFrame) -> DataFrame:
+    """List the station-hours that readings fall in."""
+    hour = floor_time("observed_at", HOUR).alias("report_hour")
+    return readings.where(has_key()).select("station_id", hour).distinct()
+
+
+def within_hours(readings: DataFrame, hours: DataFrame) -> DataFrame:
+    """Keep the readings that fall in the given station-hours."""
+    with_hour = readings.withColumn("report_hour", floor_time("observed_at", HOUR))
+    return join_totals(with_hour, hours, hours.columns, "left_semi").select(readings.columns)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse import defaults
-from gaugehouse.functions.clock import DAY, HOUR, floor_time
+from gaugehouse.functions.clock import DAY
 from gaugehouse.functions.scalars import first_match
 from gaugehouse.operators.constraints import IntegrityError, repeated_keys
 from gaugehouse.operators.frames import stack
-from gaugehouse.operators.joins import join_totals
+from gaugehouse.operators.readings import touched_hours, within_hours
 from gaugehouse.operators.report import STATION_HOUR, current_report, situation_report
-from gaugehouse.operators.versions import has_key, split_by_arrival
+from gaugehouse.operators.versions import split_by_arrival
 from gaugehouse.sources.daily_table import DailyTable, days_of
 from gaugehouse.sources.folders import publishing
 from gaugehouse.sources.schemas import READING_KEY, READINGS, WATER_LEVEL
@@ -85,12 +85,6 @@ def report_incremental_refresh(
     return changes.select(*STATION_HOUR, "change_kind", *WATCHED, "old_situation")
 
 
-def touched_hours(readings: DataFrame) -> DataFrame:
-    """List the station-hours that readings fall in."""
-    hour = floor_time("observed_at", HOUR).alias("report_hour")
-    return readings.where(has_key()).select("station_id", hour).distinct()
-
-
 def refresh_hours(
     stored: DailyTable, tables: Tables, touched: DataFrame, days: Collection[date]
 ) -> DataFrame:
@@ -101,7 +95,7 @@ def refresh_hours(
     """
     if days:
         tables = tables.observed_between(*_span(days))
-    readings = {spec: _within(tables[spec], touched) for spec in READINGS}
+    readings = {spec: within_hours(tables[spec], touched) for spec in READINGS}
     values = F.struct(*[name for name in stored.columns if name not in STATION_HOUR])
     new = current_report(tables.replacing(readings)).select(*STATION_HOUR, values.alias("new"))
     old = (
@@ -172,10 +166,5 @@ def report_backfill(
     )
 
 
-def _within(readings: DataFrame, hours: DataFrame) -> DataFrame:
-    with_hour = readings.withColumn("report_hour", floor_time("observed_at", HOUR))
-    return join_totals(with_hour, hours, STATION_HOUR, "left_semi")
-
-
 def _span(days: Collection[date]) -> tuple[datetime, datetime]:
     return datetime.combine(min(days), time()), datetime.combine(max(days), time()) + DAY

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.aggregates import time_of_peak, varies
 from gaugehouse.functions.clock import HOUR, hour_number
-from gaugehouse.operators.frames import stack
-from gaugehouse.operators.readings import full_rain_hours, good_levels, good_rain
+from gaugehouse.operators.readings import full_rain_hours, good_levels, good_rain, levels_beside_rain
 from gaugehouse.operators.runs import hour_before, timeline
 from gaugehouse.plans.rain.events import split_into_events
 from gaugehouse.sources.tables import Tables
@@ -24,15 +23,8 @@ def rain_to_level_lag(
     Both series meet in one shuffle by station; the lagged pairs are formed and reduced in place.
     """
     tables, level = Tables(spark, source), F.col("level")
-    levels = good_levels(tables).withColumnRenamed("observed_at", "report_hour")
     hours = (
-        stack([levels, full_rain_hours(good_rain(tables))])
-        .repartition("station_id")
-        .groupBy("station_id", "report_hour")
-        .agg(
-            F.max("water_level_m_msl").alias("level"),
-            F.max("rainfall_1h_mm").cast("double").alias("rain"),
-        )
+        levels_beside_rain(good_levels(tables), full_rain_hours(good_rain(tables)))
         .withColumn("rise", (level - hour_before(level, "report_hour")).cast("double"))
         .withColumn("hour", hour_number("report_hour"))
     )

@@ -38,10 +38,20 @@ class DailyTable:
         self.folder.make()
         finish_publishing(self.folder)
 
+    def days(self) -> list[date]:
+        """List the days that have a folder."""
+        folders = [entry.partition("=") for entry in self.folder.entries()]
+        return [date.fromisoformat(day) for column, _, day in folders if column == DAY_COLUMN]
+
     def is_empty(self) -> bool:
         """Tell whether no day has been written yet."""
         return not any(entry.startswith(f"{DAY_COLUMN}=") for entry in self.folder.entries())
 
+    def has_marker(self, marker: str) -> bool:
+        """Tell whether the change that was given this marker has been made."""
+        finish_publishing(self.folder)
+        return self.folder.has(marker)
+
     def read(self, days: Collection[date] | None = None, since: date | None = None) -> DataFrame:
         """Read the whole table, only the given days, or only the days from ``since`` on."""
         rows = self.spark.read.schema(f"{self.schema}, {DAY_COLUMN} date").parquet(self.folder.path)

@@ -104,3 +104,9 @@ def publish(rows: DataFrame, folder: str, name: str) -> DataFrame:
     with publishing(rows.sparkSession, folder) as stage:
         rows.write.parquet(table_path(stage, name))
     return rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name))
+
+
+def publish_batch(rows: DataFrame, folder: str, name: str, batch_id: int) -> None:
+    """Add a stream's batch to a table as a ``batch=`` folder, in place of any earlier attempt."""
+    with publishing(rows.sparkSession, table_path(folder, name)) as stage:
+        rows.write.parquet(f"{stage}/batch={batch_id}")
