@@ -1,4 +1,4 @@
-"""Comparing a job's result with its plain-SQL statement."""
+"""Comparing a job's result with its plain-SQL statement or with expected rows."""
 
 from pathlib import Path
 
@@ -23,6 +23,19 @@ def assert_matches_statement(result: DataFrame, name: str, folder) -> None:
     assert_same_rows(result.toArrow(), query(folder, sql_specs.statement(name)))
 
 
+def assert_has_rows(result: DataFrame, expected: list[dict]) -> None:
+    """Assert that a result is the expected rows, which may carry further keys."""
+    actual = result.toArrow()
+    assert expected, "an empty expectation proves nothing"
+    assert_same_rows(actual, pa.Table.from_pylist(expected, actual.schema))
+
+
+def values(result: DataFrame, *columns: str) -> list:
+    """Return some columns of a result in sorted order: as tuples, or bare if there is one."""
+    rows = result.select(*columns).orderBy(*columns).collect()
+    return [tuple(row) if len(columns) > 1 else row[0] for row in rows]
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Assert equality in any row order: exact, except for the last digits of doubles."""
     assert _columns(actual) == _columns(expected)
