@@ -5,6 +5,7 @@ such times through the session's zone and shift them around a daylight-saving ch
 library uses these expressions instead.
 """
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
@@ -60,6 +61,13 @@ def steps_between(start: Time, end: Time, step: timedelta) -> Column:
     return F.floor(seconds_between(start, end) / step.total_seconds())
 
 
+def count_slots(start: datetime, end: datetime, step: timedelta) -> int:
+    """Return how many slots of length ``step`` begin in the period from ``start`` up to ``end``."""
+    if end <= start:
+        raise ValueError(f"the period from {start} to {end} is empty")
+    return math.ceil((end - start) / step)
+
+
 def hour_number(time: Time) -> Column:
     """Number the clock hours, so that window frames can go by time rather than by row."""
     return steps_between(EPOCH, time, HOUR)

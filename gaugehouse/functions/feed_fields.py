@@ -1,32 +1,43 @@
 """Reading the times and numbers of source files, strictly and exactly."""
 
-from decimal import Decimal
-from string import digits
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.scalars import quotient
+from gaugehouse.functions.scalars import from_units, quotient, to_units
 
+# The letters of a time pattern, and the digits that each stands for.
+_TIME_FIELDS = {
+    "yyyy": "(?<y>(?!0000)[0-9]{4})",
+    "MM": "(?<M>[0-9]{2})",
+    "dd": "(?<d>[0-9]{2})",
+    "HH": "(?<H>[0-9]{2})",
+    "mm": "(?<m>[0-9]{2})",
+    "ss": "(?<s>[0-9]{2})",
+}
 _PLAIN_NUMBER = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
-# Unit factors have four decimals, so a factor is a whole number of these.
-_FACTOR_UNIT = Decimal("0.0001")
+_FACTOR_DECIMALS = 4
+# This many digits times any unit factor still fit a bigint.
+_SHORT_FRACTION = 9
 
 
-def parse_time(text: Column, pattern: Column) -> Column:
-    """Read a time written exactly in a fixed-width pattern such as ``dd/MM/yyyy HH:mm``.
+def time_layout(pattern: Column) -> Column:
+    """Prepare a pattern such as ``dd/MM/yyyy HH:mm`` for :func:`parse_time`, once per feed."""
+    fields = pattern
+    for letters, digits in _TIME_FIELDS.items():
+        fields = F.replace(fields, F.lit(letters), F.lit(rf"\E{digits}\Q"))
+    seconds = F.when(pattern.contains("ss"), ":${s}").otherwise("")
+    return F.struct(
+        F.concat(F.lit(r"(?s)\A(?:\Q"), fields, F.lit(r"\E|.*)\z")).alias("regex"),
+        F.concat(F.lit("${y}-${M}-${d} ${H}:${m}"), seconds).alias("iso_order"),
+    )
 
-    The pattern may differ per row. Any other text, or a time that does not exist, gives null.
-    """
 
-    def part(letters: str) -> Column:
-        start = F.instr(pattern, letters)
-        return F.when(start > 0, F.substring(text, start, len(letters)).try_cast("int")).otherwise(0)
+def parse_time(text: Column, layout: Column) -> Column:
+    """Read a time written exactly in a layout. Other text, or a time that never was, gives null.
 
-    year, month, day, hour, minute, second = map(part, ("yyyy", "MM", "dd", "HH", "mm", "ss"))
-    same_shape = F.translate(text, digits, "0" * 10) == F.translate(pattern, "yMdHms", "0" * 6)
-    moment = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    return F.when(same_shape & (year > 0) & (second < 60), moment)
+    Spark's own parsers either fail the job on bad text or pass through the session's time zone.
+    """
+    return F.regexp_replace(text, layout.regex, layout.iso_order).try_cast("timestamp_ntz")
 
 
 def scaled_number(text: Column, factor: Column) -> Column:
@@ -35,18 +46,22 @@ def scaled_number(text: Column, factor: Column) -> Column:
     Rounding the result to fewer decimals gives what rounding the exact product would. Text with
     a plus sign, an exponent or other digits than 0 to 9 gives null, as does a vast product.
     """
-    multiplier = (factor * int(1 / _FACTOR_UNIT)).cast("bigint")
-    unsigned = F.replace(text, F.lit("-"))
-    whole = F.substring_index(unsigned, ".", 1).try_cast("bigint")
-    fraction_digits = F.regexp_extract_all(
-        F.split_part(unsigned, F.lit("."), F.lit(2)), F.lit("."), 0
-    )
-    carried = F.aggregate(
-        F.reverse(fraction_digits),
+    multiplier, unsigned = to_units(factor, _FACTOR_DECIMALS), F.replace(text, F.lit("-"))
+    whole = F.substring_index(unsigned, ".", 1)
+    from_whole = F.try_multiply(whole.try_cast("bigint"), multiplier)
+    from_fraction = _times_fraction(multiplier, F.substr(unsigned, F.length(whole) + 2))
+    units = F.when(multiplier == 0, 0).otherwise(F.try_add(from_whole, from_fraction))
+    sign = F.when(text.startswith("-"), -1).otherwise(1)
+    return F.when(text.rlike(_PLAIN_NUMBER), from_units(units * sign, _FACTOR_DECIMALS))
+
+
+def _times_fraction(multiplier: Column, digits: Column) -> Column:
+    """Return the whole part of ``multiplier * 0.digits``, by long multiplication if need be."""
+    padded = F.rpad(digits, _SHORT_FRACTION, "0").cast("bigint")
+    at_once = quotient(padded * multiplier, 10**_SHORT_FRACTION)
+    digit_by_digit = F.aggregate(
+        F.split(F.reverse(digits), ""),
         F.lit(0).cast("bigint"),
         lambda carry, digit: quotient(carry + digit.cast("bigint") * multiplier, 10),
     )
-    whole_units = F.when(multiplier == 0, 0).otherwise(F.try_multiply(whole, multiplier))
-    product = F.try_add(whole_units, carried) * F.lit(_FACTOR_UNIT)
-    signed = product * F.when(text.startswith("-"), -1).otherwise(1)
-    return F.when(text.rlike(_PLAIN_NUMBER), signed)
+    return F.when(F.length(digits) <= _SHORT_FRACTION, at_once).otherwise(digit_by_digit)

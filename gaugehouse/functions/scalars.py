@@ -1,6 +1,7 @@
 """Small general-purpose expressions."""
 
 from collections.abc import Mapping
+from decimal import Decimal
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -26,9 +27,20 @@ def quotient(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def to_units(amount: Column, decimals: int) -> Column:
+    """Count a decimal in units of its last place: metres with 3 decimals give millimetres."""
+    return (amount * 10**decimals).cast("bigint")
+
+
+def from_units(units: Column, decimals: int) -> Column:
+    """Undo :func:`to_units`."""
+    return units * F.lit(Decimal(1).scaleb(-decimals))
+
+
 def ascii_upper(text: Column) -> Column:
     """Put the letters a to z in upper case and leave every other character as it is."""
-    return F.translate(text, ascii_lowercase, ascii_uppercase)
+    letter_by_letter = F.translate(text, ascii_lowercase, ascii_uppercase)
+    return F.when(F.length(text) == F.octet_length(text), F.upper(text)).otherwise(letter_by_letter)
 
 
 def clip(value: Column, limit: float) -> Column:

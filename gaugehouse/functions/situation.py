@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.scalars import first_match, is_true
+from gaugehouse.functions.scalars import first_match, from_units, is_true, to_units
 
 # Each label applies when the channel is fuller than this percentage; highest band first.
 BANDS = {"HIGH": 70, "NORMAL": 30, "LOW": 10}
@@ -20,16 +20,18 @@ def usable_value(value: Column, usable: Column) -> Column:
 
 
 def channel_fill(level: Column, riverbed: Column, bank: Column) -> Column:
-    """Return how full the channel is, in unrounded percent; null if it has no height.
+    """Return how full the channel is, in hundredths of a percent; null if it has no height.
 
-    The arithmetic is decimal, because doubles misplace levels that lie exactly on a band's edge.
+    It is one division of whole millimetres. That is exact whenever the result lies on a band's
+    edge or on a rounding tie, as dividing metres would not be, and far cheaper than decimals.
     """
-    return F.try_divide((level - riverbed) * 100, bank - riverbed)
+    return F.try_divide(to_units(level - riverbed, 3) * 10_000, to_units(bank - riverbed, 3))
 
 
 def capacity_percent(fill: Column) -> Column:
-    """Round a channel fill for display, half away from zero; null if it is too large to show."""
-    return fill.try_cast("decimal(8,2)")
+    """Show a channel fill in percent, rounded half away from zero; null if it is too large."""
+    hundredths = (fill + F.signum(fill) / 2).cast("bigint")
+    return from_units(hundredths, 2).try_cast("decimal(8,2)")
 
 
 def datum_mismatch(reported: Column, expected: Column) -> Column:
@@ -39,7 +41,7 @@ def datum_mismatch(reported: Column, expected: Column) -> Column:
 
 def level_band(level: Column, bank: Column, fill: Column, bands: Mapping[str, int] = BANDS) -> Column:
     """Label a trusted level by its unrounded fill. Without a fill it is ``CRITICAL_LOW``."""
-    above = {label: fill > percent for label, percent in bands.items()}
+    above = {label: fill > 100 * percent for label, percent in bands.items()}
     return first_match({"OVER_BANK": level > bank, **above}, otherwise="CRITICAL_LOW")
 
 

@@ -23,10 +23,13 @@ from gaugehouse.sources.workspace import materialize, work_folder
 FORECAST_HOURS = 3
 RISK_HOURS = 6
 FLOOD_HOURS = 2
-# Changes of level between these hours ago: the latest, then one tide, one day and two tides back.
-CHANGE_SPANS = ((0, 1), (1, 2), (2, 3), (3, 6), (9, 12), (21, 24), (22, 25))
+# Changes of level between these hours ago: the latest ones; what came next one tide, one day and
+# two tides back; and the net change over a tide and over a day.
+CHANGE_SPANS = ((0, 1), (1, 2), (2, 3), (3, 6), (9, 12), (21, 24), (22, 25), (0, 12), (0, 24))
+RAIN_HOURS_AGO = (1, 2, 3, 4)
 # Values beyond these are taken for sensor faults and count no more than these.
 MAX_CHANGE_M = 2.0
+MAX_MARGIN_M = 5.0
 MAX_RAIN_MM = 60.0
 LEVEL_NOISE_M = 0.05
 
@@ -37,12 +40,12 @@ def level_forecast(
     """Learn to forecast levels three hours ahead; score the forecasts issued from ``cutoff`` on."""
     level, actual, signals = F.col("level"), F.col("actual_level"), _recent_signals()
     examples = (
-        _every_hour(Tables(spark, source))
+        _hours_in_context(Tables(spark, source))
         .select(
             "station_id",
             "issued_at",
             level,
-            _level_in(FORECAST_HOURS).alias("actual_level"),
+            F.element_at("coming", FORECAST_HOURS).alias("actual_level"),
             learning.feature_array(signals).alias("features"),
             _known_by(cutoff, FORECAST_HOURS).alias("is_training"),
         )
@@ -70,34 +73,28 @@ def over_bank_risk(
     """
     tables, signals = Tables(spark, source), _recent_signals()
     level, bank, coming = F.col("level"), F.col("bank_level_m_msl"), F.col("coming")
-    hours = _every_hour(tables).withColumns(
-        {
-            "signals": learning.feature_array(signals),
-            "rise": F.coalesce(_change(0, 1), F.lit(0.0)),
-            "recent_crest": F.max(level).over(timeline("issued_at").rowsBetween(-24, 0)),
-            "coming": F.array_compact(F.array(*[_level_in(n + 1) for n in range(RISK_HOURS)])),
-        }
-    )
     margin = (bank - level).cast("double") + LEVEL_NOISE_M
-    exposure = [
+    recent_crest = F.greatest(*[_level_ago(earlier) for _, earlier in CHANGE_SPANS])
+    signals += [
         F.log(margin),
-        clip(margin, 5.0),
-        clip(F.col("rise") / margin, 1.0),
-        clip(F.col("recent_crest") - bank, MAX_CHANGE_M),
+        clip(margin, MAX_MARGIN_M),
+        clip(_change(0, 1) / margin, 1.0),
+        clip(recent_crest - bank, MAX_CHANGE_M),
     ]
+    periods = governing_periods(tables[STATION_RULE])
     examples = (
-        join_rules(hours, governing_periods(tables[STATION_RULE]), time="issued_at")
-        .where((level <= bank) & (F.size(coming) == RISK_HOURS))
+        join_rules(_hours_in_context(tables), periods, time="issued_at")
+        .where((level <= bank) & (F.size(F.array_compact(coming)) == RISK_HOURS))
         .select(
             "station_id",
             "issued_at",
             (F.size(F.filter(coming, lambda later: later > bank)) >= FLOOD_HOURS).alias("label"),
-            F.concat("signals", learning.feature_array(exposure)).alias("features"),
+            learning.feature_array(signals).alias("features"),
             _known_by(cutoff, RISK_HOURS).alias("is_training"),
         )
     )
     examples = materialize(examples, "examples")
-    model = learning.fit_classifier(examples, len(signals) + len(exposure))
+    model = learning.fit_classifier(examples, len(signals))
     model = learning.store(spark, model, target or work_folder(spark, "models"), "over_bank_risk")
     return learning.score(model, _issued_from(examples, cutoff)).select(
         "station_id",
@@ -107,35 +104,44 @@ def over_bank_risk(
     )
 
 
-def _every_hour(tables: Tables) -> DataFrame:
-    """Give each station a row for every hour, so that rows back or ahead are hours."""
+def _hours_in_context(tables: Tables) -> DataFrame:
+    """Give each good level the levels and rain of earlier hours, and the ``coming`` levels."""
     series = levels_beside_rain(good_levels(tables), rain_by_hour(good_rain(tables)))
-    return fill_hours(series, "report_hour").select(
-        "station_id",
-        F.col("report_hour").alias("issued_at"),
-        *[F.when(F.col("hours_since") == 0, F.col(name)).alias(name) for name in ("level", "rain")],
+    hours, is_given = timeline("issued_at"), F.col("hours_since") == 0
+    level_hours = sorted({ago for span in CHANGE_SPANS for ago in span})
+    context = {
+        **{f"level_{ago}h_ago": F.lag("metres", ago).over(hours) for ago in level_hours},
+        **{f"rain_{ago}h_ago": F.lag("rain", ago).over(hours) for ago in RAIN_HOURS_AGO},
+        "coming": F.array(*[F.lead("level", ahead + 1).over(hours) for ahead in range(RISK_HOURS)]),
+    }
+    return (
+        fill_hours(series, "report_hour")
+        .withColumnRenamed("report_hour", "issued_at")
+        .withColumns({name: F.when(is_given, F.col(name)) for name in ("level", "rain")})
+        .withColumn("metres", F.col("level").cast("double"))
+        .withColumns(context)
+        .where(F.col("level").isNotNull())
     )
 
 
 def _recent_signals() -> list[Column]:
-    """Describe the hours up to now. This hour's rain is still to fall, so it is left out."""
-    hours, level, rain = timeline("issued_at"), F.col("level"), clip(F.col("rain"), MAX_RAIN_MM)
-    day_mean = F.avg(level.cast("double")).over(hours.rowsBetween(-24, 0))
+    """Describe the hours up to now. This hour's rain is still to fall, so it is left out.
+
+    Rivers fall more steadily than they rise, so the latest falls get weights of their own.
+    """
     return [
         *[_change(*span) for span in CHANGE_SPANS],
         *[F.least(_change(*span), F.lit(0.0)) for span in CHANGE_SPANS[:2]],
-        clip(level - day_mean, MAX_CHANGE_M),
-        *[F.lag(rain, ago).over(hours) for ago in range(1, 5)],
-        F.sum(rain).over(hours.rowsBetween(-12, -1)),
+        *[clip(F.col(f"rain_{ago}h_ago"), MAX_RAIN_MM) for ago in RAIN_HOURS_AGO],
     ]
 
 
-def _change(later_ago: int, earlier_ago: int) -> Column:
-    return clip(_level_in(-later_ago) - _level_in(-earlier_ago), MAX_CHANGE_M)
+def _change(later: int, earlier: int) -> Column:
+    return clip(_level_ago(later) - _level_ago(earlier), MAX_CHANGE_M)
 
 
-def _level_in(hours: int) -> Column:
-    return F.lead("level", hours).over(timeline("issued_at")) if hours else F.col("level")
+def _level_ago(hours: int) -> Column:
+    return F.col(f"level_{hours}h_ago")
 
 
 def _known_by(cutoff: datetime, horizon_hours: int) -> Column:

@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +28,13 @@ def feature_array(features: Iterable[Column]) -> Column:
 
 def fit_median_regression(
     examples: DataFrame, feature_count: int, noise: float
-) -> LinearRegressionModel:
+) -> GeneralizedLinearRegressionModel:
     """Fit for a small absolute error: least squares, then again with large errors played down.
 
     Errors below ``noise`` all weigh the same.
     """
     training = _training_rows(examples, feature_count, prior_labels=[-noise, noise])
-    regression = LinearRegression(featuresCol="vector", regParam=_RIDGE)
+    regression = GeneralizedLinearRegression(featuresCol="vector", regParam=_RIDGE)
     first_fit = regression.fit(training).transform(training)
     weight = 1 / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(noise))
     weighted = first_fit.select("vector", "label", weight.alias("weight"))

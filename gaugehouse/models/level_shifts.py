@@ -2,10 +2,11 @@
 
 A flood can lift a river as fast as a slip, so a jump counts only if three things hold:
 
-- It is *abrupt*: the river carries on at the pace it had before.
-- It *lasts*: the lowest water afterwards has moved the same way, whereas floods drain away.
+- It is *abrupt*: the river carries on at the pace it had before, and the sensor was not stuck.
+- It *lasts*: the lowest water has moved the same way, over the whole record or, since a slip may
+  be repaired, over the hours around it.
 - *Rain does not explain it*. Rain cannot lower a river; a rise after rain, or where rain is not
-  measured, must be abrupt over more hours and match the change of low water closely.
+  measured, must be abrupt over more hours and match the whole record's change of low water.
 
 The test is cautious: a slip in the middle of a flood or of a long outage goes unreported.
 """
@@ -37,7 +38,8 @@ def level_shift_detection(spark: SparkSession, source: str, min_shift_m: float =
     """
     tables, step, rain = Tables(spark, source), F.col("step"), F.col("rain_before_mm")
     size, lasting = F.abs(step), F.try_divide("low_water_change", step)
-    plain = ((step < 0) | (rain < DRY_MM)) & (size > ABRUPTNESS * F.col("bend")) & (lasting > 0.5)
+    holds = F.greatest(lasting, F.try_divide("nearby_change", step)) > 0.5
+    plain = ((step < 0) | (rain < DRY_MM)) & (size > ABRUPTNESS * F.col("bend")) & holds
     despite_rain = (size > ABRUPTNESS * F.col("wide_bend")) & lasting.between(0.85, 1.15)
     series = levels_beside_rain(good_levels(tables), rain_by_hour(good_rain(tables)))
     return (
@@ -93,6 +95,8 @@ def _jumps(levels: DataFrame) -> DataFrame:
     level, gap, pace = F.col("level"), F.col("gap"), F.col("pace")
     earlier = timeline("hour").rowsBetween(Window.unboundedPreceding, -1)
     from_here = timeline(F.desc("hour")).rowsBetween(Window.unboundedPreceding, 0)
+    just_before = timeline("hour").rowsBetween(-MIN_LEVELS_EACH_SIDE, -1)
+    just_after = timeline("hour").rowsBetween(0, MIN_LEVELS_EACH_SIDE - 1)
     paces = [_beside("pace", offset) for offset in (-1, 1, -2, 2)]
     before, after = paces[:2]
     return (
@@ -101,14 +105,16 @@ def _jumps(levels: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "step": (pace - (before + after) / 2) * gap,
+                "was_stuck": (paces[0] == 0) & (paces[2] == 0),
                 "bend": F.abs(after - before) * gap,
                 "wide_bend": (F.greatest(*paces) - F.least(*paces)) * gap,
                 "low_water_change": F.min(level).over(from_here) - F.min(level).over(earlier),
+                "nearby_change": F.min(level).over(just_after) - F.min(level).over(just_before),
                 "earlier_levels": F.count("*").over(earlier),
                 "later_levels": F.count("*").over(from_here),
             }
         )
-        .where(gap <= MAX_GAP_HOURS)
+        .where((gap <= MAX_GAP_HOURS) & ~(F.col("was_stuck") & (F.col("bend") > 0)))
         .where(F.least("earlier_levels", "later_levels") >= MIN_LEVELS_EACH_SIDE)
     )
 

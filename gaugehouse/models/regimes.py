@@ -57,7 +57,8 @@ def _best_clustering(stations: DataFrame, clusters: int) -> KMeansModel:
 
     def fit(seed: int) -> KMeansModel:
         kmeans = KMeans(featuresCol="vector", predictionCol="cluster_no", k=clusters, seed=seed)
-        return kmeans.setMaxIter(100).fit(points)
+        # The default block solver fails when there are fewer different points than clusters.
+        return kmeans.setSolver("row").setMaxIter(100).fit(points)
 
     models = map_together(stations.sparkSession, fit, range(STARTS))
     return min(models, key=lambda model: round(model.summary.trainingCost, 9))

@@ -17,6 +17,14 @@ def stack_labelled(frames: Mapping[str, DataFrame], label: str = "table_name") -
     return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def spread(frame: DataFrame, *key: str) -> DataFrame:
+    """Deal rows that each stand for much work over all shuffle partitions.
+
+    Left to itself, adaptive execution would see how few bytes they are and put them in one task.
+    """
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def merge_figures(frames: Iterable[DataFrame]) -> DataFrame:
     """Merge one-row frames with different columns into a single row."""
     stacked = stack(frames)

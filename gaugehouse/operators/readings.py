@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import HOUR, floor_time, is_on_the_hour
 from gaugehouse.functions.situation import RAIN_READINGS_PER_HOUR
-from gaugehouse.operators.frames import stack
+from gaugehouse.operators.frames import spread, stack
 from gaugehouse.operators.joins import broadcast_if_small, join_dimension, join_totals
 from gaugehouse.operators.versions import current_readings, has_key
 from gaugehouse.sources.schemas import QUALITY_FLAG, RAINFALL, STATION, WATER_LEVEL, TableSpec
@@ -93,7 +93,7 @@ def levels_beside_rain(levels: DataFrame, hourly_rain: DataFrame) -> DataFrame:
     """
     return (
         stack([levels.withColumnRenamed("observed_at", "report_hour"), hourly_rain])
-        .repartition("station_id")
+        .transform(spread, "station_id")
         .groupBy("station_id", "report_hour")
         .agg(
             F.max("water_level_m_msl").alias("level"),

@@ -49,7 +49,8 @@ def fill_hours(series: DataFrame, time: str) -> DataFrame:
     """Repeat each row of an hourly series for the missing hours up to the station's next row.
 
     ``time`` moves on with each repeat. ``hours_since`` counts from the given row, where it is 0,
-    and ``hours_apart`` is the distance between that row and the next.
+    and ``hours_apart`` is the distance between that row and the next. All hours of a station end
+    up in one partition.
     """
     apart = steps_between(time, F.lead(time).over(timeline(time)), HOUR)
     return (

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from gaugehouse import defaults
 from gaugehouse.functions.charsets import try_decode
 from gaugehouse.functions.clock import MINUTE, add_steps
-from gaugehouse.functions.feed_fields import parse_time, scaled_number
+from gaugehouse.functions.feed_fields import parse_time, scaled_number, time_layout
 from gaugehouse.functions.scalars import ascii_upper, first_match, is_true
+from gaugehouse.operators.frames import spread
 from gaugehouse.operators.joins import broadcast_if_small, join_dimension
 from gaugehouse.operators.readings import with_quality
 from gaugehouse.sources.schemas import FEED_MAPPING, QUALITY_FLAG, READINGS, STATION
@@ -57,7 +58,7 @@ def split_files(files: DataFrame, feeds: DataFrame) -> DataFrame:
             "places",
             F.posexplode_outer(staged_blocks).alias("block_no", "block"),
         )
-        .repartition("dataset_id", "block_no")
+        .transform(spread, "dataset_id", "block_no")
         .select("*", F.posexplode_outer("block").alias("offset", "line"))
         .withColumn("line_no", F.coalesce(line_no, F.lit(1)))
         .where(~is_data_line() | (line != ""))
@@ -73,12 +74,13 @@ def type_lines(lines: DataFrame, tables: Tables) -> DataFrame:
 
     A line that cannot be used has a ``reject_reason`` and keeps its text in ``rejected_line``.
     """
+    feeds = tables[FEED_MAPPING].withColumn("time_layout", time_layout(F.col("time_pattern")))
     stations = tables[STATION].groupBy("station_code").agg(F.min("station_id").alias("station_id"))
     text, missing, reason = F.col("value_text"), F.col("is_missing"), F.col("reject_reason")
-    file_time = parse_time(F.col("time_text"), F.col("time_pattern"))
+    file_time = parse_time(F.col("time_text"), F.col("time_layout"))
     clock_lag = defaults.UTC_OFFSET_MINUTES - F.col("utc_offset_minutes")
     typed = (
-        lines.join(broadcast_if_small(tables[FEED_MAPPING]), "feed_code", "left")
+        lines.join(broadcast_if_small(feeds), "feed_code", "left")
         .withColumns(
             {
                 "station_code": ascii_upper(F.col("station_text")),

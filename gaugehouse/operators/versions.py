@@ -1,13 +1,14 @@
 """Choosing between the deliveries of one reading.
 
-A gauge may send a reading twice, or correct it later under a new id. The choice is always an
-aggregate, so each task reduces a key to one row before the shuffle, however often it repeats.
+A gauge may send a reading twice, or correct it later under a new id. Keeping one row per key is
+safe for hot keys: Spark plans a filter on a rank as a partial group limit, so each task passes on
+a single row per key before the shuffle, however often the key repeats.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import wall_clock
@@ -16,12 +17,12 @@ from gaugehouse.sources.schemas import READING_KEY, TableSpec
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's last row by the ``order`` columns, in which nulls come first."""
-    return _one_per_key(rows, key, order, F.max)
+    return _top_per_key(rows, key, [F.desc(name) for name in order])
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's first row by the ``order`` columns, in which nulls come first."""
-    return _one_per_key(rows, key, order, F.min)
+    return _top_per_key(rows, key, [F.asc(name) for name in order])
 
 
 def arrival_order(spec: TableSpec) -> list[str]:
@@ -46,9 +47,7 @@ def split_by_arrival(readings: DataFrame, cutoff: datetime) -> tuple[DataFrame,
     return early, readings.where(received >= wall_clock(cutoff))
 
 
-def _one_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
-) -> DataFrame:
-    ranked = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in key]
-    chosen = rows.groupBy(*key).agg(pick(F.struct(*ranked)).alias("_chosen"))
-    return chosen.select(*key, "_chosen.*").select(rows.columns)
+def _top_per_key(rows: DataFrame, key: Sequence[str], order: list[Column]) -> DataFrame:
+    # Keys end in a time, by which deliveries are nearly sorted already; leading with it sorts fast.
+    rank = F.row_number().over(Window.partitionBy(*reversed(key)).orderBy(order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")

@@ -85,7 +85,8 @@ def require_integrity(spark: SparkSession, source: str) -> None:
         check_violations,
         domain_violations,
     )
-    examples = map_together(spark, lambda search: search(spark, source).first(), searches)
+    found = [search(spark, source).drop("id_count") for search in searches]
+    examples = map_together(spark, lambda violations: violations.first(), found)
     faults = [f"{search.__name__}: {row}" for search, row in zip(searches, examples) if row]
     if faults:
         raise constraints.IntegrityError("; ".join(faults))

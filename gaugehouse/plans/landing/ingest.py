@@ -10,8 +10,8 @@ from gaugehouse.operators.numbering import number_rows
 from gaugehouse.operators.versions import current_readings, last_per_key
 from gaugehouse.plans.landing.manifest import check_claims, file_digests
 from gaugehouse.plans.landing.staging import stage_files
-from gaugehouse.session import map_together
-from gaugehouse.sources.daily_table import days_of, reading_table
+from gaugehouse.session import map_together, run_together
+from gaugehouse.sources.daily_table import DailyTable, days_of, reading_table
 from gaugehouse.sources.landing_zone import landing_tables
 from gaugehouse.sources.quarantine import quarantine_folder
 from gaugehouse.sources.schemas import MANIFEST, RAW_FILE, READING_KEY, READINGS, ReadingSpec
@@ -29,11 +29,12 @@ def landing_ingest(
     tables starts from the source's current readings.
     """
     tables, target = landing_tables(spark, source, landing), target or work_folder(spark, "landing")
-    refused = materialize(refused_files(tables), "refused-files")
-    typed = stage_files(tables[RAW_FILE].join(refused, "dataset_id", "left_anti"), tables, target)
-    publish(stack([refused, staging.unreadable_files(typed)]), quarantine_folder(target), "files")
-    lines = staging.accepted_lines(typed)
-    merges = map_together(spark, lambda spec: merge_landed(lines, tables, target, spec), READINGS)
+    lines, stored = run_together(
+        spark,
+        lambda: _stage_admitted(tables, target),
+        lambda: map_together(spark, lambda spec: (_open_table(tables, target, spec), spec), READINGS),
+    )
+    merges = map_together(spark, lambda table: merge_landed(lines, *table), stored)
     return stack(merges).select(
         "reading_kind",
         *READING_KEY,
@@ -55,11 +56,8 @@ def refused_files(tables: Tables) -> DataFrame:
     )
 
 
-def merge_landed(lines: DataFrame, tables: Tables, target: str, spec: ReadingSpec) -> DataFrame:
+def merge_landed(lines: DataFrame, table: DailyTable, spec: ReadingSpec) -> DataFrame:
     """Merge the accepted lines of one kind into their table, and return them with their action."""
-    table = reading_table(tables.spark, target, spec)
-    if table.is_empty():
-        table.replace_days(current_readings(tables[spec], spec), days=[])
     lines = lines.where(F.col("reading_kind") == spec.kind)
     days = days_of(lines, "observed_at")
     stored = table.read(days).select(*READING_KEY, F.struct(*spec.columns).alias("stored"))
@@ -81,6 +79,20 @@ def merge_landed(lines: DataFrame, tables: Tables, target: str, spec: ReadingSpe
     return compared
 
 
+def _stage_admitted(tables: Tables, target: str) -> DataFrame:
+    refused = materialize(refused_files(tables), "refused-files")
+    typed = stage_files(tables[RAW_FILE].join(refused, "dataset_id", "left_anti"), tables, target)
+    publish(stack([refused, staging.unreadable_files(typed)]), quarantine_folder(target), "files")
+    return staging.accepted_lines(typed)
+
+
+def _open_table(tables: Tables, target: str, spec: ReadingSpec) -> DailyTable:
+    table = reading_table(tables.spark, target, spec)
+    if table.is_empty():
+        table.replace_days(current_readings(tables[spec], spec), days=[])
+    return table
+
+
 def _as_readings(changed: DataFrame, spec: ReadingSpec, first_id: int) -> DataFrame:
     """Give landed values fresh ids, which count down so as to stay clear of the gauges' own.
 

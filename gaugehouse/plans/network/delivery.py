@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse import defaults
-from gaugehouse.functions.clock import EPOCH, add_steps, is_within, seconds_between, steps_between
+from gaugehouse.functions.clock import EPOCH, add_steps, count_slots, is_within, seconds_between, steps_between
 from gaugehouse.operators.frames import stack_labelled
 from gaugehouse.operators.joins import join_dimension
 from gaugehouse.operators.quantiles import holds_percentile, ranked_histogram
@@ -31,7 +31,7 @@ def station_availability(
     for spec in READINGS:
         scores = scores.join(_filled_slots(tables, spec, start, end), "station_id", "left")
         filled = F.coalesce(spec.kind, F.lit(0))
-        percent = filled.cast("decimal(12,0)") * 100 / -((start - end) // spec.cadence)
+        percent = filled.cast("decimal(12,0)") * 100 / count_slots(start, end, spec.cadence)
         slots.append(filled.cast("int").alias(f"{spec.kind}_slots"))
         percents.append(percent.cast("decimal(5,2)").alias(f"{spec.kind}_percent"))
     last_heard = F.greatest(*[f"{spec.kind}_heard" for spec in READINGS]).alias("last_received_at")

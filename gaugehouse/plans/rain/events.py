@@ -10,6 +10,7 @@ from gaugehouse.functions.aggregates import time_of_peak
 from gaugehouse.functions.clock import HOUR, floor_time, hour_number, seconds_between
 from gaugehouse.functions.geo import is_located, map_cell
 from gaugehouse.operators.components import connected_components
+from gaugehouse.operators.joins import join_totals
 from gaugehouse.operators.readings import full_rain_hours, good_rain
 from gaugehouse.operators.runs import number_spells, timeline
 from gaugehouse.plans.rain.totals import RAIN_TOTAL
@@ -67,7 +68,7 @@ def storm_tracks(spark: SparkSession, source: str, heavy_mm: int = 5) -> DataFra
     heavy = materialize(heavy, "heavy-hours")
     first = F.min(F.struct("report_hour", "station_id"))
     return (
-        heavy.join(connected_components(_touching(heavy)), "node", "left")
+        join_totals(heavy, connected_components(_touching(heavy)), ["node"], "left")
         .groupBy(F.coalesce("component", "node").alias("storm"))
         .agg(
             first.report_hour.alias("first_hour"),

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse import defaults
-from gaugehouse.functions.clock import HOUR, QUARTER_HOUR, add_steps, steps_between
+from gaugehouse.functions.clock import HOUR, QUARTER_HOUR, add_steps, count_slots, steps_between
 from gaugehouse.functions.geo import map_cell
 from gaugehouse.functions.scalars import first_match, is_true
 from gaugehouse.functions.situation import usable_value
 from gaugehouse.operators import kernels
+from gaugehouse.operators.frames import spread
 from gaugehouse.operators.readings import full_rain_days, good_rain, rain_by_hour, with_quality
 from gaugehouse.operators.runs import fill_hours
 from gaugehouse.operators.versions import arrival_order
@@ -45,13 +46,9 @@ def rainfall_regular_grid(
             last.rainfall_mm.alias("rainfall_mm"),
         )
     )
-    last_slot = (end - start - HOUR.resolution) // QUARTER_HOUR
-    # Each station grows into many rows, so the stations are dealt out before that.
-    grid = (
-        tables[STATION]
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "station_id")
-        .select("station_id", F.explode(F.sequence(F.lit(0), F.lit(last_slot))).alias("slot"))
-    )
+    every_slot = F.sequence(F.lit(0), F.lit(count_slots(start, end, QUARTER_HOUR) - 1))
+    stations = spread(tables[STATION], "station_id")
+    grid = stations.select("station_id", F.explode(every_slot).alias("slot"))
     usable, rain = F.col("usable_for_report"), F.col("rainfall_mm")
     states = {
         "absent": F.col("reading_count").isNull(),
@@ -85,8 +82,7 @@ def antecedent_rain_index(
         F.coalesce(rain.cast("double"), F.lit(0.0)).alias("rain"),
     )
     return (
-        series.repartition("station_id")
-        .sortWithinPartitions("station_id", "report_hour")
+        series.sortWithinPartitions("station_id", "report_hour")
         .mapInArrow(
             lambda batches: kernels.carry_wetness(decay, ceiling_mm, batches),
             f"{series.schema.toDDL()}, wetness_mm double",

@@ -1,12 +1,12 @@
 """Rain totals over time windows and over basins."""
 
 from datetime import timedelta
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import DAY, EPOCH, HOUR, seconds_between
+from gaugehouse.functions.scalars import from_units, to_units
 from gaugehouse.operators.readings import full_rain_hours, good_rain, stations_in
 from gaugehouse.sources.schemas import BASIN
 from gaugehouse.sources.tables import Tables
@@ -35,13 +35,13 @@ def rolling_rain_totals(spark: SparkSession, source: str) -> DataFrame:
         return F.sum(value).over(block) - F.coalesce(F.sum(value).over(expired), F.lit(0))
 
     totals = {
-        name: (trailing(F.col("hundredths"), length) * F.lit(Decimal("0.01"))).cast(RAIN_TOTAL)
+        name: from_units(trailing(F.col("hundredths"), length), 2).cast(RAIN_TOTAL)
         for name, length in TRAILING_WINDOWS.items()
     }
     return (
         good_rain(Tables(spark, source))
         .withColumn("second", seconds_between(EPOCH, "observed_at"))
-        .withColumn("hundredths", (F.col("rainfall_mm") * 100).cast("bigint"))
+        .withColumn("hundredths", to_units(F.col("rainfall_mm"), 2))
         .select("*", F.posexplode(F.sequence(*block_of)).alias("lent", "block"))
         .withColumns({**totals, "readings_24h": trailing(F.lit(1), DAY)})
         .where("lent = 0")

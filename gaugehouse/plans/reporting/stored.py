@@ -85,6 +85,12 @@ def report_incremental_refresh(
     return changes.select(*STATION_HOUR, "change_kind", *WATCHED, "old_situation")
 
 
+def recompute_hours(tables: Tables, hours: DataFrame) -> DataFrame:
+    """Compute the current report for the given station-hours only."""
+    readings = {spec: within_hours(tables[spec], hours) for spec in READINGS}
+    return current_report(tables.replacing(readings))
+
+
 def refresh_hours(
     stored: DailyTable, tables: Tables, touched: DataFrame, days: Collection[date]
 ) -> DataFrame:
@@ -95,9 +101,8 @@ def refresh_hours(
     """
     if days:
         tables = tables.observed_between(*_span(days))
-    readings = {spec: within_hours(tables[spec], touched) for spec in READINGS}
     values = F.struct(*[name for name in stored.columns if name not in STATION_HOUR])
-    new = current_report(tables.replacing(readings)).select(*STATION_HOUR, values.alias("new"))
+    new = recompute_hours(tables, touched).select(*STATION_HOUR, values.alias("new"))
     old = (
         stored.read(days)
         .join(touched, list(STATION_HOUR), "left_semi")

@@ -1,10 +1,9 @@
 """The distribution of discharge."""
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.scalars import from_units, to_units
 from gaugehouse.operators.joins import join_dimension
 from gaugehouse.operators.quantiles import holds_percentile, ranked_histogram
 from gaugehouse.operators.readings import good_levels, stations_in, usable_only
@@ -18,8 +17,9 @@ QUANTILE_PERCENTS = [5, 50, 95, 99]
 def flow_duration_curve(spark: SparkSession, source: str) -> DataFrame:
     """Give the discharge that each station reaches or exceeds for set shares of the time."""
     flows = good_levels(Tables(spark, source)).where("discharge_cms >= 0")
+    by_station = flows.repartition("station_id")
     return (
-        ranked_histogram(flows.repartition("station_id"), ["station_id"], "discharge_cms", True)
+        ranked_histogram(by_station, ["station_id"], "discharge_cms", descending=True)
         .withColumn("exceedance_percent", F.explode(F.lit(EXCEEDANCE_PERCENTS)))
         .where(holds_percentile(F.col("exceedance_percent")))
         .select(
@@ -43,7 +43,7 @@ def approx_discharge_quantiles(spark: SparkSession, source: str, accuracy: int =
         flows.dropna(subset=["observed_at", "discharge_cms"]), stations_in(tables, BASIN)
     )
     shares = [percent / 100 for percent in QUANTILE_PERCENTS]
-    hundredths = (F.col("discharge_cms") * 100).cast("bigint")
+    hundredths = to_units(F.col("discharge_cms"), 2)
     return (
         flows.withColumn("day", F.col("observed_at").cast("date"))
         .groupingSets([["basin_code", "day"], ["basin_code"]], "basin_code", "day")
@@ -57,6 +57,6 @@ def approx_discharge_quantiles(spark: SparkSession, source: str, accuracy: int =
             F.coalesce(F.col("day").cast("string"), F.lit("all")).alias("period_name"),
             F.lit(QUANTILE_PERCENTS)[F.col("index")].alias("quantile_percent"),
             "reading_count",
-            (F.col("found") * F.lit(Decimal("0.01"))).cast("decimal(10,2)").alias("discharge_cms"),
+            from_units(F.col("found"), 2).cast("decimal(10,2)").alias("discharge_cms"),
         )
     )

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.scalars import first_match
+from gaugehouse.functions.scalars import first_match, from_units, to_units
 from gaugehouse.operators import kernels
 from gaugehouse.operators.joins import join_dimension
 from gaugehouse.operators.readings import good_levels
@@ -14,8 +14,6 @@ from gaugehouse.operators.versions import current_readings
 from gaugehouse.sources.schemas import METRES, STATION, WATER_LEVEL
 from gaugehouse.sources.tables import Tables
 
-MILLIMETRE = Decimal("0.001")
-
 
 def level_sensor_checks(
     spark: SparkSession, source: str, spike_m: Decimal = Decimal("0.5"), stuck_hours: int = 6
@@ -58,7 +56,7 @@ def level_clipped_baseline(spark: SparkSession, source: str, deviations: int = 3
     Stations settle after different numbers of passes, so each is iterated within one task. It
     holds one number per hour of its record.
     """
-    millimetres = (F.col("water_level_m_msl") * 1000).cast("int").alias("millimetres")
+    millimetres = to_units(F.col("water_level_m_msl"), 3).alias("millimetres")
     clipped = (
         good_levels(Tables(spark, source))
         .select("station_id", millimetres)
@@ -76,16 +74,16 @@ def level_clipped_baseline(spark: SparkSession, source: str, deviations: int = 3
         F.col("removed").alias("removed_count"),
         (F.col("mean") / 1000).alias("mean_level"),
         (F.col("deviation") / 1000).alias("stddev_level"),
-        (F.col("lowest") * MILLIMETRE).cast(METRES).alias("min_level"),
-        (F.col("highest") * MILLIMETRE).cast(METRES).alias("max_level"),
+        from_units(F.col("lowest"), 3).cast(METRES).alias("min_level"),
+        from_units(F.col("highest"), 3).cast(METRES).alias("max_level"),
     )
 
 
 def datum_mismatch_runs(spark: SparkSession, source: str) -> DataFrame:
     """Find the stretches in which a station reported levels against another datum than its own."""
     tables = Tables(spark, source)
-    levels = tables[WATER_LEVEL].drop("water_level_m_msl", "discharge_cms", "quality_code")
-    runs = _datum_runs(current_readings(levels, WATER_LEVEL).dropna(subset="vertical_datum"))
+    levels = current_readings(tables[WATER_LEVEL], WATER_LEVEL)
+    runs = _datum_runs(levels.dropna(subset="vertical_datum"))
     datums = tables[STATION].select("station_id", F.col("vertical_datum").alias("station_datum"))
     foreign = F.col("reported_datum") != F.col("station_datum")
     return join_dimension(runs, datums, condition=foreign, spread_by="first_observed_at")

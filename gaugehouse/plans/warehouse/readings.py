@@ -12,9 +12,9 @@ from gaugehouse.operators.frames import stack, stack_labelled
 from gaugehouse.operators.loading import surplus
 from gaugehouse.operators.versions import (
     arrival_order,
-    current_readings,
     first_per_key,
     has_key,
+    last_per_key,
     split_by_arrival,
 )
 from gaugehouse.session import map_together
@@ -118,7 +118,8 @@ def upsert_readings(batch: DataFrame, target: str, spec: ReadingSpec) -> None:
     set_aside(batch.where(~has_key()).withColumn("reason", F.lit("missing_key")), target, spec)
     stored = reading_table(batch.sparkSession, target, spec)
     days = [] if stored.is_empty() else days_of(batch, "observed_at")
-    stored.replace_days(current_readings(stack([stored.read(days), batch]), spec), days)
+    versions = stack([stored.read(days), batch.where(has_key())])
+    stored.replace_days(last_per_key(versions, READING_KEY, arrival_order(spec)), days)
 
 
 def _open_at_cutoff(

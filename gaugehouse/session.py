@@ -12,6 +12,8 @@ T = TypeVar("T")
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression takes longer than planning does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot key's join partition even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

@@ -1,5 +1,6 @@
 """A stored table that is changed day by day rather than rewritten whole."""
 
+import re
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -11,6 +12,8 @@ from gaugehouse.sources.folders import Folder, finish_publishing, publishing
 from gaugehouse.sources.schemas import READING_KEY, ReadingSpec
 from gaugehouse.sources.tables import DAY_COLUMN, ROWS_PER_FILE, daily_writer, table_path
 
+_DAY_FOLDER = re.compile(rf"{DAY_COLUMN}=(\d{{4}}-\d\d-\d\d)")
+
 
 class DailyTable:
     """Plain Parquet in ``day=`` folders, which follow ``time_column``.
@@ -40,12 +43,12 @@ class DailyTable:
 
     def days(self) -> list[date]:
         """List the days that have a folder."""
-        folders = [entry.partition("=") for entry in self.folder.entries()]
-        return [date.fromisoformat(day) for column, _, day in folders if column == DAY_COLUMN]
+        names = [_DAY_FOLDER.fullmatch(entry) for entry in self.folder.entries()]
+        return [date.fromisoformat(name[1]) for name in names if name]
 
     def is_empty(self) -> bool:
         """Tell whether no day has been written yet."""
-        return not any(entry.startswith(f"{DAY_COLUMN}=") for entry in self.folder.entries())
+        return not self.days()
 
     def has_marker(self, marker: str) -> bool:
         """Tell whether the change that was given this marker has been made."""
@@ -63,7 +66,13 @@ class DailyTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
-        self._writer(rows).mode("append").parquet(self.folder.path)
+        self._add(self._writer(rows))
+
+    def log(self, rows: DataFrame) -> None:
+        """Add rows that come roughly in time order, which spares gathering each day first."""
+        day = F.col(self.time_column).cast("date").alias(DAY_COLUMN)
+        writer = rows.select(*self.columns, day).write.partitionBy(DAY_COLUMN)
+        self._add(writer.option("maxRecordsPerFile", self.rows_per_file))
 
     def append_missing(self, rows: DataFrame, days: Collection[date]) -> None:
         """Add the rows, all within ``days``, whose key is not stored. Repeating it adds nothing."""
@@ -92,6 +101,11 @@ class DailyTable:
             if marker:
                 staged.mark(marker)
 
+    def _add(self, writer: DataFrameWriter) -> None:
+        """Append by way of staging: a direct append also commits what a killed job left behind."""
+        with publishing(self.spark, self.folder.path, append=True) as stage:
+            writer.mode("append").parquet(stage)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(self.columns)
         return daily_writer(rows, self.time_column, self.key, self.rows_per_file)

@@ -14,6 +14,8 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 _SWAP_LOCK = RLock()
+# One of these files marks a release as wholly written, and says how it is to be published.
+_REPLACE, _APPEND = "REPLACE", "APPEND"
 
 
 class Folder:
@@ -32,6 +34,10 @@ class Folder:
         """Tell whether an entry, by default the folder itself, exists."""
         return self._files.exists(self._locate(name))
 
+    def has_folder(self, name: str) -> bool:
+        """Tell whether an entry exists and is a folder."""
+        return self._files.isDirectory(self._locate(name))
+
     def entries(self, name: str = ".") -> list[str]:
         """List a folder by name. One that does not exist is empty."""
         listing = self._files.listStatus(self._locate(name)) if self.has(name) else []
@@ -57,12 +63,13 @@ class Folder:
 
 
 @contextmanager
-def publishing(spark: SparkSession, path: str) -> Iterator[str]:
+def publishing(spark: SparkSession, path: str, append: bool = False) -> Iterator[str]:
     """Yield an empty staging folder whose entries afterwards replace their namesakes in ``path``.
 
-    The entries may be tables of a warehouse or days of a table. If the block raises, nothing is
-    replaced. Once it has ended, all entries are: should the application stop between two
-    renames, :func:`finish_publishing` does the rest before the folder is next written.
+    The entries may be tables of a warehouse or days of a table. With ``append``, a folder's files
+    join those of its namesake instead. If the block raises, nothing is published. Once it has
+    ended, everything is: should the application stop between two renames,
+    :func:`finish_publishing` does the rest before the folder is next written.
     """
     folder = Folder(spark, path)
     finish_publishing(folder)
@@ -70,7 +77,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     folder.make(f"{release}/new")
     yield f"{folder.path}/{release}/new"
     with _SWAP_LOCK:
-        folder.mark(f"{release}/READY")
+        folder.mark(f"{release}/{_APPEND if append else _REPLACE}")
         finish_publishing(folder)
 
 
@@ -79,10 +86,18 @@ def finish_publishing(folder: Folder) -> None:
     with _SWAP_LOCK:
         for name in folder.entries("_incoming"):
             release = f"_incoming/{name}"
-            if not folder.has(f"{release}/READY"):
-                continue
-            for entry in folder.entries(f"{release}/new"):
-                if folder.has(entry):
-                    folder.move(entry, f"{release}/old/{entry}")
-                folder.move(f"{release}/new/{entry}", entry)
-            folder.move(release, f"_replaced/{name}")
+            append = folder.has(f"{release}/{_APPEND}")
+            if append or folder.has(f"{release}/{_REPLACE}"):
+                for entry in folder.entries(f"{release}/new"):
+                    _move_in(folder, release, entry, append)
+                folder.move(release, f"_replaced/{name}")
+
+
+def _move_in(folder: Folder, release: str, entry: str, append: bool) -> None:
+    if append and folder.has_folder(entry):
+        for child in folder.entries(f"{release}/new/{entry}"):
+            _move_in(folder, release, f"{entry}/{child}", append)
+        return
+    if folder.has(entry):
+        folder.move(entry, f"{release}/old/{entry}")
+    folder.move(f"{release}/new/{entry}", entry)

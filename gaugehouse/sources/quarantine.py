@@ -1,8 +1,9 @@
 """The quarantine: refused rows, kept whole beside the tables with the ``reason`` why."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from gaugehouse.sources.folders import Folder
+from gaugehouse.sources.folders import Folder, publishing
 from gaugehouse.sources.schemas import TableSpec
 from gaugehouse.sources.tables import table_path
 
@@ -20,8 +21,9 @@ def quarantine_path(folder: str, name: str) -> str:
 def set_aside(refused: DataFrame, folder: str, spec: TableSpec) -> None:
     """Add refused rows to a table's quarantine, each id once however often it is refused."""
     spark, path = refused.sparkSession, quarantine_path(folder, spec.name)
-    refused = refused.distinct()
+    refused = refused.groupBy(refused.columns).agg(F.count("*").alias("row_count"))
     if Folder(spark, path).has():
         held = spark.read.schema(spec.schema).parquet(path)
         refused = refused.join(held, spec.id_column, "left_anti")
-    refused.write.mode("append").parquet(path)
+    with publishing(spark, path, append=True) as stage:
+        refused.write.mode("append").parquet(stage)

@@ -34,7 +34,7 @@ class Tables:
         self._frames = dict(frames or {})
 
     def __getitem__(self, spec: TableSpec) -> DataFrame:
-        return self._scan(spec).select(spec.columns)
+        return self._scan(spec).drop(DAY_COLUMN)
 
     def replacing(self, frames: Mapping[TableSpec, DataFrame]) -> Tables:
         """Return the same tables with some of them swapped for other frames."""

@@ -117,8 +117,9 @@ class HourlyRainfall(StreamJob):
         return self.totals.read()
 
     def _recount(self, arrivals: DataFrame) -> None:
-        days = days_of(arrivals, "observed_at")
-        self.timely.append(arrivals)
+        days, _ = run_together(
+            self.spark, lambda: days_of(arrivals, "observed_at"), lambda: self.timely.log(arrivals)
+        )
         touched = touched_hours(arrivals)
         readings = within_hours(self.timely.read(days), touched).distinct()
         self.totals.replace_keys(touched, hourly_rollup(readings, self.tables[QUALITY_FLAG]), days)
@@ -165,8 +166,11 @@ class HeavyRainWindows(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = days_of(batch, "report_hour")
-        self.peaks.append(self._highest_per_quarter(batch))
+        days, _ = run_together(
+            self.spark,
+            lambda: days_of(batch, "report_hour"),
+            lambda: self.peaks.append(self._highest_per_quarter(batch)),
+        )
         start_days = {day - shift * DAY for day in days for shift in (0, 1)}
         covered_days = {day + shift * DAY for day in start_days for shift in (0, 1)}
         stations = batch.select("station_id").distinct()

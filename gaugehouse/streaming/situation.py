@@ -14,10 +14,10 @@ from gaugehouse.operators.readings import good_levels, in_station_datum, touched
 from gaugehouse.operators.rules import governing_periods, join_rules
 from gaugehouse.operators.runs import timeline
 from gaugehouse.operators.versions import arrival_order, has_key, last_per_key
-from gaugehouse.plans.reporting.stored import current_table, refresh_hours
-from gaugehouse.session import map_together
+from gaugehouse.plans.reporting.stored import current_table, recompute_hours
+from gaugehouse.session import map_together, run_together
 from gaugehouse.sources.daily_table import days_of, reading_table
-from gaugehouse.sources.schemas import QUALITY_FLAG, READING_KEY, READINGS, STATION, STATION_RULE, WATER_LEVEL
+from gaugehouse.sources.schemas import QUALITY_FLAG, READING_KEY, READINGS, STATION, STATION_RULE, WATER_LEVEL, ReadingSpec
 from gaugehouse.sources.tables import Tables
 from gaugehouse.sources.workspace import materialize
 from gaugehouse.streaming.job import StreamJob
@@ -59,15 +59,17 @@ class LiveReport(StreamJob):
         return stack_labelled({"rain": rain, "level": hourly_levels}, "kind").where(has_key())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        map_together(
+        def log(spec: ReadingSpec) -> None:
+            self.logs[spec].log(batch.where(F.col("kind") == spec.kind))
+
+        touched, _ = run_together(
             self.spark,
-            lambda spec: self.logs[spec].append(batch.where(F.col("kind") == spec.kind)),
-            READINGS,
+            lambda: materialize(touched_hours(batch), "touched-hours"),
+            lambda: map_together(self.spark, log, READINGS),
         )
-        touched = materialize(touched_hours(batch), "touched-hours")
         days = days_of(touched, "report_hour")
-        logged = self.tables.replacing({spec: log.read(days) for spec, log in self.logs.items()})
-        refresh_hours(self.report, logged, touched, days)
+        logged = self.tables.replacing({spec: self.logs[spec].read(days) for spec in READINGS})
+        self.report.replace_keys(touched, recompute_hours(logged, touched), days)
 
     def result(self) -> DataFrame:
         return self.report.read().drop("discharge_cms")
@@ -92,9 +94,10 @@ class SituationBoard(StreamJob):
 
     def prepare(self, levels: DataFrame) -> DataFrame:
         usable = usable_only(levels.where(has_key()), self.tables[QUALITY_FLAG])
-        order = ["observed_at", *arrival_order(WATER_LEVEL)]
+        newest = F.max(F.struct("observed_at", *arrival_order(WATER_LEVEL), "water_level_m_msl"))
         trusted = in_station_datum(usable, self.tables[STATION])
-        return last_per_key(trusted.select("station_id", *order, "water_level_m_msl"), ["station_id"], order)
+        board = trusted.groupBy("station_id").agg(newest.alias("newest"))
+        return board.select("station_id", "newest.*")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         level, bank = F.col("water_level_m_msl"), F.col("bank_level_m_msl")
@@ -105,7 +108,7 @@ class SituationBoard(StreamJob):
                 "water_situation": F.when(F.col("effective_from").isNotNull(), band),
             }
         )
-        rows = stack([self.board.read(), judged.select(*self.board.columns, F.lit(True).alias("fresh"))])
+        rows = stack([self.board.read(), judged.withColumn("fresh", F.lit(True))])
         self.board.replace_days(last_per_key(rows, ["station_id"], ["fresh"]), self.board.days())
 
     def result(self) -> DataFrame:
@@ -124,7 +127,7 @@ class OverBankAlerts(StreamJob):
     def __init__(self, tables: Tables, target: str | None = None):
         super().__init__(tables, target)
         self.periods = materialize(governing_periods(tables[STATION_RULE]), "rule-periods")
-        self.log = reading_table(self.spark, self.target, WATER_LEVEL)
+        self.levels = reading_table(self.spark, self.target, WATER_LEVEL)
         self.alerts = self.daily_table(
             "over_bank_alerts",
             "station_id bigint, observed_at timestamp_ntz, alert_kind string, "
@@ -137,16 +140,17 @@ class OverBankAlerts(StreamJob):
         return levels.where(has_key() & is_on_the_hour("observed_at"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.log.append(batch)
+        self.levels.log(batch)
         reopened = batch.groupBy("station_id").agg(F.min("observed_at").alias("reopened_at"))
         reopened = materialize(reopened, "reopened")
         days = days_of(reopened, "reopened_at")
         if not days:
             return
         is_reopened = F.col("observed_at") >= F.col("reopened_at")
-        levels = join_dimension(self.log.read(since=days[0]), reopened, how="left_semi", condition=is_reopened)
-        settled = join_dimension(self.alerts.read(), reopened, how="left_anti", condition=is_reopened)
-
+        recent = self.levels.read(since=days[0])
+        levels = join_dimension(recent, reopened, how="left_semi", condition=is_reopened)
+        stored = self.alerts.read()
+        settled = join_dimension(stored, reopened, how="left_anti", condition=is_reopened)
         state = F.lag("alert_kind", default="cleared").over(timeline("observed_at"))
         alerts = (
             stack([settled, self._signals(levels)])

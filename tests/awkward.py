@@ -75,12 +75,13 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """Return the rows of every table but the lookups."""
     random = Random(seed)
     files = _files(random)
+    recalls = [level(at(hour), flag=None, received_at=at(0)) for hour in (-70, -69)]
     return {
         "station": _stations(),
         "station_rule": _with_copies(random, _rules(random), share=0.1),
         "rule_change": _with_copies(random, _changes(random), share=0.2),
         "rainfall_15min": _spoil(random, _rain(random), rain, "rainfall_mm"),
-        "water_level_hourly": _spoil(random, _levels(random), level, "water_level_m_msl"),
+        "water_level_hourly": _spoil(random, _levels(random), level, "water_level_m_msl") + recalls,
         "feed_mapping": FEEDS,
         "raw_file": files,
         "dataset_manifest": _with_copies(random, _manifest(random, files), share=0.2),
