@@ -20,7 +20,9 @@ _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and show its result or write it to a new Parquet folder."""
     options = vars(build_parser().parse_args(argv))
-    job, output, rows = JOBS[options.pop("job")], options.pop("output"), options.pop("show")
+    job = JOBS[options.pop("job")]
+    output = options.pop("output")
+    rows = options.pop("show")
     result = job(build_session(), **options)
     if output:
         result.write.parquet(output)

@@ -46,7 +46,8 @@ def scaled_number(text: Column, factor: Column) -> Column:
     Rounding the result to fewer decimals gives what rounding the exact product would. Text with
     a plus sign, an exponent or other digits than 0 to 9 gives null, as does a vast product.
     """
-    multiplier, unsigned = to_units(factor, _FACTOR_DECIMALS), F.replace(text, F.lit("-"))
+    multiplier = to_units(factor, _FACTOR_DECIMALS)
+    unsigned = F.replace(text, F.lit("-"))
     whole = F.substring_index(unsigned, ".", 1)
     from_whole = F.try_multiply(whole.try_cast("bigint"), multiplier)
     from_fraction = _times_fraction(multiplier, F.substr(unsigned, F.length(whole) + 2))

@@ -36,7 +36,8 @@ def great_circle_km(here: Column, there: Column) -> Column:
 
 def cartesian_km(place: Column) -> dict[str, Column]:
     """Return ``x``, ``y`` and ``z`` of a position, which know no pole and no date line."""
-    latitude, longitude = F.radians(place.latitude), F.radians(place.longitude)
+    latitude = F.radians(place.latitude)
+    longitude = F.radians(place.longitude)
     return {
         "x": EARTH_RADIUS_KM * F.cos(latitude) * F.cos(longitude),
         "y": EARTH_RADIUS_KM * F.cos(latitude) * F.sin(longitude),

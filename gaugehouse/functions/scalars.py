@@ -41,8 +41,3 @@ def ascii_upper(text: Column) -> Column:
     """Put the letters a to z in upper case and leave every other character as it is."""
     letter_by_letter = F.translate(text, ascii_lowercase, ascii_uppercase)
     return F.when(F.length(text) == F.octet_length(text), F.upper(text)).otherwise(letter_by_letter)
-
-
-def clip(value: Column, limit: float) -> Column:
-    """Hold a number between ``-limit`` and ``limit``. Null stays null."""
-    return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)

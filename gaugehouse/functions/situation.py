@@ -39,7 +39,9 @@ def datum_mismatch(reported: Column, expected: Column) -> Column:
     return reported != expected
 
 
-def level_band(level: Column, bank: Column, fill: Column, bands: Mapping[str, int] = BANDS) -> Column:
+def level_band(
+    level: Column, bank: Column, fill: Column, bands: Mapping[str, int] = BANDS
+) -> Column:
     """Label a trusted level by its unrounded fill. Without a fill it is ``CRITICAL_LOW``."""
     above = {label: fill > 100 * percent for label, percent in bands.items()}
     return first_match({"OVER_BANK": level > bank, **above}, otherwise="CRITICAL_LOW")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from gaugehouse import defaults
 from gaugehouse.functions.clock import HOUR, wall_clock
-from gaugehouse.functions.scalars import clip
 from gaugehouse.models import learning
+from gaugehouse.models.learning import clip
 from gaugehouse.operators.readings import good_levels, good_rain, levels_beside_rain, rain_by_hour
 from gaugehouse.operators.rules import governing_periods, join_rules
 from gaugehouse.operators.runs import fill_hours, timeline
@@ -38,7 +38,9 @@ def level_forecast(
     spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = defaults.CUTOFF
 ) -> DataFrame:
     """Learn to forecast levels three hours ahead; score the forecasts issued from ``cutoff`` on."""
-    level, actual, signals = F.col("level"), F.col("actual_level"), _recent_signals()
+    level = F.col("level")
+    actual = F.col("actual_level")
+    signals = _recent_signals()
     examples = (
         _hours_in_context(Tables(spark, source))
         .select(
@@ -71,8 +73,11 @@ def over_bank_risk(
 
     Returns the probabilities issued from ``cutoff`` on, beside what happened.
     """
-    tables, signals = Tables(spark, source), _recent_signals()
-    level, bank, coming = F.col("level"), F.col("bank_level_m_msl"), F.col("coming")
+    tables = Tables(spark, source)
+    signals = _recent_signals()
+    level = F.col("level")
+    bank = F.col("bank_level_m_msl")
+    coming = F.col("coming")
     margin = (bank - level).cast("double") + LEVEL_NOISE_M
     recent_crest = F.greatest(*[_level_ago(earlier) for _, earlier in CHANGE_SPANS])
     signals += [
@@ -107,7 +112,8 @@ def over_bank_risk(
 def _hours_in_context(tables: Tables) -> DataFrame:
     """Give each good level the levels and rain of earlier hours, and the ``coming`` levels."""
     series = levels_beside_rain(good_levels(tables), rain_by_hour(good_rain(tables)))
-    hours, is_given = timeline("issued_at"), F.col("hours_since") == 0
+    hours = timeline("issued_at")
+    is_given = F.col("hours_since") == 0
     level_hours = sorted({ago for span in CHANGE_SPANS for ago in span})
     context = {
         **{f"level_{ago}h_ago": F.lag("metres", ago).over(hours) for ago in level_hours},

@@ -26,6 +26,11 @@ def feature_array(features: Iterable[Column]) -> Column:
     return F.array(*[F.coalesce(value.cast("double"), F.lit(0.0)) for value in features])
 
 
+def clip(value: Column, limit: float) -> Column:
+    """Hold a feature between ``-limit`` and ``limit``, so that no wild value rules a fit."""
+    return F.least(F.greatest(F.coalesce(value, F.lit(0.0)), F.lit(-limit)), F.lit(limit))
+
+
 def fit_median_regression(
     examples: DataFrame, feature_count: int, noise: float
 ) -> GeneralizedLinearRegressionModel:

@@ -36,8 +36,11 @@ def level_shift_detection(spark: SparkSession, source: str, min_shift_m: float =
     ``shifted_at`` is the first level affected, and ``total_shift_m`` is what to subtract from
     the station's levels from then until its next slip.
     """
-    tables, step, rain = Tables(spark, source), F.col("step"), F.col("rain_before_mm")
-    size, lasting = F.abs(step), F.try_divide("low_water_change", step)
+    tables = Tables(spark, source)
+    step = F.col("step")
+    rain = F.col("rain_before_mm")
+    size = F.abs(step)
+    lasting = F.try_divide("low_water_change", step)
     holds = F.greatest(lasting, F.try_divide("nearby_change", step)) > 0.5
     plain = ((step < 0) | (rain < DRY_MM)) & (size > ABRUPTNESS * F.col("bend")) & holds
     despite_rain = (size > ABRUPTNESS * F.col("wide_bend")) & lasting.between(0.85, 1.15)
@@ -85,14 +88,17 @@ def _with_recent_rain(series: DataFrame) -> DataFrame:
 
 def _without_spikes(levels: DataFrame, height: float) -> DataFrame:
     """Drop lone outliers, which would pass for two jumps and falsify the low water."""
-    level, around = F.col("level"), [_beside("level", -1), _beside("level", 1)]
+    level = F.col("level")
+    around = [_beside("level", -1), _beside("level", 1)]
     is_spike = (level > F.greatest(*around) + height) | (level < F.least(*around) - height)
     return levels.withColumn("is_spike", is_true(is_spike)).where("NOT is_spike")
 
 
 def _jumps(levels: DataFrame) -> DataFrame:
     """Measure each level's ``step`` beyond the pace around it, and the evidence about that step."""
-    level, gap, pace = F.col("level"), F.col("gap"), F.col("pace")
+    level = F.col("level")
+    gap = F.col("gap")
+    pace = F.col("pace")
     earlier = timeline("hour").rowsBetween(Window.unboundedPreceding, -1)
     from_here = timeline(F.desc("hour")).rowsBetween(Window.unboundedPreceding, 0)
     just_before = timeline("hour").rowsBetween(-MIN_LEVELS_EACH_SIDE, -1)

@@ -18,8 +18,11 @@ def rating_curve_fit(
 
     Least squares needs only means and covariances, so all stations are fitted in one aggregate.
     """
-    tables, x, y = Tables(spark, source), F.col("log_depth"), F.col("log_discharge")
-    depth, discharge = F.col("water_level_m_msl") - F.col("riverbed_level_m_msl"), F.col("discharge_cms")
+    tables = Tables(spark, source)
+    x = F.col("log_depth")
+    y = F.col("log_discharge")
+    depth = F.col("water_level_m_msl") - F.col("riverbed_level_m_msl")
+    discharge = F.col("discharge_cms")
     slope = F.when(varies(y), F.try_divide(F.covar_pop(x, y), F.var_pop(x))).otherwise(0.0)
     explained = F.try_divide(slope * F.covar_pop(x, y), F.var_pop(y))
     curves = (

@@ -38,9 +38,12 @@ def station_regime_clusters(
 
 def rhythm_shares(levels: DataFrame) -> DataFrame:
     """Give each station's share of equal directions at every rhythm; all must be known."""
-    hours, direction = timeline("observed_at"), F.col("direction")
+    hours = timeline("observed_at")
+    direction = F.col("direction")
     level = F.when(F.col("hours_since") == 0, F.col("water_level_m_msl"))
-    agreements = {name: direction == F.lag(direction, ago).over(hours) for name, ago in RHYTHMS.items()}
+    agreements = {
+        name: direction == F.lag(direction, ago).over(hours) for name, ago in RHYTHMS.items()
+    }
     return (
         fill_hours(levels, "observed_at")
         .withColumn("direction", F.signum(level - F.lag(level).over(hours)))

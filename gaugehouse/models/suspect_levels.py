@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gaugehouse import defaults
 from gaugehouse.functions.clock import HOUR, floor_time, wall_clock
-from gaugehouse.functions.scalars import clip
 from gaugehouse.models import learning
+from gaugehouse.models.learning import clip
 from gaugehouse.operators.joins import join_totals
 from gaugehouse.operators.report import STATION_HOUR
 from gaugehouse.operators.runs import timeline
@@ -16,7 +16,9 @@ from gaugehouse.sources.schemas import READING_KEY, WATER_LEVEL
 from gaugehouse.sources.tables import Tables
 from gaugehouse.sources.workspace import materialize, work_folder
 
-SUSPECT, VERIFIED, PROVISIONAL = "S", "V", "P"
+SUSPECT = "S"
+VERIFIED = "V"
+PROVISIONAL = "P"
 # The reported hours that a level is compared with, counted from its own.
 NEIGHBOURS = {"two_before": -2, "before": -1, "after": 1, "two_after": 2}
 
@@ -29,7 +31,8 @@ def suspect_level_model(
     Provisional levels are scored too. Flags serve as labels only: the features just measure how
     a level departs from the hours around it.
     """
-    code, identity = F.col("quality_code"), ["water_level_id", *READING_KEY]
+    code = F.col("quality_code")
+    identity = ["water_level_id", *READING_KEY]
     levels = (
         Tables(spark, source)[WATER_LEVEL]
         .where(code.isin(SUSPECT, VERIFIED, PROVISIONAL))
@@ -38,7 +41,8 @@ def suspect_level_model(
         .distinct()
         .withColumn("report_hour", floor_time("observed_at", HOUR))
     )
-    departures, is_past = _departures(), F.col("observed_at") < wall_clock(cutoff)
+    departures = _departures()
+    is_past = F.col("observed_at") < wall_clock(cutoff)
     examples = join_totals(levels, _surroundings(levels), STATION_HOUR).select(
         *identity,
         F.when(code != PROVISIONAL, code == SUSPECT).alias("label"),
@@ -57,14 +61,17 @@ def suspect_level_model(
 
 def _surroundings(levels: DataFrame) -> DataFrame:
     """Give each station-hour its typical level, the extremes left out, and its neighbours'."""
-    level, count = F.col("level"), F.count("*")
+    level = F.col("level")
+    count = F.count("*")
     trimmed = (F.sum(level) - F.min(level) - F.max(level)).cast("double") / (count - 2)
     typical = F.when(count > 2, trimmed).otherwise(F.sum(level).cast("double") / count)
     hours = timeline("report_hour")
     return (
         levels.groupBy(*STATION_HOUR)
         .agg(typical.alias("typical"))
-        .withColumns({name: F.lead("typical", step).over(hours) for name, step in NEIGHBOURS.items()})
+        .withColumns(
+            {name: F.lead("typical", step).over(hours) for name, step in NEIGHBOURS.items()}
+        )
     )
 
 
@@ -72,7 +79,9 @@ def _departures() -> list[Column]:
     """Return distances in metres, on a scale that keeps one wild value from ruling the fit."""
     level = F.col("level").cast("double")
     two_before, before, after, two_after = map(F.col, NEIGHBOURS)
-    outside = F.greatest(level - F.greatest(before, after), F.least(before, after) - level, F.lit(0))
+    outside = F.greatest(
+        level - F.greatest(before, after), F.least(before, after) - level, F.lit(0)
+    )
     distances = [
         outside,
         level - (before + after) / 2,

@@ -18,7 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     pieces = edges.groupBy("tile").applyInArrow(kernels.lowest_linked, "node bigint, root bigint")
     pieces = materialize(pieces, "tile-components")
     home = pieces.groupBy("node").agg(F.min("root").alias("piece"))
-    seams = pieces.join(home, "node").select(F.col("root").alias("high"), F.col("piece").alias("low"))
+    seams = pieces.join(home, "node").select(
+        F.col("root").alias("high"), F.col("piece").alias("low")
+    )
     stars = contract_to_stars(seams).withColumnRenamed("high", "piece")
     return home.join(stars, "piece", "left").select(
         "node", F.coalesce("low", "piece").alias("component")

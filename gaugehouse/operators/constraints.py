@@ -46,7 +46,7 @@ def is_orphan(*parents: TableSpec) -> Column:
 def with_reason(
     rows: DataFrame, spec: TableSpec, parents: Tables, faults: Mapping[str, Column]
 ) -> DataFrame:
-    """Add ``reason``: the name of the first of ``faults`` that a row has, or null if it is sound."""
+    """Add ``reason``: the name of the first of ``faults`` that a row has; null if it has none."""
     checked = rows
     for parent in spec.parents:
         keys = parents[parent].select(parent.id_column, F.lit(True).alias(_found(parent)))

@@ -42,7 +42,9 @@ def every_nth(periods: Mapping[str, int], otherwise: str) -> Column:
     return first_match(hits, otherwise)
 
 
-def inject_faults(rows: DataFrame, periods: Mapping[str, int], measures: Sequence[str]) -> DataFrame:
+def inject_faults(
+    rows: DataFrame, periods: Mapping[str, int], measures: Sequence[str]
+) -> DataFrame:
     """Give numbered rows their ``quality_code`` by ``periods``; missing ones lose ``measures``."""
     is_present = F.col("quality_code") != MISSING_CODE
     return rows.withColumn("quality_code", every_nth(periods, VERIFIED_CODE)).withColumns(

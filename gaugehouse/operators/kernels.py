@@ -18,12 +18,14 @@ def carry_wetness(
     decay: float, ceiling: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Append ``wetness_mm`` to gap-free hours that arrive sorted by station and time."""
-    station, wetness = None, 0.0
+    station = None
+    wetness = 0.0
     for batch in batches:
         values = []
         for station_id, rain in zip(batch["station_id"].to_pylist(), batch["rain"].to_pylist()):
             carried = wetness * decay if station_id == station else 0.0
-            station, wetness = station_id, min(carried + rain, ceiling)
+            station = station_id
+            wetness = min(carried + rain, ceiling)
             values.append(wetness)
         yield batch.append_column("wetness_mm", pa.array(values, pa.float64()))
 
@@ -33,14 +35,17 @@ def clip_outliers(deviations: int, levels: pa.Table) -> pa.Table:
 
     The test is made in whole numbers, so a level exactly on the limit always stays.
     """
-    kept, passes = np.sort(levels["millimetres"].to_numpy()).astype(object), 0
+    kept = np.sort(levels["millimetres"].to_numpy()).astype(object)
+    passes = 0
     while True:
-        count, total = len(kept), kept.sum()
+        count = len(kept)
+        total = kept.sum()
         scaled_variance = count * (kept * kept).sum() - total * total
         inside = (count * kept - total) ** 2 <= deviations**2 * scaled_variance
         if inside.all():
             break
-        kept, passes = kept[inside], passes + 1
+        kept = kept[inside]
+        passes = passes + 1
     summary = {
         "station_id": levels["station_id"][0].as_py(),
         "passes": passes,
@@ -56,7 +61,8 @@ def clip_outliers(deviations: int, levels: pa.Table) -> pa.Table:
 
 def spread_outward(height: int, width: int, gauged: pa.Table) -> pa.Table:
     """Fill one day's map ring by ring, each empty cell taking the mean of its filled neighbours."""
-    rain, ring = np.zeros((height, width)), np.full((height, width), -1, np.int32)
+    rain = np.zeros((height, width))
+    ring = np.full((height, width), -1, np.int32)
     cells = gauged["row"].to_numpy(), gauged["column"].to_numpy()
     rain[cells], ring[cells] = gauged["rain_mm"].to_numpy(), 0
     while (ring < 0).any():
@@ -80,7 +86,8 @@ def lowest_linked(edges: pa.Table) -> pa.Table:
     """Give each ``node`` of one tile's edges the lowest node it is linked with, as ``root``."""
     ends = np.stack([edges["node"].to_numpy(), edges["other"].to_numpy()])
     nodes = np.unique(ends)
-    ends, root = np.searchsorted(nodes, ends), np.arange(len(nodes))
+    ends = np.searchsorted(nodes, ends)
+    root = np.arange(len(nodes))
     while (root[ends[0]] != root[ends[1]]).any():
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
         while (root[root] != root).any():

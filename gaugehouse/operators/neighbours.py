@@ -41,7 +41,9 @@ def nearest_neighbours(stations: DataFrame, count: int) -> DataFrame:
         .groupBy("spot")
         .agg(F.collect_list(F.struct("rank", "neighbour_id", "distance_km")).alias("closest"))
     )
-    not_itself = F.filter(F.sort_array("closest"), lambda it: it.neighbour_id != F.col("station_id"))
+    not_itself = F.filter(
+        F.sort_array("closest"), lambda it: it.neighbour_id != F.col("station_id")
+    )
     return (
         join_totals(sites, closest, ["spot"])
         .select("station_id", F.posexplode(F.slice(not_itself, 1, count)).alias("index", "found"))
@@ -55,7 +57,7 @@ def nearest_neighbours(stations: DataFrame, count: int) -> DataFrame:
 
 
 def _search_radii(spots: DataFrame, others: DataFrame, wanted: int) -> DataFrame:
-    """Give each spot a ``radius`` that holds ``wanted`` stations or all, and the ``grid`` for it."""
+    """Give each spot a ``radius`` that holds ``wanted`` stations or all, and its ``grid``."""
     position, distances = F.col("position"), F.col("distances")
     along_curve = F.explode(F.sequence(position - 2 * wanted, position + 2 * wanted))
     enough = F.element_at(distances, F.least(F.size(distances), F.lit(wanted)))
@@ -72,7 +74,8 @@ def _search_radii(spots: DataFrame, others: DataFrame, wanted: int) -> DataFrame
 def _within_radius(searches: DataFrame, others: DataFrame) -> DataFrame:
     """Pair spots with the stations in their radius. Grid ``g`` has cubes of side 2^g km."""
     grids = searches.agg(F.collect_set("grid")).first()[0]
-    side, radius = F.pow(2.0, "grid"), F.col("radius")
+    side = F.pow(2.0, "grid")
+    radius = F.col("radius")
     for axis, at in cartesian_km(F.col("spot")).items():
         cubes = F.sequence(F.floor((at - radius) / side), F.floor((at + radius) / side))
         searches = searches.withColumn(axis, F.explode(cubes))

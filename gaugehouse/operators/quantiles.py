@@ -28,5 +28,6 @@ def ranked_histogram(
 
 def holds_percentile(percent: Column | int) -> Column:
     """Tell whether a histogram row holds position ``percent * group_size / 100``, rounded up."""
-    position, last = quotient(F.col("group_size") * percent + 99, 100), F.col("last_position")
+    position = quotient(F.col("group_size") * percent + 99, 100)
+    last = F.col("last_position")
     return (last - F.col("frequency") < position) & (position <= last)

@@ -24,7 +24,9 @@ def slot_masks(readings: DataFrame, slot: Column, *aggregates: Column) -> DataFr
 
 def slot_gaps(masks: DataFrame) -> DataFrame:
     """Find each run of empty slots between two filled ones: ``first_absent``, ``next_present``."""
-    first_slot, mask, bit = F.col("first_slot"), F.col("mask"), F.col("bit")
+    first_slot = F.col("first_slot")
+    mask = F.col("mask")
+    bit = F.col("bit")
     lower_bits = mask % F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
     after_earlier_mask = F.lag(first_slot + _bit_length(mask)).over(timeline(first_slot))
     first_absent = F.when(lower_bits > 0, first_slot + _bit_length(lower_bits))

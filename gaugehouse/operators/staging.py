@@ -38,17 +38,17 @@ def split_files(files: DataFrame, feeds: DataFrame) -> DataFrame:
 
     Lines are dealt out in blocks, so one very large file does not leave one task with its work.
     """
-    lines, line, fields = F.col("lines"), F.col("line"), F.col("fields")
+    lines = F.col("lines")
+    line = F.col("line")
+    fields = F.col("fields")
     blocks = F.transform(
         F.sequence(F.lit(1), F.size(lines), F.lit(LINES_PER_BLOCK)),
         lambda start: F.slice(lines, start, LINES_PER_BLOCK),
     )
     staged_blocks = F.when(F.col("file_state") == "staged", blocks)
     line_no = F.col("block_no").cast("bigint") * LINES_PER_BLOCK + F.col("offset") + 1
-    texts = [
-        F.when(F.col("well_formed"), F.nullif(F.trim(F.get(fields, F.col("places")[index])), F.lit("")))
-        for index in range(len(ROLES))
-    ]
+    trimmed = [F.trim(F.get(fields, F.col("places")[index])) for index in range(len(ROLES))]
+    texts = [F.when(F.col("well_formed"), F.nullif(text, F.lit(""))) for text in trimmed]
     return (
         _open_files(files, feeds)
         .select(
@@ -76,7 +76,9 @@ def type_lines(lines: DataFrame, tables: Tables) -> DataFrame:
     """
     feeds = tables[FEED_MAPPING].withColumn("time_layout", time_layout(F.col("time_pattern")))
     stations = tables[STATION].groupBy("station_code").agg(F.min("station_id").alias("station_id"))
-    text, missing, reason = F.col("value_text"), F.col("is_missing"), F.col("reject_reason")
+    text = F.col("value_text")
+    missing = F.col("is_missing")
+    reason = F.col("reject_reason")
     file_time = parse_time(F.col("time_text"), F.col("time_layout"))
     clock_lag = defaults.UTC_OFFSET_MINUTES - F.col("utc_offset_minutes")
     typed = (
@@ -142,6 +144,7 @@ def unreadable_files(lines: DataFrame) -> DataFrame:
 def _open_files(files: DataFrame, feeds: DataFrame) -> DataFrame:
     """Add each file's lines, the places of the four fields in its header, and its state."""
     lines, header = F.col("lines"), F.col("header")
+    text = try_decode(F.col("file_bytes"), F.col("file_encoding"))
     first_line = F.regexp_replace(F.get(lines, 0), r"\A\x{FEFF}", "")
     names = F.transform(
         F.split(first_line, F.col("separator")), lambda name: ascii_upper(F.trim(name))
@@ -160,7 +163,7 @@ def _open_files(files: DataFrame, feeds: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "byte_count": F.octet_length("file_bytes").cast("bigint"),
-                "lines": F.split(try_decode(F.col("file_bytes"), F.col("file_encoding")), r"\r?\n"),
+                "lines": F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"),
                 "separator": F.regexp_replace("field_separator", r"\p{Punct}", r"\\$0"),
             }
         )

@@ -48,7 +48,7 @@ def acceptance_suite(
 def dataset_profile(
     spark: SparkSession, source: str, data_label: str = defaults.DATA_LABEL
 ) -> DataFrame:
-    """Profile a load: sizes, completeness, duplicate keys and situations, with origin and period."""
+    """Profile a load's sizes, completeness, duplicate keys, situations, origin and period."""
     tables = Tables(spark, source)
     metrics = {
         "rainfall_rows": f"rows_{RAINFALL.name}",

@@ -82,7 +82,8 @@ def join_fanout(spark: SparkSession, source: str) -> DataFrame:
     multiplied. A count too large for a ``bigint`` is null, though its fan-out is still given.
     """
     tables = Tables(spark, source)
-    rain, levels = tables[RAINFALL], tables[WATER_LEVEL]
+    rain = tables[RAINFALL]
+    levels = tables[WATER_LEVEL]
     rain_hours = rain.withColumn("observed_at", floor_time("observed_at", HOUR))
     by_hour = _sizes_per_key(levels, rain_hours, ["station_id", "observed_at"])
     by_station = _sizes_per_key(levels, rain, ["station_id"])

@@ -2,13 +2,15 @@ SELECT DISTINCT table_name, key_text, cell[1] AS column_name,
        length(cell[2])::INT AS actual_length, cell[3] AS allowed_length
 FROM (
     SELECT 'agency' AS table_name, agency_code AS key_text,
-           unnest([('agency_code', agency_code, 10), ('agency_name_th', agency_name_th, 200)]) AS cell
+           unnest([('agency_code', agency_code, 10),
+                   ('agency_name_th', agency_name_th, 200)]) AS cell
     FROM agency
     UNION ALL SELECT 'basin', basin_code,
            unnest([('basin_code', basin_code, 2), ('basin_name_th', basin_name_th, 100)])
     FROM basin
     UNION ALL SELECT 'province', province_code,
-           unnest([('province_code', province_code, 2), ('province_name_th', province_name_th, 100)])
+           unnest([('province_code', province_code, 2),
+                   ('province_name_th', province_name_th, 100)])
     FROM province
     UNION ALL SELECT 'quality_flag', quality_code,
            unnest([('quality_code', quality_code, 1), ('quality_name_th', quality_name_th, 100)])

@@ -56,7 +56,9 @@ class LabProfile:
 
 def sample_lookups(spark: SparkSession) -> Tables:
     """Return the four built-in lookup tables."""
-    frames = {spec: spark.createDataFrame(rows, spec.schema) for spec, rows in SAMPLE_LOOKUPS.items()}
+    frames = {
+        spec: spark.createDataFrame(rows, spec.schema) for spec, rows in SAMPLE_LOOKUPS.items()
+    }
     return Tables(spark, frames=frames)
 
 

@@ -1,5 +1,7 @@
 """The whole way from the landing zone to the fact tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +30,14 @@ def landing_ingest(
     an earlier one. Returns each landed reading with what it did to its table. A target without
     tables starts from the source's current readings.
     """
-    tables, target = landing_tables(spark, source, landing), target or work_folder(spark, "landing")
-    lines, stored = run_together(
+    tables = landing_tables(spark, source, landing)
+    target = target or work_folder(spark, "landing")
+    lines, *stored = run_together(
         spark,
-        lambda: _stage_admitted(tables, target),
-        lambda: map_together(spark, lambda spec: (_open_table(tables, target, spec), spec), READINGS),
+        partial(_stage_admitted, tables, target),
+        *[partial(_open_table, tables, target, spec) for spec in READINGS],
     )
-    merges = map_together(spark, lambda table: merge_landed(lines, *table), stored)
+    merges = map_together(spark, lambda pair: merge_landed(lines, *pair), zip(stored, READINGS))
     return stack(merges).select(
         "reading_kind",
         *READING_KEY,

@@ -23,7 +23,8 @@ def manifest_build(
 
     The entries are written to ``<target>/manifest_additions`` as CSV, and returned as read back.
     """
-    tables, target = landing_tables(spark, source, landing), target or work_folder(spark, "manifest")
+    tables = landing_tables(spark, source, landing)
+    target = target or work_folder(spark, "manifest")
     manifest = tables[MANIFEST]
     vouched = manifest.where(_claim().isNotNull()).select("dataset_id").distinct()
     described = last_per_key(manifest.drop("sha256"), ["dataset_id"], ENTRY_ORDER)

@@ -6,14 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse import defaults
-from gaugehouse.functions.clock import EPOCH, add_steps, count_slots, is_within, seconds_between, steps_between
+from gaugehouse.functions.clock import (
+    EPOCH,
+    add_steps,
+    count_slots,
+    is_within,
+    seconds_between,
+    steps_between,
+)
 from gaugehouse.operators.frames import stack_labelled
 from gaugehouse.operators.joins import join_dimension
 from gaugehouse.operators.quantiles import holds_percentile, ranked_histogram
 from gaugehouse.operators.readings import stations_in, with_quality
 from gaugehouse.operators.slots import slot_gaps, slot_masks
 from gaugehouse.operators.versions import has_key
-from gaugehouse.sources.schemas import AGENCY, QUALITY_FLAG, READING_KEY, READINGS, STATION, ReadingSpec
+from gaugehouse.sources.schemas import (
+    AGENCY,
+    QUALITY_FLAG,
+    READING_KEY,
+    READINGS,
+    STATION,
+    ReadingSpec,
+)
 from gaugehouse.sources.tables import Tables
 
 DELAY_PERCENTS = (50, 95, 99)
@@ -27,7 +41,9 @@ def station_availability(
 ) -> DataFrame:
     """Score each station by the share of the period's slots in which it gave a usable value."""
     tables = Tables(spark, source)
-    scores, slots, percents = tables[STATION], [], []
+    scores = tables[STATION]
+    slots = []
+    percents = []
     for spec in READINGS:
         scores = scores.join(_filled_slots(tables, spec, start, end), "station_id", "left")
         filled = F.coalesce(spec.kind, F.lit(0))
@@ -39,7 +55,7 @@ def station_availability(
 
 
 def reporting_outages(spark: SparkSession, source: str) -> DataFrame:
-    """List each run of slots in which a station sent nothing at all, between two in which it did."""
+    """List each run of slots in which a station sent nothing, between two in which it did."""
     tables = Tables(spark, source)
 
     def outages(spec: ReadingSpec) -> DataFrame:
@@ -57,7 +73,8 @@ def reporting_outages(spark: SparkSession, source: str) -> DataFrame:
 
 def arrival_delay_profile(spark: SparkSession, source: str, late_seconds: int = 1200) -> DataFrame:
     """Give each data owner's daily delivery delays: exact percentiles, late and early arrivals."""
-    tables, delay = Tables(spark, source), F.col("delay")
+    tables = Tables(spark, source)
+    delay = F.col("delay")
 
     def delays(spec: ReadingSpec) -> DataFrame:
         timed = tables[spec].select(spec.id_column, *READING_KEY, "received_at").dropna().distinct()
@@ -98,5 +115,7 @@ def _filled_slots(tables: Tables, spec: ReadingSpec, start: datetime, end: datet
     return (
         slot_masks(readings, slot, F.max("received_at").alias("heard"))
         .groupBy("station_id")
-        .agg(F.sum(F.bit_count("mask")).alias(spec.kind), F.max("heard").alias(f"{spec.kind}_heard"))
+        .agg(
+            F.sum(F.bit_count("mask")).alias(spec.kind), F.max("heard").alias(f"{spec.kind}_heard")
+        )
     )

@@ -7,7 +7,8 @@ WITH located AS (FROM station WHERE latitude != 0 OR longitude != 0), pairs AS (
     FROM located a JOIN located b ON a.station_id != b.station_id
 )
 SELECT station_id,
-       (row_number() OVER (PARTITION BY station_id ORDER BY round(distance_km, 9), neighbour_id))::INT
+       (row_number() OVER (PARTITION BY station_id
+                           ORDER BY round(distance_km, 9), neighbour_id))::INT
            AS neighbour_rank,
        neighbour_id, distance_km
 FROM pairs QUALIFY neighbour_rank <= 3

@@ -26,7 +26,8 @@ def neighbour_rain_check(spark: SparkSession, source: str, wet_mm: int = 5) -> D
     A gauge looks blocked if it stayed dry on a day for which at least two neighbours have a
     total, and each of them had ``wet_mm`` or more.
     """
-    tables, theirs = Tables(spark, source), F.col("neighbour_mm")
+    tables = Tables(spark, source)
+    theirs = F.col("neighbour_mm")
     days, neighbours = run_together(
         spark,
         lambda: materialize(full_rain_days(good_rain(tables)), "daily-rain"),

@@ -17,7 +17,8 @@ from gaugehouse.sources.tables import Tables
 
 def quality_breakdown(spark: SparkSession, source: str) -> DataFrame:
     """Count readings by data owner and flag as written, telling missing values from zeros."""
-    tables, value = Tables(spark, source), F.col("reading_value")
+    tables = Tables(spark, source)
+    value = F.col("reading_value")
     counts = {
         "row_count": F.count("*"),
         "null_values": F.count_if(value.isNull()),
@@ -89,11 +90,12 @@ def review_sample(
     """
     tables = Tables(spark, source)
     cases = {
-        case: tables[spec].where(is_bad).select(F.col(spec.id_column).alias("reading_id"), *READING_KEY)
+        case: tables[spec].where(is_bad).withColumnRenamed(spec.id_column, "reading_id")
         for spec, conditions in bad_reading_cases(standard_datum).items()
         for case, is_bad in conditions.items()
     }
-    readings = stack_labelled(cases, "case_name").distinct()
+    identity = ["reading_id", *READING_KEY]
+    readings = stack_labelled(cases, "case_name").select("case_name", *identity).distinct()
     sizes = readings.groupBy("case_name").agg(F.count("*").alias("case_size"))
     lottery = Window.partitionBy("case_name").orderBy(
         F.xxhash64(F.lit(seed), "reading_id"), "reading_id"
@@ -102,7 +104,7 @@ def review_sample(
         readings.withColumn("sample_no", F.row_number().over(lottery))
         .where(F.col("sample_no") <= size)
         .join(sizes, "case_name")
-        .select("case_name", "sample_no", "case_size", "reading_id", *READING_KEY)
+        .select("case_name", "sample_no", "case_size", *identity)
     )
 
 

@@ -25,9 +25,9 @@ def approx_reporting_stations(
     can be merged, so the wider groups are answered without going back to the readings.
     """
     tables = Tables(spark, source)
-    wet = usable_only(tables[RAINFALL], tables[QUALITY_FLAG]).where(has_key()).where("rainfall_mm > 0")
+    usable = usable_only(tables[RAINFALL].where(has_key()), tables[QUALITY_FLAG])
     sketches = (
-        join_dimension(wet, stations_in(tables, PROVINCE))
+        join_dimension(usable.where("rainfall_mm > 0"), stations_in(tables, PROVINCE))
         .groupBy("province_code", F.col("observed_at").cast("date").alias("rain_date"))
         .agg(
             F.count("*").alias("reading_count"),

@@ -1,5 +1,6 @@
 WITH paused AS (
-    SELECT *, date_diff('second', lag(observed_at) OVER (PARTITION BY station_id ORDER BY observed_at),
+    SELECT *, date_diff('second',
+                        lag(observed_at) OVER (PARTITION BY station_id ORDER BY observed_at),
                         observed_at) AS pause
     FROM {good_rain} WHERE rainfall_mm > 0
 ), numbered AS (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse import defaults
-from gaugehouse.functions.clock import HOUR, QUARTER_HOUR, add_steps, count_slots, steps_between
+from gaugehouse.functions.clock import QUARTER_HOUR, add_steps, count_slots, steps_between
 from gaugehouse.functions.geo import map_cell
 from gaugehouse.functions.scalars import first_match, is_true
 from gaugehouse.functions.situation import usable_value
@@ -97,7 +97,9 @@ def rain_map_fill(spark: SparkSession, source: str) -> DataFrame:
     Spark reduces the readings to one value per cell and day. A day's map has a fixed size and is
     filled in one task. ``fill_round`` is a cell's distance in rings from the nearest gauge.
     """
-    tables, height, width = Tables(spark, source), len(MAP_ROWS), len(MAP_COLUMNS)
+    tables = Tables(spark, source)
+    height = len(MAP_ROWS)
+    width = len(MAP_COLUMNS)
     row, column = F.col("row"), F.col("column")
     cell_y, cell_x = map_cell()
     on_map = (

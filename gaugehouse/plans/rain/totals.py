@@ -54,7 +54,8 @@ def basin_areal_rainfall(spark: SparkSession, source: str) -> DataFrame:
 
     A gauge counts only in hours with all four readings, so a silent one never passes for dry.
     """
-    tables, rain = Tables(spark, source), F.col("rainfall_1h_mm")
+    tables = Tables(spark, source)
+    rain = F.col("rainfall_1h_mm")
     so_far = Window.partitionBy("basin_code").orderBy("report_hour")
     return (
         full_rain_hours(good_rain(tables))

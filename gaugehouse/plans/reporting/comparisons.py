@@ -124,8 +124,11 @@ def _side_by_side(
 
 
 def _verdict(edition: str) -> dict[str, Column]:
-    reading, rain, bank = F.col(edition), F.col(f"{edition}_rain"), F.col("bank_level_m_msl")
-    level, usable = reading.water_level_m_msl, reading.usable_for_report
+    reading = F.col(edition)
+    rain = F.col(f"{edition}_rain")
+    bank = F.col("bank_level_m_msl")
+    level = reading.water_level_m_msl
+    usable = reading.usable_for_report
     mismatch = situation.datum_mismatch(reading.vertical_datum, F.col("station_datum"))
     fill = situation.channel_fill(level, F.col("riverbed_level_m_msl"), bank)
     label = situation.classify_situation(usable, mismatch, situation.level_band(level, bank, fill))

@@ -73,7 +73,8 @@ def report_incremental_refresh(
 
     If the target has no report yet, it is first built from the readings received before.
     """
-    tables, target = Tables(spark, source), target or work_folder(spark, "report")
+    tables = Tables(spark, source)
+    target = target or work_folder(spark, "report")
     parts = {spec: split_by_arrival(tables[spec], cutoff) for spec in READINGS}
     stored = current_table(spark, target)
     if stored.is_empty():
@@ -148,7 +149,8 @@ def report_backfill(
     A day is recorded only after its folder is in place. A stopped run therefore loses one step
     at most, and the next run replaces whatever it left of an unrecorded day.
     """
-    tables, history = Tables(spark, source), history_table(spark, target)
+    tables = Tables(spark, source)
+    history = history_table(spark, target)
     finished = set(history.folder.entries(FINISHED_DAYS))
     observed = days_of(tables[WATER_LEVEL], "observed_at")
     pending = [day for day in observed if day < stop_before and str(day) not in finished]

@@ -57,7 +57,8 @@ def rule_as_of_levels(spark: SparkSession, source: str) -> DataFrame:
 
     Each rule is stretched to the next one's start, so a level matches one rule at most.
     """
-    tables, history = Tables(spark, source), timeline("effective_from")
+    tables = Tables(spark, source)
+    history = timeline("effective_from")
     periods = tables[STATION_RULE].distinct().withColumnRenamed("effective_to", "expires_at")
     periods = periods.withColumns(
         {

@@ -2,7 +2,8 @@ WITH levels AS (
     SELECT station_id, observed_at, (water_level_m_msl * 1000)::BIGINT AS mm FROM {good_levels}
 ), hours AS (
     SELECT station_id,
-           unnest(generate_series(min(observed_at), max(observed_at), INTERVAL 1 HOUR)) AS report_hour
+           unnest(generate_series(min(observed_at), max(observed_at), INTERVAL 1 HOUR))
+               AS report_hour
     FROM levels GROUP BY 1
 ), spans AS (
     SELECT h.*, b.mm, date_diff('hour', b.observed_at, a.observed_at) AS apart,

@@ -10,6 +10,8 @@ SELECT l.station_id, l.observed_at, l.water_level_id, l.water_level_m_msl,
             WHEN count(*) OVER (PARTITION BY l.station_id, l.m, l.run) >= 6 THEN 'stuck'
        END AS finding
 FROM levels l
-LEFT JOIN levels b ON b.station_id = l.station_id AND b.observed_at = l.observed_at - INTERVAL 1 HOUR
-LEFT JOIN levels a ON a.station_id = l.station_id AND a.observed_at = l.observed_at + INTERVAL 1 HOUR
+LEFT JOIN levels b
+  ON b.station_id = l.station_id AND b.observed_at = l.observed_at - INTERVAL 1 HOUR
+LEFT JOIN levels a
+  ON a.station_id = l.station_id AND a.observed_at = l.observed_at + INTERVAL 1 HOUR
 QUALIFY finding IS NOT NULL

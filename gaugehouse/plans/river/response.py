@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.aggregates import time_of_peak, varies
 from gaugehouse.functions.clock import HOUR, hour_number
-from gaugehouse.operators.readings import full_rain_hours, good_levels, good_rain, levels_beside_rain
+from gaugehouse.operators.readings import (
+    full_rain_hours,
+    good_levels,
+    good_rain,
+    levels_beside_rain,
+)
 from gaugehouse.operators.runs import hour_before, timeline
 from gaugehouse.plans.rain.events import split_into_events
 from gaugehouse.sources.tables import Tables
@@ -22,7 +27,8 @@ def rain_to_level_lag(
 
     Both series meet in one shuffle by station; the lagged pairs are formed and reduced in place.
     """
-    tables, level = Tables(spark, source), F.col("level")
+    tables = Tables(spark, source)
+    level = F.col("level")
     hours = (
         levels_beside_rain(good_levels(tables), full_rain_hours(good_rain(tables)))
         .withColumn("rise", (level - hour_before(level, "report_hour")).cast("double"))
@@ -52,8 +58,11 @@ def storm_level_response(spark: SparkSession, source: str, min_total_mm: int = 1
     An event lists the hours it looks at, which turns the search by time range into an equi-join.
     """
     tables = Tables(spark, source)
-    level, time, started = F.col("water_level_m_msl"), F.col("observed_at"), F.col("started_at")
-    earliest, latest = started - LEVEL_LOOKBACK, F.col("ended_at") + CREST_WAIT
+    level = F.col("water_level_m_msl")
+    time = F.col("observed_at")
+    started = F.col("started_at")
+    earliest = started - LEVEL_LOOKBACK
+    latest = F.col("ended_at") + CREST_WAIT
     watched_hours = (
         split_into_events(good_rain(tables))
         .where(F.col("total_mm") >= min_total_mm)

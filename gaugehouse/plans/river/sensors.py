@@ -19,7 +19,9 @@ def level_sensor_checks(
     spark: SparkSession, source: str, spike_m: Decimal = Decimal("0.5"), stuck_hours: int = 6
 ) -> DataFrame:
     """Find good levels that stand out from both neighbours, or that never move for hours."""
-    level, before, after = F.col("water_level_m_msl"), F.col("before"), F.col("after")
+    level = F.col("water_level_m_msl")
+    before = F.col("before")
+    after = F.col("after")
     levels = good_levels(Tables(spark, source)).withColumns(
         {"before": hour_before(level, "observed_at"), "after": hour_after(level, "observed_at")}
     )
@@ -36,12 +38,15 @@ def level_sensor_checks(
 
 def level_gap_interpolation(spark: SparkSession, source: str, max_span_hours: int = 6) -> DataFrame:
     """Give each station a level for every hour: measured, bridged over a short gap, or null."""
-    level, since, apart = F.col("water_level_m_msl"), F.col("hours_since"), F.col("hours_apart")
+    level = F.col("water_level_m_msl")
+    since = F.col("hours_since")
+    apart = F.col("hours_apart")
     levels = good_levels(Tables(spark, source)).withColumn(
         "next_level", F.lead(level).over(timeline("observed_at"))
     )
     on_the_line = (level + (F.col("next_level") - level) * since / apart).cast(METRES)
-    measured, bridged = since == 0, apart <= max_span_hours
+    measured = since == 0
+    bridged = apart <= max_span_hours
     return fill_hours(levels, "observed_at").select(
         "station_id",
         F.col("observed_at").alias("report_hour"),
@@ -94,7 +99,9 @@ def _datum_runs(levels: DataFrame) -> DataFrame:
 
     Levels here may come every second, so only those two runs a day are ordered per station.
     """
-    datum, start, run_no = F.col("vertical_datum"), F.col("first_observed_at"), F.col("run_no")
+    datum = F.col("vertical_datum")
+    start = F.col("first_observed_at")
+    run_no = F.col("run_no")
     day = Window.partitionBy("station_id", "day")
     in_day = day.orderBy("observed_at")
     levels = levels.withColumn("day", F.col("observed_at").cast("date"))

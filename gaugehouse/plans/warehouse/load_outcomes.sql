@@ -74,7 +74,11 @@ agencies AS (
 SELECT strict, table_name, coalesce(fault, if(place = 1, 'loaded', 'duplicate_key')) AS outcome,
        copies, station_id, effective_from, id
 FROM judged
-UNION ALL BY NAME SELECT strict, 'agency' AS table_name, outcome, 0 AS copies FROM agencies, modes
-UNION ALL BY NAME SELECT strict, 'basin' AS table_name, outcome, 0 AS copies FROM basins, modes
-UNION ALL BY NAME SELECT strict, 'province' AS table_name, outcome, 0 AS copies FROM provinces, modes
-UNION ALL BY NAME SELECT strict, 'quality_flag' AS table_name, outcome, 0 AS copies FROM flags, modes
+UNION ALL BY NAME
+SELECT strict, 'agency' AS table_name, outcome, 0 AS copies FROM agencies, modes
+UNION ALL BY NAME
+SELECT strict, 'basin' AS table_name, outcome, 0 AS copies FROM basins, modes
+UNION ALL BY NAME
+SELECT strict, 'province' AS table_name, outcome, 0 AS copies FROM provinces, modes
+UNION ALL BY NAME
+SELECT strict, 'quality_flag' AS table_name, outcome, 0 AS copies FROM flags, modes

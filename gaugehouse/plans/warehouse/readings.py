@@ -41,7 +41,8 @@ def observation_load(
     Appending never overwrites: the first reading received for a station and time keeps its
     place, and a later one is a ``duplicate_key``. Loading the same delivery again adds nothing.
     """
-    tables, target = Tables(spark, source), target or work_folder(spark, "facts")
+    tables = Tables(spark, source)
+    target = target or work_folder(spark, "facts")
 
     def load(spec: ReadingSpec) -> tuple[str, DataFrame]:
         refused = append_readings(reading_table(spark, target, spec, rows_per_file), tables, spec)
@@ -64,7 +65,9 @@ def append_readings(stored: DailyTable, tables: Tables, spec: ReadingSpec) -> Da
     delivered = tables[spec]
     days = days_of(delivered, "observed_at")
     sound = constraints.with_reason(delivered, spec, tables, faults).where("reason IS NULL")
-    stored.append_missing(first_per_key(sound.drop("reason"), READING_KEY, arrival_order(spec)), days)
+    stored.append_missing(
+        first_per_key(sound.drop("reason"), READING_KEY, arrival_order(spec)), days
+    )
 
     left_out = surplus(delivered, stored.read(days)).where("NOT is_loaded").select(spec.columns)
     refused = constraints.with_reason(left_out, spec, tables, faults)
@@ -91,7 +94,8 @@ def level_upsert(
 
     If the target has no table yet, it is first filled with the levels received before.
     """
-    target, key = target or work_folder(spark, "facts"), list(READING_KEY)
+    target = target or work_folder(spark, "facts")
+    key = list(READING_KEY)
     stored, arrivals = _open_at_cutoff(Tables(spark, source), target, WATER_LEVEL, cutoff)
     before = stored.read(days_of(arrivals, "observed_at"))
     action = first_match({"inserted": F.col("water_level_id").isNull()}, otherwise="updated")

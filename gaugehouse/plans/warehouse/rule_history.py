@@ -20,7 +20,8 @@ def rule_history_merge(spark: SparkSession, source: str, target: str | None = No
 
     Changes that name no rule of a registered station, or bring unusable thresholds, are set aside.
     """
-    tables, target = Tables(spark, source), target or work_folder(spark, "rules")
+    tables = Tables(spark, source)
+    target = target or work_folder(spark, "rules")
     has_channel = is_true(F.expr(STATION_RULE.checks["bed_below_bank"]))
     faults = {
         "missing_key": F.col("station_id").isNull() | F.col("effective_from").isNull(),

@@ -23,7 +23,9 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Return a session with the recommended settings. No job depends on them for its result."""
-    builder = SparkSession.builder.appName("gaugehouse").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("gaugehouse").config(
+        map={**SETTINGS, **(settings or {})}
+    )
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -87,7 +87,9 @@ class DailyTable:
             rows = kept.unionByName(rows.select(self.columns))
         self.replace_days(rows, days)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date], marker: str | None = None) -> None:
+    def replace_days(
+        self, rows: DataFrame, days: Collection[date], marker: str | None = None
+    ) -> None:
         """Make ``rows`` the whole content of ``days`` and of the days they fall on.
 
         ``rows`` may be computed from the table itself. ``marker`` names an empty file that

@@ -15,7 +15,8 @@ from pyspark.sql import SparkSession
 
 _SWAP_LOCK = RLock()
 # One of these files marks a release as wholly written, and says how it is to be published.
-_REPLACE, _APPEND = "REPLACE", "APPEND"
+_REPLACE = "REPLACE"
+_APPEND = "APPEND"
 
 
 class Folder:

@@ -20,7 +20,8 @@ def quarantine_path(folder: str, name: str) -> str:
 
 def set_aside(refused: DataFrame, folder: str, spec: TableSpec) -> None:
     """Add refused rows to a table's quarantine, each id once however often it is refused."""
-    spark, path = refused.sparkSession, quarantine_path(folder, spec.name)
+    spark = refused.sparkSession
+    path = quarantine_path(folder, spec.name)
     refused = refused.groupBy(refused.columns).agg(F.count("*").alias("row_count"))
     if Folder(spark, path).has():
         held = spark.read.schema(spec.schema).parquet(path)

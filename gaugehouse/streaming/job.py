@@ -87,7 +87,9 @@ class StreamJob(ABC):
                     folder.move(f"waiting/{part}", f"inbox/{part}")
             self.start(f"{folder.path}/inbox").awaitTermination()
 
-    def daily_table(self, name: str, schema: str, key: Sequence[str], time_column: str) -> DailyTable:
+    def daily_table(
+        self, name: str, schema: str, key: Sequence[str], time_column: str
+    ) -> DailyTable:
         """Open one of the job's tables."""
         return DailyTable(self.spark, table_path(self.target, name), schema, key, time_column)
 

@@ -31,10 +31,13 @@ class LandingFiles(StreamJob):
     streamed = (RAW_FILE,)
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        return staging.type_lines(staging.split_files(files, self.tables[FEED_MAPPING]), self.tables)
+        return staging.type_lines(
+            staging.split_files(files, self.tables[FEED_MAPPING]), self.tables
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        typed, quarantine = materialize(batch, "typed-lines"), quarantine_folder(self.target)
+        typed = materialize(batch, "typed-lines")
+        quarantine = quarantine_folder(self.target)
         outputs = [
             (staging.accepted_lines(typed), self.target, "staged_readings"),
             (staging.rejected_lines(typed), quarantine, "lines"),

@@ -30,7 +30,7 @@ def stream_rainfall_ingest(
 def stream_hourly_rainfall(
     spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
-    """Total each station's hour from the rain received by 20 minutes after it; set the rest aside."""
+    """Total each station-hour from the rain received by 20 minutes after; set the rest aside."""
     return HourlyRainfall(Tables(spark, source), target).run(inbox)
 
 
@@ -69,7 +69,9 @@ class RainfallIngest(StreamJob):
         run_together(
             self.spark,
             lambda: self.facts.append_missing(accepted, days_of(sound, "observed_at")),
-            lambda: publish_batch(rejected, quarantine_folder(self.target), RAINFALL.name, batch_id),
+            lambda: publish_batch(
+                rejected, quarantine_folder(self.target), RAINFALL.name, batch_id
+            ),
         )
 
     def result(self) -> DataFrame:
@@ -89,7 +91,9 @@ class HourlyRainfall(StreamJob):
     def __init__(self, tables: Tables, target: str | None = None):
         super().__init__(tables, target)
         self.timely = self.daily_table("timely_rain", RAINFALL.schema, READING_KEY, "observed_at")
-        self.late = self.daily_table("late_rain", RAINFALL.schema, RAINFALL.primary_key, "observed_at")
+        self.late = self.daily_table(
+            "late_rain", RAINFALL.schema, RAINFALL.primary_key, "observed_at"
+        )
         self.totals = self.daily_table(
             "hourly_rainfall",
             "station_id bigint, report_hour timestamp_ntz, rainfall_1h_mm decimal(38,2), "
@@ -191,7 +195,9 @@ class HeavyRainWindows(StreamJob):
     def _heavy_windows(self, hours: DataFrame) -> DataFrame:
         total = sum(F.coalesce(F.sum(quarter), F.lit(0)) for quarter in self.quarters)
         return (
-            hours.groupBy("station_id", F.window("report_hour", f"{self.window_hours} hours", "1 hour"))
+            hours.groupBy(
+                "station_id", F.window("report_hour", f"{self.window_hours} hours", "1 hour")
+            )
             .agg(
                 total.cast("decimal(18,2)").alias("total_mm"),
                 sum(map(F.count, self.quarters)).cast("int").alias("slot_count"),

@@ -17,7 +17,15 @@ from gaugehouse.operators.versions import arrival_order, has_key, last_per_key
 from gaugehouse.plans.reporting.stored import current_table, recompute_hours
 from gaugehouse.session import map_together, run_together
 from gaugehouse.sources.daily_table import days_of, reading_table
-from gaugehouse.sources.schemas import QUALITY_FLAG, READING_KEY, READINGS, STATION, STATION_RULE, WATER_LEVEL, ReadingSpec
+from gaugehouse.sources.schemas import (
+    QUALITY_FLAG,
+    READING_KEY,
+    READINGS,
+    STATION,
+    STATION_RULE,
+    WATER_LEVEL,
+    ReadingSpec,
+)
 from gaugehouse.sources.tables import Tables
 from gaugehouse.sources.workspace import materialize
 from gaugehouse.streaming.job import StreamJob

@@ -1,5 +1,6 @@
 WITH slots AS (
-    SELECT station_id, time_bucket(INTERVAL 15 MINUTE, observed_at) AS slot, max(rainfall_mm) AS rain
+    SELECT station_id, time_bucket(INTERVAL 15 MINUTE, observed_at) AS slot,
+           max(rainfall_mm) AS rain
     FROM rainfall_15min JOIN quality_flag USING (quality_code)
     WHERE usable_for_report AND rainfall_mm >= 0
       AND station_id IS NOT NULL AND observed_at IS NOT NULL

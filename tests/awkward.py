@@ -150,7 +150,9 @@ def _rain(random: Random) -> list[dict]:
             amounts = [0, "0.5", "1.25", "1.25", 5, 10] if is_wet else [0]
             minutes = [] if random.random() < 0.03 else [0, 15, 30, 45]
             rows += [rain(at(hour, m), random.choice(amounts), station_id=number) for m in minutes]
-    crowd = [at(random.randrange(-30, -20), seconds=random.randrange(0, 3600, 20)) for _ in range(400)]
+    crowd = [
+        at(random.randrange(-30, -20), seconds=random.randrange(0, 3600, 20)) for _ in range(400)
+    ]
     return rows + [rain(time, random.choice([0, "0.01", "999999.99"])) for time in crowd]
 
 
@@ -233,7 +235,9 @@ def _file_bytes(random: Random, source: dict) -> bytes:
     lines = [header]
     for _ in range(120):
         time = at(random.randrange(-3, 14)).strftime(TIME_FORMATS[source["time_pattern"]])
-        bad_times = [time[:-2] + "60", time.replace("03", "13"), time[1:], time.replace("2", "๒"), ""]
+        bad_times = [
+            time[:-2] + "60", time.replace("03", "13"), time[1:], time.replace("2", "๒"), ""
+        ]
         choices = {
             "station": ["G1", "G1", "g2", " G3", "G11", "G12", "G99", ""],
             "time": [time] * 25 + bad_times,

@@ -36,7 +36,9 @@ def typed_lines(folder: str) -> list[dict]:
     ids = {row["station_code"]: row["station_id"] for row in stations}
     flags = {row["quality_code"] for row in read_rows(folder, "quality_flag")}
     return [
-        _typed(line, feed, ids, flags) for _, feed, _, lines in staged_files(folder) for line in lines
+        _typed(line, feed, ids, flags) for _, feed, _, lines in staged_files(
+            folder
+        ) for line in lines
     ]
 
 
@@ -83,7 +85,9 @@ def landed_readings(folder: str) -> list[dict]:
             key = line["reading_kind"], line["station_id"], line["observed_at"]
             same = stored.get(key) == (line["reading_value"], line["quality_code"])
             action = "inserted" if key not in stored else "unchanged" if same else "updated"
-            winners[key] = line | {"stored_value": stored.get(key, [None])[0], "merge_action": action}
+            winners[key] = line | {
+                "stored_value": stored.get(key, [None])[0], "merge_action": action
+            }
     return list(winners.values())
 
 

@@ -22,7 +22,9 @@ def test_quantiles_are_observed_values_of_nearly_the_right_rank(spark, request,
     )
     groups = {(basin, period): flows for basin, period, flows in zip(*exact.to_pydict().values())}
     rows = approx_discharge_quantiles(spark, folder).collect()
-    assert sorted(row[:3] for row in rows) == sorted((*g, p) for g in groups for p in (5, 50, 95, 99))
+    assert sorted(row[:3] for row in rows) == sorted(
+        (*g, p) for g in groups for p in (5, 50, 95, 99)
+    )
     for basin, period, percent, count, found in rows:
         flows = sorted(groups[basin, period])
         positions = [place for place, flow in enumerate(flows, start=1) if flow == found]

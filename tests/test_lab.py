@@ -98,7 +98,9 @@ def test_the_default_lab_covers_two_weeks(spark):
 
 def test_station_codes_widen_rather_than_collide(spark):
     tables = formulas.lab_tables(formulas.sample_lookups(spark), formulas.LabProfile(stations=1001))
-    assert values(tables[STATION].where("station_id % 1000 = 1"), "station_code") == ["ST001", "ST1001"]
+    assert values(tables[STATION].where("station_id % 1000 = 1"), "station_code") == [
+        "ST001", "ST1001"
+    ]
 
 
 def test_a_lab_that_breaks_a_constraint_is_not_published(spark, network, target):

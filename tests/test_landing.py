@@ -27,7 +27,8 @@ def test_staging_files_read_back_and_skipped_files_are_explained(spark, awkward,
         if not rows
     }
     assert len(set(expected.values())) == 4
-    assert {row["dataset_id"]: row["reason"] for row in read_rows(target, "skipped_files")} == expected
+    skipped = read_rows(target, "skipped_files")
+    assert {row["dataset_id"]: row["reason"] for row in skipped} == expected
 
 
 def test_lines_keep_their_numbers_across_blocks(spark, network, target):
@@ -85,7 +86,9 @@ def test_ingest_merges_admitted_lines_and_can_be_repeated(spark, network, target
     assert [row[3:6] for row in levels] == [(7.5, 42, "VD2003")]
     assert ingest() == [rains, levels]
 
-    files, lines = (spark.read.parquet(quarantine_path(target, name)) for name in ("files", "lines"))
+    files, lines = (
+        spark.read.parquet(quarantine_path(target, name)) for name in ("files", "lines")
+    )
     assert dict(files.collect()) == {"altered": "checksum_mismatch", "stray": "unknown_feed"}
     assert values(lines, "reject_reason", "rejected_line") == [("bad_time", "G1,soon,4,V")]
     assert Path(folder, "raw_file.parquet").read_bytes() == raw_bytes

@@ -152,7 +152,9 @@ def test_a_slip_is_told_from_a_flood_and_a_spike_and_is_undone(spark, network):
 
     corrected = values(level_shift_correction(spark, folder), "observed_at", "corrected_level")
     true_levels = {at(hour): 6 + 0.05 * sin(hour / 4) for hour in range(30, 90)}
-    assert {time: float(value) for time, value in corrected} == pytest.approx(true_levels, abs=0.005)
+    assert {time: float(value) for time, value in corrected} == pytest.approx(
+        true_levels, abs=0.005
+    )
 
 
 def test_slips_planted_in_the_sample_network_are_found(spark, sample, network):
@@ -166,7 +168,8 @@ def test_slips_planted_in_the_sample_network_are_found(spark, sample, network):
     }
     for row in tables["water_level_hourly"]:
         start, shift = planted.get(row["station_id"], (datetime.max, 0))
-        if (row["observed_at"] or datetime.min) >= start and (row["water_level_m_msl"] or 1e4) < 9e3:
+        is_measured = row["water_level_m_msl"] is not None and row["water_level_m_msl"] < 9000
+        if is_measured and (row["observed_at"] or datetime.min) >= start:
             row["water_level_m_msl"] += shift
 
     found = level_shift_detection(spark, network(**tables)).collect()
@@ -174,7 +177,8 @@ def test_slips_planted_in_the_sample_network_are_found(spark, sample, network):
         slip
         for slip in found
         for start, shift in [planted[slip.station_id]]
-        if start <= slip.shifted_at <= start + timedelta(hours=6) and abs(slip.shift_m - shift) < 0.1
+        if start <= slip.shifted_at <= start + timedelta(hours=6)
+        and abs(slip.shift_m - shift) < 0.1
     ]
     assert len(hits) >= 0.5 * len(planted)
     assert len(hits) >= 0.85 * len(found)

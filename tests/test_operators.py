@@ -35,7 +35,9 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     links = [*zip(chain, chain[1:]), *[(hub[0], leaf) for leaf in hub], *zip(ring, ring[1:] + ring)]
     edges = [(node, other, number % 7) for number, (node, other) in enumerate(links)]
     found = connected_components(spark.createDataFrame(edges, "node long, other long, tile int"))
-    assert dict(found.collect()) == {node: min(part) for part in (chain, hub, ring) for node in part}
+    assert dict(found.collect()) == {
+        node: min(part) for part in (chain, hub, ring) for node in part
+    }
 
 
 def test_neighbours_with_crowds_ties_poles_and_the_date_line(spark, network, many_partitions):
@@ -48,20 +50,26 @@ def test_neighbours_with_crowds_ties_poles_and_the_date_line(spark, network, man
         *[(1, 179.999), (1, -179.999), (1.1, 180), (89.9, 0), (89.9, 170), (90, 5), (0, 0), (0, 1)],
     ]
     random.shuffle(places)
-    folder = network(station=[station(n, latitude=y, longitude=x) for n, (y, x) in enumerate(places)])
+    folder = network(
+        station=[station(n, latitude=y, longitude=x) for n, (y, x) in enumerate(places)]
+    )
     assert_matches_statement(nearest_stations(spark, folder), "nearest_stations", folder)
 
 
 @pytest.mark.parametrize("places", [[(0, 0)], [(10, 20)], [(10, 20), (-10, -160), (0, 0)]])
 def test_neighbours_when_there_are_too_few(spark, network, places):
-    folder = network(station=[station(n, latitude=y, longitude=x) for n, (y, x) in enumerate(places)])
+    folder = network(
+        station=[station(n, latitude=y, longitude=x) for n, (y, x) in enumerate(places)]
+    )
     assert_matches_statement(nearest_stations(spark, folder), "nearest_stations", folder)
 
 
 def test_a_level_exactly_three_deviations_out_is_kept(spark, network):
     levels = [level(at(hour), value) for hour, value in enumerate(["0.1"] * 9 + ["0.4", 900])]
     (baseline,) = level_clipped_baseline(spark, network(water_level_hourly=levels)).collect()
-    assert (baseline.round_count, baseline.removed_count, baseline.max_level) == (1, 1, Decimal("0.4"))
+    assert (baseline.round_count, baseline.removed_count, baseline.max_level) == (
+        1, 1, Decimal("0.4")
+    )
 
 
 def test_wetness_is_carried_across_arrow_batches_but_not_stations(spark, network, configure):

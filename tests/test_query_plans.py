@@ -21,7 +21,9 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
 
 
-def test_the_report_shuffles_each_fact_table_once_and_reads_only_what_it_needs(spark, configure, sample):
+def test_the_report_shuffles_each_fact_table_once_and_reads_only_what_it_needs(
+    spark, configure, sample
+):
     configure("spark.sql.autoBroadcastJoinThreshold", "50000")
     configure("spark.sql.maxMetadataStringLength", "1000")
     plan = plan_of(situation_report(Tables(spark, sample)))
@@ -52,7 +54,9 @@ def test_versions_of_a_reading_are_reduced_before_the_shuffle(spark, sample):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*, 1, Partial", plan)
 
 
-def test_a_window_reaches_the_folders_and_files_of_both_fact_tables(spark, configure, awkward, target):
+def test_a_window_reaches_the_folders_and_files_of_both_fact_tables(
+    spark, configure, awkward, target
+):
     for spec in WAREHOUSE:
         write_table(Tables(spark, awkward)[spec], target, spec)
     configure("spark.sql.maxMetadataStringLength", "1000")
@@ -77,7 +81,10 @@ def test_a_third_of_the_levels_on_one_key_is_split_in_both_large_joins(spark, co
     lab = formulas.lab_tables(formulas.sample_lookups(spark), formulas.LabProfile(hours=200))
     levels = lab[WATER_LEVEL]
     hot = levels.where("water_level_id % 2 = 0").withColumns(
-        {"station_id": F.lit(1).cast("bigint"), "observed_at": wall_clock(formulas.LabProfile.start)}
+        {
+            "station_id": F.lit(1).cast("bigint"),
+            "observed_at": wall_clock(formulas.LabProfile.start),
+        }
     )
     report = situation_report(lab.replacing({WATER_LEVEL: levels.union(hot)}))
     assert report.toArrow().num_rows == 36_000

@@ -85,7 +85,8 @@ def test_percent_and_band_are_exact_at_every_millimetre(spark):
     rows = spark.range(6001).select(metres.alias("level"), banks.alias("bank"))
     fill = situation.channel_fill(rows.level, F.lit(Decimal(0)), rows.bank)
     band = situation.level_band(rows.level, rows.bank, fill)
-    for height, bank, shown, label in rows.select("*", situation.capacity_percent(fill), band).collect():
+    judged = rows.select("*", situation.capacity_percent(fill), band)
+    for height, bank, shown, label in judged.collect():
         exact = 100 * Fraction(height) / Fraction(bank)
         assert abs(shown) * 100 == floor(abs(exact) * 100 + Fraction(1, 2))
         steps_up = sum(exact > edge for edge in (10, 30, 70, 100))
@@ -153,14 +154,18 @@ def test_a_window_narrows_one_statement_and_keeps_whole_hours(spark, network):
         views.run_sql(spark, folder, question, start=at(0))
 
 
-def test_publishing_replaces_the_report_only_if_its_grain_holds(spark, network, target, monkeypatch):
+def test_publishing_replaces_the_report_only_if_its_grain_holds(
+    spark, network, target, monkeypatch
+):
     def publish(hour: int):
         folder = network(water_level_hourly=[level(at(hour))])
         return values(stored.current_situation_publish(spark, folder, target), "report_hour")
 
     assert publish(0) == [at(0)]
     assert publish(48) == [at(48)]
-    monkeypatch.setattr(stored, "current_report", lambda t: current_report(t).union(current_report(t)))
+    monkeypatch.setattr(
+        stored, "current_report", lambda t: current_report(t).union(current_report(t))
+    )
     with pytest.raises(IntegrityError):
         publish(72)
     assert values(stored.current_table(spark, target).read(), "report_hour") == [at(48)]
@@ -185,4 +190,6 @@ def test_a_backfill_skips_finished_days_and_redoes_a_half_written_one(spark, awk
 
     stored.report_backfill(spark, awkward, target)
     assert {path: path.stat().st_mtime_ns for path in finished} == finished
-    assert_matches_statement(stored.history_table(spark, target).read(), "hourly_situation", awkward)
+    assert_matches_statement(
+        stored.history_table(spark, target).read(), "hourly_situation", awkward
+    )

@@ -85,7 +85,9 @@ def test_no_file_is_staged_twice(spark, awkward, tmp_path):
 def test_readings_received_together_stay_independent_across_a_cut(spark, network, tmp_path):
     feeder = Feeder(spark, LateReadings, network(), tmp_path)
     straggler = rain(at(0), received_at=at(9))
-    feeder.feed({RAINFALL: [rain(at(2), received_at=at(3)), rain(at(8), received_at=at(9)), straggler]})
+    feeder.feed(
+        {RAINFALL: [rain(at(2), received_at=at(3)), rain(at(8), received_at=at(9)), straggler]}
+    )
     later = [straggler, rain(at(4), received_at=at(9)), rain(at(5), received_at=at(10))]
     feeder.feed({RAINFALL: [*later, rain(at(7, 40), received_at=at(11))]}, crash=True)
     assert values(feeder.feed({}), "observed_at", "newest_seen") == [(at(0), at(2)), (at(5), at(8))]
@@ -113,7 +115,8 @@ def test_rain_after_the_deadline_goes_to_the_side_output(spark, network, tmp_pat
     feeder = Feeder(spark, HourlyRainfall, network(), tmp_path)
     arrivals = {1: at(3, 20), 2: at(3, 20, 1), 4: None}
     batch = [rain(at(2, 45), value, received_at=time) for value, time in arrivals.items()]
-    assert values(feeder.feed({RAINFALL: batch * 2}), "report_hour", "rainfall_1h_mm") == [(at(2), 1)]
+    totals = feeder.feed({RAINFALL: batch * 2})
+    assert values(totals, "report_hour", "rainfall_1h_mm") == [(at(2), 1)]
     assert values(feeder.open().late.read(), "rainfall_mm") == [2, 4]
 
 
@@ -127,6 +130,8 @@ def test_refused_rain_is_quarantined_with_its_reason(spark, network, tmp_path):
 
 
 def test_replaying_into_the_same_target_adds_nothing(spark, network, target):
-    tables = Tables(spark, network(rainfall_15min=[rain(at(0)), rain(at(1, 30)), rain(at(3, 0, 1))]))
+    tables = Tables(
+        spark, network(rainfall_15min=[rain(at(0)), rain(at(1, 30)), rain(at(3, 0, 1))])
+    )
     for _ in range(2):
         assert values(ContactSessions(tables, target).run(), "rain_messages") == [1, 2]

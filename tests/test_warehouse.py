@@ -28,7 +28,9 @@ def test_a_strict_rebuild_meets_every_constraint(spark, awkward, target):
     assert spark.table("rpt.vw_hourly_situation").where("usable_count = 4").count() > 0
 
 
-def test_a_failed_rebuild_replaces_nothing_and_the_next_one_all(spark, network, target, monkeypatch):
+def test_a_failed_rebuild_replaces_nothing_and_the_next_one_all(
+    spark, network, target, monkeypatch
+):
     first, corrected = rain(at(0), 1), rain(at(0), 2, received_at=at(3))
     delivery = [first, first, corrected, corrected, corrected, rain(at(1), 3, station_id=9)]
     rebuild.warehouse_rebuild(spark, network(rainfall_15min=delivery), target)
@@ -69,7 +71,9 @@ def test_appending_keeps_what_is_stored_and_adds_nothing_twice(spark, network, t
 def test_upserts_give_one_table_in_any_order_and_number(spark, awkward, target):
     delivered = Tables(spark, awkward)[RAINFALL]
     for part in (2, 0, 1, 0):
-        readings.upsert_readings(delivered.where(f"pmod(rainfall_id, 3) = {part}"), target, RAINFALL)
+        readings.upsert_readings(
+            delivered.where(f"pmod(rainfall_id, 3) = {part}"), target, RAINFALL
+        )
     assert_matches_statement(Tables(spark, target)[RAINFALL], "rainfall_upsert", awkward)
     keyless = delivered.where("station_id IS NULL OR observed_at IS NULL").distinct()
     assert quarantined(spark, target, "rainfall_15min").count() == keyless.count() > 0
