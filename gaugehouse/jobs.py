@@ -48,6 +48,7 @@ AREAS = {
         acceptance.dataset_profile,
         acceptance.row_counts,
         acceptance.observation_period,
+        acceptance.quality_cases,
         diagnostics.rule_period_faults,
         diagnostics.report_lost_levels,
         diagnostics.join_fanout,

@@ -10,8 +10,17 @@ from gaugehouse.functions.clock import wall_clock
 from gaugehouse.functions.scalars import is_true
 from gaugehouse.functions.situation import SITUATIONS
 from gaugehouse.operators.frames import merge_figures, stack_labelled, unfold
-from gaugehouse.operators.report import REPORT_VIEW, situation_report
-from gaugehouse.sources.schemas import DIMENSIONS, RAINFALL, READINGS, TIME, WAREHOUSE, WATER_LEVEL
+from gaugehouse.operators.report import REPORT_VIEW, situation_report, situation_rows
+from gaugehouse.operators.versions import has_key
+from gaugehouse.sources.schemas import (
+    DIMENSIONS,
+    RAINFALL,
+    READINGS,
+    TIME,
+    WAREHOUSE,
+    WATER_LEVEL,
+    ReadingSpec,
+)
 from gaugehouse.sources.tables import Tables
 
 SUSPECT_CODE = "S"
@@ -83,7 +92,25 @@ def observation_period(spark: SparkSession, source: str) -> DataFrame:
     return stack_labelled({spec.name: tables[spec].agg(*extremes) for spec in READINGS})
 
 
-def bad_reading_cases(standard_datum: str) -> dict:
+def quality_cases(
+    spark: SparkSession, source: str, standard_datum: str = defaults.STANDARD_DATUM
+) -> DataFrame:
+    """Show whether each kind of bad data occurs in a load, and point to its earliest example."""
+    tables = Tables(spark, source)
+    cases = {
+        case: tables[spec].where(condition)
+        for spec, conditions in bad_reading_cases(standard_datum).items()
+        for case, condition in conditions.items()
+    }
+    incomplete = situation_rows(tables).where("NOT is_complete")
+    cases["incomplete_hours"] = incomplete.withColumnRenamed("report_hour", "observed_at")
+    example = F.min(F.struct(~has_key(), "observed_at", "station_id")).alias("example")
+    found = stack_labelled({case: rows.agg(example) for case, rows in cases.items()}, "case_name")
+    present = F.col("example").isNotNull().alias("present")
+    return found.select("case_name", present, "example.station_id", "example.observed_at")
+
+
+def bad_reading_cases(standard_datum: str) -> dict[ReadingSpec, dict[str, Column]]:
     """Map each reading table to its kinds of bad reading and the conditions that find them."""
     return {
         RAINFALL: {

@@ -1,22 +1,24 @@
 """Streaming jobs on rain readings."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.clock import DAY, HOUR, floor_time
+from gaugehouse.functions.clock import HOUR, add_steps, floor_time, is_within
 from gaugehouse.functions.scalars import is_true, quotient
 from gaugehouse.functions.situation import RAIN_READINGS_PER_HOUR, usable_value
 from gaugehouse.operators import constraints
+from gaugehouse.operators.frames import stack
 from gaugehouse.operators.readings import touched_hours, usable_only, with_quality, within_hours
 from gaugehouse.operators.report import STATION_HOUR, hourly_rollup
-from gaugehouse.operators.versions import has_key
+from gaugehouse.operators.versions import has_key, last_per_key
 from gaugehouse.session import run_together
 from gaugehouse.sources.daily_table import days_of
 from gaugehouse.sources.quarantine import quarantine_folder
 from gaugehouse.sources.schemas import QUALITY_FLAG, RAINFALL, READING_KEY, STATION
 from gaugehouse.sources.tables import Tables, publish_batch
+from gaugehouse.sources.workspace import materialize
 from gaugehouse.streaming.job import StreamJob
 
 
@@ -121,11 +123,16 @@ class HourlyRainfall(StreamJob):
         return self.totals.read()
 
     def _recount(self, arrivals: DataFrame) -> None:
-        days, _ = run_together(
-            self.spark, lambda: days_of(arrivals, "observed_at"), lambda: self.timely.log(arrivals)
-        )
         touched = touched_hours(arrivals)
-        readings = within_hours(self.timely.read(days), touched).distinct()
+        hours, _ = run_together(
+            self.spark, lambda: _hours_of(touched), lambda: self.timely.log(arrivals)
+        )
+        if not hours:
+            return
+        # The log is in time order, so this range skips all but its latest files.
+        days = {hour.date() for hour in hours}
+        recent = self.timely.read(days).where(is_within("observed_at", hours[0], hours[-1] + HOUR))
+        readings = within_hours(recent, touched).distinct()
         self.totals.replace_keys(touched, hourly_rollup(readings, self.tables[QUALITY_FLAG]), days)
 
 
@@ -170,20 +177,21 @@ class HeavyRainWindows(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days, _ = run_together(
-            self.spark,
-            lambda: days_of(batch, "report_hour"),
-            lambda: self.peaks.append(self._highest_per_quarter(batch)),
+        arrived = materialize(self._highest_per_quarter(batch), "quarter-peaks")
+        reach = self.window_hours - 1
+        nearby = (
+            arrived.withColumn("step", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+            .withColumn("report_hour", add_steps("report_hour", F.col("step"), HOUR))
+            .select(*STATION_HOUR)
         )
-        start_days = {day - shift * DAY for day in days for shift in (0, 1)}
-        covered_days = {day + shift * DAY for day in start_days for shift in (0, 1)}
-        stations = batch.select("station_id").distinct()
-        peaks = self.peaks.read(covered_days).join(stations, "station_id", "left_semi")
-        warnings = self._heavy_windows(self._highest_per_quarter(peaks)).where(
-            F.col("window_start").cast("date").isin(start_days)
+        days, _ = run_together(
+            self.spark, lambda: days_of(nearby, "report_hour"), lambda: self.peaks.append(arrived)
         )
-        others = self.warnings.read(start_days).join(stations, "station_id", "left_anti")
-        self.warnings.replace_days(others.unionByName(warnings), start_days)
+        peaks = self.peaks.read(days).join(nearby.distinct(), list(STATION_HOUR), "left_semi")
+        # Untouched windows at the fringe come out too low, and so lose to their stored rows.
+        versions = stack([self.warnings.read(days), self._heavy_windows(peaks)])
+        best = last_per_key(versions, self.warnings.key, ["total_mm", "slot_count"])
+        self.warnings.replace_days(best.where(F.col("window_start").cast("date").isin(days)), days)
 
     def result(self) -> DataFrame:
         return self.warnings.read()
@@ -192,12 +200,12 @@ class HeavyRainWindows(StreamJob):
         highest = [F.max(quarter).alias(quarter) for quarter in self.quarters]
         return rows.groupBy(*STATION_HOUR).agg(*highest)
 
-    def _heavy_windows(self, hours: DataFrame) -> DataFrame:
+    def _heavy_windows(self, peaks: DataFrame) -> DataFrame:
+        window = F.window("report_hour", f"{self.window_hours} hours", "1 hour")
         total = sum(F.coalesce(F.sum(quarter), F.lit(0)) for quarter in self.quarters)
         return (
-            hours.groupBy(
-                "station_id", F.window("report_hour", f"{self.window_hours} hours", "1 hour")
-            )
+            self._highest_per_quarter(peaks)
+            .groupBy("station_id", window)
             .agg(
                 total.cast("decimal(18,2)").alias("total_mm"),
                 sum(map(F.count, self.quarters)).cast("int").alias("slot_count"),
@@ -207,3 +215,7 @@ class HeavyRainWindows(StreamJob):
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
+
+
+def _hours_of(station_hours: DataFrame) -> list[datetime]:
+    return sorted(hour for (hour,) in station_hours.select("report_hour").distinct().collect())
