@@ -1,9 +1,9 @@
 """Default job arguments: the calendar and conventions of the sample gauge network.
 
-Every job takes these as parameters, so another network or period needs no change of code.
+Jobs take their dates as parameters, so another period needs no change of code.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 # The observation period, start included and end excluded.
 PERIOD_START = datetime(2024, 2, 27)
@@ -12,6 +12,14 @@ PERIOD_END = datetime(2024, 3, 12)
 # Separates the history from the recent past: first load from later merge, training from scoring.
 CUTOFF = datetime(2024, 3, 8)
 
+# The window of the sample SQL request, and the day before which a trial backfill pauses.
+WINDOW_START = datetime(2024, 3, 8, 6)
+WINDOW_END = datetime(2024, 3, 10, 6)
+BACKFILL_PAUSE = date(2024, 3, 4)
+
+# How long after the end of an hour its readings are still in time.
+GRACE_MINUTES = 20
+
 # The height system that levels are expected in.
 STANDARD_DATUM = "VD1968"
 

@@ -9,7 +9,7 @@ from gaugehouse.plans.rain import events, series, totals
 from gaugehouse.plans.reporting import bulletins, certified, comparisons, stored, views
 from gaugehouse.plans.river import floods, flow, response, sensors
 from gaugehouse.plans.warehouse import dumps, readings, rebuild, rule_history
-from gaugehouse.streaming import arrivals, landing, rainfall, situation
+from gaugehouse.streaming import arrivals, closed_hours, landing, rainfall, situation
 
 AREAS = {
     "reporting": (
@@ -112,6 +112,7 @@ AREAS = {
     "streaming": (
         arrivals.stream_late_readings,
         arrivals.stream_contact_sessions,
+        closed_hours.stream_closed_hours,
         landing.stream_landing_files,
         rainfall.stream_rainfall_ingest,
         rainfall.stream_hourly_rainfall,
@@ -123,9 +124,11 @@ AREAS = {
     "models": (
         forecasts.level_forecast,
         forecasts.over_bank_risk,
+        forecasts.river_outlook,
         level_shifts.level_shift_detection,
         level_shifts.level_shift_correction,
         rating_curves.rating_curve_fit,
+        rating_curves.discharge_gap_fill,
         regimes.station_regime_clusters,
         suspect_levels.suspect_level_model,
     ),

@@ -4,8 +4,10 @@ One model serves the whole network, so its features are changes of level rather
 look back only, and training uses no outcome from the cut-off on.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
+from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,15 @@ from gaugehouse.models.learning import clip
 from gaugehouse.operators.readings import good_levels, good_rain, levels_beside_rain, rain_by_hour
 from gaugehouse.operators.rules import governing_periods, join_rules
 from gaugehouse.operators.runs import fill_hours, timeline
+from gaugehouse.operators.versions import last_per_key
+from gaugehouse.session import run_together
+from gaugehouse.sources.folders import Folder
 from gaugehouse.sources.schemas import STATION_RULE
 from gaugehouse.sources.tables import Tables
 from gaugehouse.sources.workspace import materialize, work_folder
 
+FORECAST_MODEL = "level_forecast"
+RISK_MODEL = "over_bank_risk"
 FORECAST_HOURS = 3
 RISK_HOURS = 6
 FLOOD_HOURS = 2
@@ -38,31 +45,14 @@ def level_forecast(
     spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = defaults.CUTOFF
 ) -> DataFrame:
     """Learn to forecast levels three hours ahead; score the forecasts issued from ``cutoff`` on."""
-    level = F.col("level")
-    actual = F.col("actual_level")
-    signals = _recent_signals()
-    examples = (
-        _hours_in_context(Tables(spark, source))
-        .select(
-            "station_id",
-            "issued_at",
-            level,
-            F.element_at("coming", FORECAST_HOURS).alias("actual_level"),
-            learning.feature_array(signals).alias("features"),
-            _known_by(cutoff, FORECAST_HOURS).alias("is_training"),
-        )
-        .dropna()
-        .withColumn("label", clip(actual - level, MAX_CHANGE_M))
-    )
-    examples = materialize(examples, "examples")
-    model = learning.fit_median_regression(examples, len(signals), LEVEL_NOISE_M)
-    model = learning.store(spark, model, target or work_folder(spark, "models"), "level_forecast")
-    return learning.score(model, _issued_from(examples, cutoff)).select(
+    hours = _hours_in_context(Tables(spark, source))
+    model = _train_forecast(hours, cutoff, target or work_folder(spark, "models"))
+    return learning.score(model, _held_out(_forecast_examples(hours), cutoff)).select(
         "station_id",
         "issued_at",
-        level.alias("current_level"),
-        actual,
-        (level + F.col("prediction")).alias("forecast_level"),
+        F.col("level").alias("current_level"),
+        "actual_level",
+        _forecast_level(),
     )
 
 
@@ -74,41 +64,78 @@ def over_bank_risk(
     Returns the probabilities issued from ``cutoff`` on, beside what happened.
     """
     tables = Tables(spark, source)
-    signals = _recent_signals()
-    level = F.col("level")
-    bank = F.col("bank_level_m_msl")
-    coming = F.col("coming")
-    margin = (bank - level).cast("double") + LEVEL_NOISE_M
-    recent_crest = F.greatest(*[_level_ago(earlier) for _, earlier in CHANGE_SPANS])
-    signals += [
-        F.log(margin),
-        clip(margin, MAX_MARGIN_M),
-        clip(_change(0, 1) / margin, 1.0),
-        clip(recent_crest - bank, MAX_CHANGE_M),
-    ]
-    periods = governing_periods(tables[STATION_RULE])
-    examples = (
-        join_rules(_hours_in_context(tables), periods, time="issued_at")
-        .where((level <= bank) & (F.size(F.array_compact(coming)) == RISK_HOURS))
-        .select(
-            "station_id",
-            "issued_at",
-            (F.size(F.filter(coming, lambda later: later > bank)) >= FLOOD_HOURS).alias("label"),
-            learning.feature_array(signals).alias("features"),
-            _known_by(cutoff, RISK_HOURS).alias("is_training"),
-        )
+    banked = _with_bank(_hours_in_context(tables), tables)
+    model = _train_risk(banked, cutoff, target or work_folder(spark, "models"))
+    return learning.score(model, _held_out(_risk_examples(banked), cutoff)).select(
+        "station_id", "issued_at", F.col("label").alias("flooded"), _flood_probability()
     )
-    examples = materialize(examples, "examples")
-    model = learning.fit_classifier(examples, len(signals))
-    model = learning.store(spark, model, target or work_folder(spark, "models"), "over_bank_risk")
-    return learning.score(model, _issued_from(examples, cutoff)).select(
-        "station_id",
-        "issued_at",
-        F.col("label").alias("flooded"),
-        learning.probability_of_true().alias("flood_probability"),
+
+
+def river_outlook(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Forecast the level and the flood risk from each station's newest good level.
+
+    It uses the two models stored in the target; one that is not there is first trained on the
+    whole record. The risk is null for a river that is over its bank already or has none.
+    """
+    tables = Tables(spark, source)
+    models = Folder(spark, target or work_folder(spark, "models"))
+    hours = _with_bank(_hours_in_context(tables), tables)
+
+    def stored_or_trained(name: str, kind: type, train: Callable) -> Model:
+        if models.has(name):
+            return kind.load(f"{models.path}/{name}")
+        return train(hours, datetime.max, models.path)
+
+    forecast, risk = run_together(
+        spark,
+        lambda: stored_or_trained(FORECAST_MODEL, learning.Regression, _train_forecast),
+        lambda: stored_or_trained(RISK_MODEL, learning.Classifier, _train_risk),
+    )
+    newest = materialize(last_per_key(hours, ["station_id"], ["issued_at"]), "newest-hours")
+    levels = learning.score(forecast, _forecast_examples(newest)).select(
+        "station_id", "issued_at", F.col("level").alias("current_level"), _forecast_level()
+    )
+    risks = learning.score(risk, _risk_examples(newest)).select("station_id", _flood_probability())
+    return levels.join(risks, "station_id", "left")
+
+
+def _train_forecast(hours: DataFrame, cutoff: datetime, target: str) -> learning.Regression:
+    training = _settled_by(_forecast_examples(hours), cutoff, FORECAST_HOURS)
+    model = learning.fit_median_regression(training, len(_recent_signals()), LEVEL_NOISE_M)
+    return learning.store(hours.sparkSession, model, target, FORECAST_MODEL)
+
+
+def _train_risk(hours: DataFrame, cutoff: datetime, target: str) -> learning.Classifier:
+    training = _settled_by(_risk_examples(hours), cutoff, RISK_HOURS)
+    model = learning.fit_classifier(training, len(_risk_signals()))
+    return learning.store(hours.sparkSession, model, target, RISK_MODEL)
+
+
+def _forecast_examples(hours: DataFrame) -> DataFrame:
+    """Label each hour with the change of level to come, if that is known."""
+    actual = F.element_at("coming", FORECAST_HOURS)
+    label = F.when(actual.isNotNull(), clip(actual - F.col("level"), MAX_CHANGE_M))
+    features = learning.feature_array(_recent_signals())
+    return hours.withColumns({"actual_level": actual, "label": label, "features": features})
+
+
+def _risk_examples(hours: DataFrame) -> DataFrame:
+    """Label each hour within the banks with whether a flood came, if that is known."""
+    bank = F.col("bank_level_m_msl")
+    is_known = F.size(F.array_compact("coming")) == RISK_HOURS
+    hours_over = F.size(F.filter("coming", lambda level: level > bank))
+    return hours.where(F.col("level") <= bank).withColumns(
+        {
+            "label": F.when(is_known, hours_over >= FLOOD_HOURS),
+            "features": learning.feature_array(_risk_signals()),
+        }
     )
 
 
+def _with_bank(hours: DataFrame, tables: Tables) -> DataFrame:
+    return join_rules(hours, governing_periods(tables[STATION_RULE]), how="left", time="issued_at")
+
+
 def _hours_in_context(tables: Tables) -> DataFrame:
     """Give each good level the levels and rain of earlier hours, and the ``coming`` levels."""
     series = levels_beside_rain(good_levels(tables), rain_by_hour(good_rain(tables)))
@@ -120,14 +147,16 @@ def _hours_in_context(tables: Tables) -> DataFrame:
         **{f"rain_{ago}h_ago": F.lag("rain", ago).over(hours) for ago in RAIN_HOURS_AGO},
         "coming": F.array(*[F.lead("level", ahead + 1).over(hours) for ahead in range(RISK_HOURS)]),
     }
-    return (
+    in_context = (
         fill_hours(series, "report_hour")
         .withColumnRenamed("report_hour", "issued_at")
         .withColumns({name: F.when(is_given, F.col(name)) for name in ("level", "rain")})
         .withColumn("metres", F.col("level").cast("double"))
         .withColumns(context)
         .where(F.col("level").isNotNull())
+        .select("station_id", "issued_at", "level", *context)
     )
+    return materialize(in_context, "hours-in-context")
 
 
 def _recent_signals() -> list[Column]:
@@ -142,6 +171,20 @@ def _recent_signals() -> list[Column]:
     ]
 
 
+def _risk_signals() -> list[Column]:
+    """Add how much room the bank leaves: now, against the latest rise, and at the recent crest."""
+    bank = F.col("bank_level_m_msl")
+    margin = (bank - F.col("level")).cast("double") + LEVEL_NOISE_M
+    recent_crest = F.greatest(*[_level_ago(earlier) for _, earlier in CHANGE_SPANS])
+    return [
+        *_recent_signals(),
+        F.log(margin),
+        clip(margin, MAX_MARGIN_M),
+        clip(_change(0, 1) / margin, 1.0),
+        clip(recent_crest - bank, MAX_CHANGE_M),
+    ]
+
+
 def _change(later: int, earlier: int) -> Column:
     return clip(_level_ago(later) - _level_ago(earlier), MAX_CHANGE_M)
 
@@ -150,9 +193,18 @@ def _level_ago(hours: int) -> Column:
     return F.col(f"level_{hours}h_ago")
 
 
-def _known_by(cutoff: datetime, horizon_hours: int) -> Column:
-    return F.col("issued_at") < wall_clock(cutoff - horizon_hours * HOUR)
+def _settled_by(examples: DataFrame, cutoff: datetime, horizon_hours: int) -> DataFrame:
+    is_past = F.col("issued_at") < wall_clock(cutoff - horizon_hours * HOUR)
+    return examples.where(is_past & F.col("label").isNotNull())
+
+
+def _held_out(examples: DataFrame, cutoff: datetime) -> DataFrame:
+    return examples.where((F.col("issued_at") >= wall_clock(cutoff)) & F.col("label").isNotNull())
+
+
+def _forecast_level() -> Column:
+    return (F.col("level") + F.col("prediction")).alias("forecast_level")
 
 
-def _issued_from(examples: DataFrame, cutoff: datetime) -> DataFrame:
-    return examples.where(F.col("issued_at") >= wall_clock(cutoff))
+def _flood_probability() -> Column:
+    return learning.probability_of_true().alias("flood_probability")

@@ -1,7 +1,7 @@
 """Fitting linear models with MLlib, storing them, and scoring with what was stored.
 
-Examples have an array of ``features``, a ``label`` and ``is_training``. Linear models are fitted
-from sums over partitions, so training takes a few passes however many examples there are.
+Examples have an array of ``features`` and a ``label``. Linear models are fitted from sums over
+partitions, so training takes a few passes however many examples there are.
 """
 
 from collections.abc import Iterable
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from gaugehouse.sources.folders import publishing
 
 M = TypeVar("M", bound=Model)
+Regression = GeneralizedLinearRegressionModel
+Classifier = LogisticRegressionModel
 
 _RIDGE = 1e-4
 
@@ -31,9 +33,7 @@ def clip(value: Column, limit: float) -> Column:
     return F.least(F.greatest(F.coalesce(value, F.lit(0.0)), F.lit(-limit)), F.lit(limit))
 
 
-def fit_median_regression(
-    examples: DataFrame, feature_count: int, noise: float
-) -> GeneralizedLinearRegressionModel:
+def fit_median_regression(examples: DataFrame, feature_count: int, noise: float) -> Regression:
     """Fit for a small absolute error: least squares, then again with large errors played down.
 
     Errors below ``noise`` all weigh the same.
@@ -46,7 +46,7 @@ def fit_median_regression(
     return regression.setWeightCol("weight").fit(weighted)
 
 
-def fit_classifier(examples: DataFrame, feature_count: int) -> LogisticRegressionModel:
+def fit_classifier(examples: DataFrame, feature_count: int) -> Classifier:
     """Fit a logistic regression to a boolean label."""
     training = _training_rows(examples, feature_count, prior_labels=[0.0, 1.0])
     return LogisticRegression(featuresCol="vector", regParam=_RIDGE, maxIter=25).fit(training)
@@ -80,5 +80,5 @@ def _training_rows(examples: DataFrame, feature_count: int, prior_labels: list[f
         F.array_repeat(F.lit(0.0), feature_count).alias("features"),
         F.explode(F.lit(prior_labels)).alias("label"),
     )
-    observed = examples.where("is_training").select("features", F.col("label").cast("double"))
+    observed = examples.select("features", F.col("label").cast("double"))
     return with_vector(observed.unionByName(prior))

@@ -8,36 +8,69 @@ from gaugehouse.operators.readings import good_levels
 from gaugehouse.operators.rules import governing_periods, join_rules
 from gaugehouse.sources.schemas import STATION_RULE
 from gaugehouse.sources.tables import Tables, publish
-from gaugehouse.sources.workspace import work_folder
+from gaugehouse.sources.workspace import materialize, work_folder
+
+MIN_POINTS = 24
 
 
 def rating_curve_fit(
-    spark: SparkSession, source: str, target: str | None = None, min_points: int = 24
+    spark: SparkSession, source: str, target: str | None = None, min_points: int = MIN_POINTS
 ) -> DataFrame:
     """Fit ``ln(discharge) = log_scale + exponent * ln(depth)`` per station, and store the curves.
 
     Least squares needs only means and covariances, so all stations are fitted in one aggregate.
     """
-    tables = Tables(spark, source)
-    x = F.col("log_depth")
-    y = F.col("log_discharge")
-    depth = F.col("water_level_m_msl") - F.col("riverbed_level_m_msl")
-    discharge = F.col("discharge_cms")
+    curves = _fit_curves(_with_depth(Tables(spark, source)), min_points)
+    stored = publish(curves, target or work_folder(spark, "models"), "rating_curves")
+    return stored.drop("shallowest_m", "deepest_m")
+
+
+def discharge_gap_fill(spark: SparkSession, source: str, min_r_squared: float = 0.9) -> DataFrame:
+    """Estimate the discharge of good levels that lack one, where the station's curve fits well.
+
+    An estimate is marked as extrapolated if its depth lies outside those the curve was fitted to.
+    """
+    levels = materialize(_with_depth(Tables(spark, source)), "depths")
+    curves = _fit_curves(levels, MIN_POINTS).where(F.col("r_squared") >= min_r_squared)
+    depth = F.col("depth_m")
+    return (
+        levels.where("discharge_cms IS NULL OR discharge_cms < 0")
+        .join(curves, "station_id")
+        .select(
+            "station_id",
+            "observed_at",
+            "water_level_id",
+            depth,
+            F.exp(F.col("log_scale") + F.col("exponent") * F.log(depth)).alias("estimated_cms"),
+            (~depth.between(F.col("shallowest_m"), F.col("deepest_m"))).alias("is_extrapolated"),
+        )
+    )
+
+
+def _with_depth(tables: Tables) -> DataFrame:
+    """Return the good levels that stand above their riverbed, with their ``depth_m``."""
+    levels = good_levels(tables)
+    depth = (F.col("water_level_m_msl") - F.col("riverbed_level_m_msl")).alias("depth_m")
+    ruled = join_rules(levels, governing_periods(tables[STATION_RULE]))
+    return ruled.select(*levels.columns, depth).where("depth_m > 0")
+
+
+def _fit_curves(levels: DataFrame, min_points: int) -> DataFrame:
+    x, y = F.col("log_depth"), F.col("log_discharge")
     slope = F.when(varies(y), F.try_divide(F.covar_pop(x, y), F.var_pop(x))).otherwise(0.0)
     explained = F.try_divide(slope * F.covar_pop(x, y), F.var_pop(y))
-    curves = (
-        join_rules(good_levels(tables), governing_periods(tables[STATION_RULE]))
-        .where((depth > 0) & (discharge > 0))
-        .withColumns({"log_depth": F.log(depth), "log_discharge": F.log(discharge)})
+    return (
+        levels.where("discharge_cms > 0")
+        .withColumns({"log_depth": F.log("depth_m"), "log_discharge": F.log("discharge_cms")})
         .groupBy("station_id")
         .agg(
             F.count("*").alias("point_count"),
             (F.avg(y) - slope * F.avg(x)).alias("log_scale"),
             slope.alias("exponent"),
             F.when(varies(y), explained).alias("r_squared"),
-            varies(x).alias("has_range"),
+            F.min("depth_m").alias("shallowest_m"),
+            F.max("depth_m").alias("deepest_m"),
         )
-        .where(F.col("has_range") & (F.col("point_count") >= min_points))
-        .drop("has_range")
+        .where(F.col("point_count") >= min_points)
+        .where("shallowest_m < deepest_m")
     )
-    return publish(curves, target or work_folder(spark, "models"), "rating_curves")

@@ -47,10 +47,10 @@ def suspect_level_model(
         *identity,
         F.when(code != PROVISIONAL, code == SUSPECT).alias("label"),
         learning.feature_array(departures).alias("features"),
-        (is_past & (code != PROVISIONAL)).alias("is_training"),
     )
     examples = materialize(examples, "examples")
-    model = learning.fit_classifier(examples, len(departures))
+    training = examples.where(is_past & F.col("label").isNotNull())
+    model = learning.fit_classifier(training, len(departures))
     model = learning.store(spark, model, target or work_folder(spark, "models"), "suspect_levels")
     return learning.score(model, examples.where(~is_past)).select(
         *identity,

@@ -6,12 +6,13 @@ a single row per key before the shuffle, however often the key repeats.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.clock import wall_clock
+from gaugehouse.functions.clock import HOUR, floor_time, wall_clock
+from gaugehouse.functions.scalars import is_true
 from gaugehouse.sources.schemas import READING_KEY, TableSpec
 
 
@@ -35,6 +36,14 @@ def has_key() -> Column:
     return F.col("station_id").isNotNull() & F.col("observed_at").isNotNull()
 
 
+def is_in_time(grace: timedelta) -> Column:
+    """Tell whether a reading is known to have arrived within ``grace`` of the end of its hour.
+
+    It holds a time window, so it must be given a column of its own before it is filtered on.
+    """
+    return is_true(F.col("received_at") <= floor_time("observed_at", HOUR) + (HOUR + grace))
+
+
 def current_readings(readings: DataFrame, spec: TableSpec) -> DataFrame:
     """Apply corrections: keep the last delivery per station and time, whatever it says."""
     return last_per_key(readings.where(has_key()), READING_KEY, arrival_order(spec))

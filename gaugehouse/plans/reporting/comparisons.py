@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugehouse import defaults
 from gaugehouse.functions import situation
 from gaugehouse.functions.clock import HOUR, floor_time, is_on_the_hour
 from gaugehouse.operators.readings import with_quality
@@ -16,7 +17,7 @@ from gaugehouse.operators.report import (
     with_station_and_rule,
 )
 from gaugehouse.operators.rules import governing_periods
-from gaugehouse.operators.versions import arrival_order, has_key
+from gaugehouse.operators.versions import arrival_order, has_key, is_in_time
 from gaugehouse.sources.schemas import (
     QUALITY_FLAG,
     RAINFALL,
@@ -63,16 +64,17 @@ def compare_policies(tables: Tables, given_flags: DataFrame, strict_flags: DataF
     )
 
 
-def report_as_received(spark: SparkSession, source: str, wait_minutes: int = 20) -> DataFrame:
+def report_as_received(
+    spark: SparkSession, source: str, wait_minutes: int = defaults.GRACE_MINUTES
+) -> DataFrame:
     """Compare the report as it stood ``wait_minutes`` after each hour with the final one."""
     tables = Tables(spark, source)
-    deadline = floor_time("observed_at", HOUR) + (HOUR + timedelta(minutes=wait_minutes))
 
     def live_and_final(readings: DataFrame, spec: ReadingSpec) -> DataFrame:
         delivery = F.struct(*arrival_order(spec), "usable_for_report", *_VALUES[spec])
         return (
             with_quality(readings.where(has_key()), tables[QUALITY_FLAG], "left")
-            .withColumn("in_time", F.col("received_at") <= deadline)
+            .withColumn("in_time", is_in_time(timedelta(minutes=wait_minutes)))
             .groupBy(*READING_KEY)
             .agg(
                 F.max(F.when(F.col("in_time"), delivery)).alias("live"),

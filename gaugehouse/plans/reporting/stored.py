@@ -129,7 +129,7 @@ def report_backfill_resume(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    pause_before: date = date(2024, 3, 4),
+    pause_before: date = defaults.BACKFILL_PAUSE,
 ) -> DataFrame:
     """Backfill the report's history in two runs, the second resuming the first; sum up each day."""
     target = target or work_folder(spark, "history")
@@ -144,16 +144,16 @@ def report_backfill(
     stop_before: date = date.max,
     days_per_step: int = 10,
 ) -> DataFrame:
-    """Write the report for each day not yet recorded as finished, and sum up the stored days.
+    """Write the report for each day not yet recorded as finished, and sum up all finished days.
 
     A day is recorded only after its folder is in place. A stopped run therefore loses one step
     at most, and the next run replaces whatever it left of an unrecorded day.
     """
     tables = Tables(spark, source)
     history = history_table(spark, target)
-    finished = set(history.folder.entries(FINISHED_DAYS))
+    finished = {date.fromisoformat(day) for day in history.folder.entries(FINISHED_DAYS)}
     observed = days_of(tables[WATER_LEVEL], "observed_at")
-    pending = [day for day in observed if day < stop_before and str(day) not in finished]
+    pending = [day for day in observed if day < stop_before and day not in finished]
     for first in range(0, len(pending), days_per_step):
         days = pending[first : first + days_per_step]
         report = situation_report(tables.observed_between(*_span(days)))
@@ -161,7 +161,7 @@ def report_backfill(
         for day in days:
             history.folder.mark(f"{FINISHED_DAYS}/{day}")
     return (
-        history.read()
+        history.read(finished.union(pending))
         .groupBy(F.col("report_hour").cast("date").alias("report_date"))
         .agg(
             F.count("*").alias("report_rows"),

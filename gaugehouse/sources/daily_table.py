@@ -18,8 +18,8 @@ _DAY_FOLDER = re.compile(rf"{DAY_COLUMN}=(\d{{4}}-\d\d-\d\d)")
 class DailyTable:
     """Plain Parquet in ``day=`` folders, which follow ``time_column``.
 
-    ``key`` identifies a row. Since a key's rows always fall on one day, a change reads and
-    rewrites only the days it touches. Opening the table completes any interrupted change.
+    Files are sorted by ``key``, which is also what appends and replacements match rows by. A change
+    reads and rewrites only the days it names. Opening the table completes an interrupted one.
     """
 
     def __init__(
@@ -33,18 +33,21 @@ class DailyTable:
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schema = schema
-        self.columns = StructType.fromDDL(schema).names
+        self.schema = StructType.fromDDL(schema)
+        self.columns = self.schema.names
         self.key = list(key)
         self.time_column = time_column
         self.rows_per_file = rows_per_file
         self.folder.make()
         finish_publishing(self.folder)
+        if any(entry.endswith(".parquet") for entry in self.folder.entries()):
+            raise ValueError(f"{path} holds a table that is not laid out by day")
 
-    def days(self) -> list[date]:
-        """List the days that have a folder."""
+    def days(self, since: date = date.min) -> list[date]:
+        """List the days that have a folder, from ``since`` on."""
         names = [_DAY_FOLDER.fullmatch(entry) for entry in self.folder.entries()]
-        return [date.fromisoformat(name[1]) for name in names if name]
+        days = [date.fromisoformat(name[1]) for name in names if name]
+        return [day for day in days if day >= since]
 
     def is_empty(self) -> bool:
         """Tell whether no day has been written yet."""
@@ -55,14 +58,16 @@ class DailyTable:
         finish_publishing(self.folder)
         return self.folder.has(marker)
 
-    def read(self, days: Collection[date] | None = None, since: date | None = None) -> DataFrame:
-        """Read the whole table, only the given days, or only the days from ``since`` on."""
-        rows = self.spark.read.schema(f"{self.schema}, {DAY_COLUMN} date").parquet(self.folder.path)
-        if days is not None:
-            rows = rows.where(F.col(DAY_COLUMN).isin(list(days)))
-        if since is not None:
-            rows = rows.where(F.col(DAY_COLUMN) >= since)
-        return rows.drop(DAY_COLUMN)
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """Read the whole table, or the given days without even listing the others' files."""
+        reader = self.spark.read.schema(self.schema)
+        if days is None:
+            return reader.parquet(self.folder.path).drop(DAY_COLUMN)
+        stored = sorted(set(days).intersection(self.days()))
+        if not stored:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+            return self.spark.range(0).select(nulls).limit(0)
+        return reader.parquet(*[f"{self.folder.path}/{DAY_COLUMN}={day}" for day in stored])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""

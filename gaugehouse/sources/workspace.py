@@ -15,15 +15,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/gaugehouse-{application}/{purpose}-{uuid4().hex[:12]}"
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+def materialize(frame: DataFrame, purpose: str, session: SparkSession | None = None) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
     This cuts its lineage, so it is computed once however often it is used and outlives any
-    executor. It also gives the planner its true size.
+    executor. It also gives the planner its true size. Naming another ``session`` to read it in
+    frees a stateful stream's batch from that stream's ban on adaptive execution.
     """
-    path = work_folder(frame.sparkSession, purpose)
+    session = session or frame.sparkSession
+    path = work_folder(session, purpose)
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return session.read.schema(frame.schema).parquet(path)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -114,7 +114,7 @@ class ContactSessions(StreamJob):
         if not days:
             return
         reach = days[0] - timedelta(days=self.longest_silence.days + 1)
-        open_days = [day for day in self.sessions.days() if day >= reach]
+        open_days = self.sessions.days(since=reach)
         spans = stack([self.sessions.read(open_days), _combine_runs(batch)])
         spells = number_spells(spans, "first_received_at", "last_received_at", self.longest_silence)
         self.sessions.replace_days(_combine_runs(spells), open_days, marker=receipt)

@@ -3,20 +3,25 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugehouse.functions.clock import wall_clock
-from gaugehouse.functions.scalars import is_true
-from gaugehouse.session import map_together
+from gaugehouse.session import settings_in_force
 from gaugehouse.sources.daily_table import DailyTable
-from gaugehouse.sources.folders import Folder, publishing
-from gaugehouse.sources.schemas import READINGS, TableSpec
+from gaugehouse.sources.folders import Folder
+from gaugehouse.sources.schemas import TableSpec
 from gaugehouse.sources.tables import Tables, table_path
 from gaugehouse.sources.workspace import work_folder
+from gaugehouse.streaming.replay import redeliver
 
-REPLAY_BATCHES = 3
+REPLAY_PARTS = 3
+# State grows with the network, so it is kept on the executors' disks rather than in their heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
@@ -53,14 +58,15 @@ class StreamJob(ABC):
         """Follow the inbox at an interval such as ``"5 minutes"``, or else until it is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         streams = [self._follow(inbox, spec, files_per_batch) for spec in self.streamed]
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.target}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with settings_in_force(self.spark, STATE_SETTINGS):
+            return writer.start()
 
     def run(self, inbox: str | None = None) -> DataFrame:
         """Work off what is new in the inbox, or else replay the archive; return the result."""
@@ -70,22 +76,13 @@ class StreamJob(ABC):
             self.replay()
         return self.result()
 
-    def replay(self, batches: int = REPLAY_BATCHES) -> None:
+    def replay(self, parts: int = REPLAY_PARTS) -> None:
         """Feed the archived tables to the job in their order of arrival, a part at a time.
 
         The job stops after each part and resumes from its checkpoint for the next.
         """
-        folder = Folder(self.spark, f"{self.target}/replay")
-        if not folder.has("waiting"):
-            with publishing(self.spark, folder.path) as stage:
-                map_together(
-                    self.spark, lambda spec: self._cut(spec, batches, stage), self.streamed
-                )
-        for number in range(batches):
-            for part in (f"{spec.name}/part={number}" for spec in self.streamed):
-                if folder.has(f"waiting/{part}"):
-                    folder.move(f"waiting/{part}", f"inbox/{part}")
-            self.start(f"{folder.path}/inbox").awaitTermination()
+        for inbox in redeliver(self.tables, self.streamed, f"{self.target}/replay", parts):
+            self.start(inbox).awaitTermination()
 
     def daily_table(
         self, name: str, schema: str, key: Sequence[str], time_column: str
@@ -100,22 +97,3 @@ class StreamJob(ABC):
             .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
             .parquet(f"{inbox}/{spec.name}")
         )
-
-    def _cut(self, spec: TableSpec, parts: int, folder: str) -> None:
-        rows = self.tables[spec]
-        if spec in READINGS:
-            part = _part_by_arrival(rows, parts)
-        else:
-            part = F.pmod(F.hash(spec.id_column), F.lit(parts))
-        writer = rows.withColumn("part", part).write.partitionBy("part")
-        writer.parquet(f"{folder}/waiting/{spec.name}")
-
-
-def _part_by_arrival(readings: DataFrame, parts: int) -> Column:
-    """Cut the span of arrival times into equal parts. An unknown arrival falls in the first."""
-    received = F.col("received_at")
-    first, last = readings.agg(F.min(received), F.max(received)).first()
-    if first is None:
-        return F.lit(0)
-    cuts = [wall_clock(first + (last - first) * number / parts) for number in range(1, parts)]
-    return sum((is_true(received > cut).cast("int") for cut in cuts), F.lit(0))

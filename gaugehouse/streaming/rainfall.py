@@ -5,14 +5,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugehouse import defaults
 from gaugehouse.functions.clock import HOUR, add_steps, floor_time, is_within
-from gaugehouse.functions.scalars import is_true, quotient
+from gaugehouse.functions.scalars import quotient
 from gaugehouse.functions.situation import RAIN_READINGS_PER_HOUR, usable_value
 from gaugehouse.operators import constraints
 from gaugehouse.operators.frames import stack
 from gaugehouse.operators.readings import touched_hours, usable_only, with_quality, within_hours
 from gaugehouse.operators.report import STATION_HOUR, hourly_rollup
-from gaugehouse.operators.versions import has_key, last_per_key
+from gaugehouse.operators.versions import has_key, is_in_time, last_per_key
 from gaugehouse.session import run_together
 from gaugehouse.sources.daily_table import days_of
 from gaugehouse.sources.quarantine import quarantine_folder
@@ -88,7 +89,7 @@ class HourlyRainfall(StreamJob):
     """
 
     streamed = (RAINFALL,)
-    grace = timedelta(minutes=20)
+    grace = timedelta(minutes=defaults.GRACE_MINUTES)
 
     def __init__(self, tables: Tables, target: str | None = None):
         super().__init__(tables, target)
@@ -105,11 +106,8 @@ class HourlyRainfall(StreamJob):
         )
 
     def prepare(self, rain: DataFrame) -> DataFrame:
-        deadline = floor_time("observed_at", HOUR) + (HOUR + self.grace)
         flagged = with_quality(rain.where(has_key()), self.tables[QUALITY_FLAG])
-        return flagged.select(
-            *RAINFALL.columns, is_true(F.col("received_at") <= deadline).alias("on_time")
-        )
+        return flagged.select(*RAINFALL.columns, is_in_time(self.grace).alias("on_time"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         late = batch.where("NOT on_time")

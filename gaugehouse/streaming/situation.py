@@ -155,7 +155,7 @@ class OverBankAlerts(StreamJob):
         if not days:
             return
         is_reopened = F.col("observed_at") >= F.col("reopened_at")
-        recent = self.levels.read(since=days[0])
+        recent = self.levels.read(self.levels.days(since=days[0]))
         levels = join_dimension(recent, reopened, how="left_semi", condition=is_reopened)
         stored = self.alerts.read()
         settled = join_dimension(stored, reopened, how="left_anti", condition=is_reopened)
@@ -165,7 +165,7 @@ class OverBankAlerts(StreamJob):
             .withColumn("is_change", F.col("alert_kind") != state)
             .where(F.col("is_change") & (F.col("observed_at").cast("date") >= days[0]))
         )
-        self.alerts.replace_days(alerts, [day for day in self.alerts.days() if day >= days[0]])
+        self.alerts.replace_days(alerts, self.alerts.days(since=days[0]))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -2,12 +2,13 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from gaugehouse.session import build_session
+from gaugehouse.session import build_session, settings_in_force
 from tests.awkward import awkward_tables
 from tests.builders import write_network
 
@@ -33,18 +34,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for the length of one test."""
-    earlier = {}
-
-    def change(name: str, value: str) -> None:
-        earlier.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(settings_in_force(spark, {name: value}))
 
 
 @pytest.fixture(scope="session")

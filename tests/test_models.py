@@ -13,9 +13,10 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 
 from gaugehouse.defaults import CUTOFF, PERIOD_START
-from gaugehouse.models.forecasts import level_forecast, over_bank_risk
+from gaugehouse.functions.clock import wall_clock
+from gaugehouse.models.forecasts import level_forecast, over_bank_risk, river_outlook
 from gaugehouse.models.level_shifts import level_shift_correction, level_shift_detection
-from gaugehouse.models.rating_curves import rating_curve_fit
+from gaugehouse.models.rating_curves import discharge_gap_fill, rating_curve_fit
 from gaugehouse.models.regimes import RHYTHMS, station_regime_clusters
 from gaugehouse.models.suspect_levels import suspect_level_model
 from gaugehouse.sql_specs import statement
@@ -76,6 +77,36 @@ def test_predictions_know_nothing_of_later_readings(spark, small_sample, network
     assert predictions(network(**tables)) == pytest.approx(original, abs=1e-6)
 
 
+def test_the_outlook_says_live_what_the_stored_models_say_in_hindsight(
+    spark, small_sample, network, target
+):
+    moment, tables = datetime(2024, 3, 9, 12), all_rows(small_sample)
+    hindsight = {
+        column: dict(values(rows.where(rows.issued_at == wall_clock(moment)), "station_id", column))
+        for column, rows in [
+            ("forecast_level", level_forecast(spark, small_sample, target)),
+            ("flood_probability", over_bank_risk(spark, small_sample, target)),
+        ]
+    }
+    for name in ("rainfall_15min", "water_level_hourly"):
+        tables[name] = [row for row in tables[name] if (row["observed_at"] or moment) <= moment]
+    outlook = river_outlook(spark, network(**tables), target).collect()
+    assert len({row.station_id for row in outlook}) == len(outlook)
+    for column, expected in hindsight.items():
+        live = {row.station_id: row[column] for row in outlook if row.station_id in expected}
+        assert expected and live == pytest.approx(expected)
+
+
+def test_the_outlook_gives_no_risk_for_a_river_over_its_bank_or_without_one(spark, network):
+    folder = network(
+        station=[station(1), station(2), station(3)],
+        station_rule=[rule(1), rule(2)],
+        water_level_hourly=[level(at(0), 7 + number, station_id=number) for number in (1, 2, 3)],
+    )
+    outlook = values(river_outlook(spark, folder), "forecast_level", "flood_probability")
+    assert outlook == [(8, 0.5), (9, None), (10, None)]
+
+
 def test_suspect_levels_rank_first(spark, sample):
     rows = checked_examples(suspect_level_model(spark, sample), "suspect_examples", sample)
     assert rows.suspect_probability.between(0, 1).all()
@@ -123,11 +154,15 @@ def test_regimes_of_a_network_with_fewer_stations_than_clusters(spark, network,
     assert values(station_regime_clusters(spark, folder), "cluster_no") == clusters
 
 
-def test_a_rating_curve_recovers_its_power_law(spark, network, target):
-    levels = [level(at(n), 4 + n, discharge_cms=3 * n**2) for n in range(1, 25)]
-    (curve,) = rating_curve_fit(spark, network(water_level_hourly=levels), target).collect()
+def test_a_rating_curve_recovers_its_power_law_and_fills_gaps(spark, network, target):
+    gauged = [level(at(depth), 4 + depth, discharge_cms=3 * depth**2) for depth in range(1, 25)]
+    gaps = [level(at(30), "6.5", discharge_cms=None), level(at(31), 34, discharge_cms=-999)]
+    folder = network(water_level_hourly=gauged + gaps + [level(at(32), 3, discharge_cms=None)])
+    (curve,) = rating_curve_fit(spark, folder, target).collect()
     assert curve[1:] == pytest.approx((24, np.log(3), 2, 1))
     assert len(read_rows(target, "rating_curves")) == 1
+    filled = values(discharge_gap_fill(spark, folder), "estimated_cms", "is_extrapolated")
+    assert filled == [(pytest.approx(18.75), False), (pytest.approx(2700), True)]
 
 
 def test_a_slip_is_told_from_a_flood_and_a_spike_and_is_undone(spark, network):

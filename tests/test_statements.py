@@ -44,6 +44,7 @@ def test_on_the_awkward_network(spark, awkward, name):
         "storm_tracks",
         "level_clipped_baseline",
         "neighbour_rain_check",
+        "discharge_gap_fill",
     ],
 )
 def test_on_the_sample_network(spark, sample, name):

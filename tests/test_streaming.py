@@ -9,6 +9,7 @@ from gaugehouse.sources.quarantine import quarantine_path
 from gaugehouse.sources.schemas import RAINFALL, WATER_LEVEL
 from gaugehouse.sources.tables import Tables
 from gaugehouse.streaming.arrivals import ContactSessions, LateReadings
+from gaugehouse.streaming.closed_hours import ClosedHours
 from gaugehouse.streaming.landing import LandingFiles
 from gaugehouse.streaming.rainfall import HeavyRainWindows, HourlyRainfall, RainfallIngest
 from gaugehouse.streaming.situation import LiveReport, OverBankAlerts, SituationBoard
@@ -93,6 +94,18 @@ def test_readings_received_together_stay_independent_across_a_cut(spark, network
     assert values(feeder.feed({}), "observed_at", "newest_seen") == [(at(0), at(2)), (at(5), at(8))]
 
 
+def test_an_hour_is_issued_once_when_the_watermark_closes_it(spark, network, tmp_path):
+    feeder = Feeder(spark, ClosedHours, network(), tmp_path)
+    from_the_future = rain(at(9), received_at=at(2))
+    at_the_deadline = rain(at(3, 20), received_at=at(3, 20))
+    opening = [*rain_hour(2, [1, 1, 1]), from_the_future, at_the_deadline]
+    assert feeder.feed({RAINFALL: opening, WATER_LEVEL: [level(at(2))]}).isEmpty()
+    closing = [rain(at(2, 45), 5, received_at=at(3, 20)), rain(at(3, 30))]
+    feeder.feed({RAINFALL: closing}, crash=True)
+    report = feeder.feed({RAINFALL: [rain(at(2), 50, received_at=at(4))]})
+    assert values(report, "report_hour", "rainfall_1h_mm", "is_complete") == [(at(2), 8, True)]
+
+
 def test_a_correction_withdraws_an_alert(spark, network, tmp_path):
     feeder = Feeder(spark, OverBankAlerts, network(), tmp_path)
     heights = {0: "8.1", 1: "7.801", 2: "8.2", 30: "7.8"}
