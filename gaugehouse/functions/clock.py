@@ -36,11 +36,6 @@ def floor_time(time: Time, step: timedelta) -> Column:
     return F.window(wall_clock(time), f"{step.total_seconds():.0f} seconds").start
 
 
-def is_on_the_hour(time: Time) -> Column:
-    """Tell whether minutes and seconds are both zero."""
-    return (F.minute(wall_clock(time)) == 0) & (F.second(wall_clock(time)) == 0)
-
-
 def is_within(time: Time, start: Time, end: Time) -> Column:
     """Tell whether ``time`` lies from ``start`` included to ``end`` excluded."""
     return (wall_clock(time) >= wall_clock(start)) & (wall_clock(time) < wall_clock(end))

@@ -3,22 +3,21 @@
 A flood can lift a river as fast as a slip, so a jump counts only if three things hold:
 
 - It is *abrupt*: the river carries on at the pace it had before, and the sensor was not stuck.
-- It *lasts*: the lowest water has moved the same way, over the whole record or, since a slip may
-  be repaired, over the hours around it.
-- *Rain does not explain it*. Rain cannot lower a river; a rise after rain, or where rain is not
-  measured, must be abrupt over more hours and match the whole record's change of low water.
+- It *lasts*: the lowest water up to the next jump has moved the same way. Floods drain away.
+- *Rain does not explain it*. Rain cannot lower a river. A rise after rain, or where rain is not
+  measured, must be abrupt over more hours and match the change of low water closely.
 
 The test is cautious: a slip in the middle of a flood or of a long outage goes unreported.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import hour_number
 from gaugehouse.functions.scalars import is_true
 from gaugehouse.operators.readings import good_levels, good_rain, levels_beside_rain, rain_by_hour
 from gaugehouse.operators.rules import join_rules
-from gaugehouse.operators.runs import timeline
+from gaugehouse.operators.runs import number_runs, timeline
 from gaugehouse.sources.tables import Tables
 
 SHIFT = "decimal(10,3)"
@@ -28,6 +27,9 @@ RAIN_HOURS = 12
 DRY_MM = 1.0
 # A jump must be this many times larger than the change of pace around it.
 ABRUPTNESS = 8
+# Low water must move by this share of a jump or, if it rained, by all of it within the tolerance.
+MIN_LASTING_SHARE = 0.5
+RAINY_TOLERANCE = 0.15
 
 
 def level_shift_detection(spark: SparkSession, source: str, min_shift_m: float = 0.3) -> DataFrame:
@@ -37,25 +39,23 @@ def level_shift_detection(spark: SparkSession, source: str, min_shift_m: float =
     the station's levels from then until its next slip.
     """
     tables = Tables(spark, source)
-    step = F.col("step")
-    rain = F.col("rain_before_mm")
-    size = F.abs(step)
-    lasting = F.try_divide("low_water_change", step)
-    holds = F.greatest(lasting, F.try_divide("nearby_change", step)) > 0.5
-    plain = ((step < 0) | (rain < DRY_MM)) & (size > ABRUPTNESS * F.col("bend")) & holds
-    despite_rain = (size > ABRUPTNESS * F.col("wide_bend")) & lasting.between(0.85, 1.15)
     series = levels_beside_rain(good_levels(tables), rain_by_hour(good_rain(tables)))
+    levels = _with_steps(_without_spikes(_with_recent_rain(series), min_shift_m))
+    lasting = F.try_divide("low_water_change", "step")
+    lasts = F.when(F.col("rules_out_rain"), lasting > MIN_LASTING_SHARE).otherwise(
+        F.abs(lasting - 1) <= RAINY_TOLERANCE
+    )
     return (
-        _jumps(_without_spikes(_with_recent_rain(series), min_shift_m))
-        .where((size >= min_shift_m) & (plain | despite_rain))
-        .withColumn("shift_m", step.cast(SHIFT))
+        _stretches_between_jumps(levels, min_shift_m)
+        .where(lasts & (F.least("earlier_levels", "later_levels") >= MIN_LEVELS_EACH_SIDE))
+        .withColumn("shift_m", F.col("step").cast(SHIFT))
         .select(
             "station_id",
             F.col("report_hour").alias("shifted_at"),
             "shift_m",
-            F.sum("shift_m").over(timeline("hour")).cast(SHIFT).alias("total_shift_m"),
+            F.sum("shift_m").over(timeline("report_hour")).cast(SHIFT).alias("total_shift_m"),
             F.col("low_water_change").cast(SHIFT).alias("low_water_change_m"),
-            rain.cast("decimal(18,2)"),
+            F.col("rain_before_mm").cast("decimal(18,2)"),
             "later_levels",
         )
     )
@@ -94,34 +94,37 @@ def _without_spikes(levels: DataFrame, height: float) -> DataFrame:
     return levels.withColumn("is_spike", is_true(is_spike)).where("NOT is_spike")
 
 
-def _jumps(levels: DataFrame) -> DataFrame:
-    """Measure each level's ``step`` beyond the pace around it, and the evidence about that step."""
-    level = F.col("level")
-    gap = F.col("gap")
-    pace = F.col("pace")
-    earlier = timeline("hour").rowsBetween(Window.unboundedPreceding, -1)
-    from_here = timeline(F.desc("hour")).rowsBetween(Window.unboundedPreceding, 0)
-    just_before = timeline("hour").rowsBetween(-MIN_LEVELS_EACH_SIDE, -1)
-    just_after = timeline("hour").rowsBetween(0, MIN_LEVELS_EACH_SIDE - 1)
-    paces = [_beside("pace", offset) for offset in (-1, 1, -2, 2)]
-    before, after = paces[:2]
+def _with_steps(levels: DataFrame) -> DataFrame:
+    """Measure each level's ``step`` beyond the pace around it, and judge whether it is abrupt."""
+    gap, step = F.col("gap"), F.col("step")
+    paces = [_beside("pace", offset) for offset in (-2, -1, 1, 2)]
+    two_before, before, after, _ = paces
+    was_stuck = (two_before == 0) & (before == 0) & (after != 0)
+    change_of_pace = F.when(F.col("rules_out_rain"), F.abs(after - before)).otherwise(
+        F.greatest(*paces) - F.least(*paces)
+    )
+    stands_out = F.abs(step) > ABRUPTNESS * change_of_pace * gap
     return (
         levels.withColumn("gap", F.col("hour") - _beside("hour", -1))
-        .withColumn("pace", (level - _beside("level", -1)) / gap)
-        .withColumns(
-            {
-                "step": (pace - (before + after) / 2) * gap,
-                "was_stuck": (paces[0] == 0) & (paces[2] == 0),
-                "bend": F.abs(after - before) * gap,
-                "wide_bend": (F.greatest(*paces) - F.least(*paces)) * gap,
-                "low_water_change": F.min(level).over(from_here) - F.min(level).over(earlier),
-                "nearby_change": F.min(level).over(just_after) - F.min(level).over(just_before),
-                "earlier_levels": F.count("*").over(earlier),
-                "later_levels": F.count("*").over(from_here),
-            }
-        )
-        .where((gap <= MAX_GAP_HOURS) & ~(F.col("was_stuck") & (F.col("bend") > 0)))
-        .where(F.least("earlier_levels", "later_levels") >= MIN_LEVELS_EACH_SIDE)
+        .withColumn("pace", (F.col("level") - _beside("level", -1)) / gap)
+        .withColumn("step", (F.col("pace") - (before + after) / 2) * gap)
+        .withColumn("rules_out_rain", is_true((step < 0) | (F.col("rain_before_mm") < DRY_MM)))
+        .withColumn("is_abrupt", stands_out & (gap <= MAX_GAP_HOURS) & ~was_stuck)
+    )
+
+
+def _stretches_between_jumps(levels: DataFrame, min_step: float) -> DataFrame:
+    """Cut each record at its abrupt steps, and compare every stretch with the one before."""
+    is_jump = is_true(F.col("is_abrupt") & (F.abs("step") >= min_step))
+    jump = F.min(F.struct("report_hour", "step", "rules_out_rain", "rain_before_mm"))
+    in_order = timeline("run_no")
+    return (
+        number_runs(levels, timeline("hour"), continues=~is_jump)
+        .groupBy("station_id", "run_no")
+        .agg(jump.alias("jump"), F.min("level").alias("low"), F.count("*").alias("later_levels"))
+        .withColumn("low_water_change", F.col("low") - F.lag("low").over(in_order))
+        .withColumn("earlier_levels", F.lag("later_levels").over(in_order))
+        .select("*", "jump.*")
     )
 
 

@@ -8,7 +8,7 @@ many rows it sends: a window over one station's hours is bounded by the calendar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.clock import HOUR, floor_time, is_on_the_hour
+from gaugehouse.functions.clock import HOUR, floor_time
 from gaugehouse.functions.situation import RAIN_READINGS_PER_HOUR
 from gaugehouse.operators.frames import spread, stack
 from gaugehouse.operators.joins import broadcast_if_small, join_dimension, join_totals
@@ -31,9 +31,15 @@ def usable_only(readings: DataFrame, flags: DataFrame) -> DataFrame:
     return with_quality(readings, flags).where("usable_for_report").drop("usable_for_report")
 
 
+def on_the_hour(readings: DataFrame) -> DataFrame:
+    """Keep the readings that were taken exactly on an hour."""
+    with_hour = readings.withColumn("_hour", floor_time("observed_at", HOUR))
+    return with_hour.where("observed_at = _hour").drop("_hour")
+
+
 def current_hourly_levels(levels: DataFrame) -> DataFrame:
     """Keep the last delivery of every level that was taken on the hour."""
-    return current_readings(levels.where(is_on_the_hour("observed_at")), WATER_LEVEL)
+    return current_readings(on_the_hour(levels), WATER_LEVEL)
 
 
 def good_levels(tables: Tables) -> DataFrame:

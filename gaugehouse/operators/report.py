@@ -5,7 +5,7 @@ flag or rule cannot be found. Two behaviours surprise people: a usable level wit
 ``CRITICAL_LOW``, and values stay visible on ``NO_DATA`` and ``DATUM_MISMATCH`` rows.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugehouse.functions import situation
@@ -19,6 +19,8 @@ from gaugehouse.sources.tables import Tables
 
 REPORT_VIEW = "vw_hourly_situation"
 STATION_HOUR = ("station_id", "report_hour")
+# Time first, as current readings are partitioned, so that joining them needs no further shuffle.
+_SHUFFLE_KEY = ("report_hour", "station_id")
 
 _PLACE = ("station_code", "station_name_th", "basin_name_th", "province_name_th", "agency_name_th")
 _RIVER = ("water_level_m_msl", "discharge_cms", "channel_capacity_percent", "water_situation")
@@ -84,11 +86,14 @@ def situation_rows(tables: Tables, match: RuleMatch = "interval") -> DataFrame:
 
 def hourly_rollup(rain: DataFrame, flags: DataFrame) -> DataFrame:
     """Roll the rain readings with a known flag up to one row per station and clock hour."""
-    return (
-        with_quality(rain.where(has_key()), flags)
-        .withColumn("report_hour", floor_time("observed_at", HOUR))
-        .groupBy(*STATION_HOUR)
-        .agg(*rain_measures(F.col("rainfall_mm"), F.col("usable_for_report")))
+    hours = by_station_hour(with_quality(rain.where(has_key()), flags))
+    return hours.agg(*rain_measures(F.col("rainfall_mm"), F.col("usable_for_report")))
+
+
+def by_station_hour(readings: DataFrame) -> GroupedData:
+    """Group readings by their station and by the clock hour they fall in."""
+    return readings.withColumn("report_hour", floor_time("observed_at", HOUR)).groupBy(
+        *_SHUFFLE_KEY
     )
 
 
@@ -108,7 +113,7 @@ def align_to_hour(levels: DataFrame, hourly_rain: DataFrame) -> DataFrame:
     The rain must be rolled up first: joined raw, it would repeat every level four times.
     """
     levels = levels.where(has_key()).withColumnRenamed("observed_at", "report_hour")
-    return join_totals(levels, hourly_rain, STATION_HOUR, "left")
+    return join_totals(levels, hourly_rain, _SHUFFLE_KEY, "left")
 
 
 def with_station_and_rule(

@@ -1,11 +1,15 @@
 """Matching levels with the effective-dated thresholds of their station."""
 
+from datetime import datetime
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.clock import wall_clock
+from gaugehouse.operators.frames import stack
 from gaugehouse.operators.joins import join_dimension
+from gaugehouse.operators.runs import timeline
 from gaugehouse.operators.versions import last_per_key
 
 RuleMatch = Literal["interval", "started"]
@@ -34,8 +38,8 @@ def join_rules(
 
 
 def ever_in_force(rules: DataFrame) -> DataFrame:
-    """Drop copies, and rules that end before they have begun."""
-    return rules.where(in_force_at("effective_from")).distinct()
+    """Drop copies and rules that end before they have begun, and gather each station's rules."""
+    return rules.where(in_force_at("effective_from")).repartition("station_id").distinct()
 
 
 def governing_periods(rules: DataFrame) -> DataFrame:
@@ -45,14 +49,26 @@ def governing_periods(rules: DataFrame) -> DataFrame:
     rules means that each of the many levels matches one period at most and needs no ranking.
     """
     rules = ever_in_force(rules)
-    edges = F.explode(F.array("effective_from", "effective_to")).alias("moment")
-    moments = rules.select("station_id", edges).dropna()
-    candidates = join_rules(moments, rules, how="left", time="moment")
-    winners = last_per_key(candidates, ["station_id", "moment"], ["effective_from"])
-    next_moment = F.lead("moment").over(Window.partitionBy("station_id").orderBy("moment"))
+    starts = rules.withColumn("moment", F.col("effective_from"))
+    ends = rules.select("station_id", F.col("effective_to").alias("moment")).dropna()
+    survivors = join_rules(ends, _overlapping(rules), how="left", time="moment")
+    candidates = stack([starts, survivors]).repartition("station_id")
     return (
-        winners.withColumn("effective_to", next_moment)
+        last_per_key(candidates, ["station_id", "moment"], ["effective_from"])
+        .withColumn("effective_to", F.lead("moment").over(timeline("moment")))
         .where(F.col("effective_from").isNotNull())
         .withColumn("effective_from", F.col("moment"))
         .select(rules.columns)
     )
+
+
+def _overlapping(rules: DataFrame) -> DataFrame:
+    """Keep the rules that share time with another. Only they can outlast a rule's end.
+
+    A tidy history has none, however long it is, and so its rules are never compared in pairs.
+    """
+    history = timeline("effective_from")
+    end = F.coalesce("effective_to", wall_clock(datetime.max))
+    reached = F.max(end).over(history.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = (reached > F.col("effective_from")) | (end > F.lead("effective_from").over(history))
+    return rules.withColumn("overlaps", overlaps).where("overlaps").drop("overlaps")

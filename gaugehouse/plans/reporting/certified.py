@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.situation import rain_complete
 from gaugehouse.operators.report import (
     REPORT_VIEW,
+    STATION_HOUR,
     audit_report,
     directory,
     hourly_rollup,
@@ -62,9 +63,8 @@ def hourly_rainfall(spark: SparkSession, source: str) -> DataFrame:
     """Roll rain up to station-hours under the quality policy, with or without a level."""
     tables = Tables(spark, source)
     hours = hourly_rollup(tables[RAINFALL], tables[QUALITY_FLAG])
-    return hours.withColumn(
-        "rain_complete", rain_complete(F.col("reading_count"), F.col("usable_count"))
-    )
+    complete = rain_complete(F.col("reading_count"), F.col("usable_count")).alias("rain_complete")
+    return hours.select(*STATION_HOUR, "rainfall_1h_mm", "reading_count", "usable_count", complete)
 
 
 def station_directory(spark: SparkSession, source: str) -> DataFrame:

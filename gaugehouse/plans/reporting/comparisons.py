@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from gaugehouse import defaults
 from gaugehouse.functions import situation
-from gaugehouse.functions.clock import HOUR, floor_time, is_on_the_hour
-from gaugehouse.operators.readings import with_quality
+from gaugehouse.operators.readings import on_the_hour, with_quality
 from gaugehouse.operators.report import (
-    STATION_HOUR,
     align_to_hour,
+    by_station_hour,
     rain_measures,
     with_station_and_rule,
 )
@@ -21,7 +20,6 @@ from gaugehouse.operators.versions import arrival_order, has_key, is_in_time
 from gaugehouse.sources.schemas import (
     QUALITY_FLAG,
     RAINFALL,
-    READING_KEY,
     STATION_RULE,
     WATER_LEVEL,
     ReadingSpec,
@@ -75,7 +73,7 @@ def report_as_received(
         return (
             with_quality(readings.where(has_key()), tables[QUALITY_FLAG], "left")
             .withColumn("in_time", is_in_time(timedelta(minutes=wait_minutes)))
-            .groupBy(*READING_KEY)
+            .groupBy("observed_at", "station_id")
             .agg(
                 F.max(F.when(F.col("in_time"), delivery)).alias("live"),
                 F.max(delivery).alias("final"),
@@ -83,7 +81,7 @@ def report_as_received(
         )
 
     rain = live_and_final(tables[RAINFALL], RAINFALL)
-    levels = live_and_final(tables[WATER_LEVEL].where(is_on_the_hour("observed_at")), WATER_LEVEL)
+    levels = live_and_final(on_the_hour(tables[WATER_LEVEL]), WATER_LEVEL)
     settled = tables.replacing({STATION_RULE: governing_periods(tables[STATION_RULE])})
     return (
         _side_by_side(rain, levels, settled, ["live", "final"])
@@ -113,11 +111,7 @@ def _side_by_side(
         F.struct(*rain_measures(F.col(edition).rainfall_mm, flag)).alias(f"{edition}_rain")
         for edition, flag in usable.items()
     ]
-    hourly_rain = (
-        rain.withColumn("report_hour", floor_time("observed_at", HOUR))
-        .groupBy(*STATION_HOUR)
-        .agg(*measures)
-    )
+    hourly_rain = by_station_hour(rain).agg(*measures)
     reported = levels.where(F.coalesce(*usable.values()).isNotNull())
     rows = with_station_and_rule(align_to_hour(reported, hourly_rain), tables)
     for edition in editions:

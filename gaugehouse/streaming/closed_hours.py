@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse import defaults
-from gaugehouse.functions.clock import EPOCH, is_on_the_hour, seconds_between
+from gaugehouse.functions.clock import EPOCH, seconds_between
 from gaugehouse.functions.scalars import quotient
 from gaugehouse.functions.situation import RAIN_READINGS_PER_HOUR
 from gaugehouse.operators.frames import stack_labelled
+from gaugehouse.operators.readings import on_the_hour
 from gaugehouse.operators.report import situation_rows
 from gaugehouse.operators.rules import governing_periods
 from gaugehouse.operators.versions import has_key, is_in_time
@@ -46,8 +47,7 @@ class ClosedHours(StreamJob):
         self.report = current_table(self.spark, self.target)
 
     def prepare(self, rain: DataFrame, levels: DataFrame) -> DataFrame:
-        hourly_levels = levels.where(is_on_the_hour("observed_at"))
-        readings = stack_labelled({"rain": rain, "level": hourly_levels}, "kind")
+        readings = stack_labelled({"rain": rain, "level": on_the_hour(levels)}, "kind")
         order = ["received_at", "rainfall_id", "water_level_id"]
         delivery = F.struct(*order, *readings.drop(*order).columns)
         # An hour's five regular readings share one row of state; any other time gets its own.

@@ -5,12 +5,17 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.clock import is_on_the_hour
 from gaugehouse.functions.scalars import first_match
 from gaugehouse.functions.situation import channel_fill, level_band
 from gaugehouse.operators.frames import stack, stack_labelled
 from gaugehouse.operators.joins import join_dimension
-from gaugehouse.operators.readings import good_levels, in_station_datum, touched_hours, usable_only
+from gaugehouse.operators.readings import (
+    good_levels,
+    in_station_datum,
+    on_the_hour,
+    touched_hours,
+    usable_only,
+)
 from gaugehouse.operators.rules import governing_periods, join_rules
 from gaugehouse.operators.runs import timeline
 from gaugehouse.operators.versions import arrival_order, has_key, last_per_key
@@ -63,7 +68,7 @@ class LiveReport(StreamJob):
         self.report = current_table(self.spark, self.target)
 
     def prepare(self, rain: DataFrame, levels: DataFrame) -> DataFrame:
-        hourly_levels = levels.where(is_on_the_hour("observed_at"))
+        hourly_levels = on_the_hour(levels)
         return stack_labelled({"rain": rain, "level": hourly_levels}, "kind").where(has_key())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -145,7 +150,7 @@ class OverBankAlerts(StreamJob):
         )
 
     def prepare(self, levels: DataFrame) -> DataFrame:
-        return levels.where(has_key() & is_on_the_hour("observed_at"))
+        return on_the_hour(levels).where(has_key())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.levels.log(batch)

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from gaugehouse.operators.components import connected_components
 from gaugehouse.operators.numbering import number_rows
+from gaugehouse.operators.rules import governing_periods
 from gaugehouse.plans.network.neighbours import nearest_stations
 from gaugehouse.plans.rain.series import antecedent_rain_index
 from gaugehouse.plans.river.sensors import datum_mismatch_runs, level_clipped_baseline
-from tests.builders import at, level, rain, station
+from gaugehouse.sources.schemas import STATION_RULE
+from gaugehouse.sources.tables import Tables
+from tests.builders import at, level, rain, rule, station
 from tests.compare import assert_matches_statement, values
 
 
@@ -29,6 +32,27 @@ def test_numbering_is_dense_and_ordered_with_a_huge_tie(spark, many_partitions):
     assert list(keys) == sorted(keys)
 
 
+def test_governing_periods_name_the_latest_starting_rule_at_every_hour(spark, network):
+    random = Random(11)
+    rules = [
+        rule(number, at(start), length and at(start + length), rule_version=str(start))
+        for number in range(150)
+        for start in random.sample(range(20), random.randint(1, 7))
+        for length in [random.choice([None, -1, 1, 1, 2, 2, 3, 5, 9, 15])]
+    ]
+
+    def in_force(rows: list[dict]) -> list[tuple]:
+        return [
+            ((row["station_id"], hour), row["rule_version"])
+            for row in sorted(rows, key=lambda row: row["effective_from"])
+            for hour in range(40)
+            if row["effective_from"] <= at(hour) < (row["effective_to"] or at(99))
+        ]
+
+    periods = governing_periods(Tables(spark, network(station_rule=rules * 2))[STATION_RULE])
+    assert sorted(in_force(periods.toArrow().to_pylist())) == sorted(dict(in_force(rules)).items())
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = Random(3).sample(range(-10_000, 10_000), 500)
     chain, hub, ring = nodes[:300], nodes[300:450], nodes[450:]
