@@ -47,7 +47,7 @@ def station_availability(
     for spec in READINGS:
         scores = scores.join(_filled_slots(tables, spec, start, end), "station_id", "left")
         filled = F.coalesce(spec.kind, F.lit(0))
-        percent = filled.cast("decimal(12,0)") * 100 / count_slots(start, end, spec.cadence)
+        percent = filled.cast("decimal(18,6)") * 100 / count_slots(start, end, spec.cadence)
         slots.append(filled.cast("int").alias(f"{spec.kind}_slots"))
         percents.append(percent.cast("decimal(5,2)").alias(f"{spec.kind}_percent"))
     last_heard = F.greatest(*[f"{spec.kind}_heard" for spec in READINGS]).alias("last_received_at")

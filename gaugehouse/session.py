@@ -51,7 +51,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     Every action has ended by the time this returns or raises the first failure.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
