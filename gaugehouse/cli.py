@@ -5,6 +5,7 @@ A job's options are its function's parameters, and its help is the function's do
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import get_args
@@ -14,20 +15,36 @@ from pyspark.sql import DataFrame
 from gaugehouse.jobs import JOBS
 from gaugehouse.session import build_session
 
+logger = logging.getLogger(__name__)
+
+_HELP = {
+    "source": "the folder of the tables to read",
+    "target": "the folder to write to",
+    "inbox": "the folder that streamed files arrive in; without it, the source is replayed",
+    "landing": "a folder with raw/ and manifest.csv, to use instead of the source's two tables",
+}
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and show its result or write it to a new Parquet folder."""
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job, show its result or write it to a new Parquet folder, and return a status."""
     options = vars(build_parser().parse_args(argv))
-    job = JOBS[options.pop("job")]
-    output = options.pop("output")
-    rows = options.pop("show")
-    result = job(build_session(), **options)
+    name, output, show, fail_if = map(options.pop, ("job", "output", "show", "fail_if"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("gaugehouse").setLevel(logging.INFO)
+
+    spark = build_session()
+    result = JOBS[name](spark, **options)
     if output:
         result.write.parquet(output)
+        result = spark.read.parquet(output)
     else:
-        result.show(rows, truncate=40)
+        result.show(show, truncate=40)
+    offender = result.where(fail_if).first() if fail_if else None
+    if offender is not None:
+        logger.error("%s has a row for which %s: %s", name, fail_if, offender)
+        return 1
+    return 0
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -41,6 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_parameters(command, job)
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, help="else print this many rows")
+        command.add_argument("--fail-if", help="exit with 1 if a row meets this SQL condition")
     return parser
 
 
@@ -56,4 +74,6 @@ def _add_parameters(command: argparse.ArgumentParser, job: Callable[..., DataFra
             settings["required"] = True
         else:
             settings |= {"default": parameter.default, "help": "default: %(default)s"}
+        if parameter.name in _HELP:
+            settings["help"] = _HELP[parameter.name]
         command.add_argument(f"--{parameter.name.replace('_', '-')}", **settings)

@@ -1,5 +1,6 @@
 """Keeping the report as a stored table: publishing, refreshing and backfilling it."""
 
+import logging
 from collections.abc import Collection
 from datetime import date, datetime, time
 
@@ -20,6 +21,8 @@ from gaugehouse.sources.schemas import READING_KEY, READINGS, WATER_LEVEL
 from gaugehouse.sources.tables import Tables, table_path
 from gaugehouse.sources.workspace import materialize, work_folder
 
+logger = logging.getLogger(__name__)
+
 CURRENT_SCHEMA = """
     station_id bigint, report_hour timestamp_ntz, station_code string,
     rainfall_1h_mm decimal(38,2), water_level_m_msl decimal(7,3), discharge_cms decimal(10,2),
@@ -154,6 +157,7 @@ def report_backfill(
     finished = {date.fromisoformat(day) for day in history.folder.entries(FINISHED_DAYS)}
     observed = days_of(tables[WATER_LEVEL], "observed_at")
     pending = [day for day in observed if day < stop_before and day not in finished]
+    logger.info("backfill: %d days finished, %d to write", len(finished), len(pending))
     for first in range(0, len(pending), days_per_step):
         days = pending[first : first + days_per_step]
         report = situation_report(tables.observed_between(*_span(days)))

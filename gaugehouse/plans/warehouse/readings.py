@@ -29,7 +29,7 @@ from gaugehouse.sources.schemas import (
     WATER_LEVEL,
     ReadingSpec,
 )
-from gaugehouse.sources.tables import ROWS_PER_FILE, Tables
+from gaugehouse.sources.tables import ROWS_PER_FILE, Tables, publish
 from gaugehouse.sources.workspace import materialize, work_folder
 
 
@@ -92,7 +92,8 @@ def level_upsert(
 ) -> DataFrame:
     """Merge the levels received since ``cutoff``; return the table with what became of each key.
 
-    If the target has no table yet, it is first filled with the levels received before.
+    If the target has no table yet, it is first filled with the levels received before. The keys
+    that the merge inserted or updated are also stored, as ``level_merge_log``.
     """
     target = target or work_folder(spark, "facts")
     key = list(READING_KEY)
@@ -103,7 +104,7 @@ def level_upsert(
     actions = touched.select(
         *key, action.alias("merge_action"), F.col("water_level_m_msl").alias("previous_level")
     )
-    actions = materialize(actions, "merge-actions")
+    actions = publish(actions, target, "level_merge_log")
     upsert_readings(arrivals, target, WATER_LEVEL)
     return (
         stored.read()

@@ -5,6 +5,7 @@ replaces is kept under ``_replaced``: the library deletes nothing, and leaves ex
 storage's retention policy. A folder must have one writing application at a time.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
@@ -13,6 +14,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 _SWAP_LOCK = RLock()
 # One of these files marks a release as wholly written, and says how it is to be published.
 _REPLACE = "REPLACE"
@@ -92,6 +95,7 @@ def finish_publishing(folder: Folder) -> None:
                 for entry in folder.entries(f"{release}/new"):
                     _move_in(folder, release, entry, append)
                 folder.move(release, f"_replaced/{name}")
+                logger.info("published release %s in %s", name, folder.path)
 
 
 def _move_in(folder: Folder, release: str, entry: str, append: bool) -> None:

@@ -1,5 +1,6 @@
 """What all streaming jobs share: reading an inbox, resuming, and replaying archived tables."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -14,6 +15,8 @@ from gaugehouse.sources.tables import Tables, table_path
 from gaugehouse.sources.workspace import work_folder
 from gaugehouse.streaming.replay import redeliver
 
+logger = logging.getLogger(__name__)
+
 REPLAY_PARTS = 3
 # State grows with the network, so it is kept on the executors' disks rather than in their heaps.
 STATE_SETTINGS = {
@@ -61,7 +64,7 @@ class StreamJob(ABC):
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_log)
             .option("checkpointLocation", f"{self.target}/checkpoint")
             .trigger(**trigger)
         )
@@ -90,6 +93,10 @@ class StreamJob(ABC):
         """Open one of the job's tables."""
         return DailyTable(self.spark, table_path(self.target, name), schema, key, time_column)
 
+    def _apply_and_log(self, batch: DataFrame, batch_id: int) -> None:
+        self.apply(batch, batch_id)
+        logger.info("%s: batch %d is stored", type(self).__name__, batch_id)
+
     def _follow(self, inbox: str, spec: TableSpec, files_per_batch: int) -> DataFrame:
         Folder(self.spark, inbox).make(spec.name)
         return (

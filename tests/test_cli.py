@@ -30,3 +30,11 @@ def test_a_result_is_shown_or_written(spark, network, target, capsys):
     assert "G42" in capsys.readouterr().out
     main(["station_directory", "--source", folder, "--output", target])
     assert spark.read.parquet(target).count() == 2
+
+
+def test_a_condition_on_the_result_sets_the_exit_status(spark, network):
+    def status(basin_code: str) -> int:
+        folder = network(station=[station(basin_code=basin_code)])
+        return main(["orphan_references", "--source", folder, "--fail-if", "row_count > 0"])
+
+    assert (status("01"), status("99")) == (0, 1)

@@ -91,6 +91,7 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, network, target):
         (at(-60), None, "updated", 2),
         (at(0), 4, "inserted", None),
     ]
+    assert len(read_rows(target, "level_merge_log")) == 2
     assert untouched and all(path.exists() for path in untouched)
 
 
