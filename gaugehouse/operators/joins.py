@@ -20,6 +20,11 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(frame) if _is_within(frame, BROADCAST_LIMIT) else frame
 
 
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Ask for a shuffled join. Spark sizes exploded rows as if they had not been multiplied."""
+    return frame.hint("merge")
+
+
 def join_dimension(
     rows: DataFrame,
     dimension: DataFrame,
@@ -42,7 +47,7 @@ def join_dimension(
         return rows.join(F.broadcast(dimension), match, how).drop("_dimension_key")
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = dimension.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    joined = salted.join(copies, match & (F.col("_salt") == F.col("_copy")), how)
+    joined = salted.join(never_broadcast(copies), match & (F.col("_salt") == F.col("_copy")), how)
     return joined.drop("_dimension_key", "_salt", "_copy")
 
 

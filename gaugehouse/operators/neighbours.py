@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.geo import cartesian_km, great_circle_km, is_located, z_order
-from gaugehouse.operators.joins import join_totals
+from gaugehouse.operators.joins import join_totals, never_broadcast
 from gaugehouse.operators.numbering import number_rows
 from gaugehouse.sources.workspace import materialize
 
@@ -63,7 +63,7 @@ def _search_radii(spots: DataFrame, others: DataFrame, wanted: int) -> DataFrame
     enough = F.element_at(distances, F.least(F.size(distances), F.lit(wanted)))
     return (
         spots.select("spot", along_curve.alias("position"))
-        .join(others, "position")
+        .join(never_broadcast(others), "position")
         .groupBy("spot")
         .agg(F.sort_array(F.collect_list(_distance())).alias("distances"))
         .select("spot", (enough + _MARGIN_KM).alias("radius"))
@@ -82,7 +82,7 @@ def _within_radius(searches: DataFrame, others: DataFrame) -> DataFrame:
     own_cube = {axis: F.floor(at / side) for axis, at in cartesian_km(F.col("other_spot")).items()}
     filed = others.withColumn("grid", F.explode(F.lit(grids).cast("array<bigint>")))
     return (
-        searches.join(filed.withColumns(own_cube).hint("merge"), ["grid", *own_cube])
+        searches.join(never_broadcast(filed.withColumns(own_cube)), ["grid", *own_cube])
         .withColumn("distance_km", _distance())
         .where(F.col("distance_km") <= radius)
     )

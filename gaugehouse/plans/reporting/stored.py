@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse import defaults
-from gaugehouse.functions.clock import DAY
+from gaugehouse.functions.clock import DAY, wall_clock
 from gaugehouse.functions.scalars import first_match
 from gaugehouse.operators.constraints import IntegrityError, repeated_keys
 from gaugehouse.operators.frames import stack
@@ -74,16 +74,19 @@ def report_incremental_refresh(
 ) -> DataFrame:
     """Bring the stored report up to date with readings received since ``cutoff``; list changes.
 
-    If the target has no report yet, it is first built from the readings received before.
+    If the target has no report yet, it is first built from the readings received before. An
+    existing report is also checked against those of unknown arrival, which it may not have seen.
     """
     tables = Tables(spark, source)
     target = target or work_folder(spark, "report")
-    parts = {spec: split_by_arrival(tables[spec], cutoff) for spec in READINGS}
     stored = current_table(spark, target)
+    is_new = F.col("received_at") >= wall_clock(cutoff)
     if stored.is_empty():
-        known = tables.replacing({spec: early for spec, (early, _) in parts.items()})
-        stored.replace_days(current_report(known), days=[])
-    arrivals = stack(late.select(*READING_KEY) for _, late in parts.values())
+        known = {spec: split_by_arrival(tables[spec], cutoff)[0] for spec in READINGS}
+        stored.replace_days(current_report(tables.replacing(known)), days=[])
+    else:
+        is_new |= F.col("received_at").isNull()
+    arrivals = stack(tables[spec].where(is_new).select(*READING_KEY) for spec in READINGS)
     touched = materialize(touched_hours(arrivals), "touched-hours")
     changes = refresh_hours(stored, tables, touched, days_of(touched, "report_hour"))
     return changes.select(*STATION_HOUR, "change_kind", *WATCHED, "old_situation")

@@ -77,9 +77,9 @@ def append_readings(stored: DailyTable, tables: Tables, spec: ReadingSpec) -> Da
 def rainfall_upsert(
     spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = defaults.CUTOFF
 ) -> DataFrame:
-    """Merge the rain received since ``cutoff`` into the stored table, and return that table.
+    """Merge delivered rain into the stored table of current readings, and return that table.
 
-    If the target has no table yet, it is first filled with the rain received before.
+    A new table is filled with the rain received before ``cutoff``, and the rest is merged in.
     """
     target = target or work_folder(spark, "facts")
     stored, arrivals = _open_at_cutoff(Tables(spark, source), target, RAINFALL, cutoff)
@@ -90,10 +90,10 @@ def rainfall_upsert(
 def level_upsert(
     spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = defaults.CUTOFF
 ) -> DataFrame:
-    """Merge the levels received since ``cutoff``; return the table with what became of each key.
+    """Merge delivered levels into the stored table; return it with what became of each key.
 
-    If the target has no table yet, it is first filled with the levels received before. The keys
-    that the merge inserted or updated are also stored, as ``level_merge_log``.
+    A new table is filled with the levels received before ``cutoff``, and the rest is merged in.
+    The keys that the merge inserted or updated are also stored, as ``level_merge_log``.
     """
     target = target or work_folder(spark, "facts")
     key = list(READING_KEY)
@@ -120,8 +120,8 @@ def upsert_readings(batch: DataFrame, target: str, spec: ReadingSpec) -> None:
     The last received row of a key wins, stored or not, so batches may come in any order and any
     number of times.
     """
-    set_aside(batch.where(~has_key()).withColumn("reason", F.lit("missing_key")), target, spec)
     stored = reading_table(batch.sparkSession, target, spec)
+    set_aside(batch.where(~has_key()).withColumn("reason", F.lit("missing_key")), target, spec)
     days = [] if stored.is_empty() else days_of(batch, "observed_at")
     versions = stack([stored.read(days), batch.where(has_key())])
     stored.replace_days(last_per_key(versions, READING_KEY, arrival_order(spec)), days)
@@ -130,9 +130,10 @@ def upsert_readings(batch: DataFrame, target: str, spec: ReadingSpec) -> None:
 def _open_at_cutoff(
     tables: Tables, target: str, spec: ReadingSpec, cutoff: datetime
 ) -> tuple[DailyTable, DataFrame]:
-    """Return the stored table, filled up to ``cutoff`` if it is new, and the later arrivals."""
-    history, arrivals = split_by_arrival(tables[spec], cutoff)
+    """Return the stored table, filled up to ``cutoff`` if it is new, and the rows left to merge."""
     stored = reading_table(tables.spark, target, spec)
-    if stored.is_empty():
-        upsert_readings(history, target, spec)
+    if not stored.is_empty():
+        return stored, tables[spec]
+    history, arrivals = split_by_arrival(tables[spec], cutoff)
+    upsert_readings(history, target, spec)
     return stored, arrivals

@@ -19,7 +19,8 @@ class DailyTable:
     """Plain Parquet in ``day=`` folders, which follow ``time_column``.
 
     Files are sorted by ``key``, which is also what appends and replacements match rows by. A change
-    reads and rewrites only the days it names. Opening the table completes an interrupted one.
+    reads and rewrites only the days it names. Opening the table completes any interrupted change
+    to it or to the folder it is in.
     """
 
     def __init__(
@@ -38,8 +39,9 @@ class DailyTable:
         self.key = list(key)
         self.time_column = time_column
         self.rows_per_file = rows_per_file
-        self.folder.make()
+        finish_publishing(Folder(spark, self.folder.full_path("..")))
         finish_publishing(self.folder)
+        self.folder.make()
         if any(entry.endswith(".parquet") for entry in self.folder.entries()):
             raise ValueError(f"{path} holds a table that is not laid out by day")
 

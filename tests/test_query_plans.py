@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import wall_clock
 from gaugehouse.jobs import JOBS
-from gaugehouse.operators.joins import BROADCAST_LIMIT, SINGLE_TASK_LIMIT
+from gaugehouse.operators.joins import BROADCAST_LIMIT, SINGLE_TASK_LIMIT, join_dimension
 from gaugehouse.operators.report import situation_report
 from gaugehouse.operators.versions import current_readings
 from gaugehouse.plans.lab import formulas
 from gaugehouse.plans.reporting.views import run_sql
-from gaugehouse.sources.schemas import RAINFALL, WAREHOUSE, WATER_LEVEL
+from gaugehouse.sources.schemas import RAINFALL, STATION, WAREHOUSE, WATER_LEVEL
 from gaugehouse.sources.tables import Tables, write_table
 from tests.builders import at
 
@@ -65,6 +65,12 @@ def test_a_window_reaches_the_folders_and_files_of_both_fact_tables(
     assert plan.count("GreaterThanOrEqual(observed_at,2024-03-10T00:00)") == 2
 
 
+def test_a_dimension_over_the_limit_is_not_broadcast_once_salted(spark, configure, sample):
+    configure(BROADCAST_LIMIT, "100")
+    tables = Tables(spark, sample)
+    assert "Broadcast" not in plan_of(join_dimension(tables[RAINFALL], tables[STATION]))
+
+
 def test_a_third_of_the_levels_on_one_key_is_split_in_both_large_joins(spark, configure):
     settings = {
         BROADCAST_LIMIT: "0",

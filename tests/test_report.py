@@ -179,6 +179,15 @@ def test_a_refresh_gives_the_full_report_and_can_be_repeated(spark, awkward, tar
     assert_matches_statement(report, "current_situation_publish", awkward)
 
 
+def test_a_refresh_picks_up_a_reading_of_unknown_arrival(spark, network, target):
+    levels = [level(at(-100))]
+    stored.current_situation_publish(spark, network(water_level_hourly=levels), target)
+    undated = rain(at(-100), 3, received_at=None)
+    folder = network(water_level_hourly=levels, rainfall_15min=[undated])
+    changes = stored.report_incremental_refresh(spark, folder, target)
+    assert values(changes, "change_kind", "rainfall_1h_mm") == [("updated", 3)]
+
+
 def test_a_backfill_skips_finished_days_and_redoes_a_half_written_one(spark, awkward, target):
     stored.report_backfill(spark, awkward, target, stop_before=date(2024, 3, 8), days_per_step=1)
     history = Path(target, "hourly_situation.parquet")

@@ -10,7 +10,7 @@ from gaugehouse.sources.catalog import create_namespace, register_table
 from gaugehouse.sources.daily_table import days_of, reading_table
 from gaugehouse.sources.folders import Folder, publishing
 from gaugehouse.sources.schemas import BASIN, RAINFALL
-from gaugehouse.sources.tables import Tables
+from gaugehouse.sources.tables import Tables, write_table
 from gaugehouse.sources.workspace import materialize
 from tests.builders import at, rain
 from tests.compare import values
@@ -89,6 +89,18 @@ def test_an_interrupted_append_is_completed_and_not_repeated(spark, network, tar
     assert values(table.read(), "rainfall_mm") == [0, 1, 24, 25, 48]
 
 
+def test_opening_a_table_completes_its_interrupted_replacement(spark, network, target, monkeypatch):
+    def replace_with(value: int) -> None:
+        delivered = Tables(spark, network(rainfall_15min=[rain(at(0), value)]))
+        with publishing(spark, target) as stage:
+            write_table(delivered[RAINFALL], stage, RAINFALL)
+
+    replace_with(1)
+    with power_cut(monkeypatch, renames_done=1):
+        replace_with(2)
+    assert values(reading_table(spark, target, RAINFALL).read(), "rainfall_mm") == [2]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3), "numbers")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

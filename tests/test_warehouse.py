@@ -79,13 +79,13 @@ def test_upserts_give_one_table_in_any_order_and_number(spark, awkward, target):
     assert quarantined(spark, target, "rainfall_15min").count() == keyless.count() > 0
 
 
-def test_an_upsert_rewrites_only_the_days_it_touches(spark, network, target):
+def test_a_later_delivery_is_merged_whole_into_only_its_own_days(spark, network, target):
     old = [level(at(-100), 1), level(at(-60), 2)]
     readings.level_upsert(spark, network(water_level_hourly=old), target)
     untouched = list(Path(target).glob("water_level_hourly.parquet/day=2024-03-05/part-*"))
 
-    new = [level(at(-60), None, received_at=at(0)), level(at(0), 4)]
-    merged = readings.level_upsert(spark, network(water_level_hourly=old + new), target)
+    new = [level(at(-60), None, received_at=at(0)), level(at(0), 4, received_at=None)]
+    merged = readings.level_upsert(spark, network(water_level_hourly=new), target)
     assert values(merged, "observed_at", "water_level_m_msl", "merge_action", "previous_level") == [
         (at(-100), 1, "kept", None),
         (at(-60), None, "updated", 2),
