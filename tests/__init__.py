@@ -1,0 +1 @@
+"""Tests of gaugehouse, with the row builders and brute-force versions that they share."""
