@@ -15,7 +15,12 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/gaugehouse-{application}/{purpose}-{uuid4().hex[:12]}"
 
 
-def materialize(frame: DataFrame, purpose: str, session: SparkSession | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame,
+    purpose: str,
+    session: SparkSession | None = None,
+    compression: str | None = None,
+) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
     This cuts its lineage, so it is computed once however often it is used and outlives any
@@ -24,7 +29,7 @@ def materialize(frame: DataFrame, purpose: str, session: SparkSession | None = N
     """
     session = session or frame.sparkSession
     path = work_folder(session, purpose)
-    frame.write.parquet(path)
+    frame.write.parquet(path, compression=compression)
     return session.read.schema(frame.schema).parquet(path)
 
 
