@@ -20,15 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.arrays import (
-    bounds_of,
-    pack,
-    positions_in,
-    row_sums,
-    run_bounds,
-    small_batches,
-    unpack,
-)
+from gaugehouse.llm.arrays import pack, positions_in, row_sums, run_bounds, small_batches, unpack
 from gaugehouse.llm.gru import END, Network
 from gaugehouse.llm.tasks import Batches, share, sparse_batch, sum_entries, sum_over_batches
 from gaugehouse.llm.words import split_words

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.llm.arrays import mix, owners, pack, row_sums, run_bounds, small_batches, unpack
+from gaugehouse.llm.arrays import mix, owners, pack, row_sums, small_batches, unpack
 from gaugehouse.llm.shingles import Similarity, digests, minhash
 from gaugehouse.llm.tasks import Batches
 from gaugehouse.operators.components import contract_to_stars

@@ -40,7 +40,8 @@ def test_insertion_and_deletion_need_only_the_changed_paragraphs(spark):
 
 def test_likeness_estimates_the_shared_paragraphs(spark):
     shifts = np.array([0, 1, 10, 30, 60, 100])
-    rows = [(lines(0, 100), lines(shift, shift + 100)) for shift in shifts] + [("", None), ("", "a")]
+    rows = [(lines(0, 100), lines(shift, shift + 100)) for shift in shifts]
+    rows += [("", None), ("", "a")]
     measure = likeness(fingerprint(F.col("one")), fingerprint(F.col("other")))
     pairs = spark.createDataFrame(rows, "one string, other string")
     *estimates, both_empty, one_empty = (row[0] for row in pairs.select(measure).collect())

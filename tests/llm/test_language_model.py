@@ -91,5 +91,6 @@ def test_partitioning_and_the_lexicon_size_change_no_score(spark, model, no_broa
 
 def test_empty_tables(spark, model):
     assert model.score(documents(spark, [])).count() == 0
-    (row,) = fit_language_model(documents(spark, [])).score(documents(spark, [(1, "a b")])).collect()
+    untrained = fit_language_model(documents(spark, []))
+    (row,) = untrained.score(documents(spark, [(1, "a b")])).collect()
     assert row[:5] == (1, 3, 0, 0, 0.0) and row.score < 0
