@@ -7,17 +7,17 @@ look back only, and training uses no outcome from the cut-off on.
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.ml import Model
+from pyspark.ml import Transformer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse import defaults
-from gaugehouse.functions.clock import HOUR, wall_clock
+from gaugehouse.functions.clock import HOUR, hour_number, wall_clock
 from gaugehouse.models import learning
 from gaugehouse.models.learning import clip
 from gaugehouse.operators.readings import good_levels, good_rain, levels_beside_rain, rain_by_hour
 from gaugehouse.operators.rules import governing_periods, join_rules
-from gaugehouse.operators.runs import fill_hours, timeline
+from gaugehouse.operators.runs import timeline
 from gaugehouse.operators.versions import last_per_key
 from gaugehouse.session import run_together
 from gaugehouse.sources.folders import Folder
@@ -81,15 +81,15 @@ def river_outlook(spark: SparkSession, source: str, target: str | None = None) -
     models = Folder(spark, target or work_folder(spark, "models"))
     hours = _with_bank(_hours_in_context(tables), tables)
 
-    def stored_or_trained(name: str, kind: type, train: Callable) -> Model:
+    def stored_or_trained(name: str, train: Callable) -> Transformer:
         if models.has(name):
-            return kind.load(f"{models.path}/{name}")
+            return learning.load(spark, models.path, name)
         return train(hours, datetime.max, models.path)
 
     forecast, risk = run_together(
         spark,
-        lambda: stored_or_trained(FORECAST_MODEL, learning.Regression, _train_forecast),
-        lambda: stored_or_trained(RISK_MODEL, learning.Classifier, _train_risk),
+        lambda: stored_or_trained(FORECAST_MODEL, _train_forecast),
+        lambda: stored_or_trained(RISK_MODEL, _train_risk),
     )
     newest = materialize(last_per_key(hours, ["station_id"], ["issued_at"]), "newest-hours")
     levels = learning.score(forecast, _forecast_examples(newest)).select(
@@ -99,15 +99,15 @@ def river_outlook(spark: SparkSession, source: str, target: str | None = None) -
     return levels.join(risks, "station_id", "left")
 
 
-def _train_forecast(hours: DataFrame, cutoff: datetime, target: str) -> learning.Regression:
+def _train_forecast(hours: DataFrame, cutoff: datetime, target: str) -> Transformer:
     training = _settled_by(_forecast_examples(hours), cutoff, FORECAST_HOURS)
-    model = learning.fit_median_regression(training, len(_recent_signals()), LEVEL_NOISE_M)
+    model = learning.fit_median_regression(training, LEVEL_NOISE_M)
     return learning.store(hours.sparkSession, model, target, FORECAST_MODEL)
 
 
-def _train_risk(hours: DataFrame, cutoff: datetime, target: str) -> learning.Classifier:
+def _train_risk(hours: DataFrame, cutoff: datetime, target: str) -> Transformer:
     training = _settled_by(_risk_examples(hours), cutoff, RISK_HOURS)
-    model = learning.fit_classifier(training, len(_risk_signals()))
+    model = learning.fit_classifier(training)
     return learning.store(hours.sparkSession, model, target, RISK_MODEL)
 
 
@@ -139,22 +139,22 @@ def _with_bank(hours: DataFrame, tables: Tables) -> DataFrame:
 def _hours_in_context(tables: Tables) -> DataFrame:
     """Give each good level the levels and rain of earlier hours, and the ``coming`` levels."""
     series = levels_beside_rain(good_levels(tables), rain_by_hour(good_rain(tables)))
-    hours = timeline("issued_at")
-    is_given = F.col("hours_since") == 0
+
+    def later(value: Column, hours: int) -> Column:
+        return F.max(value).over(timeline("hour").rangeBetween(hours, hours))
+
+    level, rain = F.col("level"), F.col("rain")
     level_hours = sorted({ago for span in CHANGE_SPANS for ago in span})
     context = {
-        **{f"level_{ago}h_ago": F.lag("metres", ago).over(hours) for ago in level_hours},
-        **{f"rain_{ago}h_ago": F.lag("rain", ago).over(hours) for ago in RAIN_HOURS_AGO},
-        "coming": F.array(*[F.lead("level", ahead + 1).over(hours) for ahead in range(RISK_HOURS)]),
+        **{f"level_{ago}h_ago": later(level, -ago).cast("double") for ago in level_hours},
+        **{f"rain_{ago}h_ago": later(rain, -ago) for ago in RAIN_HOURS_AGO},
+        "coming": F.array(*[later(level, ahead + 1) for ahead in range(RISK_HOURS)]),
     }
     in_context = (
-        fill_hours(series, "report_hour")
-        .withColumnRenamed("report_hour", "issued_at")
-        .withColumns({name: F.when(is_given, F.col(name)) for name in ("level", "rain")})
-        .withColumn("metres", F.col("level").cast("double"))
+        series.withColumn("hour", hour_number("report_hour"))
         .withColumns(context)
-        .where(F.col("level").isNotNull())
-        .select("station_id", "issued_at", "level", *context)
+        .where(level.isNotNull())
+        .select("station_id", F.col("report_hour").alias("issued_at"), "level", *context)
     )
     return materialize(in_context, "hours-in-context")
 
@@ -207,4 +207,4 @@ def _forecast_level() -> Column:
 
 
 def _flood_probability() -> Column:
-    return learning.probability_of_true().alias("flood_probability")
+    return F.col("prediction").alias("flood_probability")

@@ -4,22 +4,23 @@ Examples have an array of ``features`` and a ``label``. Linear models are fitted
 partitions, so training takes a few passes however many examples there are.
 """
 
+import logging
 from collections.abc import Iterable
-from typing import TypeVar
 
-from pyspark.ml import Model
+from pyspark.ml import Transformer
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.sources.folders import publishing
 
-M = TypeVar("M", bound=Model)
-Regression = GeneralizedLinearRegressionModel
-Classifier = LogisticRegressionModel
+logger = logging.getLogger(__name__)
 
+MAX_ITERATIONS = 200
 _RIDGE = 1e-4
 
 
@@ -33,12 +34,16 @@ def clip(value: Column, limit: float) -> Column:
     return F.least(F.greatest(F.coalesce(value, F.lit(0.0)), F.lit(-limit)), F.lit(limit))
 
 
-def fit_median_regression(examples: DataFrame, feature_count: int, noise: float) -> Regression:
+def fit_median_regression(examples: DataFrame, noise: float) -> Transformer:
     """Fit for a small absolute error: least squares, then again with large errors played down.
 
-    Errors below ``noise`` all weigh the same.
+    Errors below ``noise`` all weigh the same. Labels that do not vary give a constant model, and
+    no examples the constant 0.
     """
-    training = _training_rows(examples, feature_count, prior_labels=[-noise, noise])
+    training = _training_rows(examples)
+    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return _constant(lowest or 0.0)
     regression = GeneralizedLinearRegression(featuresCol="vector", regParam=_RIDGE)
     first_fit = regression.fit(training).transform(training)
     weight = 1 / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(noise))
@@ -46,22 +51,45 @@ def fit_median_regression(examples: DataFrame, feature_count: int, noise: float)
     return regression.setWeightCol("weight").fit(weighted)
 
 
-def fit_classifier(examples: DataFrame, feature_count: int) -> Classifier:
-    """Fit a logistic regression to a boolean label."""
-    training = _training_rows(examples, feature_count, prior_labels=[0.0, 1.0])
-    return LogisticRegression(featuresCol="vector", regParam=_RIDGE, maxIter=25).fit(training)
+def fit_classifier(examples: DataFrame) -> Transformer:
+    """Fit a logistic regression to a boolean label.
 
+    Without examples of both classes the model is a constant, by Laplace's rule of succession.
+    """
+    training = _training_rows(examples)
+    count, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    if positives in (0, count):
+        return _constant((positives + 1) / (count + 2))
+    regression = LogisticRegression(featuresCol="vector", regParam=_RIDGE, maxIter=MAX_ITERATIONS)
+    model = regression.fit(training)
+    report_if_unsettled("logistic regression", model.summary.totalIterations)
+    return model
+
+
+def report_if_unsettled(method: str, iterations: int) -> None:
+    """Warn of a fit that was ended by its limit and not by converging."""
+    if iterations >= MAX_ITERATIONS:
+        logger.warning("%s did not converge in %d iterations", method, iterations)
 
-def store(spark: SparkSession, model: M, folder: str, name: str) -> M:
+
+def store(spark: SparkSession, model: Transformer, folder: str, name: str) -> Transformer:
     """Write a model in place of any earlier one of that name, and return it as read back."""
     with publishing(spark, folder) as stage:
         model.save(f"{stage}/{name}")
-    return type(model).load(f"{folder}/{name}")
+    return load(spark, folder, name)
+
+
+def load(spark: SparkSession, folder: str, name: str) -> Transformer:
+    """Read a stored model, of whatever kind it is."""
+    return DefaultParamsReader.loadParamsInstance(f"{folder}/{name}", spark)
 
 
-def score(model: Model, examples: DataFrame) -> DataFrame:
-    """Add the model's output columns to examples."""
-    return model.transform(with_vector(examples))
+def score(model: Transformer, examples: DataFrame) -> DataFrame:
+    """Add the model's ``prediction``, which for a classifier is the probability of a true label."""
+    scored = model.transform(with_vector(examples))
+    if isinstance(model, LogisticRegressionModel):
+        return scored.withColumn("prediction", vector_to_array(F.col("probability"))[1])
+    return scored
 
 
 def with_vector(examples: DataFrame) -> DataFrame:
@@ -69,16 +97,9 @@ def with_vector(examples: DataFrame) -> DataFrame:
     return examples.withColumn("vector", array_to_vector(F.col("features")))
 
 
-def probability_of_true() -> Column:
-    """In rows scored by a classifier, return the probability of a true label."""
-    return vector_to_array(F.col("probability"))[1]
+def _training_rows(examples: DataFrame) -> DataFrame:
+    return with_vector(examples.select("features", F.col("label").cast("double")))
 
 
-def _training_rows(examples: DataFrame, feature_count: int, prior_labels: list[float]) -> DataFrame:
-    """Add a weak neutral prior, which keeps the fit defined for a new or an uneventful network."""
-    prior = examples.sparkSession.range(1, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), feature_count).alias("features"),
-        F.explode(F.lit(prior_labels)).alias("label"),
-    )
-    observed = examples.select("features", F.col("label").cast("double"))
-    return with_vector(observed.unionByName(prior))
+def _constant(value: float) -> Transformer:
+    return SQLTransformer(statement=f"SELECT *, double({value!r}) AS prediction FROM __THIS__")

@@ -1,61 +1,40 @@
-"""Finding level sensors that have slipped, and undoing the slip.
+"""Finding level sensors that have slipped, and undoing the slip."""
 
-A flood can lift a river as fast as a slip, so a jump counts only if three things hold:
+from functools import partial
 
-- It is *abrupt*: the river carries on at the pace it had before, and the sensor was not stuck.
-- It *lasts*: the lowest water up to the next jump has moved the same way. Floods drain away.
-- *Rain does not explain it*. Rain cannot lower a river. A rise after rain, or where rain is not
-  measured, must be abrupt over more hours and match the change of low water closely.
-
-The test is cautious: a slip in the middle of a flood or of a long outage goes unreported.
-"""
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import hour_number
-from gaugehouse.functions.scalars import is_true
+from gaugehouse.models.slip_search import SLIPS, find_slips
 from gaugehouse.operators.readings import good_levels, good_rain, levels_beside_rain, rain_by_hour
 from gaugehouse.operators.rules import join_rules
-from gaugehouse.operators.runs import number_runs, timeline
+from gaugehouse.operators.runs import timeline
 from gaugehouse.sources.tables import Tables
 
 SHIFT = "decimal(10,3)"
-MAX_GAP_HOURS = 6
-MIN_LEVELS_EACH_SIDE = 12
-RAIN_HOURS = 12
-DRY_MM = 1.0
-# A jump must be this many times larger than the change of pace around it.
-ABRUPTNESS = 8
-# Low water must move by this share of a jump or, if it rained, by all of it within the tolerance.
-MIN_LASTING_SHARE = 0.5
-RAINY_TOLERANCE = 0.15
 
 
 def level_shift_detection(spark: SparkSession, source: str, min_shift_m: float = 0.3) -> DataFrame:
     """List each sensor slip of ``min_shift_m`` or more, with the evidence for it.
 
     ``shifted_at`` is the first level affected, and ``total_shift_m`` is what to subtract from
-    the station's levels from then until its next slip.
+    the station's levels from then until its next slip. ``natural_limit_m`` is the largest step
+    that the river itself could have made there. Slips in a steep flood or a long outage are missed.
     """
     tables = Tables(spark, source)
-    series = levels_beside_rain(good_levels(tables), rain_by_hour(good_rain(tables)))
-    levels = _with_steps(_without_spikes(_with_recent_rain(series), min_shift_m))
-    lasting = F.try_divide("low_water_change", "step")
-    lasts = F.when(F.col("rules_out_rain"), lasting > MIN_LASTING_SHARE).otherwise(
-        F.abs(lasting - 1) <= RAINY_TOLERANCE
-    )
     return (
-        _stretches_between_jumps(levels, min_shift_m)
-        .where(lasts & (F.least("earlier_levels", "later_levels") >= MIN_LEVELS_EACH_SIDE))
+        levels_beside_rain(good_levels(tables), rain_by_hour(good_rain(tables)))
+        .withColumns({"hour": hour_number("report_hour"), "level": F.col("level").cast("double")})
+        .groupBy("station_id")
+        .applyInArrow(partial(find_slips, min_shift_m), SLIPS)
         .withColumn("shift_m", F.col("step").cast(SHIFT))
         .select(
             "station_id",
-            F.col("report_hour").alias("shifted_at"),
+            "shifted_at",
             "shift_m",
-            F.sum("shift_m").over(timeline("report_hour")).cast(SHIFT).alias("total_shift_m"),
-            F.col("low_water_change").cast(SHIFT).alias("low_water_change_m"),
-            F.col("rain_before_mm").cast("decimal(18,2)"),
+            F.sum("shift_m").over(timeline("shifted_at")).cast(SHIFT).alias("total_shift_m"),
+            F.col("limit").cast(SHIFT).alias("natural_limit_m"),
             "later_levels",
         )
     )
@@ -74,59 +53,3 @@ def level_shift_correction(spark: SparkSession, source: str, min_shift_m: float
     return join_rules(good_levels(Tables(spark, source)), periods).select(
         "station_id", "observed_at", "water_level_id", level, "total_shift_m", corrected
     )
-
-
-def _with_recent_rain(series: DataFrame) -> DataFrame:
-    recent = timeline("hour").rangeBetween(-RAIN_HOURS, 0)
-    return (
-        series.withColumn("hour", hour_number("report_hour"))
-        .withColumn("rain_before_mm", F.sum("rain").over(recent))
-        .where(F.col("level").isNotNull())
-        .withColumn("level", F.col("level").cast("double"))
-    )
-
-
-def _without_spikes(levels: DataFrame, height: float) -> DataFrame:
-    """Drop lone outliers, which would pass for two jumps and falsify the low water."""
-    level = F.col("level")
-    around = [_beside("level", -1), _beside("level", 1)]
-    is_spike = (level > F.greatest(*around) + height) | (level < F.least(*around) - height)
-    return levels.withColumn("is_spike", is_true(is_spike)).where("NOT is_spike")
-
-
-def _with_steps(levels: DataFrame) -> DataFrame:
-    """Measure each level's ``step`` beyond the pace around it, and judge whether it is abrupt."""
-    gap, step = F.col("gap"), F.col("step")
-    paces = [_beside("pace", offset) for offset in (-2, -1, 1, 2)]
-    two_before, before, after, _ = paces
-    was_stuck = (two_before == 0) & (before == 0) & (after != 0)
-    change_of_pace = F.when(F.col("rules_out_rain"), F.abs(after - before)).otherwise(
-        F.greatest(*paces) - F.least(*paces)
-    )
-    stands_out = F.abs(step) > ABRUPTNESS * change_of_pace * gap
-    return (
-        levels.withColumn("gap", F.col("hour") - _beside("hour", -1))
-        .withColumn("pace", (F.col("level") - _beside("level", -1)) / gap)
-        .withColumn("step", (F.col("pace") - (before + after) / 2) * gap)
-        .withColumn("rules_out_rain", is_true((step < 0) | (F.col("rain_before_mm") < DRY_MM)))
-        .withColumn("is_abrupt", stands_out & (gap <= MAX_GAP_HOURS) & ~was_stuck)
-    )
-
-
-def _stretches_between_jumps(levels: DataFrame, min_step: float) -> DataFrame:
-    """Cut each record at its abrupt steps, and compare every stretch with the one before."""
-    is_jump = is_true(F.col("is_abrupt") & (F.abs("step") >= min_step))
-    jump = F.min(F.struct("report_hour", "step", "rules_out_rain", "rain_before_mm"))
-    in_order = timeline("run_no")
-    return (
-        number_runs(levels, timeline("hour"), continues=~is_jump)
-        .groupBy("station_id", "run_no")
-        .agg(jump.alias("jump"), F.min("level").alias("low"), F.count("*").alias("later_levels"))
-        .withColumn("low_water_change", F.col("low") - F.lag("low").over(in_order))
-        .withColumn("earlier_levels", F.lag("later_levels").over(in_order))
-        .select("*", "jump.*")
-    )
-
-
-def _beside(column: str, offset: int) -> Column:
-    return F.lead(column, offset).over(timeline("hour"))

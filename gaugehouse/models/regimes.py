@@ -1,12 +1,13 @@
 """Grouping stations by the rhythm of their levels."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.clock import hour_number
 from gaugehouse.models import learning
 from gaugehouse.operators.readings import good_levels
-from gaugehouse.operators.runs import fill_hours, timeline
+from gaugehouse.operators.runs import timeline
 from gaugehouse.session import map_together
 from gaugehouse.sources.tables import Tables, publish
 from gaugehouse.sources.workspace import materialize, work_folder
@@ -38,15 +39,15 @@ def station_regime_clusters(
 
 def rhythm_shares(levels: DataFrame) -> DataFrame:
     """Give each station's share of equal directions at every rhythm; all must be known."""
-    hours = timeline("observed_at")
-    direction = F.col("direction")
-    level = F.when(F.col("hours_since") == 0, F.col("water_level_m_msl"))
-    agreements = {
-        name: direction == F.lag(direction, ago).over(hours) for name, ago in RHYTHMS.items()
-    }
+
+    def earlier(value: Column, hours: int) -> Column:
+        return F.max(value).over(timeline("hour").rangeBetween(-hours, -hours))
+
+    level, direction = F.col("water_level_m_msl"), F.col("direction")
+    agreements = {name: direction == earlier(direction, ago) for name, ago in RHYTHMS.items()}
     return (
-        fill_hours(levels, "observed_at")
-        .withColumn("direction", F.signum(level - F.lag(level).over(hours)))
+        levels.withColumn("hour", hour_number("observed_at"))
+        .withColumn("direction", F.signum(level - earlier(level, 1)))
         .withColumns(agreements)
         .groupBy("station_id")
         .agg(*[F.avg(F.col(name).cast("int")).alias(name) for name in RHYTHMS])
@@ -61,7 +62,9 @@ def _best_clustering(stations: DataFrame, clusters: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
         kmeans = KMeans(featuresCol="vector", predictionCol="cluster_no", k=clusters, seed=seed)
         # The default block solver fails when there are fewer different points than clusters.
-        return kmeans.setSolver("row").setMaxIter(100).fit(points)
+        return kmeans.setSolver("row").setMaxIter(learning.MAX_ITERATIONS).fit(points)
 
     models = map_together(stations.sparkSession, fit, range(STARTS))
-    return min(models, key=lambda model: round(model.summary.trainingCost, 9))
+    best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
+    learning.report_if_unsettled("k-means", best.summary.numIter)
+    return best

@@ -41,21 +41,20 @@ def suspect_level_model(
         .distinct()
         .withColumn("report_hour", floor_time("observed_at", HOUR))
     )
-    departures = _departures()
     is_past = F.col("observed_at") < wall_clock(cutoff)
     examples = join_totals(levels, _surroundings(levels), STATION_HOUR).select(
         *identity,
         F.when(code != PROVISIONAL, code == SUSPECT).alias("label"),
-        learning.feature_array(departures).alias("features"),
+        learning.feature_array(_departures()).alias("features"),
     )
     examples = materialize(examples, "examples")
     training = examples.where(is_past & F.col("label").isNotNull())
-    model = learning.fit_classifier(training, len(departures))
+    model = learning.fit_classifier(training)
     model = learning.store(spark, model, target or work_folder(spark, "models"), "suspect_levels")
     return learning.score(model, examples.where(~is_past)).select(
         *identity,
         F.col("label").alias("is_suspect"),
-        learning.probability_of_true().alias("suspect_probability"),
+        F.col("prediction").alias("suspect_probability"),
     )
 
 

@@ -14,11 +14,14 @@ from pyspark.ml.regression import GeneralizedLinearRegressionModel
 
 from gaugehouse.defaults import CUTOFF, PERIOD_START
 from gaugehouse.functions.clock import wall_clock
+from gaugehouse.models import learning
 from gaugehouse.models.forecasts import level_forecast, over_bank_risk, river_outlook
 from gaugehouse.models.level_shifts import level_shift_correction, level_shift_detection
 from gaugehouse.models.rating_curves import discharge_gap_fill, rating_curve_fit
-from gaugehouse.models.regimes import RHYTHMS, station_regime_clusters
+from gaugehouse.models.regimes import RHYTHMS, rhythm_shares, station_regime_clusters
 from gaugehouse.models.suspect_levels import suspect_level_model
+from gaugehouse.operators.readings import good_levels
+from gaugehouse.sources.tables import Tables
 from gaugehouse.sql_specs import statement
 from tests.builders import SPECS, at, level, rain_hour, read_rows, rule, station
 from tests.compare import assert_same_rows, query, values
@@ -136,6 +139,30 @@ def test_without_any_history_the_answers_are_neutral(spark, network, job, neutra
     assert answers and answers == pytest.approx([neutral] * len(answers))
 
 
+def test_a_level_from_long_ago_changes_nothing_and_fills_no_gap(spark, network):
+    recent = [level(at(hour), hour % 5) for hour in range(30)]
+    shares = [
+        rhythm_shares(good_levels(Tables(spark, network(water_level_hourly=levels))))
+        for levels in (recent, [level(datetime(1970, 1, 1)), *recent])
+    ]
+    assert shares[0].collect() == shares[1].collect()
+    assert "Generate" not in shares[1]._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_class_gives_a_constant_and_an_unsettled_fit_is_reported(
+    spark, target, monkeypatch, caplog
+):
+    examples = spark.range(8).selectExpr("array(double(id)) AS features", "id % 4 > 1 AS label")
+    constant = learning.fit_classifier(examples.where("NOT label"))
+    scored = learning.score(learning.store(spark, constant, target, "constant"), examples)
+    assert values(scored, "prediction") == pytest.approx([1 / 6] * 8)
+    assert learning.fit_classifier(examples).summary.predictions.count() == 8
+    assert "converge" not in caplog.text
+    monkeypatch.setattr(learning, "MAX_ITERATIONS", 1)
+    learning.fit_classifier(examples)
+    assert "did not converge" in caplog.text
+
+
 def test_regimes_are_tight_and_settled(spark, sample, target):
     rows = checked_examples(station_regime_clusters(spark, sample, target), "rhythm_shares", sample)
     shares = rows[list(RHYTHMS)]
@@ -193,7 +220,15 @@ def test_a_slip_is_told_from_a_flood_and_a_spike_and_is_undone(spark, network):
 
 
 def test_slips_planted_in_the_sample_network_are_found(spark, sample, network):
-    tables, random = all_rows(sample), Random(7)
+    trials = [slip_trial(spark, sample, network, seed) for seed in range(7, 12)]
+    hits, found, planted = np.sum(trials, axis=0)
+    assert hits >= 0.8 * planted
+    assert hits >= 0.85 * found
+
+
+def slip_trial(spark, sample: str, network, seed: int) -> tuple[int, int, int]:
+    """Slip every level sensor once; count the slips rightly found, reported and planted."""
+    tables, random = all_rows(sample), Random(seed)
     planted = {
         row["station_id"]: (
             PERIOD_START + timedelta(hours=random.randrange(24, 312)),
@@ -215,5 +250,5 @@ def test_slips_planted_in_the_sample_network_are_found(spark, sample, network):
         if start <= slip.shifted_at <= start + timedelta(hours=6)
         and abs(slip.shift_m - shift) < 0.1
     ]
-    assert len(hits) >= 0.5 * len(planted)
-    assert len(hits) >= 0.85 * len(found)
+    sensors = set(query(sample, statement("good_levels"))["station_id"].to_pylist())
+    return len(hits), len(found), len(sensors)
