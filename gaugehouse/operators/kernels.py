@@ -4,6 +4,7 @@ Each works on a stream of batches or on a group of bounded size. They are sent t
 by value, so the library need not be installed there.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -17,35 +18,47 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def carry_wetness(
     decay: float, ceiling: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Append ``wetness_mm`` to gap-free hours that arrive sorted by station and time."""
-    station = None
-    wetness = 0.0
+    """Append ``wetness_mm`` to gap-free hours that arrive sorted by station and time.
+
+    An hour turns wetness ``w`` into ``min(kept * w + added, cap)``, and two such steps in a row
+    are again of that form. Doubling the span in each pass therefore solves a whole batch at once.
+    """
+    last_station, wetness = None, 0.0
     for batch in batches:
-        values = []
-        for station_id, rain in zip(batch["station_id"].to_pylist(), batch["rain"].to_pylist()):
-            carried = wetness * decay if station_id == station else 0.0
-            station = station_id
-            wetness = min(carried + rain, ceiling)
-            values.append(wetness)
-        yield batch.append_column("wetness_mm", pa.array(values, pa.float64()))
+        stations = batch["station_id"].to_numpy()
+        kept = decay * np.append(stations[0] == last_station, stations[1:] == stations[:-1])
+        added = batch["rain"].to_numpy().astype(float)
+        cap = np.full(len(batch), float(ceiling))
+        for span in 1 << np.arange((len(batch) - 1).bit_length()):
+            cap[span:] = np.minimum(kept[span:] * cap[:-span] + added[span:], cap[span:])
+            added[span:] = kept[span:] * added[:-span] + added[span:]
+            kept[span:] = kept[span:] * kept[:-span]
+        values = np.minimum(kept * wetness + added, cap)
+        last_station, wetness = stations[-1], values[-1]
+        yield batch.append_column("wetness_mm", pa.array(values))
 
 
 def clip_outliers(deviations: int, levels: pa.Table) -> pa.Table:
     """Remove one station's outlying ``millimetres`` until none is left, and describe the rest.
 
+    What is kept is always a range of the sorted levels, so a round only looks up running sums.
     The test is made in whole numbers, so a level exactly on the limit always stays.
     """
-    kept = np.sort(levels["millimetres"].to_numpy()).astype(object)
-    passes = 0
+    values = np.sort(levels["millimetres"].to_numpy()).astype(np.int64)
+    # Squares are summed in two halves, neither of which can overflow.
+    terms = [values, *np.divmod(values * values, 1 << 24)]
+    sums = np.pad(np.cumsum(terms, axis=1), ((0, 0), (1, 0)))
+    low, high, passes = 0, len(values), 0
     while True:
-        count = len(kept)
-        total = kept.sum()
-        scaled_variance = count * (kept * kept).sum() - total * total
-        inside = (count * kept - total) ** 2 <= deviations**2 * scaled_variance
-        if inside.all():
+        kept, count = values[low:high], high - low
+        total, upper, lower = (sums[:, high] - sums[:, low]).tolist()
+        scaled_variance = count * ((upper << 24) + lower) - total * total
+        reach = math.isqrt(deviations**2 * scaled_variance)
+        limits = -((reach - total) // count), (total + reach) // count + 1
+        first, stop = np.searchsorted(kept, limits).tolist()
+        if stop - first == count:
             break
-        kept = kept[inside]
-        passes = passes + 1
+        low, high, passes = low + first, low + stop, passes + 1
     summary = {
         "station_id": levels["station_id"][0].as_py(),
         "passes": passes,
