@@ -78,8 +78,18 @@ def report_lost_levels(spark: SparkSession, source: str) -> DataFrame:
 def join_fanout(spark: SparkSession, source: str) -> DataFrame:
     """Count the rows that each way of joining rain to levels gives, per level row.
 
+    A count too large for a ``bigint`` is an error; ``wide_join_fanout`` has room for any.
+    """
+    count = F.col("row_count").try_cast("bigint")
+    too_large = F.raise_error("a join has more rows than a bigint holds: use wide_join_fanout")
+    return wide_join_fanout(spark, source).withColumn("row_count", F.coalesce(count, too_large))
+
+
+def wide_join_fanout(spark: SparkSession, source: str) -> DataFrame:
+    """Count the rows of each way of joining rain to levels exactly, in 38 digits.
+
     No join is carried out: its size is the sum, over its keys, of the two sides' row counts
-    multiplied. A count too large for a ``bigint`` is null, though its fan-out is still given.
+    multiplied.
     """
     tables = Tables(spark, source)
     rain = tables[RAINFALL]
@@ -100,7 +110,7 @@ def join_fanout(spark: SparkSession, source: str) -> DataFrame:
     for method in ("report", "hourly_rain", "raw_rain", "station_only"):
         rows = F.coalesce(method, F.lit(0))
         fanout = F.try_divide(rows.cast("double"), "level_rows")
-        methods[method] = {"row_count": rows.try_cast("bigint"), "fanout": fanout}
+        methods[method] = {"row_count": rows.cast("decimal(38,0)"), "fanout": fanout}
     return unfold(figures, "join_method", methods)
 
 
