@@ -6,7 +6,7 @@ A job's options are its function's parameters, and its help is the function's do
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args
 
@@ -26,15 +26,15 @@ _HELP = {
 _PARSERS = {datetime: datetime.fromisoformat, date: date.fromisoformat}
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run one job, show its result or write it to a new Parquet folder, and return a status."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, output, show, fail_if = map(options.pop, ("job", "output", "show", "fail_if"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gaugehouse").setLevel(logging.INFO)
 
     spark = build_session()
-    result = JOBS[name](spark, **options)
+    result = jobs[name](spark, **options)
     if output:
         result.write.parquet(output)
         result = spark.read.parquet(output)
@@ -47,11 +47,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """Return a parser with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="gaugehouse", description="Rain and river gauge jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
