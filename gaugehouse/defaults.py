@@ -12,6 +12,9 @@ PERIOD_END = datetime(2024, 3, 12)
 # Separates the history from the recent past: first load from later merge, training from scoring.
 CUTOFF = datetime(2024, 3, 8)
 
+# When the sample logger downloads were taken in.
+LANDED_AT = datetime(2024, 3, 12)
+
 # The window of the sample SQL request, and the day before which a trial backfill pauses.
 WINDOW_START = datetime(2024, 3, 8, 6)
 WINDOW_END = datetime(2024, 3, 10, 6)

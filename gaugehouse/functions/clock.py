@@ -6,6 +6,7 @@ library uses these expressions instead.
 """
 
 import math
+from collections.abc import Collection
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column
@@ -36,6 +37,29 @@ def floor_time(time: Time, step: timedelta) -> Column:
     return F.window(wall_clock(time), f"{step.total_seconds():.0f} seconds").start
 
 
+def hour_of(time: Time) -> Column:
+    """Return the start of the clock hour. This is slower than a window, but keeps null times."""
+    midnight = wall_clock(time).cast("date").cast("timestamp_ntz")
+    return add_steps(midnight, F.hour(wall_clock(time)), HOUR)
+
+
+def start_of_hour(time: datetime) -> datetime:
+    """Round a time down to its clock hour."""
+    return time.replace(minute=0, second=0, microsecond=0)
+
+
+def is_in_hours(time: Time, hours: Collection[datetime]) -> Column:
+    """Tell whether ``time`` falls in one of the hours, by ranges that Parquet can skip by."""
+    hours = set(hours)
+    starts = sorted(hour for hour in hours if hour - HOUR not in hours)
+    ends = sorted(hour + HOUR for hour in hours if hour + HOUR not in hours)
+    tests = [is_within(time, start, end) for start, end in zip(starts, ends)] or [F.lit(False)]
+    # Combining in turns keeps the expression shallow however many ranges there are.
+    while len(tests) > 1:
+        tests = [*tests[2:], tests[0] | tests[1]]
+    return tests[0]
+
+
 def is_within(time: Time, start: Time, end: Time) -> Column:
     """Tell whether ``time`` lies from ``start`` included to ``end`` excluded."""
     return (wall_clock(time) >= wall_clock(start)) & (wall_clock(time) < wall_clock(end))

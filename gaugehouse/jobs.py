@@ -8,7 +8,7 @@ from gaugehouse.plans.network import delivery, neighbours, quality, traffic
 from gaugehouse.plans.rain import events, series, totals
 from gaugehouse.plans.reporting import bulletins, certified, comparisons, stored, views
 from gaugehouse.plans.river import floods, flow, response, sensors
-from gaugehouse.plans.warehouse import dumps, readings, rebuild, rule_history
+from gaugehouse.plans.warehouse import dumps, readings, rebuild, release, rule_history
 from gaugehouse.streaming import arrivals, closed_hours, landing, rainfall, situation
 
 AREAS = {
@@ -19,6 +19,7 @@ AREAS = {
         certified.situation_distribution,
         certified.top_provinces_by_rain,
         certified.completeness_summary,
+        certified.certified_results_publish,
         certified.hourly_rainfall,
         certified.station_directory,
         bulletins.daily_station_summary,
@@ -27,6 +28,7 @@ AREAS = {
         comparisons.report_as_received,
         stored.current_situation_publish,
         stored.report_incremental_refresh,
+        stored.rule_change_report_refresh,
         stored.report_backfill,
         stored.report_backfill_resume,
         views.run_sql,
@@ -35,7 +37,10 @@ AREAS = {
     "warehouse": (
         dumps.sql_dump_export,
         dumps.sql_dump_restore,
+        dumps.sql_dump_install,
+        dumps.install_dump,
         readings.observation_load,
+        release.quarantine_release,
         readings.rainfall_upsert,
         readings.level_upsert,
         rebuild.warehouse_rebuild,
@@ -52,6 +57,7 @@ AREAS = {
         diagnostics.rule_period_faults,
         diagnostics.report_lost_levels,
         diagnostics.join_fanout,
+        diagnostics.wide_join_fanout,
         violations.primary_key_violations,
         violations.unique_violations,
         violations.orphan_references,
@@ -62,6 +68,7 @@ AREAS = {
     ),
     "landing": (
         ingest.landing_ingest,
+        ingest.landing_to_report,
         manifest.manifest_build,
         manifest.manifest_verify,
         staging.stage_raw_files,

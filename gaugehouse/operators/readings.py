@@ -58,6 +58,7 @@ def in_station_datum(levels: DataFrame, stations: DataFrame) -> DataFrame:
         datums,
         how="left_semi",
         condition=F.col("vertical_datum") == F.col("station_datum"),
+        spread_by=WATER_LEVEL.id_column,
     )
 
 

@@ -48,16 +48,17 @@ def audit_report(tables: Tables) -> DataFrame:
     return situation_rows(tables).withColumn("rainfall_1h_mm", narrow_rain).select(*AUDIT_COLUMNS)
 
 
-def current_report(tables: Tables) -> DataFrame:
+def current_report(tables: Tables, periods: DataFrame | None = None) -> DataFrame:
     """Return :func:`situation_rows` with exactly one row per station and hour.
 
     Corrections replace what they correct, levels off the hour are left out, and of several rules
-    in force the latest-starting one applies.
+    in force the latest-starting one applies. A caller that has already resolved the rules into
+    their governing ``periods`` can pass those.
     """
     settled = {
         RAINFALL: current_readings(tables[RAINFALL], RAINFALL),
         WATER_LEVEL: current_hourly_levels(tables[WATER_LEVEL]),
-        STATION_RULE: governing_periods(tables[STATION_RULE]),
+        STATION_RULE: governing_periods(tables[STATION_RULE]) if periods is None else periods,
     }
     return situation_rows(tables.replacing(settled))
 

@@ -1,43 +1,62 @@
-"""The whole way from the landing zone to the fact tables."""
+"""The whole way from the landing zone to the fact tables and the report."""
 
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugehouse import defaults
+from gaugehouse.functions.clock import wall_clock
 from gaugehouse.functions.scalars import first_match
 from gaugehouse.operators import staging
 from gaugehouse.operators.frames import stack
 from gaugehouse.operators.numbering import number_rows
+from gaugehouse.operators.readings import touched_hours
+from gaugehouse.operators.report import STATION_HOUR
 from gaugehouse.operators.versions import current_readings, last_per_key
 from gaugehouse.plans.landing.manifest import check_claims, file_digests
 from gaugehouse.plans.landing.staging import stage_files
+from gaugehouse.plans.reporting.stored import merge_changes, open_current, report_changes
+from gaugehouse.plans.warehouse.readings import upsert_readings
 from gaugehouse.session import map_together, run_together
-from gaugehouse.sources.daily_table import DailyTable, days_of, reading_table
 from gaugehouse.sources.landing_zone import landing_tables
+from gaugehouse.sources.period_tables import DailyTable, days_of, reading_table
 from gaugehouse.sources.quarantine import quarantine_folder
 from gaugehouse.sources.schemas import MANIFEST, RAW_FILE, READING_KEY, READINGS, ReadingSpec
-from gaugehouse.sources.tables import Tables, conform, publish
+from gaugehouse.sources.tables import Tables, conform, publish, table_path
 from gaugehouse.sources.workspace import materialize, work_folder
 
+CHANGE_LOG_SCHEMA = (
+    "landed_at timestamp_ntz, station_id bigint, report_hour timestamp_ntz, change_kind string"
+)
+
 
 def landing_ingest(
-    spark: SparkSession, source: str, target: str | None = None, landing: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    landing: str | None = None,
+    landed_at: datetime = defaults.LANDED_AT,
 ) -> DataFrame:
     """Admit files by the manifest, stage them, and merge their readings into the stored tables.
 
     A logger download outranks what was sent over the air, and a later download or line outranks
-    an earlier one. Returns each landed reading with what it did to its table. A target without
-    tables starts from the source's current readings.
+    an earlier one. A landed value counts as received at ``landed_at``, or just after the reading
+    that it replaces if that is later, so refreshes see it and older deliveries cannot undo it.
+    Returns each landed reading with what it did to its table. A target without tables starts from
+    the source's current readings.
     """
-    tables = landing_tables(spark, source, landing)
     target = target or work_folder(spark, "landing")
+    tables = landing_tables(spark, source, landing, target)
     lines, *stored = run_together(
         spark,
         partial(_stage_admitted, tables, target),
         *[partial(_open_table, tables, target, spec) for spec in READINGS],
     )
-    merges = map_together(spark, lambda pair: merge_landed(lines, *pair), zip(stored, READINGS))
+    merges = map_together(
+        spark, lambda pair: merge_landed(lines, *pair, landed_at), zip(stored, READINGS)
+    )
     return stack(merges).select(
         "reading_kind",
         *READING_KEY,
@@ -49,6 +68,43 @@ def landing_ingest(
     )
 
 
+def landing_to_report(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    landing: str | None = None,
+    landed_at: datetime = defaults.LANDED_AT,
+    redeliver: bool = True,
+) -> DataFrame:
+    """Carry landed files through the fact tables into the stored report, and return that report.
+
+    Only the station-hours with a landed reading are recomputed. ``change_kind`` says what the
+    landing of ``landed_at`` did to each row; it is stored before the report changes, so a rerun
+    gives the same answer. With ``redeliver`` the source's deliveries are then merged once more,
+    as a replay of the feed would, which leaves every landed value in place.
+    """
+    target = target or work_folder(spark, "landing")
+    delivered = Tables(spark, source)
+    facts = map_together(spark, partial(_open_table, delivered, target), READINGS)
+
+    def as_stored() -> Tables:
+        return delivered.replacing({spec: table.read() for spec, table in zip(READINGS, facts)})
+
+    report = open_current(as_stored(), target)
+    landed = landing_ingest(spark, source, target, landing, landed_at)
+    changes = report_changes(report, as_stored(), materialize(touched_hours(landed), "touched"))
+    path, key = table_path(target, "landed_changes"), ("landed_at", *STATION_HOUR)
+    log = DailyTable(spark, path, CHANGE_LOG_SCHEMA, key, "landed_at")
+    log.append_missing(changes.withColumn("landed_at", wall_clock(landed_at)), [landed_at.date()])
+    merge_changes(report, changes)
+    if redeliver:
+        map_together(spark, lambda spec: upsert_readings(delivered[spec], target, spec), READINGS)
+
+    logged = log.read([landed_at.date()]).where(F.col("landed_at") == wall_clock(landed_at))
+    explained = report.read().join(logged.drop("landed_at"), list(STATION_HOUR), "left")
+    return explained.fillna({"change_kind": "kept"})
+
+
 def refused_files(tables: Tables) -> DataFrame:
     """List the files for which no manifest row has a matching or a blank checksum."""
     reason = first_match({"unlisted": F.col("entry_count") == 0}, otherwise="checksum_mismatch")
@@ -59,7 +115,9 @@ def refused_files(tables: Tables) -> DataFrame:
     )
 
 
-def merge_landed(lines: DataFrame, table: DailyTable, spec: ReadingSpec) -> DataFrame:
+def merge_landed(
+    lines: DataFrame, table: DailyTable, spec: ReadingSpec, landed_at: datetime
+) -> DataFrame:
     """Merge the accepted lines of one kind into their table, and return them with their action."""
     lines = lines.where(F.col("reading_kind") == spec.kind)
     days = days_of(lines, "observed_at")
@@ -76,7 +134,8 @@ def merge_landed(lines: DataFrame, table: DailyTable, spec: ReadingSpec) -> Data
         .withColumn("merge_action", first_match(actions, otherwise="updated"))
     )
     compared = materialize(compared, "landed")
-    changed = compared.where("merge_action != 'unchanged'")
+    received = F.greatest(wall_clock(landed_at), F.col("stored.received_at") + timedelta(seconds=1))
+    changed = compared.where("merge_action != 'unchanged'").withColumn("received_at", received)
     lowest_id = table.read().agg(F.min(spec.id_column)).first()[0] or 0
     table.replace_keys(changed, _as_readings(changed, spec, min(lowest_id, 0) - 1), days)
     return compared
@@ -92,14 +151,14 @@ def _stage_admitted(tables: Tables, target: str) -> DataFrame:
 def _open_table(tables: Tables, target: str, spec: ReadingSpec) -> DailyTable:
     table = reading_table(tables.spark, target, spec)
     if table.is_empty():
-        table.replace_days(current_readings(tables[spec], spec), days=[])
+        table.replace_periods(current_readings(tables[spec], spec), periods=[])
     return table
 
 
 def _as_readings(changed: DataFrame, spec: ReadingSpec, first_id: int) -> DataFrame:
     """Give landed values fresh ids, which count down so as to stay clear of the gauges' own.
 
-    What files do not carry, such as discharge and time of arrival, stays as it was stored.
+    What files do not carry, such as discharge, stays as it was stored.
     """
     columns = {name: F.col("stored")[name] for name in spec.columns if name not in changed.columns}
     columns |= {spec.id_column: first_id - F.col("position"), spec.measure: F.col("reading_value")}

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.scalars import first_match
+from gaugehouse.operators.frames import stack
 from gaugehouse.operators.joins import join_totals
 from gaugehouse.operators.versions import last_per_key
 from gaugehouse.sources.csv_files import read_csv, write_csv
 from gaugehouse.sources.folders import publishing
 from gaugehouse.sources.landing_zone import landing_tables
-from gaugehouse.sources.schemas import MANIFEST, RAW_FILE
+from gaugehouse.sources.schemas import HELD_FILE, MANIFEST, RAW_FILE
 from gaugehouse.sources.workspace import materialize, work_folder
 
 # Of several manifest rows for one file, the last in this order describes it.
@@ -23,8 +24,8 @@ def manifest_build(
 
     The entries are written to ``<target>/manifest_additions`` as CSV, and returned as read back.
     """
-    tables = landing_tables(spark, source, landing)
     target = target or work_folder(spark, "manifest")
+    tables = landing_tables(spark, source, landing, target)
     manifest = tables[MANIFEST]
     vouched = manifest.where(_claim().isNotNull()).select("dataset_id").distinct()
     described = last_per_key(manifest.drop("sha256"), ["dataset_id"], ENTRY_ORDER)
@@ -41,7 +42,10 @@ def manifest_build(
 
 
 def manifest_verify(spark: SparkSession, source: str, landing: str | None = None) -> DataFrame:
-    """Audit the landing zone for altered, lost, unlisted and twice-delivered files."""
+    """Audit the landing zone for altered, lost, unlisted and twice-delivered files.
+
+    A dataset whose file a ``landing`` folder holds back has the reason as its verdict.
+    """
     tables = landing_tables(spark, source, landing)
     files = materialize(file_digests(tables[RAW_FILE]), "digests")
     originals = files.groupBy("sha256").agg(F.min("dataset_id").alias("original"))
@@ -51,9 +55,11 @@ def manifest_verify(spark: SparkSession, source: str, landing: str | None = None
         "verified": F.col("has_match"),
         "mismatch": F.col("has_checksum"),
     }
-    return check_claims(join_totals(files, originals, ["sha256"]), tables[MANIFEST]).select(
+    held = tables[HELD_FILE].select("dataset_id", "reason").distinct()
+    landed = stack([join_totals(files, originals, ["sha256"]), held])
+    return check_claims(landed, tables[MANIFEST]).select(
         "dataset_id",
-        first_match(verdicts, otherwise="no_checksum").alias("verdict"),
+        F.coalesce("reason", first_match(verdicts, otherwise="no_checksum")).alias("verdict"),
         "entry_count",
         "byte_count",
         F.nullif("original", "dataset_id").alias("copy_of"),

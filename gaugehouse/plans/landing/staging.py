@@ -22,7 +22,8 @@ def stage_raw_files(
     The lines go to ``<target>/staging`` as UTF-8 CSV under one header. Files that give none are
     listed with the reason in the table ``skipped_files``.
     """
-    tables = landing_tables(spark, source, landing)
+    target = target or work_folder(spark, "staging")
+    tables = landing_tables(spark, source, landing, target)
     split = staging.split_files(tables[RAW_FILE], tables[FEED_MAPPING])
     split = materialize(split.drop("line"), "lines")
     lines = split.where(staging.is_data_line()).select(
@@ -35,7 +36,7 @@ def stage_raw_files(
         .drop("data_lines")
         .replace("staged", "header_only", "reason")
     )
-    with publishing(spark, target or work_folder(spark, "staging")) as stage:
+    with publishing(spark, target) as stage:
         run_together(
             spark,
             lambda: write_csv(lines, f"{stage}/staging"),
@@ -51,8 +52,9 @@ def stage_observations(
 
     Accepted lines are stored as ``staged_readings`` and the others in the quarantine.
     """
-    tables = landing_tables(spark, source, landing)
-    typed = stage_files(tables[RAW_FILE], tables, target or work_folder(spark, "staging"))
+    target = target or work_folder(spark, "staging")
+    tables = landing_tables(spark, source, landing, target)
+    typed = stage_files(tables[RAW_FILE], tables, target)
     return typed.where(staging.is_data_line()).select(*staging.OBSERVATION_COLUMNS, "reject_reason")
 
 

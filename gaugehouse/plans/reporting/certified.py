@@ -1,9 +1,11 @@
 """The certified report in its three forms, and the certified queries on it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugehouse import defaults
 from gaugehouse.functions.situation import rain_complete
+from gaugehouse.operators.frames import stack_labelled
 from gaugehouse.operators.report import (
     REPORT_VIEW,
     STATION_HOUR,
@@ -12,8 +14,20 @@ from gaugehouse.operators.report import (
     hourly_rollup,
     situation_report,
 )
+from gaugehouse.session import map_together
+from gaugehouse.sources.folders import publishing
 from gaugehouse.sources.schemas import QUALITY_FLAG, RAINFALL, STATION
-from gaugehouse.sources.tables import Tables
+from gaugehouse.sources.tables import Tables, table_path
+from gaugehouse.sources.workspace import materialize, work_folder
+
+TOP_PROVINCES = 10
+_ASKED_BY = ("is_complete", "water_situation", "province_name_th")
+_TALLIED = {
+    "station_hours": F.sum,
+    "max_rainfall_1h_mm": F.max,
+    "period_start": F.min,
+    "period_end": F.max,
+}
 
 
 def hourly_situation(spark: SparkSession, source: str) -> DataFrame:
@@ -36,27 +50,70 @@ def hourly_situation_started_rules(spark: SparkSession, source: str) -> DataFram
     return situation_report(Tables(spark, source), match="started")
 
 
-def situation_distribution(spark: SparkSession, source: str) -> DataFrame:
-    """Count the complete station-hours in each water situation, most frequent first."""
-    complete = situation_report(Tables(spark, source)).where("is_complete")
-    return _station_hours_by(complete, "water_situation").orderBy(F.desc("station_hours"))
+def situation_distribution(
+    spark: SparkSession, source: str, data_label: str | None = None
+) -> DataFrame:
+    """Count the complete station-hours in each water situation, most frequent first.
 
+    Given a ``data_label``, every row also states that origin and the period drawn on.
+    """
+    return _distribution(_tallies(Tables(spark, source)), data_label)
 
-def top_provinces_by_rain(spark: SparkSession, source: str, count: int = 10) -> DataFrame:
-    """List the provinces with the highest complete hourly rain; ties go by name."""
-    return (
-        situation_report(Tables(spark, source))
-        .where("is_complete")
-        .groupBy("province_name_th")
-        .agg(F.max("rainfall_1h_mm").alias("max_rainfall_1h_mm"))
-        .orderBy(F.desc("max_rainfall_1h_mm"), "province_name_th")
-        .limit(count)
-    )
+
+def top_provinces_by_rain(
+    spark: SparkSession, source: str, count: int = TOP_PROVINCES, data_label: str | None = None
+) -> DataFrame:
+    """List the provinces with the highest complete hourly rain; ties go by name.
+
+    Given a ``data_label``, every row also states that origin and the period drawn on.
+    """
+    return _top_provinces(_tallies(Tables(spark, source)), data_label, count)
 
 
-def completeness_summary(spark: SparkSession, source: str) -> DataFrame:
-    """Count the complete and the incomplete station-hours."""
-    return _station_hours_by(situation_report(Tables(spark, source)), "is_complete")
+def completeness_summary(
+    spark: SparkSession, source: str, data_label: str | None = None
+) -> DataFrame:
+    """Count the complete and the incomplete station-hours.
+
+    Given a ``data_label``, every row also states that origin and the period drawn on.
+    """
+    return _completeness(_tallies(Tables(spark, source)), data_label)
+
+
+def certified_results_publish(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    data_label: str = defaults.DATA_LABEL,
+) -> DataFrame:
+    """Publish the three certified results together, each stamped with its origin and period.
+
+    They come from one pass over the report, and replace the target's earlier three at once.
+    Returns their stored rows as one list of items and values.
+    """
+    target = target or work_folder(spark, "certified")
+    tallies = _combine(_tallies(Tables(spark, source)), *_ASKED_BY)
+    tallies = materialize(tallies, "tallies")
+    results = {
+        "situation_distribution": _distribution(tallies, data_label),
+        "top_provinces_by_rain": _top_provinces(tallies, data_label, TOP_PROVINCES),
+        "completeness_summary": _completeness(tallies, data_label),
+    }
+    with publishing(spark, target) as stage:
+        map_together(
+            spark, lambda name: results[name].write.parquet(table_path(stage, name)), results
+        )
+
+    def as_items(name: str) -> DataFrame:
+        stored = spark.read.schema(results[name].schema).parquet(table_path(target, name))
+        item, value, *stamp = stored.columns
+        return stored.select(
+            F.col(item).cast("string").alias("item"),
+            F.col(value).cast("decimal(38,2)").alias("item_value"),
+            *stamp,
+        )
+
+    return stack_labelled({name: as_items(name) for name in results}, "query_name")
 
 
 def hourly_rainfall(spark: SparkSession, source: str) -> DataFrame:
@@ -81,5 +138,46 @@ def station_directory(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _station_hours_by(report: DataFrame, column: str) -> DataFrame:
-    return report.groupBy(column).agg(F.count("*").alias("station_hours"))
+def _tallies(tables: Tables) -> DataFrame:
+    """Make each report row a tally, which can be combined with others in any number of steps."""
+    return situation_report(tables).select(
+        *_ASKED_BY,
+        F.lit(1).alias("station_hours"),
+        F.col("rainfall_1h_mm").alias("max_rainfall_1h_mm"),
+        F.col("report_hour").alias("period_start"),
+        F.col("report_hour").alias("period_end"),
+    )
+
+
+def _combine(tallies: DataFrame, *items: str) -> DataFrame:
+    return tallies.groupBy(*items).agg(*(how(name).alias(name) for name, how in _TALLIED.items()))
+
+
+def _answer(tallies: DataFrame, item: str, value: str, data_label: str | None) -> DataFrame:
+    """Give each item its value. Items are labels or lookup names, so one window holds them all."""
+    answer = _combine(tallies, item)
+    if data_label is None:
+        return answer.select(item, value)
+    all_items = Window.partitionBy()
+    return answer.select(
+        item,
+        value,
+        F.lit(data_label).alias("data_label"),
+        F.min("period_start").over(all_items).alias("period_start"),
+        F.max("period_end").over(all_items).alias("period_end"),
+    )
+
+
+def _distribution(tallies: DataFrame, data_label: str | None) -> DataFrame:
+    counts = _answer(tallies.where("is_complete"), "water_situation", "station_hours", data_label)
+    return counts.orderBy(F.desc("station_hours"))
+
+
+def _top_provinces(tallies: DataFrame, data_label: str | None, count: int) -> DataFrame:
+    complete = tallies.where("is_complete")
+    peaks = _answer(complete, "province_name_th", "max_rainfall_1h_mm", data_label)
+    return peaks.orderBy(F.desc("max_rainfall_1h_mm"), "province_name_th").limit(count)
+
+
+def _completeness(tallies: DataFrame, data_label: str | None) -> DataFrame:
+    return _answer(tallies, "is_complete", "station_hours", data_label)

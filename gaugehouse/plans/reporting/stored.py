@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,14 @@ from gaugehouse.functions.clock import DAY, wall_clock
 from gaugehouse.functions.scalars import first_match
 from gaugehouse.operators.constraints import IntegrityError, repeated_keys
 from gaugehouse.operators.frames import stack
-from gaugehouse.operators.readings import touched_hours, within_hours
+from gaugehouse.operators.readings import on_the_hour, touched_hours, within_hours
 from gaugehouse.operators.report import STATION_HOUR, current_report, situation_report
+from gaugehouse.operators.rules import governing_periods, join_rules
 from gaugehouse.operators.versions import split_by_arrival
-from gaugehouse.sources.daily_table import DailyTable, days_of
+from gaugehouse.plans.warehouse.rule_history import rule_history_merge
 from gaugehouse.sources.folders import publishing
-from gaugehouse.sources.schemas import READING_KEY, READINGS, WATER_LEVEL
+from gaugehouse.sources.period_tables import DailyTable, days_of
+from gaugehouse.sources.schemas import READING_KEY, READINGS, STATION_RULE, WATER_LEVEL
 from gaugehouse.sources.tables import Tables, table_path
 from gaugehouse.sources.workspace import materialize, work_folder
 
@@ -36,6 +38,8 @@ HISTORY_SCHEMA = """
 """
 # What a refresh reports on: the values that readings can change.
 WATCHED = ("rainfall_1h_mm", "water_level_m_msl", "discharge_cms", "water_situation", "is_complete")
+# What a refresh after amended rules reports on.
+RULED = (*WATCHED[:2], "channel_capacity_percent", "water_situation", "is_complete")
 FINISHED_DAYS = "_finished"
 
 
@@ -83,52 +87,98 @@ def report_incremental_refresh(
     is_new = F.col("received_at") >= wall_clock(cutoff)
     if stored.is_empty():
         known = {spec: split_by_arrival(tables[spec], cutoff)[0] for spec in READINGS}
-        stored.replace_days(current_report(tables.replacing(known)), days=[])
+        stored.replace_periods(current_report(tables.replacing(known)), periods=[])
     else:
         is_new |= F.col("received_at").isNull()
     arrivals = stack(tables[spec].where(is_new).select(*READING_KEY) for spec in READINGS)
     touched = materialize(touched_hours(arrivals), "touched-hours")
-    changes = refresh_hours(stored, tables, touched, days_of(touched, "report_hour"))
+    changes = report_changes(stored, tables, touched)
+    merge_changes(stored, changes)
     return changes.select(*STATION_HOUR, "change_kind", *WATCHED, "old_situation")
 
 
-def recompute_hours(tables: Tables, hours: DataFrame) -> DataFrame:
-    """Compute the current report for the given station-hours only."""
-    readings = {spec: within_hours(tables[spec], hours) for spec in READINGS}
-    return current_report(tables.replacing(readings))
+def rule_change_report_refresh(
+    spark: SparkSession, source: str, target: str | None = None
+) -> DataFrame:
+    """Apply the threshold amendments, refresh the hours that they touch, and list those changed.
+
+    The merged rules are stored in the target, beside the report. If it has no report yet, that is
+    first built under the old rules. Repeating the refresh finds nothing left to change.
+    """
+    tables = Tables(spark, source)
+    target = target or work_folder(spark, "report")
+    stored = open_current(tables, target)
+    rules = rule_history_merge(spark, source, target).select(STATION_RULE.columns)
+    touched = materialize(_hours_with_other_thresholds(tables, rules), "touched-hours")
+    changes = report_changes(stored, tables.replacing({STATION_RULE: rules}), touched)
+    merge_changes(stored, changes)
+    return changes.select(*STATION_HOUR, "change_kind", *RULED, "old_percent", "old_situation")
 
 
-def refresh_hours(
-    stored: DailyTable, tables: Tables, touched: DataFrame, days: Collection[date]
-) -> DataFrame:
-    """Recompute the ``touched`` station-hours, which lie in ``days``, and merge what differs.
+def open_current(tables: Tables, target: str) -> DailyTable:
+    """Open the target's current report, after publishing it from ``tables`` if there is none."""
+    stored = current_table(tables.spark, target)
+    return publish_current(tables, target) if stored.is_empty() else stored
+
+
+def in_station_hours(tables: Tables, hours: DataFrame) -> Tables:
+    """Keep the readings of the given station-hours."""
+    return tables.replacing({spec: within_hours(tables[spec], hours) for spec in READINGS})
+
 
-    ``tables`` must hold every reading of those hours, old and new. Returns the changed rows with
-    their ``change_kind`` and ``old_situation``.
+def report_changes(stored: DailyTable, tables: Tables, touched: DataFrame) -> DataFrame:
+    """Recompute the ``touched`` station-hours, and return those that differ from the stored ones.
+
+    ``tables`` must hold every reading of those hours, old and new. A row has its new values, its
+    ``change_kind``, and its ``old_percent`` and ``old_situation``.
     """
+    days = days_of(touched, "report_hour")
     if days:
         tables = tables.observed_between(*_span(days))
     values = F.struct(*[name for name in stored.columns if name not in STATION_HOUR])
-    new = recompute_hours(tables, touched).select(*STATION_HOUR, values.alias("new"))
-    old = (
-        stored.read(days)
-        .join(touched, list(STATION_HOUR), "left_semi")
-        .select(*STATION_HOUR, values.alias("old"))
-    )
+    new = current_report(in_station_hours(tables, touched))
+    old = stored.read(days).join(touched, list(STATION_HOUR), "left_semi")
     kinds = {"inserted": F.col("old").isNull(), "deleted": F.col("new").isNull()}
     differences = (
-        old.join(new, list(STATION_HOUR), "full")
+        old.select(*STATION_HOUR, values.alias("old"))
+        .join(new.select(*STATION_HOUR, values.alias("new")), list(STATION_HOUR), "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select(
             *STATION_HOUR,
             "new.*",
             first_match(kinds, otherwise="updated").alias("change_kind"),
+            F.col("old.channel_capacity_percent").alias("old_percent"),
             F.col("old.water_situation").alias("old_situation"),
         )
     )
-    changes = materialize(differences, "report-changes")
-    stored.replace_keys(changes, changes.where("change_kind != 'deleted'"), days)
-    return changes
+    return materialize(differences, "report-changes")
+
+
+def merge_changes(stored: DailyTable, changes: DataFrame) -> None:
+    """Make the changes in the stored report, rewriting only the days that have any."""
+    staying = changes.where("change_kind != 'deleted'")
+    stored.replace_keys(changes, staying, days_of(changes, "report_hour"))
+
+
+def _hours_with_other_thresholds(tables: Tables, rules: DataFrame) -> DataFrame:
+    """List the hours with a level that ``rules`` give another riverbed or bank, or none."""
+    old = governing_periods(tables[STATION_RULE]).drop("rule_version")
+    new = governing_periods(rules).drop("rule_version")
+    moved = (
+        stack([old.withColumn("side", F.lit(-1)), new.withColumn("side", F.lit(1))])
+        .groupBy(old.columns)
+        .agg(F.sum("side").alias("side"))
+        .where("side != 0")
+    )
+    levels = on_the_hour(tables[WATER_LEVEL].select(*READING_KEY))
+    # Where a period has only moved its end, the old and the new one cancel out.
+    return (
+        join_rules(levels, materialize(moved, "moved-periods"))
+        .groupBy(*READING_KEY, "riverbed_level_m_msl", "bank_level_m_msl")
+        .agg(F.sum("side").alias("side"))
+        .where("side != 0")
+        .transform(touched_hours)
+    )
 
 
 def report_backfill_resume(
@@ -153,20 +203,24 @@ def report_backfill(
     """Write the report for each day not yet recorded as finished, and sum up all finished days.
 
     A day is recorded only after its folder is in place. A stopped run therefore loses one step
-    at most, and the next run replaces whatever it left of an unrecorded day.
+    at most, and the next run replaces whatever it left of an unrecorded day. Today and the newest
+    day with levels may still grow, so they are written but never recorded.
     """
     tables = Tables(spark, source)
     history = history_table(spark, target)
     finished = {date.fromisoformat(day) for day in history.folder.entries(FINISHED_DAYS)}
     observed = days_of(tables[WATER_LEVEL], "observed_at")
+    today = datetime.now(timezone(timedelta(minutes=defaults.UTC_OFFSET_MINUTES))).date()
+    first_open_day = max((day for day in observed if day <= today), default=today)
     pending = [day for day in observed if day < stop_before and day not in finished]
     logger.info("backfill: %d days finished, %d to write", len(finished), len(pending))
     for first in range(0, len(pending), days_per_step):
         days = pending[first : first + days_per_step]
         report = situation_report(tables.observed_between(*_span(days)))
-        history.replace_days(report.where(F.col("report_hour").cast("date").isin(days)), days)
+        history.replace_periods(report.where(F.col("report_hour").cast("date").isin(days)), days)
         for day in days:
-            history.folder.mark(f"{FINISHED_DAYS}/{day}")
+            if day < first_open_day:
+                history.folder.mark(f"{FINISHED_DAYS}/{day}")
     return (
         history.read(finished.union(pending))
         .groupBy(F.col("report_hour").cast("date").alias("report_date"))

@@ -1,6 +1,7 @@
 """Adding deliveries to the stored readings, by appending new ones or by merging corrections."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from gaugehouse import defaults
 from gaugehouse.functions.scalars import first_match
 from gaugehouse.operators import constraints
 from gaugehouse.operators.frames import stack, stack_labelled
-from gaugehouse.operators.loading import surplus
+from gaugehouse.operators.loading import stage_readings
 from gaugehouse.operators.versions import (
     arrival_order,
     first_per_key,
@@ -18,7 +19,8 @@ from gaugehouse.operators.versions import (
     split_by_arrival,
 )
 from gaugehouse.session import map_together
-from gaugehouse.sources.daily_table import DailyTable, days_of, reading_table
+from gaugehouse.sources.folders import beside_stage, publishing
+from gaugehouse.sources.period_tables import DailyTable, days_of, reading_table
 from gaugehouse.sources.quarantine import set_aside
 from gaugehouse.sources.schemas import (
     QUALITY_FLAG,
@@ -30,7 +32,7 @@ from gaugehouse.sources.schemas import (
     ReadingSpec,
 )
 from gaugehouse.sources.tables import ROWS_PER_FILE, Tables, publish
-from gaugehouse.sources.workspace import materialize, work_folder
+from gaugehouse.sources.workspace import work_folder
 
 
 def observation_load(
@@ -39,7 +41,8 @@ def observation_load(
     """Append delivered readings under the strict schema, and list the refused ones with reasons.
 
     Appending never overwrites: the first reading received for a station and time keeps its
-    place, and a later one is a ``duplicate_key``. Loading the same delivery again adds nothing.
+    place, and a later one is a ``duplicate_key``. One that reuses the id of another reading is a
+    ``duplicate_id``. Loading the same delivery again adds nothing.
     """
     tables = Tables(spark, source)
     target = target or work_folder(spark, "facts")
@@ -63,15 +66,23 @@ def append_readings(stored: DailyTable, tables: Tables, spec: ReadingSpec) -> Da
         "negative_rain": constraints.fails_check(spec),
     }
     delivered = tables[spec]
+    judge = partial(constraints.with_reason, spec=spec, parents=tables, faults=faults)
+    rivals = None if stored.is_empty() else _possible_rivals(stored, delivered, spec)
+    with publishing(tables.spark, stored.folder.path, append=True) as stage:
+        folders = stage, beside_stage(stage, "piles")
+        settled = stage_readings(
+            delivered, spec, judge, first_per_key, *folders, rivals, stored.rows_per_file
+        )
+    return settled.where("reason IS NOT NULL").select(*spec.columns, "reason")
+
+
+def _possible_rivals(stored: DailyTable, delivered: DataFrame, spec: ReadingSpec) -> DataFrame:
+    """Read the delivery's days, and from the other days just the range of its ids."""
     days = days_of(delivered, "observed_at")
-    sound = constraints.with_reason(delivered, spec, tables, faults).where("reason IS NULL")
-    stored.append_missing(
-        first_per_key(sound.drop("reason"), READING_KEY, arrival_order(spec)), days
-    )
-
-    left_out = surplus(delivered, stored.read(days)).where("NOT is_loaded").select(spec.columns)
-    refused = constraints.with_reason(left_out, spec, tables, faults)
-    return materialize(refused.fillna({"reason": "duplicate_key"}), "refused")
+    lowest, highest = delivered.agg(F.min(spec.id_column), F.max(spec.id_column)).first()
+    elsewhere = stored.read(set(stored.periods()).difference(days))
+    in_range = F.col(spec.id_column).between(F.lit(lowest), F.lit(highest))
+    return stack([stored.read(days), elsewhere.where(in_range)])
 
 
 def rainfall_upsert(
@@ -124,7 +135,7 @@ def upsert_readings(batch: DataFrame, target: str, spec: ReadingSpec) -> None:
     set_aside(batch.where(~has_key()).withColumn("reason", F.lit("missing_key")), target, spec)
     days = [] if stored.is_empty() else days_of(batch, "observed_at")
     versions = stack([stored.read(days), batch.where(has_key())])
-    stored.replace_days(last_per_key(versions, READING_KEY, arrival_order(spec)), days)
+    stored.replace_periods(last_per_key(versions, READING_KEY, arrival_order(spec)), days)
 
 
 def _open_at_cutoff(

@@ -27,6 +27,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._locate(".").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -55,6 +56,10 @@ class Folder:
         """Create an empty file, unless it exists."""
         self._files.createNewFile(self._locate(name))
 
+    def set_modified(self, name: str, milliseconds: int) -> None:
+        """Set a file's modification time, counted from 1970."""
+        self._files.setTimes(self._locate(name), milliseconds, -1)
+
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry to a name that is still free."""
         destination = self._locate(new_name)
@@ -62,6 +67,14 @@ class Folder:
         if self.has(new_name) or not self._files.rename(self._locate(name), destination):
             raise OSError(f"cannot move {name} to {new_name} in {self.path}")
 
+    def take_entries(self, path: str) -> None:
+        """Create this folder, and move into it what another on the same file system holds."""
+        self.make()
+        other = Folder(self._spark, path)
+        for name in other.entries():
+            if not self._files.rename(other._locate(name), self._locate(name)):
+                raise OSError(f"cannot move {name} from {path} to {self.path}")
+
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
@@ -85,6 +98,11 @@ def publishing(spark: SparkSession, path: str, append: bool = False) -> Iterator
         finish_publishing(folder)
 
 
+def beside_stage(stage: str, name: str) -> str:
+    """Return a path for working files that belongs to a release but is not published with it."""
+    return f"{stage.rpartition('/')[0]}/work/{name}"
+
+
 def finish_publishing(folder: Folder) -> None:
     """Move every wholly written release into place. Safe to interrupt and to repeat."""
     with _SWAP_LOCK:

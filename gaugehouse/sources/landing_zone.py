@@ -1,33 +1,106 @@
-"""The landing zone as a folder: ``raw/<feed_code>/<dataset_id>.<any>`` and ``manifest.csv``."""
+"""The landing zone as a folder: ``raw/<feed_code>/<dataset_id>.<any>`` and ``manifest.csv``.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Spark's file readers pass over empty files and names that begin with ``_`` or ``.``. An audit must
+see those too, so tasks list and read the folder through Arrow's file systems instead.
+"""
+
+import re
+import sys
+from collections.abc import Iterator
+from functools import partial
+from pathlib import PurePosixPath
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.scalars import first_match
+from gaugehouse.operators.frames import spread
 from gaugehouse.sources.csv_files import read_csv
-from gaugehouse.sources.schemas import MANIFEST, RAW_FILE
-from gaugehouse.sources.tables import Tables
+from gaugehouse.sources.folders import Folder
+from gaugehouse.sources.quarantine import quarantine_folder
+from gaugehouse.sources.schemas import HELD_FILE, MANIFEST, RAW_FILE
+from gaugehouse.sources.tables import Tables, no_rows, publish
+from gaugehouse.sources.workspace import materialize
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A row holds under 2 GiB, and decoding can triple a file's bytes.
+MAX_FILE_BYTES = 512 << 20
+_BATCH_BYTES = 16 << 20
+_CHECKSUM_FILE = re.compile(r"\..*\.crc")
+
 
+def landing_tables(
+    spark: SparkSession, source: str, landing: str | None = None, target: str | None = None
+) -> Tables:
+    """Open the source's tables, taking files and manifest from a ``landing`` folder if given.
 
-def landing_tables(spark: SparkSession, source: str, landing: str | None = None) -> Tables:
-    """Open the source's tables, taking files and manifest from a ``landing`` folder if given."""
+    Files that share their id or are too large are not read but listed in the table ``held_files``,
+    which also goes to the quarantine of a ``target``.
+    """
     if landing is None:
-        return Tables(spark, source)
+        return Tables(spark, source, {HELD_FILE: no_rows(spark, HELD_FILE.schema)})
+    raw = Folder(spark, f"{landing}/raw")
+    if not raw.has():
+        raise FileNotFoundError(f"{landing} has no folder named raw")
+    files = materialize(list_files(spark, raw), "landed-files")
+    readable = spread(files.where("reason IS NULL"), "path")
     landed = {
-        RAW_FILE: read_raw_folder(spark, f"{landing}/raw"),
+        RAW_FILE: readable.mapInArrow(partial(_read, raw.full_path(".")), RAW_FILE.schema),
+        HELD_FILE: files.where("reason IS NOT NULL").select(HELD_FILE.columns),
         MANIFEST: read_csv(spark, f"{landing}/manifest.csv", MANIFEST.schema),
     }
+    if target:
+        publish(landed[HELD_FILE], quarantine_folder(target), HELD_FILE.name)
     return Tables(spark, source, landed)
 
 
-def read_raw_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read files as ``raw_file`` rows. Spark skips empty files and refuses those over 2 GB."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.select(
-        F.regexp_replace(_path_part(-1), r"\.[^.]*\z", "").alias("dataset_id"),
-        _path_part(-2).alias("feed_code"),
-        F.col("content").alias("file_bytes"),
+def list_files(spark: SparkSession, raw: Folder) -> DataFrame:
+    """List every file in the feeds' folders, with the ``reason`` if it must be held back."""
+    feeds = spark.createDataFrame(pa.table({"name": pa.array(raw.entries(), pa.string())}))
+    files = spread(feeds).mapInArrow(
+        partial(_list, raw.full_path(".")),
+        "dataset_id string, feed_code string, path string, byte_count bigint",
     )
+    faults = {
+        "id_collision": F.count("*").over(Window.partitionBy("dataset_id")) > 1,
+        "too_large": F.col("byte_count") > MAX_FILE_BYTES,
+    }
+    return files.withColumn("reason", first_match(faults))
+
+
+def _open(folder: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(folder.removeprefix("file:"))
+
+
+def _list(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, root = _open(folder)
+    for name in (name for batch in batches for name in batch["name"].to_pylist()):
+        top = files.get_file_info(f"{root}/{name}")
+        entries = [top] if top.is_file else files.get_file_info(FileSelector(top.path, False, True))
+        found = [
+            (PurePosixPath(entry.path), entry.size)
+            for entry in entries
+            if entry.is_file and not _CHECKSUM_FILE.fullmatch(entry.base_name)
+        ]
+        if found:
+            columns = zip(*((path.stem, path.parent.name, str(path), size) for path, size in found))
+            names = ["dataset_id", "feed_code", "path", "byte_count"]
+            yield pa.record_batch(list(map(pa.array, columns)), names)
 
 
-def _path_part(index: int) -> Column:
-    return F.element_at(F.split("path", "/"), index)
+def _read(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, _ = _open(folder)
+    for batch in batches:
+        contents, size = [], 0
+        for count, path in enumerate(batch["path"].to_pylist(), 1):
+            with files.open_input_file(path) as file:
+                contents.append(file.read())
+            size += len(contents[-1])
+            if size >= _BATCH_BYTES or count == len(batch):
+                read = batch.select(["dataset_id", "feed_code"])[count - len(contents) : count]
+                yield read.append_column("file_bytes", pa.array(contents, pa.binary()))
+                contents, size = [], 0

@@ -1,9 +1,9 @@
 """The quarantine: refused rows, kept whole beside the tables with the ``reason`` why."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugehouse.sources.folders import Folder, publishing
+from gaugehouse.sources.folders import Folder, finish_publishing, publishing
 from gaugehouse.sources.schemas import TableSpec
 from gaugehouse.sources.tables import table_path
 
@@ -18,13 +18,27 @@ def quarantine_path(folder: str, name: str) -> str:
     return table_path(quarantine_folder(folder), name)
 
 
+def has_quarantine(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
+    """Tell whether a load has recorded what the table refused, even if that was nothing."""
+    finish_publishing(Folder(spark, quarantine_folder(folder)))
+    held = Folder(spark, quarantine_path(folder, spec.name))
+    finish_publishing(held)
+    return any(entry.endswith(".parquet") for entry in held.entries())
+
+
+def read_quarantine(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """Read the rows that a table refused, with their ``reason`` and ``row_count``."""
+    reader = spark.read.schema(f"{spec.schema}, reason string, row_count bigint")
+    return reader.parquet(quarantine_path(folder, spec.name))
+
+
 def set_aside(refused: DataFrame, folder: str, spec: TableSpec) -> None:
-    """Add refused rows to a table's quarantine, each id once however often it is refused."""
+    """Add refused rows to a table's quarantine, each once however often it is refused."""
     spark = refused.sparkSession
-    path = quarantine_path(folder, spec.name)
     refused = refused.groupBy(refused.columns).agg(F.count("*").alias("row_count"))
-    if Folder(spark, path).has():
-        held = spark.read.schema(spec.schema).parquet(path)
-        refused = refused.join(held, spec.id_column, "left_anti")
-    with publishing(spark, path, append=True) as stage:
+    if has_quarantine(spark, folder, spec):
+        whole = F.struct(*spec.columns).alias("whole")
+        held = read_quarantine(spark, folder, spec).select(whole)
+        refused = refused.select("*", whole).join(held, "whole", "left_anti").drop("whole")
+    with publishing(spark, quarantine_path(folder, spec.name), append=True) as stage:
         refused.write.mode("append").parquet(stage)

@@ -216,6 +216,21 @@ RULE_CHANGE = TableSpec(
     parents=(STATION,),
 )
 
+STATION_CHANGE = TableSpec(
+    "station_change",
+    (
+        Field("change_id", "bigint"),
+        *STATION.fields,
+        Field("cancelled", "boolean"),
+        Field("received_at", TIME),
+    ),
+    primary_key=("change_id",),
+)
+
+QUALITY_FLAG_CHANGE = TableSpec(
+    "quality_flag_change", QUALITY_FLAG.fields, primary_key=QUALITY_FLAG.primary_key
+)
+
 FEED_MAPPING = TableSpec(
     "feed_mapping",
     (
@@ -255,6 +270,12 @@ MANIFEST = TableSpec(
     ),
 )
 
+HELD_FILE = TableSpec(
+    "held_files",
+    (Field("dataset_id"), Field("path"), Field("byte_count", "bigint"), Field("reason")),
+    primary_key=("path",),
+)
+
 LOOKUPS = (AGENCY, BASIN, PROVINCE, QUALITY_FLAG)
 DIMENSIONS = (*LOOKUPS, STATION, STATION_RULE)
 READINGS = (RAINFALL, WATER_LEVEL)

@@ -7,12 +7,14 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gaugehouse.functions.clock import is_within
+from gaugehouse.functions.clock import hour_of, is_within
 from gaugehouse.sources.folders import publishing
 from gaugehouse.sources.schemas import READING_KEY, READINGS, TableSpec
 
 DAY_COLUMN = "day"
+HOUR_COLUMN = "observed_hour"
 ROWS_PER_FILE = 10_000_000
 
 
@@ -70,19 +72,34 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select([F.col(column.name).cast(column.data_type) for column in spec.fields])
 
 
-def daily_writer(
-    rows: DataFrame, time_column: str, order: Sequence[str], rows_per_file: int = ROWS_PER_FILE
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """Return a frame that the planner knows to be empty, and so leaves out of joins and unions."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).limit(0)
+
+
+def with_time_layout(readings: DataFrame) -> DataFrame:
+    """Add what stored readings are found by: the day of their folder, and their clock hour.
+
+    A filter on a computed hour cannot reach the files, whereas one on a stored hour can.
+    """
+    observed = F.col("observed_at")
+    return readings.withColumns({HOUR_COLUMN: hour_of(observed), DAY_COLUMN: observed.cast("date")})
+
+
+def sorted_writer(
+    rows: DataFrame, folders: Sequence[str], order: Sequence[str], rows_per_file: int
 ) -> DataFrameWriter:
-    """Prepare a write into one folder per day, in sorted files of bounded size.
+    """Prepare a write into folders by some columns, in sorted files of bounded size.
 
-    Rebalancing gathers a small day into one file and splits a large one over many tasks. Sorting
-    by station and time lets Parquet statistics do the work of an index.
+    Rebalancing gathers a small folder into one file and splits a large one over many tasks.
+    Sorting by station and time lets Parquet statistics do the work of an index.
     """
     return (
-        rows.withColumn(DAY_COLUMN, F.col(time_column).cast("date"))
-        .hint("rebalance", DAY_COLUMN)
-        .sortWithinPartitions(DAY_COLUMN, *order)
-        .write.partitionBy(DAY_COLUMN)
+        rows.hint("rebalance", *folders)
+        .sortWithinPartitions(*folders, *order)
+        .write.partitionBy(*folders)
         .option("maxRecordsPerFile", rows_per_file)
     )
 
@@ -93,7 +110,7 @@ def write_table(
     """Write a declared table that the folder does not hold yet. Readings are laid out by day."""
     rows = conform(rows, spec)
     if spec in READINGS:
-        writer = daily_writer(rows, "observed_at", READING_KEY, rows_per_file)
+        writer = sorted_writer(with_time_layout(rows), [DAY_COLUMN], READING_KEY, rows_per_file)
     else:
         writer = rows.write.option("maxRecordsPerFile", rows_per_file)
     writer.parquet(table_path(folder, spec.name))

@@ -20,16 +20,18 @@ def materialize(
     purpose: str,
     session: SparkSession | None = None,
     compression: str | None = None,
+    folders_by: str | None = None,
 ) -> DataFrame:
     """Write a frame to the shared folder and read it back.
 
     This cuts its lineage, so it is computed once however often it is used and outlives any
     executor. It also gives the planner its true size. Naming another ``session`` to read it in
-    frees a stateful stream's batch from that stream's ban on adaptive execution.
+    frees a stateful stream's batch from that stream's ban on adaptive execution. With
+    ``folders_by``, a later filter on that column reads only its own files.
     """
     session = session or frame.sparkSession
     path = work_folder(session, purpose)
-    frame.write.parquet(path, compression=compression)
+    frame.write.parquet(path, partitionBy=folders_by, compression=compression)
     return session.read.schema(frame.schema).parquet(path)
 
 

@@ -1,7 +1,7 @@
 """Jobs that keep stored tables current as files arrive, built on Structured Streaming.
 
 Readings can arrive days late. Where they must still count, no watermark may drop them, and state
-that would grow without end lives in day-partitioned tables, of which a batch opens only the days
-it touches. Bounded state lives in Spark's state store. Every batch can be applied twice without
-harm, which makes restarts exactly-once.
+that would grow without end lives in tables laid out by time, of which a batch opens only the hours
+it touches. Bounded state lives in Spark's state store or in a snapshot for each batch. Every batch
+can be applied twice without harm, which makes restarts exactly-once.
 """

@@ -9,11 +9,11 @@ from gaugehouse.functions.clock import floor_time, seconds_between
 from gaugehouse.operators.frames import stack, stack_labelled
 from gaugehouse.operators.joins import join_totals
 from gaugehouse.operators.runs import number_spells, timeline
-from gaugehouse.sources.daily_table import days_of
+from gaugehouse.sources.period_tables import days_of
 from gaugehouse.sources.schemas import RAINFALL, READING_KEY, READINGS
 from gaugehouse.sources.tables import Tables
 from gaugehouse.sources.workspace import materialize
-from gaugehouse.streaming.job import StreamJob
+from gaugehouse.streaming.job import OutOfOrderError, StreamJob, receipt
 
 ARRIVAL = ["station_id", "received_at"]
 
@@ -33,13 +33,15 @@ def stream_contact_sessions(
 
 
 class LateReadings(StreamJob):
-    """Compares each reading with its station's high-water mark. Batches must be in arrival order.
+    """Compares each reading with its station's high-water mark.
 
+    Flags are final, so a batch with a reading received before its station's mark is refused.
     A batch may end in the middle of one second's arrivals, which do not affect each other. Each
     station therefore keeps its mark as of its last arrival and as of the one before.
     """
 
     streamed = (RAINFALL,)
+    needs_arrival_order = True
     tolerance = timedelta(minutes=20)
 
     def __init__(self, tables: Tables, target: str | None = None):
@@ -57,6 +59,9 @@ class LateReadings(StreamJob):
         return rain.select("rainfall_id", *READING_KEY, "received_at").dropna()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if self.marks.has_marker(receipt(batch_id)):
+            return
+        self._require_order(batch)
         arrivals = materialize(_with_newest_seen(stack([batch, self.marks.read()])), "arrivals")
         horizon = F.col("newest_seen") - self.tolerance
         lagging = arrivals.where(F.col("oldest") < horizon)
@@ -66,18 +71,27 @@ class LateReadings(StreamJob):
             .distinct()
             .withColumn("behind_seconds", seconds_between("observed_at", "newest_seen"))
         )
-        # Marks move last: a batch repeated after that can only find readings already flagged.
+        # Marks move last: a batch repeated before that finds the same readings again.
         self.flagged.append_missing(late, days_of(lagging, "received_at"))
         marks = (
             arrivals.withColumn("age", F.row_number().over(timeline(F.desc("received_at"))))
             .where("age <= 2")
             .withColumn("observed_at", F.greatest("newest", "newest_seen"))
         )
-        self.marks.replace_days(marks, self.marks.days())
+        self.marks.replace_periods(marks, self.marks.periods(), receipt(batch_id))
 
     def result(self) -> DataFrame:
         return self.flagged.read()
 
+    def _require_order(self, batch: DataFrame) -> None:
+        earliest = batch.groupBy("station_id").agg(F.min("received_at").alias("earliest"))
+        behind = earliest.join(self.marks.read(), "station_id").where("earliest < received_at")
+        if row := behind.first():
+            raise OutOfOrderError(
+                f"station {row.station_id} has a reading received at {row.earliest}, "
+                f"but those up to {row.received_at} are already judged"
+            )
+
 
 class ContactSessions(StreamJob):
     """Merges a batch's messages into the stored sessions that end late enough to be affected."""
@@ -109,15 +123,15 @@ class ContactSessions(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Counts add up, so a batch must not be merged twice.
-        receipt = f"_batch_{batch_id}"
-        days = [] if self.sessions.has_marker(receipt) else days_of(batch, "first_received_at")
+        marker = receipt(batch_id)
+        days = [] if self.sessions.has_marker(marker) else days_of(batch, "first_received_at")
         if not days:
             return
         reach = days[0] - timedelta(days=self.longest_silence.days + 1)
-        open_days = self.sessions.days(since=reach)
+        open_days = self.sessions.periods(since=reach)
         spans = stack([self.sessions.read(open_days), _combine_runs(batch)])
         spells = number_spells(spans, "first_received_at", "last_received_at", self.longest_silence)
-        self.sessions.replace_days(_combine_runs(spells), open_days, marker=receipt)
+        self.sessions.replace_periods(_combine_runs(spells), open_days, marker)
 
     def result(self) -> DataFrame:
         return self.sessions.read()

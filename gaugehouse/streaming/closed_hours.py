@@ -1,27 +1,30 @@
 """The situation report as an append-only feed, closed hour by hour by a watermark."""
 
-from datetime import timedelta
+import logging
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugehouse import defaults
-from gaugehouse.functions.clock import EPOCH, seconds_between
-from gaugehouse.functions.scalars import quotient
-from gaugehouse.functions.situation import RAIN_READINGS_PER_HOUR
-from gaugehouse.operators.frames import stack_labelled
-from gaugehouse.operators.readings import on_the_hour
-from gaugehouse.operators.report import situation_rows
+from gaugehouse.functions.clock import HOUR, hour_of, is_within, start_of_hour, wall_clock
+from gaugehouse.functions.scalars import first_match, is_true
+from gaugehouse.operators.constraints import is_orphan, with_reason
+from gaugehouse.operators.frames import stack, stack_labelled
+from gaugehouse.operators.report import current_report
 from gaugehouse.operators.rules import governing_periods
-from gaugehouse.operators.versions import has_key, is_in_time
+from gaugehouse.operators.versions import has_key
 from gaugehouse.plans.reporting.stored import current_table
-from gaugehouse.sources.daily_table import days_of
-from gaugehouse.sources.schemas import READINGS, STATION_RULE
-from gaugehouse.sources.tables import Tables
+from gaugehouse.session import map_together, run_together
+from gaugehouse.sources.period_tables import reading_table
+from gaugehouse.sources.quarantine import quarantine_folder
+from gaugehouse.sources.schemas import READINGS, STATION, STATION_RULE, WATER_LEVEL, ReadingSpec
+from gaugehouse.sources.tables import Tables, publish_batch
 from gaugehouse.sources.workspace import materialize
-from gaugehouse.streaming.job import StreamJob
+from gaugehouse.streaming.job import StreamJob, receipt
+from gaugehouse.streaming.snapshots import Snapshots
 
-_LEVEL_SLOT = RAIN_READINGS_PER_HOUR
+logger = logging.getLogger(__name__)
 
 
 def stream_closed_hours(
@@ -32,53 +35,93 @@ def stream_closed_hours(
 
 
 class ClosedHours(StreamJob):
-    """Holds the open hours' readings in Spark's state store, and reports an hour when it closes.
+    """Logs the readings that arrive in time, and reports an hour once no more can come.
 
-    Nothing is ever revised, so state and work stay in proportion to the traffic of two hours.
-    Batches must be in arrival order, and the last hour waits for later readings to close it.
+    Each source has a clock: the arrival time that a ``quorum`` of registered stations has reached,
+    or most of them in a smaller network. An hour closes when both clocks have passed its deadline.
+    So a source that lags holds the hour open, and a station with a wrong clock closes nothing.
+    Spark's own watermark would follow the single latest row, and drop late ones without a trace.
+
+    Readings that do not count go to the quarantine with their reason. That includes one which is
+    stamped in time but, out of order, comes in a batch after its hour has closed.
     """
 
     streamed = READINGS
+    needs_arrival_order = True
     grace = timedelta(minutes=defaults.GRACE_MINUTES)
+    quorum = 3
 
     def __init__(self, tables: Tables, target: str | None = None):
-        periods = materialize(governing_periods(tables[STATION_RULE]), "rule-periods")
-        super().__init__(tables.replacing({STATION_RULE: periods}), target)
+        super().__init__(tables, target)
+        self.periods = materialize(governing_periods(tables[STATION_RULE]), "rule-periods")
+        self.logs = {spec: reading_table(self.spark, self.target, spec) for spec in READINGS}
         self.report = current_table(self.spark, self.target)
+        schema = "kind string, station_id bigint, received_at timestamp_ntz"
+        self.leaders = Snapshots(self.spark, f"{self.target}/leading_stations", schema)
 
     def prepare(self, rain: DataFrame, levels: DataFrame) -> DataFrame:
-        readings = stack_labelled({"rain": rain, "level": on_the_hour(levels)}, "kind")
-        order = ["received_at", "rainfall_id", "water_level_id"]
-        delivery = F.struct(*order, *readings.drop(*order).columns)
-        # An hour's five regular readings share one row of state; any other time gets its own.
-        minute = F.minute("observed_at")
-        is_regular = (minute % 15 == 0) & (F.second("observed_at") == 0)
-        odd_time = F.when(~is_regular, F.col("observed_at")).alias("odd_time")
-        slot = F.when(F.col("kind") == "rain", quotient(minute, 15)).otherwise(_LEVEL_SLOT)
-        current = [F.max(F.when(F.col("slot") == n, delivery)) for n in range(_LEVEL_SLOT + 1)]
-        # A reading dated after its own arrival would close hours early.
-        is_plausible = has_key() & (F.col("observed_at") <= F.col("received_at"))
-        return (
-            readings.withColumn("in_time", is_in_time(self.grace))
-            .where(is_plausible & F.col("in_time"))
-            .withColumn("slot", slot)
-            .withColumn("instant", F.timestamp_seconds(seconds_between(EPOCH, "observed_at")))
-            .withWatermark("instant", f"{self.grace.total_seconds() + 1:.0f} seconds")
-            .groupBy(F.window("instant", "1 hour"), "station_id", odd_time)
-            .agg(F.array_compact(F.array(*current)).alias("current"))
-            .select(F.inline("current"))
-        )
+        def judged(readings: DataFrame, spec: ReadingSpec) -> DataFrame:
+            hour = hour_of("observed_at")
+            faults = {
+                "missing_key": ~has_key(),
+                "unknown_station": is_orphan(STATION),
+                "off_the_hour": F.lit(spec is WATER_LEVEL) & (F.col("observed_at") != hour),
+                "late": ~is_true(F.col("received_at") <= hour + (HOUR + self.grace)),
+            }
+            return with_reason(readings, spec, self.tables, faults)
+
+        streams = zip(READINGS, (rain, levels))
+        return stack_labelled({spec.kind: judged(rows, spec) for spec, rows in streams}, "kind")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        closed = materialize(batch, "closed-hours", self.spark)
-        days = days_of(closed, "observed_at")
-        if not days:
-            return
-        readings = {
-            spec: closed.where(F.col("kind") == spec.kind).select(spec.columns) for spec in READINGS
-        }
-        report = situation_rows(self.tables.replacing(readings))
-        self.report.append_missing(report, days)
+        earlier, open_from = self.leaders.read(batch_id - 1)
+        missed = first_match({"hour_closed": F.col("observed_at") < wall_clock(open_from)})
+        batch = batch.withColumn("reason", F.coalesce("reason", missed))
+
+        def store(spec: ReadingSpec) -> None:
+            own = batch.where(F.col("kind") == spec.kind).select(*spec.columns, "reason")
+            self.logs[spec].log(own.where("reason IS NULL"), receipt(batch_id))
+            refused = own.where("reason IS NOT NULL")
+            publish_batch(refused, quarantine_folder(self.target), spec.name, batch_id)
+
+        leaders, _ = run_together(
+            self.spark,
+            lambda: materialize(self._leading(stack([earlier, batch])), "leaders"),
+            lambda: map_together(self.spark, store, READINGS),
+        )
+        closed_until = max(open_from, self._first_open_hour(leaders))
+        self._issue(open_from, closed_until)
+        self.leaders.write(batch_id, leaders, closed_until)
+
+    def finish(self) -> None:
+        """Issue the hours that are still open."""
+        self._issue(self.leaders.latest().as_of, datetime.max)
 
     def result(self) -> DataFrame:
         return self.report.read()
+
+    def _leading(self, arrivals: DataFrame) -> DataFrame:
+        """Keep each source's few registered stations with the latest arrivals."""
+        last_arrival = F.max("received_at").alias("received_at")
+        latest = arrivals.groupBy("kind", "station_id").agg(last_arrival)
+        place = F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("received_at")))
+        registered = latest.dropna().join(self.tables[STATION], "station_id", "left_semi")
+        return registered.withColumn("place", place).where(F.col("place") < 2 * self.quorum)
+
+    def _first_open_hour(self, leaders: DataFrame) -> datetime:
+        rows, clocks = leaders.collect(), []
+        for spec in READINGS:
+            times = sorted((row.received_at for row in rows if row.kind == spec.kind), reverse=True)
+            if not times:
+                logger.info("no hour can close until %s has delivered", spec.name)
+                return datetime.min
+            clocks.append(times[len(times) // 2])
+        return start_of_hour(min(clocks) - self.grace - timedelta.resolution)
+
+    def _issue(self, start: datetime, end: datetime) -> None:
+        days = [day for day in self.logs[WATER_LEVEL].periods(start.date()) if day <= end.date()]
+        if start < end and days:
+            closing = is_within("observed_at", start, end)
+            readings = {spec: log.read(days).where(closing) for spec, log in self.logs.items()}
+            report = current_report(self.tables.replacing(readings), self.periods)
+            self.report.append_missing(report, days)

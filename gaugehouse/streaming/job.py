@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from gaugehouse.session import settings_in_force
-from gaugehouse.sources.daily_table import DailyTable
 from gaugehouse.sources.folders import Folder
+from gaugehouse.sources.period_tables import DailyTable, HourlyTable
 from gaugehouse.sources.schemas import TableSpec
 from gaugehouse.sources.tables import Tables, table_path
 from gaugehouse.sources.workspace import work_folder
@@ -18,6 +18,8 @@ from gaugehouse.streaming.replay import redeliver
 logger = logging.getLogger(__name__)
 
 REPLAY_PARTS = 3
+# By default Spark passes over files that are a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
 # State grows with the network, so it is kept on the executors' disks rather than in their heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,16 +29,31 @@ STATE_SETTINGS = {
 }
 
 
+class OutOfOrderError(Exception):
+    """A batch is older than one that a job which needs arrival order has already applied."""
+
+
+def receipt(batch_id: int) -> str:
+    """Return the marker by which a table shows that it has taken in a batch."""
+    return f"_batch_{batch_id}"
+
+
 class StreamJob(ABC):
     """A streaming job that follows an inbox and maintains tables in a target folder.
 
     An inbox has one folder per streamed table, into which whole Parquet files are moved.
     ``tables`` supplies the static tables. The checkpoint is kept in the target, so a new job on
     the same target carries on where the last one stopped.
+
+    ``files_per_batch`` bounds the work of a batch and changes no result. Spark takes files in the
+    order of their modification times, which must follow the readings' arrival if the job
+    ``needs_arrival_order``.
     """
 
     streamed: tuple[TableSpec, ...]
     output_mode = "append"
+    files_per_batch = 10_000
+    needs_arrival_order = False
 
     def __init__(self, tables: Tables, target: str | None = None):
         self.spark = tables.spark
@@ -55,12 +72,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """Read the table that the job maintains."""
 
-    def start(
-        self, inbox: str, every: str | None = None, files_per_batch: int = 10_000
-    ) -> StreamingQuery:
+    def finish(self) -> None:
+        """Settle whatever waits for later batches, now that none will come."""
+
+    def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """Follow the inbox at an interval such as ``"5 minutes"``, or else until it is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        streams = [self._follow(inbox, spec, files_per_batch) for spec in self.streamed]
+        streams = [self._follow(inbox, spec) for spec in self.streamed]
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
@@ -84,23 +102,32 @@ class StreamJob(ABC):
 
         The job stops after each part and resumes from its checkpoint for the next.
         """
-        for inbox in redeliver(self.tables, self.streamed, f"{self.target}/replay", parts):
+        path = f"{self.target}/replay"
+        for inbox in redeliver(self.tables, self.streamed, path, parts, self.needs_arrival_order):
             self.start(inbox).awaitTermination()
+        self.finish()
 
     def daily_table(
         self, name: str, schema: str, key: Sequence[str], time_column: str
     ) -> DailyTable:
-        """Open one of the job's tables."""
+        """Open one of the job's tables that is laid out by day."""
         return DailyTable(self.spark, table_path(self.target, name), schema, key, time_column)
 
+    def hourly_table(
+        self, name: str, schema: str, key: Sequence[str], time_column: str
+    ) -> HourlyTable:
+        """Open one of the job's tables that is laid out by hour."""
+        return HourlyTable(self.spark, table_path(self.target, name), schema, key, time_column)
+
     def _apply_and_log(self, batch: DataFrame, batch_id: int) -> None:
         self.apply(batch, batch_id)
         logger.info("%s: batch %d is stored", type(self).__name__, batch_id)
 
-    def _follow(self, inbox: str, spec: TableSpec, files_per_batch: int) -> DataFrame:
+    def _follow(self, inbox: str, spec: TableSpec) -> DataFrame:
         Folder(self.spark, inbox).make(spec.name)
         return (
             self.spark.readStream.schema(spec.schema)
-            .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+            .options(recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch)
+            .option("maxFileAge", _ANY_AGE)
             .parquet(f"{inbox}/{spec.name}")
         )

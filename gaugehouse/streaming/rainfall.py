@@ -1,12 +1,12 @@
 """Streaming jobs on rain readings."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse import defaults
-from gaugehouse.functions.clock import HOUR, add_steps, floor_time, is_within
+from gaugehouse.functions.clock import HOUR, add_steps, floor_time
 from gaugehouse.functions.scalars import quotient
 from gaugehouse.functions.situation import RAIN_READINGS_PER_HOUR, usable_value
 from gaugehouse.operators import constraints
@@ -15,12 +15,12 @@ from gaugehouse.operators.readings import touched_hours, usable_only, with_quali
 from gaugehouse.operators.report import STATION_HOUR, hourly_rollup
 from gaugehouse.operators.versions import has_key, is_in_time, last_per_key
 from gaugehouse.session import run_together
-from gaugehouse.sources.daily_table import days_of
+from gaugehouse.sources.period_tables import days_of, hours_of
 from gaugehouse.sources.quarantine import quarantine_folder
 from gaugehouse.sources.schemas import QUALITY_FLAG, RAINFALL, READING_KEY, STATION
 from gaugehouse.sources.tables import Tables, publish_batch
 from gaugehouse.sources.workspace import materialize
-from gaugehouse.streaming.job import StreamJob
+from gaugehouse.streaming.job import StreamJob, receipt
 
 
 def stream_rainfall_ingest(
@@ -97,7 +97,7 @@ class HourlyRainfall(StreamJob):
         self.late = self.daily_table(
             "late_rain", RAINFALL.schema, RAINFALL.primary_key, "observed_at"
         )
-        self.totals = self.daily_table(
+        self.totals = self.hourly_table(
             "hourly_rainfall",
             "station_id bigint, report_hour timestamp_ntz, rainfall_1h_mm decimal(38,2), "
             "reading_count bigint, usable_count bigint",
@@ -113,25 +113,22 @@ class HourlyRainfall(StreamJob):
         late = batch.where("NOT on_time")
         run_together(
             self.spark,
-            lambda: self._recount(batch.where("on_time")),
+            lambda: self._recount(batch.where("on_time"), batch_id),
             lambda: self.late.append_missing(late.distinct(), days_of(late, "observed_at")),
         )
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _recount(self, arrivals: DataFrame) -> None:
-        touched = touched_hours(arrivals)
+    def _recount(self, arrivals: DataFrame, batch_id: int) -> None:
         hours, _ = run_together(
-            self.spark, lambda: _hours_of(touched), lambda: self.timely.log(arrivals)
+            self.spark,
+            lambda: hours_of(arrivals, "observed_at"),
+            lambda: self.timely.log(arrivals, receipt(batch_id)),
         )
-        if not hours:
-            return
-        # The log is in time order, so this range skips all but its latest files.
-        days = {hour.date() for hour in hours}
-        recent = self.timely.read(days).where(is_within("observed_at", hours[0], hours[-1] + HOUR))
-        readings = within_hours(recent, touched).distinct()
-        self.totals.replace_keys(touched, hourly_rollup(readings, self.tables[QUALITY_FLAG]), days)
+        touched = touched_hours(arrivals)
+        readings = within_hours(self.timely.read_hours(hours), touched).distinct()
+        self.totals.replace_keys(touched, hourly_rollup(readings, self.tables[QUALITY_FLAG]), hours)
 
 
 class HeavyRainWindows(StreamJob):
@@ -154,7 +151,7 @@ class HeavyRainWindows(StreamJob):
             STATION_HOUR,
             "report_hour",
         )
-        self.warnings = self.daily_table(
+        self.warnings = self.hourly_table(
             "heavy_rain_warnings",
             "station_id bigint, window_start timestamp_ntz, total_mm decimal(18,2), "
             "slot_count int, peak_mm decimal(8,2)",
@@ -182,14 +179,19 @@ class HeavyRainWindows(StreamJob):
             .withColumn("report_hour", add_steps("report_hour", F.col("step"), HOUR))
             .select(*STATION_HOUR)
         )
-        days, _ = run_together(
-            self.spark, lambda: days_of(nearby, "report_hour"), lambda: self.peaks.append(arrived)
+        hours, _ = run_together(
+            self.spark,
+            lambda: hours_of(nearby, "report_hour"),
+            lambda: self.peaks.log(arrived, receipt(batch_id)),
         )
-        peaks = self.peaks.read(days).join(nearby.distinct(), list(STATION_HOUR), "left_semi")
+        peaks = self.peaks.read_hours(hours)
+        peaks = peaks.join(nearby.distinct(), list(STATION_HOUR), "left_semi")
+        heavy = materialize(self._heavy_windows(peaks), "heavy-windows")
+        starts = hours_of(heavy, "window_start")
         # Untouched windows at the fringe come out too low, and so lose to their stored rows.
-        versions = stack([self.warnings.read(days), self._heavy_windows(peaks)])
+        versions = stack([self.warnings.read(starts), heavy])
         best = last_per_key(versions, self.warnings.key, ["total_mm", "slot_count"])
-        self.warnings.replace_days(best.where(F.col("window_start").cast("date").isin(days)), days)
+        self.warnings.replace_periods(best, starts)
 
     def result(self) -> DataFrame:
         return self.warnings.read()
@@ -213,7 +215,3 @@ class HeavyRainWindows(StreamJob):
             .withColumn("window_start", F.col("window.start"))
             .drop("window")
         )
-
-
-def _hours_of(station_hours: DataFrame) -> list[datetime]:
-    return sorted(hour for (hour,) in station_hours.select("report_hour").distinct().collect())

@@ -1,6 +1,8 @@
 """Delivering archived tables to an inbox again, to rebuild a streaming job's tables from them."""
 
 from collections.abc import Iterator, Sequence
+from itertools import count
+from time import time_ns
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,16 +10,20 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.clock import wall_clock
 from gaugehouse.functions.scalars import is_true
 from gaugehouse.operators.frames import stack
+from gaugehouse.operators.versions import arrival_order
 from gaugehouse.session import map_together
 from gaugehouse.sources.folders import Folder, publishing
 from gaugehouse.sources.schemas import TableSpec
 from gaugehouse.sources.tables import Tables
 
 
-def redeliver(tables: Tables, specs: Sequence[TableSpec], path: str, parts: int) -> Iterator[str]:
+def redeliver(
+    tables: Tables, specs: Sequence[TableSpec], path: str, parts: int, in_order: bool = False
+) -> Iterator[str]:
     """Move the tables' rows, unchanged, into an inbox part by part; yield the inbox after each.
 
-    The parts wait under ``path``, so an interrupted replay goes on with those that are left.
+    The parts wait under ``path``, so an interrupted replay goes on with those that are left. With
+    ``in_order`` the files within a part follow each other by arrival too, and are dated so.
     """
     folder = Folder(tables.spark, path)
     if not folder.has("waiting"):
@@ -25,8 +31,12 @@ def redeliver(tables: Tables, specs: Sequence[TableSpec], path: str, parts: int)
         with publishing(tables.spark, path) as stage:
 
             def write_parts(spec: TableSpec) -> None:
-                writer = tables[spec].withColumn("part", part).write.partitionBy("part")
-                writer.parquet(f"{stage}/waiting/{spec.name}")
+                rows, waiting = tables[spec], f"{stage}/waiting/{spec.name}"
+                if in_order:
+                    rows = rows.repartitionByRange(*arrival_order(spec))
+                rows.withColumn("part", part).write.partitionBy("part").parquet(waiting)
+                if in_order:
+                    _date_in_order(Folder(tables.spark, waiting), parts)
 
             map_together(tables.spark, write_parts, specs)
     for number in range(parts):
@@ -36,6 +46,15 @@ def redeliver(tables: Tables, specs: Sequence[TableSpec], path: str, parts: int)
         yield f"{path}/inbox"
 
 
+def _date_in_order(waiting: Folder, parts: int) -> None:
+    """Give the files rising modification times, by part and by the task that wrote them."""
+    milliseconds = count(time_ns() // 1_000_000)
+    for part in (f"part={number}" for number in range(parts)):
+        files = [name for name in waiting.entries(part) if name.startswith("part-")]
+        for name in sorted(files, key=lambda file: int(file.split("-")[1])):
+            waiting.set_modified(f"{part}/{name}", next(milliseconds))
+
+
 def _part_by_arrival(tables: Tables, specs: Sequence[TableSpec], parts: int) -> Column:
     """Cut the span of arrival times into equal parts; an unknown arrival falls in the first.
 

@@ -1,10 +1,12 @@
 """Streaming jobs that judge water levels."""
 
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugehouse.functions.clock import wall_clock
 from gaugehouse.functions.scalars import first_match
 from gaugehouse.functions.situation import channel_fill, level_band
 from gaugehouse.operators.frames import stack, stack_labelled
@@ -16,12 +18,13 @@ from gaugehouse.operators.readings import (
     touched_hours,
     usable_only,
 )
+from gaugehouse.operators.report import STATION_HOUR, current_report
 from gaugehouse.operators.rules import governing_periods, join_rules
 from gaugehouse.operators.runs import timeline
 from gaugehouse.operators.versions import arrival_order, has_key, last_per_key
-from gaugehouse.plans.reporting.stored import current_table, recompute_hours
+from gaugehouse.plans.reporting.stored import CURRENT_SCHEMA, in_station_hours
 from gaugehouse.session import map_together, run_together
-from gaugehouse.sources.daily_table import days_of, reading_table
+from gaugehouse.sources.period_tables import hours_of, reading_table
 from gaugehouse.sources.schemas import (
     QUALITY_FLAG,
     READING_KEY,
@@ -33,7 +36,8 @@ from gaugehouse.sources.schemas import (
 )
 from gaugehouse.sources.tables import Tables
 from gaugehouse.sources.workspace import materialize
-from gaugehouse.streaming.job import StreamJob
+from gaugehouse.streaming.job import StreamJob, receipt
+from gaugehouse.streaming.snapshots import Snapshots
 
 
 def stream_hourly_situation(
@@ -65,7 +69,10 @@ class LiveReport(StreamJob):
     def __init__(self, tables: Tables, target: str | None = None):
         super().__init__(tables, target)
         self.logs = {spec: reading_table(self.spark, self.target, spec) for spec in READINGS}
-        self.report = current_table(self.spark, self.target)
+        self.periods = materialize(governing_periods(tables[STATION_RULE]), "rule-periods")
+        self.report = self.hourly_table(
+            "live_situation", CURRENT_SCHEMA, STATION_HOUR, "report_hour"
+        )
 
     def prepare(self, rain: DataFrame, levels: DataFrame) -> DataFrame:
         hourly_levels = on_the_hour(levels)
@@ -73,16 +80,17 @@ class LiveReport(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def log(spec: ReadingSpec) -> None:
-            self.logs[spec].log(batch.where(F.col("kind") == spec.kind))
+            self.logs[spec].log(batch.where(F.col("kind") == spec.kind), receipt(batch_id))
 
         touched, _ = run_together(
             self.spark,
             lambda: materialize(touched_hours(batch), "touched-hours"),
             lambda: map_together(self.spark, log, READINGS),
         )
-        days = days_of(touched, "report_hour")
-        logged = self.tables.replacing({spec: self.logs[spec].read(days) for spec in READINGS})
-        self.report.replace_keys(touched, recompute_hours(logged, touched), days)
+        hours = hours_of(touched, "report_hour")
+        logged = {spec: self.logs[spec].read_hours(hours) for spec in READINGS}
+        readings = in_station_hours(self.tables.replacing(logged), touched)
+        self.report.replace_keys(touched, current_report(readings, self.periods), hours)
 
     def result(self) -> DataFrame:
         return self.report.read().drop("discharge_cms")
@@ -122,16 +130,19 @@ class SituationBoard(StreamJob):
             }
         )
         rows = stack([self.board.read(), judged.withColumn("fresh", F.lit(True))])
-        self.board.replace_days(last_per_key(rows, ["station_id"], ["fresh"]), self.board.days())
+        newest = last_per_key(rows, ["station_id"], ["fresh"])
+        self.board.replace_periods(newest, self.board.periods())
 
     def result(self) -> DataFrame:
         return self.board.read()
 
 
 class OverBankAlerts(StreamJob):
-    """Keeps the alert log, redoing each station's from the earliest hour that a batch brings.
+    """Keeps the alert log, redoing a station's from the first hour that a batch disputes.
 
-    Alerts before that hour cannot change, and the last of them is the state to go on from.
+    Most levels, late ones too, only confirm the state in force, and cost a look at their own hour.
+    A snapshot holds the stations on alert at the start of each batch's span, so the log before
+    that is never read.
     """
 
     streamed = (WATER_LEVEL,)
@@ -141,7 +152,8 @@ class OverBankAlerts(StreamJob):
         super().__init__(tables, target)
         self.periods = materialize(governing_periods(tables[STATION_RULE]), "rule-periods")
         self.levels = reading_table(self.spark, self.target, WATER_LEVEL)
-        self.alerts = self.daily_table(
+        self.on_alert = Snapshots(self.spark, f"{self.target}/on_alert", "station_id bigint")
+        self.alerts = self.hourly_table(
             "over_bank_alerts",
             "station_id bigint, observed_at timestamp_ntz, alert_kind string, "
             "water_level_m_msl decimal(7,3), bank_level_m_msl decimal(7,3)",
@@ -153,27 +165,58 @@ class OverBankAlerts(StreamJob):
         return on_the_hour(levels).where(has_key())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.levels.log(batch)
-        reopened = batch.groupBy("station_id").agg(F.min("observed_at").alias("reopened_at"))
-        reopened = materialize(reopened, "reopened")
-        days = days_of(reopened, "reopened_at")
-        if not days:
-            return
+        touched, _ = run_together(
+            self.spark,
+            lambda: materialize(batch.select(*READING_KEY).distinct(), "touched-hours"),
+            lambda: self.levels.log(batch, receipt(batch_id)),
+        )
+        hours = hours_of(touched, "observed_at")
+        start = min(hours, default=self.on_alert.read(batch_id - 1).as_of)
+        # These rows have no time, and so come first in a station's timeline.
+        opening = self._raised_before(start, batch_id).withColumn("alert_kind", F.lit("raised"))
+        stored = stack([opening, self.alerts.read(self.alerts.periods(since=start))])
+        levels = self.levels.read_hours(hours).join(touched, list(READING_KEY), "left_semi")
+        disputed = materialize(_first_disputes(stored, touched, self._signals(levels)), "disputed")
+        if since := disputed.agg(F.min("reopened_at")).first()[0]:
+            self._redo(stored, disputed, since)
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
+
+    def _raised_before(self, hour: datetime, batch_id: int) -> DataFrame:
+        """List the stations on alert at an hour. Each alert since the last snapshot flips one."""
+        if not self.on_alert.has(batch_id):
+            raised, as_of = self.on_alert.read(batch_id - 1)
+            first, last = sorted([as_of, hour])
+            between = self.alerts.read([at for at in self.alerts.periods(first) if at < last])
+            flips = stack([raised, between]).groupBy("station_id").count()
+            self.on_alert.write(batch_id, flips.where("count % 2 = 1"), hour)
+        return self.on_alert.read(batch_id).rows
+
+    def _redo(self, stored: DataFrame, disputed: DataFrame, since: datetime) -> None:
+        """Follow the disputed stations' levels anew, and rewrite the hours whose alerts differ."""
         is_reopened = F.col("observed_at") >= F.col("reopened_at")
-        recent = self.levels.read(self.levels.days(since=days[0]))
-        levels = join_dimension(recent, reopened, how="left_semi", condition=is_reopened)
-        stored = self.alerts.read()
-        settled = join_dimension(stored, reopened, how="left_anti", condition=is_reopened)
+
+        def reopened(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+            return join_dimension(rows, disputed, how=how, condition=is_reopened)
+
+        recent = self.levels.read(self.levels.periods(since.date()))
+        signals = self._signals(reopened(recent.where(F.col("observed_at") >= wall_clock(since))))
         state = F.lag("alert_kind", default="cleared").over(timeline("observed_at"))
         alerts = (
-            stack([settled, self._signals(levels)])
+            stack([reopened(stored, "left_anti"), signals.withColumn("side", F.lit(1))])
             .withColumn("is_change", F.col("alert_kind") != state)
-            .where(F.col("is_change") & (F.col("observed_at").cast("date") >= days[0]))
+            .where("is_change AND side = 1")
         )
-        self.alerts.replace_days(alerts, self.alerts.days(since=days[0]))
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+        differences = (
+            stack([alerts, reopened(stored).withColumn("side", F.lit(-1))])
+            .groupBy(self.alerts.columns)
+            .agg(F.sum("side").alias("side"))
+            .where("side != 0")
+        )
+        differences = materialize(differences, "alert-changes")
+        hours = hours_of(differences, "observed_at")
+        self.alerts.replace_keys(differences, differences.where("side = 1"), hours)
 
     def _signals(self, levels: DataFrame) -> DataFrame:
         """Keep the good levels that settle the alert's state, whatever it was before."""
@@ -184,3 +227,18 @@ class OverBankAlerts(StreamJob):
             .select(*READING_KEY, kind.alias("alert_kind"), level, bank)
             .where(F.col("alert_kind").isNotNull())
         )
+
+
+def _first_disputes(stored: DataFrame, touched: DataFrame, signals: DataFrame) -> DataFrame:
+    """Find each station's first touched hour that holds an alert or goes against the state."""
+    key = list(READING_KEY)
+    arrived = touched.join(signals.select(*key, F.col("alert_kind").alias("signal")), key, "left")
+    in_force = F.last("alert_kind", ignorenulls=True).over(timeline("observed_at"))
+    return (
+        arrived.withColumn("is_touched", F.lit(True))
+        .join(stored.select(*key, "alert_kind"), key, "full")
+        .withColumn("state", F.coalesce(in_force, F.lit("cleared")))
+        .where("is_touched AND (alert_kind IS NOT NULL OR signal != state)")
+        .groupBy("station_id")
+        .agg(F.min("observed_at").alias("reopened_at"))
+    )

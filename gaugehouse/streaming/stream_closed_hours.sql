@@ -1,11 +1,6 @@
 WITH rainfall_15min AS (
-    FROM main.rainfall_15min
-    WHERE received_at BETWEEN observed_at AND date_trunc('hour', observed_at) + INTERVAL 80 MINUTE
+    FROM main.rainfall_15min WHERE received_at <= date_trunc('hour', observed_at) + INTERVAL 80 MINUTE
 ), water_level_hourly AS (
-    FROM main.water_level_hourly
-    WHERE received_at BETWEEN observed_at AND observed_at + INTERVAL 80 MINUTE
-      AND observed_at = date_trunc('hour', observed_at)
+    FROM main.water_level_hourly WHERE received_at <= observed_at + INTERVAL 80 MINUTE
 )
 FROM {current_situation_publish}
-WHERE report_hour + INTERVAL 80 MINUTE < (
-    SELECT max(observed_at) FROM {all_readings} WHERE station_id IS NOT NULL)

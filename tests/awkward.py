@@ -9,7 +9,7 @@ import hashlib
 from datetime import date, timedelta
 from random import Random
 
-from tests.builders import amendment, at, feed, level, rain, rule, station
+from tests.builders import amendment, at, feed, form, level, quality_flag, rain, rule, station
 
 HOURS = range(-76, 12)
 # Deliberately hostile names, made up to break quoting.
@@ -85,6 +85,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "feed_mapping": FEEDS,
         "raw_file": files,
         "dataset_manifest": _with_copies(random, _manifest(random, files), share=0.2),
+        "station_change": [form(77, cancelled=True, received_at=None), form(77), form(None)] * 2,
+        "quality_flag_change": [quality_flag("v"), quality_flag("P", usable=False)],
     }
 
 

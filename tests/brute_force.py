@@ -8,11 +8,14 @@ from fractions import Fraction
 from hashlib import sha256
 from itertools import product
 from math import floor
+from pathlib import Path
 from statistics import fmean, mean, pvariance
+from tempfile import TemporaryDirectory
 
+from gaugehouse.sources.schemas import READINGS
 from gaugehouse.sql_specs import statement
 from tests.awkward import TIME_FORMATS
-from tests.builders import read_rows
+from tests.builders import SPECS, read_rows, write_network
 from tests.compare import query
 
 ROLES = ("station", "time", "value", "quality")
@@ -91,6 +94,34 @@ def landed_readings(folder: str) -> list[dict]:
     return list(winners.values())
 
 
+def landed_report(folder: str) -> list[dict]:
+    tables = {spec.name: read_rows(folder, spec.name) for spec in SPECS}
+    discharge = {
+        (row["station_id"], row["observed_at"]): row["discharge_cms"]
+        for row in _rows_of(folder, "current_levels")
+    }
+    datums = {feed["feed_code"]: feed["vertical_datum"] for feed in tables["feed_mapping"]}
+    feeds = {file["dataset_id"]: file["feed_code"] for file in tables["raw_file"]}
+    for line in landed_readings(folder):
+        (spec,) = (spec for spec in READINGS if spec.kind == line["reading_kind"])
+        newest = {
+            spec.measure: line["reading_value"],
+            "discharge_cms": discharge.get((line["station_id"], line["observed_at"])),
+            "vertical_datum": datums[feeds[line["dataset_id"]]],
+            "received_at": datetime(9999, 1, 1),
+        }
+        if line["merge_action"] != "unchanged":
+            tables[spec.name].append(line | newest)
+    with TemporaryDirectory() as landed:
+        new = _rows_of(write_network(Path(landed), **tables), "current_situation_publish")
+    old = _rows_of(folder, "current_situation_publish")
+    old = {(row["station_id"], row["report_hour"]): row for row in old}
+    for row in new:
+        before = old.get((row["station_id"], row["report_hour"]))
+        row["change_kind"] = "kept" if before == row else "updated" if before else "inserted"
+    return new
+
+
 def storms(folder: str) -> list[dict]:
     cells = _cells(folder)
     left = [

@@ -15,6 +15,8 @@ MIDNIGHT = datetime(2024, 3, 10)
 SPECS = (
     *schemas.WAREHOUSE,
     schemas.RULE_CHANGE,
+    schemas.STATION_CHANGE,
+    schemas.QUALITY_FLAG_CHANGE,
     schemas.FEED_MAPPING,
     schemas.RAW_FILE,
     schemas.MANIFEST,
@@ -67,6 +69,14 @@ def amendment(station_id: int | None, start: datetime | None, **changes) -> dict
     return new_values | {"change_id": next(_ids), "received_at": at()} | changes
 
 
+def form(station_id: int | None, **changes) -> dict:
+    return station(station_id) | {"change_id": next(_ids), "received_at": at()} | changes
+
+
+def quality_flag(code: str, usable: bool = True) -> dict:
+    return {"quality_code": code, "quality_name_th": code, "usable_for_report": usable}
+
+
 def rain(time: datetime | None, value=1, flag: str | None = "V", **changes) -> dict:
     return {"rainfall_id": next(_ids), "rainfall_mm": value} | _delivery(time, flag) | changes
 
@@ -113,10 +123,7 @@ def default_tables() -> dict[str, list[dict]]:
             {"province_code": code, "province_name_th": name}
             for code, name in {"10": "เหนือ", "20": "ใต้", "30": "ใต้"}.items()
         ],
-        "quality_flag": [
-            {"quality_code": code, "quality_name_th": code, "usable_for_report": allowed}
-            for code, allowed in usable.items()
-        ],
+        "quality_flag": [quality_flag(code, allowed) for code, allowed in usable.items()],
         "station": [station()],
         "station_rule": [rule()],
         "feed_mapping": [feed()],

@@ -20,7 +20,9 @@ def query(folder, statement: str) -> pa.Table:
 
 def assert_matches_statement(result: DataFrame, name: str, folder) -> None:
     """Assert that a result has the columns, types and rows that the named statement gives."""
-    assert_same_rows(result.toArrow(), query(folder, sql_specs.statement(name)))
+    expected = query(folder, sql_specs.statement(name))
+    assert expected.num_rows, "an empty expectation proves nothing"
+    assert_same_rows(result.toArrow(), expected)
 
 
 def assert_has_rows(result: DataFrame, expected: list[dict]) -> None:

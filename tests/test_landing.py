@@ -3,14 +3,19 @@
 import hashlib
 from pathlib import Path
 
+import pytest
+
 from gaugehouse.operators.staging import LINES_PER_BLOCK
-from gaugehouse.plans.landing.ingest import landing_ingest
+from gaugehouse.plans.landing.ingest import landing_ingest, landing_to_report
 from gaugehouse.plans.landing.manifest import manifest_verify
 from gaugehouse.plans.landing.staging import stage_observations, stage_raw_files
+from gaugehouse.plans.reporting import stored
+from gaugehouse.plans.warehouse.readings import rainfall_upsert
+from gaugehouse.sources import landing_zone
 from gaugehouse.sources.csv_files import read_csv
 from gaugehouse.sources.quarantine import quarantine_path
-from gaugehouse.sources.schemas import MANIFEST, RAINFALL, WATER_LEVEL
-from gaugehouse.sources.tables import Tables
+from gaugehouse.sources.schemas import DIMENSIONS, MANIFEST, RAINFALL, WATER_LEVEL
+from gaugehouse.sources.tables import Tables, write_table
 from tests import brute_force
 from tests.builders import at, feed, level, rain, raw_file, read_rows
 from tests.compare import assert_same_rows, values
@@ -92,3 +97,60 @@ def test_ingest_merges_admitted_lines_and_can_be_repeated(spark, network, target
     assert dict(files.collect()) == {"altered": "checksum_mismatch", "stray": "unknown_feed"}
     assert values(lines, "reject_reason", "rejected_line") == [("bad_time", "G1,soon,4,V")]
     assert Path(folder, "raw_file.parquet").read_bytes() == raw_bytes
+
+
+def test_a_folder_loses_no_empty_or_oddly_named_file(spark, network, tmp_path, target, monkeypatch):
+    monkeypatch.setattr(landing_zone, "MAX_FILE_BYTES", 100)
+    files = [raw_file(name, f"G1,{at(2)},1,V") for name in ("_u", ".d", "50% [a]")]
+    files.append(raw_file("empty") | {"file_bytes": b""})
+    held = [raw_file("k"), raw_file("k", feed_code="other"), raw_file("huge", "x" * 100)]
+    for file in files + held:
+        path = tmp_path / "raw" / file["feed_code"] / f"{file['dataset_id']}.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["file_bytes"])
+    (tmp_path / "manifest.csv").write_text(f"{','.join(MANIFEST.columns)}\nempty,,,,,,\n")
+    tables = network(raw_file=files, dataset_manifest=[{"dataset_id": "empty"}])
+
+    audit = set(manifest_verify(spark, tables, str(tmp_path)).collect())
+    assert audit == {
+        *manifest_verify(spark, tables).collect(),
+        ("k", "id_collision", 0, None, None),
+        ("huge", "too_large", 0, None, None),
+    }
+    staged = stage_raw_files(spark, tables, target, str(tmp_path))
+    assert_same_rows(staged.toArrow(), stage_raw_files(spark, tables).toArrow())
+    assert [row["dataset_id"] for row in read_rows(target, "skipped_files")] == ["empty"]
+    quarantine = spark.read.parquet(quarantine_path(target, "held_files"))
+    assert values(quarantine, "dataset_id") == ["huge", "k", "k"]
+
+
+def corrected_download(network) -> str:
+    """A network in which a download raises an old and a very late reading from 2 to 20 mm."""
+    return network(
+        raw_file=[raw_file("a", f"G1,{at(-99)},20,V", f"G1,{at(1)},20,V")],
+        dataset_manifest=[{"dataset_id": "a"}],
+        rainfall_15min=[rain(at(-99), 2), rain(at(1), 2, received_at=at(9000))],
+        water_level_hourly=[level(at(hour)) for hour in (-99, 1, 2)],
+    )
+
+
+def test_a_landed_value_reaches_the_report_and_outlasts_the_old_delivery(spark, network, target):
+    folder = corrected_download(network)
+    stored.current_situation_publish(spark, folder, target)
+    landing_ingest(spark, folder, target)
+    for spec in DIMENSIONS:
+        write_table(Tables(spark, folder)[spec], target, spec)
+    stored.report_incremental_refresh(spark, target, target)
+    assert values(rainfall_upsert(spark, folder, target), "rainfall_mm") == [20, 20]
+    assert values(stored.current_table(spark, target).read(), "rainfall_1h_mm") == [None, 20, 20]
+
+
+def test_a_landing_that_stops_before_the_report_is_completed(spark, network, target, monkeypatch):
+    folder = corrected_download(network)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("gaugehouse.plans.landing.ingest.merge_changes", lambda *_: 1 / 0)
+        landing_to_report(spark, folder, target)
+    report = landing_to_report(spark, folder, target)
+    hours = values(report, "rainfall_1h_mm", "change_kind")
+    assert hours == [(None, "kept"), (20, "updated"), (20, "updated")]
+    assert values(Tables(spark, target)[RAINFALL], "rainfall_mm") == [20, 20]

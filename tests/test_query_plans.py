@@ -11,10 +11,11 @@ from gaugehouse.operators.joins import BROADCAST_LIMIT, SINGLE_TASK_LIMIT, join_
 from gaugehouse.operators.report import situation_report
 from gaugehouse.operators.versions import current_readings
 from gaugehouse.plans.lab import formulas
-from gaugehouse.plans.reporting.views import run_sql
+from gaugehouse.plans.reporting.views import REPORT_VIEWS, Namespaces, register_in_catalog, run_sql
 from gaugehouse.sources.schemas import RAINFALL, STATION, WAREHOUSE, WATER_LEVEL
+from gaugehouse.sources.sql_dump import insert_statements
 from gaugehouse.sources.tables import Tables, write_table
-from tests.builders import at
+from tests.builders import at, level, rule, station
 
 
 def plan_of(frame) -> str:
@@ -64,6 +65,14 @@ def test_a_window_reaches_the_folders_and_files_of_both_fact_tables(
     assert len(re.findall(r"PartitionFilters: \[[^\]]*day#\d+ >= 2024-03-10", plan)) == 2
     assert plan.count("GreaterThanOrEqual(observed_at,2024-03-10T00:00)") == 2
 
+    register_in_catalog(spark, target, Namespaces("pruned", "pruned", "pruned"))
+    window = "report_hour >= '2024-03-10 00:00:00' AND report_hour < '2024-03-10 03:00:00'"
+    for view in REPORT_VIEWS:
+        plan = plan_of(spark.sql(f"SELECT * FROM pruned.{view} WHERE {window}"))
+        for column in ("observed_at", "observed_hour"):
+            assert f"GreaterThanOrEqual({column},2024-03-10T00:00)" in plan
+            assert f"LessThan({column},2024-03-10T03:00)" in plan
+
 
 def test_a_dimension_over_the_limit_is_not_broadcast_once_salted(spark, configure, sample):
     configure(BROADCAST_LIMIT, "100")
@@ -71,7 +80,9 @@ def test_a_dimension_over_the_limit_is_not_broadcast_once_salted(spark, configur
     assert "Broadcast" not in plan_of(join_dimension(tables[RAINFALL], tables[STATION]))
 
 
-def test_a_third_of_the_levels_on_one_key_is_split_in_both_large_joins(spark, configure):
+@pytest.fixture
+def tiny_limits(configure) -> None:
+    """Make test tables count as too large to broadcast, and their hot keys as skew."""
     settings = {
         BROADCAST_LIMIT: "0",
         SINGLE_TASK_LIMIT: "0",
@@ -84,6 +95,30 @@ def test_a_third_of_the_levels_on_one_key_is_split_in_both_large_joins(spark, co
     }
     for name, value in settings.items():
         configure(name, value)
+
+
+def test_the_catalog_view_splits_a_hot_station(spark, network, target, tiny_limits):
+    levels = [level(at(hour), station_id=1 if hour % 3 else hour % 50) for hour in range(300)]
+    levels += [level(at(minutes=2 * step), step / 1000) for step in range(8000)]
+    folder = network(
+        station=[station(number) for number in range(50)],
+        station_rule=[rule(number) for number in range(50)],
+        water_level_hourly=levels,
+    )
+    for spec in WAREHOUSE:
+        write_table(Tables(spark, folder)[spec], target, spec)
+    register_in_catalog(spark, target, Namespaces("hot", "hot", "hot"))
+    report = spark.table("hot.vw_hourly_situation")
+    assert report.toArrow().num_rows == len(levels)
+    assert re.search(r"Join\(skew=true\) \[station_id#\d+L, xxhash64", plan_of(report))
+
+
+def test_numbered_rows_become_statements_in_one_more_shuffle(spark, awkward):
+    plan = plan_of(insert_statements(Tables(spark, awkward), [STATION, RAINFALL]))
+    assert re.findall(r"Exchange (\w+)partitioning", plan) == ["range"]
+
+
+def test_a_third_of_the_levels_on_one_key_is_split_in_both_large_joins(spark, tiny_limits):
     lab = formulas.lab_tables(formulas.sample_lookups(spark), formulas.LabProfile(hours=200))
     levels = lab[WATER_LEVEL]
     hot = levels.where("water_level_id % 2 = 0").withColumns(

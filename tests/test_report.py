@@ -15,7 +15,7 @@ from gaugehouse.operators.report import current_report, situation_rows
 from gaugehouse.plans.reporting import certified, stored, views
 from gaugehouse.sources.schemas import WAREHOUSE
 from gaugehouse.sources.tables import Tables, write_table
-from tests.builders import at, default_tables, level, rain, rain_hour, rule, station
+from tests.builders import amendment, at, default_tables, level, rain, rain_hour, rule, station
 from tests.compare import assert_matches_statement, values
 
 # Level, changes to the reading and (riverbed, bank), then percent, label and completeness.
@@ -137,19 +137,24 @@ def test_the_catalog_view_is_the_same_report(spark, awkward, target):
     tables, namespaces = Tables(spark, awkward), views.Namespaces("raw_dim", "raw_fact", "raw_rpt")
     for spec in WAREHOUSE:
         write_table(tables[spec], target, spec)
-    for audit, name in [(False, "hourly_situation"), (True, "hourly_situation_audit")]:
+    for audit, name in [(True, "hourly_situation_audit"), (False, "hourly_situation")]:
         views.register_in_catalog(spark, target, namespaces, audit)
         assert_matches_statement(spark.table("raw_rpt.vw_hourly_situation"), name, awkward)
+    started = spark.table("raw_rpt.vw_hourly_situation_started")
+    assert_matches_statement(started, "hourly_situation_started_rules", awkward)
 
 
 def test_a_window_narrows_one_statement_and_keeps_whole_hours(spark, network):
     folder = network(
-        water_level_hourly=[level(at(hour)) for hour in (0, 2, 9)], rainfall_15min=rain_hour(2)
+        water_level_hourly=[level(at(hour)) for hour in (0, 2, 3)],
+        rainfall_15min=rain_hour(2) + rain_hour(3),
     )
     question = "SELECT report_hour, rainfall_1h_mm FROM vw_hourly_situation"
-    assert views.run_sql(spark, folder, question, at(1, 30), at(2, 10)).collect() == [(at(2), 4)]
+    for end, hours in [(at(2, 10), [2]), (at(3), [2]), (at(3, 0, 1), [2, 3])]:
+        answer = views.run_sql(spark, folder, question, at(1, 30), end)
+        assert sorted(answer.collect()) == [(at(hour), 4) for hour in hours]
     assert spark.sql(question).count() == 3
-    assert spark.table("rainfall_15min").count() == 4
+    assert spark.table("rainfall_15min").count() == 8
     with pytest.raises(ValueError, match="both start and end"):
         views.run_sql(spark, folder, question, start=at(0))
 
@@ -188,6 +193,45 @@ def test_a_refresh_picks_up_a_reading_of_unknown_arrival(spark, network, target)
     assert values(changes, "change_kind", "rainfall_1h_mm") == [("updated", 3)]
 
 
+def test_amended_rules_refresh_just_their_days_and_only_once(spark, network, target):
+    folder = network(
+        station_rule=[rule(1, at(0), at(20)), rule(1, at(24), at(72))],
+        rule_change=[amendment(1, at(0), withdrawn=True), amendment(1, at(48), bank_level_m_msl=5)],
+        water_level_hourly=[level(at(hour)) for hour in (0, 24, 48, 72)],
+    )
+    files = set(stored.current_situation_publish(spark, folder, target).inputFiles())
+    changes = stored.rule_change_report_refresh(spark, folder, target)
+    assert values(changes, "report_hour", "change_kind", "old_percent", "water_situation") == [
+        (at(0), "deleted", 50, None),
+        (at(48), "updated", 50, "OVER_BANK"),
+        (at(72), "inserted", None, "OVER_BANK"),
+    ]
+    assert stored.rule_change_report_refresh(spark, folder, target).isEmpty()
+    report = stored.current_table(spark, target).read()
+    assert values(report, "channel_capacity_percent") == [50, 200, 200]
+    assert len(files.intersection(report.inputFiles())) == 1
+
+
+def test_certified_results_state_the_period_that_each_draws_on(spark, network, target):
+    folder = network(water_level_hourly=[level(at(2)), level(at(5))], rainfall_15min=rain_hour(2))
+    stamped = certified.top_provinces_by_rain(spark, folder, data_label="trial").collect()
+    assert stamped == [("เหนือ", 4, "trial", at(2), at(2))]
+    certified.certified_results_publish(spark, folder, target, "trial")
+    assert spark.read.parquet(f"{target}/top_provinces_by_rain.parquet").collect() == stamped
+
+    dry = network(water_level_hourly=[level(at(7)), level(at(8))])
+    assert certified.certified_results_publish(spark, dry, target, "trial").collect() == [
+        ("completeness_summary", "false", 2, "trial", at(7), at(8))
+    ]
+
+
+def test_a_backfill_at_noon_leaves_the_day_open_for_its_afternoon(spark, network, target):
+    levels = [level(at(hour)) for hour in (-5, 11, 15)]
+    stored.report_backfill(spark, network(water_level_hourly=levels[:2]), target)
+    days = stored.report_backfill(spark, network(water_level_hourly=levels), target)
+    assert values(days, "report_rows") == [1, 2]
+
+
 def test_a_backfill_skips_finished_days_and_redoes_a_half_written_one(spark, awkward, target):
     stored.report_backfill(spark, awkward, target, stop_before=date(2024, 3, 8), days_per_step=1)
     history = Path(target, "hourly_situation.parquet")

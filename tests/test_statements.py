@@ -12,16 +12,22 @@ BRUTE_FORCE = {
     "stage_raw_files": brute_force.staged_lines,
     "stage_observations": brute_force.typed_lines,
     "landing_ingest": brute_force.landed_readings,
+    "landing_to_report": brute_force.landed_report,
     "stream_landing_files": brute_force.file_ledger,
     "storm_tracks": brute_force.storms,
     "rain_map_fill": brute_force.rain_maps,
     "level_clipped_baseline": brute_force.clipped_baselines,
 }
 EXACT_JOBS = [name for name in JOBS if has_statement(name) or name in BRUTE_FORCE]
+# The awkward network has no river with a rating curve; the sample network checks this job.
+EXACT_JOBS.remove("discharge_gap_fill")
 
 
 def check(spark, name: str, folder: str) -> None:
-    result = JOBS[name](spark, folder)
+    check_result(JOBS[name](spark, folder), name, folder)
+
+
+def check_result(result, name: str, folder: str) -> None:
     if name in BRUTE_FORCE:
         assert_has_rows(result, BRUTE_FORCE[name](folder))
     else:
@@ -60,6 +66,7 @@ def test_on_the_sample_network(spark, sample, name):
         "rule_as_of_levels",
         "level_sensor_checks",
         "correction_audit",
+        "observation_load",
         "stage_observations",
     ],
 )

@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 
 from gaugehouse.sources.catalog import create_namespace, register_table
-from gaugehouse.sources.daily_table import days_of, reading_table
 from gaugehouse.sources.folders import Folder, publishing
+from gaugehouse.sources.period_tables import days_of, reading_table
 from gaugehouse.sources.schemas import BASIN, RAINFALL
 from gaugehouse.sources.tables import Tables, write_table
 from gaugehouse.sources.workspace import materialize
@@ -70,8 +70,8 @@ def test_a_day_can_be_replaced_from_itself_or_emptied(spark, network, target):
     table = reading_table(spark, target, RAINFALL)
     assert table.is_empty() and table.read().isEmpty()
     table.append(Tables(spark, network(rainfall_15min=rows))[RAINFALL])
-    days = table.days()[:2]
-    table.replace_days(table.read(days).where("rainfall_mm = 2"), days)
+    days = table.periods()[:2]
+    table.replace_periods(table.read(days).where("rainfall_mm = 2"), days)
     assert values(table.read(), "rainfall_mm") == [2, 4]
     assert values(spark.read.parquet(table.folder.path), "rainfall_mm") == [2, 4]
 

@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gaugehouse.operators.readings import on_the_hour
+from gaugehouse.operators.versions import has_key
 from gaugehouse.sources.quarantine import quarantine_path
 from gaugehouse.sources.schemas import RAINFALL, WATER_LEVEL
 from gaugehouse.sources.tables import Tables
@@ -14,8 +16,22 @@ from gaugehouse.streaming.landing import LandingFiles
 from gaugehouse.streaming.rainfall import HeavyRainWindows, HourlyRainfall, RainfallIngest
 from gaugehouse.streaming.situation import LiveReport, OverBankAlerts, SituationBoard
 from tests import brute_force
-from tests.builders import at, level, rain, rain_hour, read_rows, write_rows
-from tests.compare import assert_has_rows, assert_matches_statement, values
+from tests.builders import at, level, rain, rain_hour, read_rows, station, write_rows
+from tests.compare import assert_has_rows, values
+from tests.test_statements import check_result
+
+STREAMS = {
+    "stream_rainfall_ingest": RainfallIngest,
+    "stream_hourly_rainfall": HourlyRainfall,
+    "stream_heavy_rain_windows": HeavyRainWindows,
+    "stream_hourly_situation": LiveReport,
+    "stream_latest_situation": SituationBoard,
+    "stream_over_bank_alerts": OverBankAlerts,
+    "stream_contact_sessions": ContactSessions,
+    "stream_landing_files": LandingFiles,
+    "stream_late_readings": LateReadings,
+    "stream_closed_hours": ClosedHours,
+}
 
 
 class Feeder:
@@ -56,21 +72,13 @@ def in_two_disordered_batches(spark, job_class, source: str, folder: Path) -> Fe
     return feeder
 
 
-@pytest.mark.parametrize(
-    ("job_class", "name"),
-    [
-        (RainfallIngest, "stream_rainfall_ingest"),
-        (HourlyRainfall, "stream_hourly_rainfall"),
-        (HeavyRainWindows, "stream_heavy_rain_windows"),
-        (LiveReport, "stream_hourly_situation"),
-        (SituationBoard, "stream_latest_situation"),
-        (OverBankAlerts, "stream_over_bank_alerts"),
-        (ContactSessions, "stream_contact_sessions"),
-    ],
-)
-def test_disorder_and_a_repeated_batch_change_nothing(spark, awkward, tmp_path, job_class, name):
-    feeder = in_two_disordered_batches(spark, job_class, awkward, tmp_path)
-    assert_matches_statement(feeder.open().result(), name, awkward)
+@pytest.mark.parametrize("name", list(STREAMS)[:7])
+def test_disorder_and_a_repeated_batch_change_nothing(spark, awkward, tmp_path, name):
+    job = in_two_disordered_batches(spark, STREAMS[name], awkward, tmp_path).open()
+    check_result(job.result(), name, awkward)
+    if isinstance(job, LiveReport | OverBankAlerts):
+        delivered = on_the_hour(Tables(spark, awkward)[WATER_LEVEL]).where(has_key())
+        assert Tables(spark, job.target)[WATER_LEVEL].count() == delivered.count()
 
 
 def test_no_file_is_staged_twice(spark, awkward, tmp_path):
@@ -94,17 +102,80 @@ def test_readings_received_together_stay_independent_across_a_cut(spark, network
     assert values(feeder.feed({}), "observed_at", "newest_seen") == [(at(0), at(2)), (at(5), at(8))]
 
 
-def test_an_hour_is_issued_once_when_the_watermark_closes_it(spark, network, tmp_path):
+def test_a_batch_older_than_the_marks_is_refused(spark, network, tmp_path):
+    feeder = Feeder(spark, LateReadings, network(), tmp_path)
+    feeder.feed({RAINFALL: [rain(at(0), received_at=at(9))]})
+    with pytest.raises(StreamingQueryException, match="OutOfOrderError"):
+        feeder.feed({RAINFALL: [rain(at(5), received_at=at(9, seconds=-1))]})
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_one_file_a_batch_gives_the_same_result(spark, configure, awkward, target, name):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "3")
+    tables = Tables(spark, awkward)
+    jumbled = {spec: tables[spec].repartition(2) for spec in STREAMS[name].streamed}
+    job = STREAMS[name](tables.replacing(jumbled), target)
+    job.files_per_batch = 1
+    job.replay(parts=2)
+    assert Path(target, "checkpoint/commits/3").exists()
+    check_result(job.result(), name, awkward)
+
+
+def test_an_hour_is_issued_once_when_both_sources_have_passed_it(spark, network, tmp_path):
     feeder = Feeder(spark, ClosedHours, network(), tmp_path)
-    from_the_future = rain(at(9), received_at=at(2))
+    stamped_early = rain(at(2, 30), received_at=at(2))
     at_the_deadline = rain(at(3, 20), received_at=at(3, 20))
-    opening = [*rain_hour(2, [1, 1, 1]), from_the_future, at_the_deadline]
-    assert feeder.feed({RAINFALL: opening, WATER_LEVEL: [level(at(2))]}).isEmpty()
+    opening = [*rain_hour(2, [1, 1]), stamped_early, at_the_deadline]
+    levels_running_ahead = [level(at(2)), level(at(9))]
+    assert feeder.feed({RAINFALL: opening, WATER_LEVEL: levels_running_ahead}).isEmpty()
     closing = [rain(at(2, 45), 5, received_at=at(3, 20)), rain(at(3, 30))]
     feeder.feed({RAINFALL: closing}, crash=True)
-    report = feeder.feed({RAINFALL: [rain(at(2), 50, received_at=at(4))]})
+    report = feeder.feed({RAINFALL: [rain(at(2), 50, received_at=at(4)), rain(at(2), 60)]})
     assert values(report, "report_hour", "rainfall_1h_mm", "is_complete") == [(at(2), 8, True)]
 
+    job = feeder.open()
+    refused = spark.read.parquet(quarantine_path(job.target, RAINFALL.name))
+    assert values(refused, "rainfall_mm", "reason") == [(50, "late"), (60, "hour_closed")]
+    job.finish()
+    assert values(job.result(), "report_hour") == [at(2), at(9)]
+
+
+def test_a_reading_from_next_year_closes_no_hour(spark, network, tmp_path):
+    feeder = Feeder(spark, ClosedHours, network(station=[station(1), station(2)]), tmp_path)
+    rogues = [{"station_id": 2}, {"station_id": 99}]
+    first = {
+        RAINFALL: [*rain_hour(0), *(rain(at(9000), **rogue) for rogue in rogues)],
+        WATER_LEVEL: [level(at(0)), *(level(at(9000), **rogue) for rogue in rogues)],
+    }
+    assert feeder.feed(first).isEmpty()
+    later = {RAINFALL: rain_hour(1) + rain_hour(3), WATER_LEVEL: [level(at(1)), level(at(3))]}
+    assert values(feeder.feed(later), "report_hour", "rainfall_1h_mm") == [(at(0), 4), (at(1), 4)]
+
+
+@pytest.mark.parametrize(
+    "job_class", [LiveReport, HourlyRainfall, HeavyRainWindows, OverBankAlerts]
+)
+def test_a_late_reading_leaves_the_files_of_other_hours(spark, network, tmp_path, job_class):
+    def files_from_ten(result) -> set[str]:
+        return {path for path in result.inputFiles() if "hour=2024-03-10_1" in path}
+
+    feeder = Feeder(spark, job_class, network(), tmp_path)
+    storms = rain_hour(3, [40]) + rain_hour(15, [40])
+    flood = [level(at(3), 9), level(at(15), 6)]
+    before = feeder.feed({RAINFALL: storms, WATER_LEVEL: flood})
+    rows, files = before.collect(), files_from_ten(before)
+    after = feeder.feed({RAINFALL: [rain(at(3, 15))], WATER_LEVEL: [level(at(3), 10)]})
+    assert files and files_from_ten(after) == files
+    assert sorted(after.collect()) != sorted(rows)
+
+
+def test_an_alert_stays_raised_across_batches_that_do_not_read_it(spark, network, tmp_path):
+    feeder = Feeder(spark, OverBankAlerts, network(), tmp_path)
+    for hour, value in [(0, 9), (30, 9), (60, 6), (90, 6), (45, 9)]:
+        alerts = feeder.feed({WATER_LEVEL: [level(at(hour), value)]})
+    assert values(alerts, "observed_at", "alert_kind") == [(at(0), "raised"), (at(60), "cleared")]
+
 
 def test_a_correction_withdraws_an_alert(spark, network, tmp_path):
     feeder = Feeder(spark, OverBankAlerts, network(), tmp_path)

@@ -6,12 +6,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from gaugehouse.plans.integrity.violations import require_integrity
-from gaugehouse.plans.warehouse import readings, rebuild
+from gaugehouse.plans.warehouse import readings, rebuild, release
 from gaugehouse.plans.warehouse.rule_history import rule_history_merge
 from gaugehouse.sources.quarantine import quarantine_path
 from gaugehouse.sources.schemas import RAINFALL
 from gaugehouse.sources.tables import Tables
-from tests.builders import amendment, at, level, rain, read_rows, rule
+from tests.builders import amendment, at, form, level, quality_flag, rain, read_rows, rule
 from tests.compare import assert_matches_statement, values
 
 
@@ -44,7 +44,7 @@ def test_a_failed_rebuild_replaces_nothing_and_the_next_one_all(
 
     later = network(rainfall_15min=[rain(at(48), 7)])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(rebuild, "surplus", lambda *_: 1 / 0)
+        patch.setattr(rebuild, "_by_reason", lambda *_: 1 / 0)
         rebuild.warehouse_rebuild(spark, later, target)
     assert values(spark.table("dbo.rainfall_15min"), "rainfall_mm") == [2]
 
@@ -68,6 +68,49 @@ def test_appending_keeps_what_is_stored_and_adds_nothing_twice(spark, network, t
     assert max(pq.read_metadata(path).num_rows for path in files) == 2
 
 
+def test_a_reused_reading_id_is_quarantined(spark, network, target):
+    original = rain(at(0), 1, rainfall_id=7)
+    reusers = [rain(at(hour), hour, rainfall_id=7) for hour in (50, 100)]
+    for delivery in ([original, reusers[0]], [reusers[1]], [original, *reusers]):
+        readings.observation_load(spark, network(rainfall_15min=delivery), target)
+    rebuild.rebuild(Tables(spark, network(rainfall_15min=delivery)), f"{target}/rebuilt", False)
+    for folder in (target, f"{target}/rebuilt"):
+        assert values(Tables(spark, folder)[RAINFALL], "rainfall_mm") == [1]
+        refused = values(quarantined(spark, folder, RAINFALL.name), "rainfall_mm", "reason")
+        assert refused == [(50, "duplicate_id"), (100, "duplicate_id")]
+
+
+def test_a_release_that_is_stopped_and_repeated_loads_each_reading_once(
+    spark, network, target, monkeypatch
+):
+    loaded = rain(at(0), 1)
+    held = [
+        rain(at(0), 2, station_id=2),
+        rain(at(1), 3, "N"),
+        rain(at(0), 4, "N", received_at=at(0)),
+        rain(at(50), 5, "N", rainfall_id=loaded["rainfall_id"]),
+        rain(at(0), 6, station_id=3),
+        rain(at(1), -7, station_id=2),
+    ]
+    readings.observation_load(spark, network(rainfall_15min=[loaded, *held]), target)
+    forms = [form(2), form(3), form(3, cancelled=True)]
+    corrections = network(station_change=forms, quality_flag_change=[quality_flag("N")])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(release, "materialize", lambda *_: 1 / 0)
+        release.quarantine_release(spark, corrections, target)
+    for released in (2, 0):
+        outcomes = values(release.quarantine_release(spark, corrections, target), "outcome")
+        assert outcomes.count("released") == released
+        assert values(Tables(spark, target)[RAINFALL], "rainfall_mm") == [1, 2, 3]
+    assert values(quarantined(spark, target, RAINFALL.name), "rainfall_mm", "reason") == [
+        (-7, "negative_rain"),
+        (4, "duplicate_key"),
+        (5, "duplicate_id"),
+        (6, "unknown_station"),
+    ]
+    assert sorted(row["station_id"] for row in read_rows(target, "station")) == [1, 2]
+
+
 def test_upserts_give_one_table_in_any_order_and_number(spark, awkward, target):
     delivered = Tables(spark, awkward)[RAINFALL]
     for part in (2, 0, 1, 0):
