@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from gaugehouse.llm.arrays import bounds_of, pack, ranges, small_batches, unpack
 from gaugehouse.llm.tasks import Batches, share, with_running_total
 from gaugehouse.llm.tokens import BATCH_BYTES, ID_TYPE, TokenEncoder
-from gaugehouse.operators.joins import broadcast_if_small
 from gaugehouse.sources.workspace import materialize
 
 PIECES = (
@@ -92,7 +91,7 @@ def pack_mixture(
                 }
             )
 
-    placed = encoded.join(broadcast_if_small(queued.select("row", "ahead")), "row")
+    placed = encoded.join(queued.select("row", "ahead").hint("shuffle_hash"), "row")
     return placed.select("doc_id", "source", "ahead", "ids").mapInArrow(cut, PIECES)
 
 
