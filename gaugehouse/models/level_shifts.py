@@ -1,7 +1,5 @@
 """Finding level sensors that have slipped, and undoing the slip."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ def level_shift_detection(spark: SparkSession, source: str, min_shift_m: float =
         levels_beside_rain(good_levels(tables), rain_by_hour(good_rain(tables)))
         .withColumns({"hour": hour_number("report_hour"), "level": F.col("level").cast("double")})
         .groupBy("station_id")
-        .applyInArrow(partial(find_slips, min_shift_m), SLIPS)
+        .applyInArrow(lambda series: find_slips(min_shift_m, series), SLIPS)
         .withColumn("shift_m", F.col("step").cast(SHIFT))
         .select(
             "station_id",

@@ -29,7 +29,7 @@ MIN_RAIN_CORRELATION = 0.4
 WET_HOUR_MM = 1.0
 # Metres of rise for a millimetre of rain: the least assumed, and the guess without experience.
 LEAST_GAIN, UNKNOWN_GAIN = 0.02, 0.2
-NOISE_M = 0.02
+RESOLUTION_M = 0.0005
 
 
 def find_slips(least: float, series: pa.Table) -> pa.Table:
@@ -105,7 +105,9 @@ def _rhythm(time: np.ndarray, level: np.ndarray) -> np.ndarray:
     design, curvature = np.diff(cycles, 2, axis=0)[unbroken], np.diff(level, 2)[unbroken]
     sizes, ridge = np.zeros(design.shape[1]), 1e-3 * np.eye(design.shape[1])
     for _ in range(6):
-        weighted = design.T / np.maximum(abs(curvature - design @ sizes), NOISE_M)
+        errors = abs(curvature - design @ sizes)
+        noise = np.median(np.append(errors, 0)) + RESOLUTION_M
+        weighted = design.T / np.maximum(errors, noise)
         sizes = np.linalg.solve(weighted @ design + ridge, weighted @ curvature)
     return cycles @ sizes
 
