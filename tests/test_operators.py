@@ -80,8 +80,14 @@ def test_neighbours_with_crowds_ties_poles_and_the_date_line(spark, network, man
     assert_matches_statement(nearest_stations(spark, folder), "nearest_stations", folder)
 
 
-@pytest.mark.parametrize("places", [[(0, 0)], [(10, 20)], [(10, 20), (-10, -160), (0, 0)]])
-def test_neighbours_when_there_are_too_few(spark, network, places):
+@pytest.mark.parametrize("degrees", [0, 10])
+def test_a_lone_station_has_no_neighbours(spark, network, degrees):
+    folder = network(station=[station(latitude=degrees, longitude=2 * degrees)])
+    assert nearest_stations(spark, folder).collect() == []
+
+
+def test_neighbours_when_there_are_too_few(spark, network):
+    places = [(10, 20), (-10, -160), (0, 0)]
     folder = network(
         station=[station(n, latitude=y, longitude=x) for n, (y, x) in enumerate(places)]
     )
