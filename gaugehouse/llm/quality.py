@@ -10,7 +10,7 @@ before it. The last two carry over to words and languages that no label covers.
 
 import logging
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,6 +32,7 @@ THRESHOLD = 0.7
 _WORD_BITS, _SHAPE_BITS = 18, 16
 FEATURES = (1 << _WORD_BITS) + (1 << _SHAPE_BITS)
 _FOLDS = 3
+_FIT = "fold int, weights binary, converged boolean, margins array<double>, labels array<int>"
 _ROWS_PER_KEY = (1 << 32) // FEATURES
 
 
@@ -84,28 +85,29 @@ def fit_quality_model(
     """
     examples = materialize(_examples(docs, labels), "examples", compression="zstd")
     counts = sum_over_batches(examples, _count_by_class, 2 * FEATURES).reshape(2, FEATURES)
-    features, positive = _sample(examples, max_examples, max_example_features)
+    shared = share(docs.sparkSession, counts)
+    # Each fold is fitted in a task of its own. The last one holds nothing out.
+    folds = (
+        _sample(examples, max_examples, max_example_features)
+        .withColumn("fold", F.explode(F.lit(list(range(_FOLDS + 1)))))
+        .repartitionById(_FOLDS + 1, "fold")
+        .groupBy("fold")
+        .applyInArrow(lambda sample: _fit_fold(sample, shared(), cost), _FIT)
+    )
+    fits = sorted(folds.collect())
+    margins = np.array([margin for fit in fits for margin in fit.margins])
+    positive = np.array([label for fit in fits for label in fit.labels], bool)
     if positive.all() or not positive.any():
         prior = np.log((positive.sum() + 1) / ((~positive).sum() + 1))
         return QualityModel(np.zeros(FEATURES), np.zeros(FEATURES), float(prior))
-
-    # Dealing the classes in turn gives every fold its share of the rarer one.
-    fold = np.argsort(np.argsort(positive, kind="stable")) % _FOLDS
-    margins = np.zeros(len(positive))
-    for number in np.unique(fold):
-        held, rest = np.flatnonzero(fold == number), np.flatnonzero(fold != number)
-        unseen = counts.copy()
-        for index in held:
-            unseen[int(positive[index]), features[index]] -= 1
-        ratios, weights = _fit([features[index] for index in rest], positive[rest], unseen, cost)
-        rows = (_scaled(features[index], ratios) for index in held)
-        margins[held] = [weights[row.places] @ row.values for row in rows]
+    if not fits[-1].converged:
+        logger.warning("the support vectors had not settled when the last pass ended")
     slope, intercept = fit_platt(margins, positive)
     if slope <= 0:
         # Too few examples for the folds to tell anything: trust the margins as they are.
         slope, intercept = 2.0, 0.0
-    ratios, weights = _fit(features, positive, counts, cost)
-    return QualityModel(ratios, slope * weights[:FEATURES], slope * weights[FEATURES] + intercept)
+    weights = slope * np.frombuffer(fits[-1].weights)
+    return QualityModel(_log_count_ratios(counts), weights[:-1], weights[-1] + intercept)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -179,39 +181,49 @@ def _count_by_class(batches: Batches) -> Iterator[np.ndarray]:
         yield np.bincount(labels * FEATURES + features, minlength=2 * FEATURES)
 
 
-def _sample(
-    examples: DataFrame, max_examples: int, max_features: int
-) -> tuple[list[np.ndarray], np.ndarray]:
-    """Collect the first examples in hash order that keep within both bounds."""
+def _sample(examples: DataFrame, max_examples: int, max_features: int) -> DataFrame:
+    """Keep the first examples in hash order that stay within both bounds."""
     fitting = examples.where(F.col("size") <= max_features)
     first = fitting.select("turn", "row", "size").orderBy("turn", "row").take(max_examples)
     taken = np.searchsorted(np.cumsum([row.size for row in first]), max_features, "right")
     if not taken:
-        return [], np.zeros(0, bool)
+        return fitting.limit(0)
     turn, row, _ = first[taken - 1]
-    chosen = fitting.where((F.col("turn") < turn) | (F.col("turn") == turn) & (F.col("row") <= row))
-    sample = sorted(chosen.select("turn", "label", "features").collect())
-    features = [np.frombuffer(example.features, np.int32) for example in sample]
-    return features, np.array([example.label == 1 for example in sample])
+    return fitting.where((F.col("turn") < turn) | (F.col("turn") == turn) & (F.col("row") <= row))
 
 
-def _fit(
-    features: Sequence[np.ndarray], positive: np.ndarray, counts: np.ndarray, cost: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Return the log-count ratios and the weights, whose last is that of a constant feature."""
+def _fit_fold(sample: pa.Table, counts: np.ndarray, cost: float) -> pa.Table:
+    """Fit ratios and weights without one fold of the sample, and measure that fold's margins."""
+    sample, number = sample.sort_by("turn"), sample["fold"][0].as_py()
+    flat, bounds = unpack(sample["features"].combine_chunks(), np.int32)
+    features, labels = np.split(flat, bounds[1:-1]), sample["label"].to_numpy()
+    # Dealing the classes in turn gives every fold its share of the rarer one.
+    is_held = np.argsort(np.argsort(labels, kind="stable")) % _FOLDS == number
+    held, rest = np.flatnonzero(is_held), np.flatnonzero(~is_held)
+    counts = counts.copy()
+    for index in held:
+        counts[labels[index], features[index]] -= 1
+    ratios = _log_count_ratios(counts)
+    training = [_scaled(features[index], ratios) for index in rest]
+    weights, converged = fit_hinge(training, 2.0 * labels[rest] - 1, FEATURES + 1, cost)
+    tested = (_scaled(features[index], ratios) for index in held)
+    margins = np.array([weights[row.places] @ row.values for row in tested])
+    fit = {"fold": np.int32(number), "weights": weights.tobytes(), "converged": converged}
+    fit |= {"margins": margins, "labels": labels[held]}
+    return pa.Table.from_pylist([fit])
+
+
+def _log_count_ratios(counts: np.ndarray) -> np.ndarray:
     seen = counts.any(axis=0)
     smoothed = counts[:, seen] + 1.0
-    negative, affirmative = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    negative, positive = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
     ratios = np.zeros(FEATURES)
-    ratios[seen] = affirmative - negative
-    rows = [_scaled(own, ratios) for own in features]
-    weights, converged = fit_hinge(rows, np.where(positive, 1.0, -1.0), FEATURES + 1, cost)
-    if not converged:
-        logger.warning("the support vectors had not settled when the last pass ended")
-    return ratios, weights
+    ratios[seen] = positive - negative
+    return ratios
 
 
 def _scaled(features: np.ndarray, ratios: np.ndarray) -> SparseRow:
+    """Scale a document's indicators to unit length, and add a constant feature after them."""
     values = ratios.take(features)
     values = np.append(values / (np.linalg.norm(values) or 1), 1).astype(np.float32)
     return SparseRow(np.append(features, np.int32(FEATURES)), values)
