@@ -34,7 +34,7 @@ def pack_mixture(
     tokenizer_path: str,
     window: int = 1024,
     weights: Mapping[str, float] | None = None,
-    packet: int = 1,
+    min_turn: int = 8,
     max_queues: int = 64,
     end_id: int = 0,
     seed: int = 0,
@@ -48,14 +48,14 @@ def pack_mixture(
     ``weights`` gives the target proportions by source. When a source runs out the others share
     its room, and sources without a positive weight follow at the end. By default each source
     weighs as much as its tokens, and those beyond the ``max_queues`` largest share one queue.
-    A queue sends whole multiples of ``packet`` tokens: raise it for longer pieces, at the price
-    of a mixture that is met over several windows and not in each.
+    A queue whose share of a window is below ``min_turn`` tokens saves up until it can send so
+    many. Raise that for longer pieces, at the price of a mixture that is met over several windows.
 
     A null or empty text is just the end id, a null source waits in the shared queue, and repeated
     rows and rows without an id are packed like any other. No documents give no pieces.
     """
-    if window < 1 or packet < 1:
-        raise ValueError("window and packet must be at least 1")
+    if window < 1 or min_turn < 1:
+        raise ValueError("window and min_turn must be at least 1")
     encoder = TokenEncoder(tokenizer_path, end_id)
     stored_type = encoder.dtype
     encoded = materialize(_encode(docs, encoder), "token-ids", compression="zstd")
@@ -71,7 +71,7 @@ def pack_mixture(
     totals = dict(queued.groupBy("queue").agg(F.sum("doc_tokens")).collect())
     sizes = [totals.get(queue, 0) for queue in range(len(names) + 1)]
     shares = sizes if weights is None else [*(weights[name] for name in names), 0]
-    schedule = DeficitSchedule(sizes, shares, window, packet)
+    schedule = DeficitSchedule(sizes, shares, window, min_turn)
 
     def cut(batches: Batches) -> Batches:
         for batch in small_batches(batches, "ids", 1 << 19):
@@ -115,12 +115,15 @@ class DeficitSchedule:
     """Deficit round-robin over queues of known sizes, readable at any round.
 
     A phase lasts until a queue runs dry. For each phase this holds its first round, and each
-    queue's credit so far and its quantum, the credit that it gains in a round.
+    queue's credit so far and its quantum, the credit that it gains in a round. A queue sends
+    whole packets, which are single tokens unless its share is too small for a turn in each round.
     """
 
-    def __init__(self, sizes: Sequence[int], weights: Sequence[float], window: int, packet: int):
-        self.sizes, self.window, self.packet = np.array(sizes, np.int64), window, packet
-        needed = self._credit_for(self.sizes)
+    def __init__(self, sizes: Sequence[int], weights: Sequence[float], window: int, min_turn: int):
+        self.sizes, self.window = np.array(sizes, np.int64), window
+        is_small = np.array(weights, float) * window < min_turn * sum(weights)
+        self.packets = np.where(is_small, min_turn, 1)
+        needed = _credit_for(self.sizes, self.packets)
         phases = []
         first_round, credit = 0, np.zeros(len(sizes), np.int64)
         while (waiting := credit < needed).any():
@@ -156,10 +159,8 @@ class DeficitSchedule:
         queue_starts = bounds_of(self.sizes)
         queue = np.searchsorted(queue_starts, ahead, "right") - 1
         begin = ahead - queue_starts[queue]
-        first = self._round_that_sends(queue, begin + 1)
-        turns = self._round_that_sends(queue, begin + lengths) - first + 1
-        doc = np.arange(len(ahead)).repeat(turns)
-        rounds, queue = ranges(first, turns), queue[doc]
+        doc, rounds = self._rounds_serving(queue, begin, begin + lengths)
+        queue = queue[doc]
 
         before, after = self._sent(rounds), self._sent(rounds + 1)
         had_turn = np.arange(len(self.sizes)) < queue[:, None]
@@ -167,24 +168,41 @@ class DeficitSchedule:
         own = np.arange(len(doc)), queue
         low = np.maximum(before[own], begin[doc])
         high = np.minimum(after[own], (begin + lengths)[doc])
-        return doc, turn_start + low - before[own], high - low
+        sends = high > low
+        return doc[sends], (turn_start + low - before[own])[sends], (high - low)[sends]
+
+    def _rounds_serving(
+        self, queue: np.ndarray, begin: np.ndarray, end: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Pair documents with the rounds that they span or, if fewer, those of their packets."""
+        first = self._round_that_sends(queue, begin + 1)
+        spanned = self._round_that_sends(queue, end) - first + 1
+        packet = self.packets[queue]
+        turns = np.minimum(spanned, (end - 1) // packet - begin // packet + 1)
+        doc, rounds = np.arange(len(queue)).repeat(turns), ranges(first, turns)
+        sparse = (turns < spanned)[doc]
+        packet_starts = ranges(begin // packet, turns) * packet[doc]
+        rounds[sparse] = self._round_that_sends(queue[doc[sparse]], packet_starts[sparse] + 1)
+        is_new = (np.diff(doc, prepend=-1) != 0) | (np.diff(rounds, prepend=-1) != 0)
+        return doc[is_new], rounds[is_new]
 
     def _sent(self, rounds: np.ndarray) -> np.ndarray:
         """Return how many tokens each queue has sent once so many rounds are over."""
         phase = np.searchsorted(self.first_rounds, rounds, "right") - 1
         elapsed = rounds - self.first_rounds[phase]
         credit = self.credits[phase] + elapsed[:, None] * self.quanta[phase]
-        return np.minimum(credit // (self.packet * _PARTS) * self.packet, self.sizes)
+        return np.minimum(credit // (self.packets * _PARTS) * self.packets, self.sizes)
 
     def _round_that_sends(self, queue: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Return the round in which a queue's output reaches so many tokens."""
-        needed = self._credit_for(tokens)
+        needed = _credit_for(tokens, self.packets[queue])
         phase = (self.credits[:, queue] < needed).sum(axis=0) - 1
         lacking = needed - self.credits[phase, queue]
         return self.first_rounds[phase] + (lacking - 1) // self.quanta[phase, queue]
 
-    def _credit_for(self, tokens: np.ndarray) -> np.ndarray:
-        return -(-tokens // self.packet) * self.packet * _PARTS
+
+def _credit_for(tokens: np.ndarray, packet: np.ndarray) -> np.ndarray:
+    return -(-tokens // packet) * packet * _PARTS
 
 
 def _encode(docs: DataFrame, encoder: TokenEncoder) -> DataFrame:

@@ -11,13 +11,14 @@ from gaugehouse.llm.packing import DeficitSchedule, assemble_sequences, pack_mix
 from tests.llm.corpus import awkward_rows, documents, prose
 
 
-def round_robin(sizes: list[int], weights: list[float], window: int, packet: int) -> list[int]:
+def round_robin(sizes: list[int], weights: list[float], window: int, min_turn: int) -> list[int]:
     """Return the queue of every token that a scheduler sends, going round by round."""
     unit, left, deficits, sent = 1 << 16, list(sizes), [0] * len(sizes), []
     while any(left):
         shares = [weight * (rest > 0) for weight, rest in zip(weights, left)]
         shares = shares if any(shares) else [rest > 0 for rest in left]
         for queue, share in enumerate(shares):
+            packet = min_turn if weights[queue] * window < min_turn * sum(weights) else 1
             deficits[queue] += ceil(share / sum(shares) * window * unit)
             while left[queue] and deficits[queue] >= packet * unit:
                 sent += [queue] * min(packet, left[queue])
@@ -31,15 +32,23 @@ def test_the_schedule_is_that_of_a_sequential_scheduler(seed):
     draw = random.Random(seed)
     queues = [[draw.randint(1, 90) for _ in range(draw.randrange(6))] for _ in range(4)] + [[33]]
     weights = [draw.choice([0, 1, 2, 7, 400]) for _ in queues]
-    window, packet, sizes = draw.choice([1, 16, 50]), draw.choice([1, 5]), list(map(sum, queues))
+    window, min_turn, sizes = draw.choice([1, 16, 50]), draw.choice([1, 5]), list(map(sum, queues))
     lengths = np.concatenate(queues).astype(int)
     queue_of = np.repeat(range(5), list(map(len, queues)))
-    schedule = DeficitSchedule(sizes, weights, window, packet)
+    schedule = DeficitSchedule(sizes, weights, window, min_turn)
     placed = np.full(lengths.sum(), -1)
     for doc, position, length in zip(*schedule.place(lengths.cumsum() - lengths, lengths)):
-        assert position % window + length <= window
+        assert 0 < length <= window - position % window
         placed[position : position + length] = queue_of[doc]
-    assert placed.tolist() == round_robin(sizes, weights, window, packet)
+    assert placed.tolist() == round_robin(sizes, weights, window, min_turn)
+
+
+def test_a_tiny_source_in_a_huge_corpus_is_spread_in_whole_turns():
+    sizes = [4 * 10**13, 10**6]
+    schedule = DeficitSchedule(sizes, sizes, window=1024, min_turn=8)
+    _, positions, lengths = schedule.place(np.array([sizes[0] + 4]), np.array([80_000]))
+    assert lengths.sum() == 80_000 and len(lengths) < 10_200 and np.median(lengths) == 8
+    assert np.median(np.diff(positions)) > 10**8
 
 
 def test_every_id_lies_in_one_piece_of_a_full_window(spark, bpe_path, token_ids):
