@@ -6,7 +6,6 @@ only the manifest makes a file part of the store, so what a lost executor left i
 Tasks open the files through Arrow, so the folder must be on a file system that Arrow supports.
 """
 
-import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import groupby
@@ -52,17 +51,18 @@ def write_token_files(
     if store.has("manifest.parquet"):
         raise FileExistsError(f"{target} already holds token files")
     store.make("shards")
+    shard_folder = store.full_path("shards")
     encoder = share(spark, TokenEncoder(tokenizer_path, end_id))
 
     def write(batches: Batches) -> Batches:
-        files, folder = _locate(target)
+        files, folder = _locate(shard_folder)
         for shard in _shards(batches, encoder(), shard_tokens):
             ids, bounds = unpack(shard["ids"], encoder().dtype)
             grammar, sequence = compress(ids, max_rules, rounds)
             content = file_bytes(grammar, sequence, shard["doc_id"], bounds)
             first, last = shard["doc_id"][0].as_py(), shard["doc_id"][-1].as_py()
             name = f"from-{first}-{uuid4().hex}.repair"
-            with files.open_output_stream(f"{folder}/shards/{name}") as file:
+            with files.open_output_stream(f"{folder}/{name}") as file:
                 file.write(content)
             figures = (first, last, len(shard), len(ids), len(grammar.rules), len(content))
             columns = [pa.array([name]), *(pa.array([figure], pa.int64()) for figure in figures)]
@@ -90,10 +90,11 @@ def read_manifest(spark: SparkSession, store: str) -> DataFrame:
 
 def read_token_files(spark: SparkSession, store: str) -> DataFrame:
     """Decode every document: ``doc_id``, ``start``, ``n_tokens`` and 32-bit ``ids``."""
+    shard_folder = Folder(spark, store).full_path("shards")
 
     def read(batches: Batches) -> Batches:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            with _open_shard(store, entry["file"]) as shard:
+            with _open_shard(shard_folder, entry["file"]) as shard:
                 bounds = shard.doc_bounds
                 yield pa.record_batch(
                     {
@@ -114,11 +115,12 @@ def read_token_ranges(wanted: DataFrame, store: str) -> DataFrame:
     Only the symbols that cover a range are read. A range may span shards and is cut off where
     the store ends. One that is null, empty or wholly outside the store gives no row.
     """
+    shard_folder = Folder(wanted.sparkSession, store).full_path("shards")
 
     def read(batches: Batches) -> Batches:
         parts = (part for batch in batches for part in batch.to_pylist())
         for name, own in groupby(parts, itemgetter("file")):
-            with _open_shard(store, name) as shard:
+            with _open_shard(shard_folder, name) as shard:
                 for part in own:
                     begin = part["start"] - part["base"]
                     ids = shard.ids(max(begin, 0), begin + part["length"]).tobytes()
@@ -162,12 +164,12 @@ def _shards(batches: Batches, encoder: TokenEncoder, shard_tokens: int) -> Batch
         yield pa.concat_batches(held)
 
 
-def _locate(folder: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(folder if ":/" in folder else os.path.abspath(folder))
+def _locate(path: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(path.removeprefix("file:"))
 
 
 @contextmanager
-def _open_shard(store: str, name: str) -> Iterator[GrammarFile]:
-    files, folder = _locate(store)
-    with files.open_input_file(f"{folder}/shards/{name}") as file:
+def _open_shard(shards: str, name: str) -> Iterator[GrammarFile]:
+    files, folder = _locate(shards)
+    with files.open_input_file(f"{folder}/{name}") as file:
         yield GrammarFile(file)
