@@ -21,7 +21,7 @@ from gaugehouse.llm.arrays import bounds_of
 from gaugehouse.llm.tasks import share
 from gaugehouse.sources.workspace import materialize
 
-_CELLS_PER_PARTITION = 4
+_CELLS_PER_PARTITION = 2
 # A monotonically increasing id holds its row's place in the partition in so many low bits.
 _PLACE_BITS = 33
 
@@ -55,7 +55,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     matrix = CommunicationMatrix(np.array(supplies), cells.ravel(), seed)
     plan = share(rows.sparkSession, (matrix, first_slots))
 
-    @F.arrow_udf("shard int, first_slot long")
+    @F.arrow_udf("cell int, first_slot long")
     def destination(serials: Iterator[pa.Array]) -> Iterator[pa.Array]:
         matrix, first_slots = plan()
         sent = lru_cache(1)(lambda sender: np.cumsum(matrix.row(sender)))
@@ -65,15 +65,17 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
             for sender in np.unique(senders):
                 own = senders == sender
                 cell[own] = np.searchsorted(sent(sender), places[own], "right")
-            columns = [cell // cells_per_shard, first_slots[cell]]
-            yield pa.StructArray.from_arrays(columns, ["shard", "first_slot"])
+            yield pa.StructArray.from_arrays([cell, first_slots[cell]], ["cell", "first_slot"])
 
     addressed = permuted.withColumn("to", destination("serial")).select("row", "serial", "to.*")
-    arrival = Window.partitionBy("shard", "first_slot").orderBy(
+    arrival = Window.partitionBy("cell").orderBy(
         F.xxhash64(F.lit(seed), F.lit("receive"), "serial"), "serial"
     )
-    slot = F.col("first_slot") + F.row_number().over(arrival) - 1
-    return addressed.withColumn("slot", slot).select("row.*", "shard", "slot")
+    return addressed.repartitionById(cells.size, "cell").select(
+        "row.*",
+        (F.col("cell") / cells_per_shard).cast("int").alias("shard"),
+        (F.col("first_slot") + F.row_number().over(arrival) - 1).alias("slot"),
+    )
 
 
 def write_shards(rows: DataFrame, target: str, shards: int, seed: int = 0) -> DataFrame:
