@@ -172,3 +172,20 @@ def sampled_segmentations(
     model_path = tokenizer_file(PIECE_MODEL, tokenizers)
     drawn = sample_pieces(read_table(spark, source), model_path, alpha, seed)
     return drawn.select("doc_id", F.array_size("ids").alias("n_pieces"), "lossless", "ids")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_scores,
+        near_duplicate_groups,
+        personal_data_report,
+        language_model_scores,
+        document_fingerprints,
+        embedding_neighbours,
+        shuffled_shards,
+        packed_pieces,
+        compressed_token_files,
+        sampled_segmentations,
+    )
+}
