@@ -17,6 +17,7 @@ from gaugehouse.llm.arrays import bounds_of, ranges, row_sums
 END = 0
 _MAX_LANES = 512
 _LEAST_UPDATES = 120
+_SAFE_EXPONENT = 70
 
 
 @dataclass(frozen=True)
@@ -38,13 +39,13 @@ class Network:
         size = sum(map(prod, self._shapes().values()))
         flat = np.random.default_rng(seed).normal(0, self.hidden**-0.5, size).astype(np.float32)
         weights = self._views(flat)
-        weights.gate_bias[:] = 0
+        weights.from_input[:, -1] = 0
         # Update gates that start out differently shut give memories of different lengths.
-        weights.gate_bias[: self.hidden, 0] = np.linspace(-1, 3, self.hidden)
+        weights.from_input[: self.hidden, -1] = np.linspace(-1, 3, self.hidden)
         weights.to_class *= 0.1
         weights.to_word *= 0.1
-        weights.class_bias[:, 0] = np.log1p(np.bincount(self.class_of, symbol_counts))
-        weights.word_bias[:, 0] = np.log1p(symbol_counts[: self.head_bounds[-1]])
+        weights.to_class[:, -1] = np.log1p(np.bincount(self.class_of, symbol_counts))
+        weights.to_word[:, -1] = np.log1p(symbol_counts[: self.head_bounds[-1]])
         return flat
 
     def train(self, start: np.ndarray, stream: np.ndarray, rate: float) -> np.ndarray:
@@ -99,102 +100,115 @@ class Network:
         return -float(scores.mean()), gradient / targets.size, trace.states[-1]
 
     def _forward(self, weights, inputs: np.ndarray, state: np.ndarray) -> SimpleNamespace:
-        """Run the recurrence. Arrays are steps by units by lanes."""
-        units = self.hidden
-        embedded = weights.embedding.take(inputs, axis=0)
-        gates = weights.from_input @ embedded.transpose(0, 2, 1)
-        gates += weights.gate_bias
-        carries = (inputs != END).astype(state.dtype)
-        recurrent = np.empty_like(gates)
-        earlier, states = np.empty((2, len(inputs), *state.shape), state.dtype)
-        for step, gate in enumerate(gates):
-            before = np.multiply(state, carries[step], out=earlier[step])
-            np.matmul(weights.from_state, before, out=recurrent[step])
-            update, reset, proposal = gate.reshape(3, units, -1)
-            gate[: 2 * units] += recurrent[step, : 2 * units]
-            _sigmoid_in_place(gate[: 2 * units])
-            proposal += reset * recurrent[step, 2 * units :]
+        """Run the recurrence. Arrays are steps by units by lanes.
+
+        A step reads one block, made of the embedded input, a constant 1 and the state.
+        """
+        units, (steps, lanes) = self.hidden, inputs.shape
+        joint = self._joint_matrix(weights)
+        # The logistic function is taken as (1 + tanh(x / 2)) / 2.
+        joint[: 2 * units] *= 0.5
+        blocks = np.empty((steps, 2 * units + 1, lanes), state.dtype)
+        blocks[:, :units] = weights.embedding.take(inputs, axis=0).transpose(0, 2, 1)
+        blocks[:, units] = 1
+        gates = np.empty((steps, 4 * units, lanes), state.dtype)
+        states = np.empty((steps, units, lanes), state.dtype)
+        carries = (inputs != END).astype(state.dtype, order="C")
+        for block, gate, carry, after in zip(blocks, gates, carries, states):
+            before = np.multiply(state, carry, out=block[-units:])
+            np.matmul(joint, block, out=gate)
+            update, reset, proposal, recalled = gate.reshape(4, units, -1)
+            logistic = np.tanh(gate[: 2 * units], out=gate[: 2 * units])
+            logistic += 1
+            logistic *= 0.5
+            proposal += np.multiply(reset, recalled, out=after)
             np.tanh(proposal, out=proposal)
-            state = np.add(proposal, update * (before - proposal), out=states[step])
+            state = np.subtract(before, proposal, out=after)
+            state *= update
+            state += proposal
         return SimpleNamespace(
-            inputs=inputs,
-            embedded=embedded,
-            carries=carries,
-            earlier=earlier,
-            recurrent=recurrent,
-            gates=gates,
-            states=states,
+            inputs=inputs, carries=carries, blocks=blocks, gates=gates, states=states
         )
 
     def _backward(self, weights, trace, state_slopes: np.ndarray, slopes) -> None:
         """Propagate the loss's slopes at each step's state back to the window's start."""
-        units = self.hidden
-        steps, lanes = trace.inputs.shape
-        input_slopes = np.empty((units, steps, lanes), state_slopes.dtype)
-        gate_slopes = np.empty_like(trace.gates[0])
-        at_update, at_reset, at_proposal = gate_slopes.reshape(3, units, -1)
+        units, (steps, lanes) = self.hidden, trace.inputs.shape
+        joint = self._joint_matrix(weights)
+        joint_slopes, gate_slopes = np.zeros_like(joint), np.empty_like(trace.gates[0])
+        at_update, at_reset, at_proposal, at_recalled = gate_slopes.reshape(4, units, -1)
+        input_slopes = np.empty((units, steps, lanes))
         from_later = 0
         for step in reversed(range(steps)):
-            update, reset, proposal = trace.gates[step].reshape(3, units, -1)
+            block = trace.blocks[step]
+            update, reset, proposal, recalled = trace.gates[step].reshape(4, units, -1)
             at_state = state_slopes[step] + from_later
             kept = at_state * update
-            np.multiply(kept * (1 - update), trace.earlier[step] - proposal, out=at_update)
-            np.multiply(at_state - kept, 1 - proposal * proposal, out=at_proposal)
-            passed = at_proposal * reset
-            np.multiply(passed * (1 - reset), trace.recurrent[step, 2 * units :], out=at_reset)
-            slopes.from_input += gate_slopes @ trace.embedded[step]
-            slopes.gate_bias += gate_slopes.sum(axis=1, keepdims=True)
-            input_slopes[:, step] = weights.from_input.T @ gate_slopes
-            at_proposal[:] = passed
-            slopes.from_state += gate_slopes @ trace.earlier[step].T
-            from_later = (kept + weights.from_state.T @ gate_slopes) * trace.carries[step]
+            renewed = at_state - kept
+            np.multiply(renewed, trace.states[step] - proposal, out=at_update)
+            np.multiply(renewed, 1 - proposal * proposal, out=at_proposal)
+            np.multiply(at_proposal, reset, out=at_recalled)
+            np.multiply(at_recalled * recalled, 1 - reset, out=at_reset)
+            joint_slopes += gate_slopes @ block.T
+            at_block = joint.T @ gate_slopes
+            input_slopes[:, step] = at_block[:units]
+            from_later = (kept + at_block[-units:]) * trace.carries[step]
+        slopes.from_input[:] = joint_slopes[: 3 * units, :-units]
+        slopes.from_state[:] = np.delete(joint_slopes[:, -units:], np.s_[2 * units : -units], 0)
         symbols = trace.inputs.ravel().astype(np.intp)
         for unit, slope in enumerate(input_slopes):
             slopes.embedding[:, unit] = np.bincount(symbols, slope.ravel(), len(self.class_of))
 
+    def _joint_matrix(self, weights) -> np.ndarray:
+        """Map a block to both gates, the proposal's input part and what it recalls of the state."""
+        units = self.hidden
+        joint = np.zeros((4 * units, 2 * units + 1), weights.from_input.dtype)
+        joint[: 3 * units, :-units] = weights.from_input
+        joint[: 2 * units, -units:] = weights.from_state[:-units]
+        joint[-units:, -units:] = weights.from_state[-units:]
+        return joint
+
     def _predict(self, weights, states: np.ndarray, targets: np.ndarray, slopes=None):
         """Return the targets' log probabilities and, given ``slopes`` to fill, the states'."""
-        features = states.transpose(1, 0, 2).reshape(self.hidden, -1)
+        features = np.ones((self.hidden + 1, targets.size), states.dtype)
+        features[:-1].reshape(-1, *targets.shape)[:] = states.transpose(1, 0, 2)
         symbols = targets.ravel().astype(np.intp)
         classes = self.class_of.take(symbols)
         learn = slopes is not None
-        scores, layer = _softmax(weights.to_class, weights.class_bias, features, classes, learn)
+        scores, layer = _softmax(weights.to_class, features, classes, learn)
         if learn:
-            slopes.to_class[:], slopes.class_bias[:], feature_slopes = layer
+            slopes.to_class[:], feature_slopes = layer
 
         heads = len(self.head_bounds) - 1
         groups = bounds_of(np.bincount(classes, minlength=heads)[:heads])
         in_head = np.argsort(classes, kind="stable")[: groups[-1]]
         grouped, members = features.take(in_head, axis=1), symbols.take(in_head)
+        # The last column stays zero, and stands for all targets outside the head.
+        extra = np.zeros((self.hidden, len(in_head) + 1), states.dtype)
         for head in np.flatnonzero((np.diff(groups) > 0) & (np.diff(self.head_bounds) > 1)):
             words, own = slice(*self.head_bounds[head : head + 2]), slice(*groups[head : head + 2])
             within, layer = _softmax(
-                weights.to_word[words],
-                weights.word_bias[words],
-                grouped[:, own],
-                members[own] - words.start,
-                learn,
+                weights.to_word[words], grouped[:, own], members[own] - words.start, learn
             )
             scores[in_head[own]] += within
             if learn:
-                slopes.to_word[words], slopes.word_bias[words], extra = layer
-                feature_slopes[:, in_head[own]] += extra
+                slopes.to_word[words], extra[:, own] = layer
         if not learn:
             return scores.reshape(targets.shape), None
+        place = np.full(targets.size, len(in_head))
+        place[in_head] = np.arange(len(in_head))
+        feature_slopes += extra.take(place, axis=1)
         by_step = feature_slopes.reshape(self.hidden, *targets.shape).transpose(1, 0, 2)
         return scores.reshape(targets.shape), by_step
 
     def _shapes(self) -> dict[str, tuple[int, int]]:
+        """Return each matrix's shape. A column beyond the hidden units holds biases."""
         units, classes, words = self.hidden, int(self.class_of.max()) + 1, self.head_bounds[-1]
         return {
             "embedding": (len(self.class_of), units),
-            "from_input": (3 * units, units),
+            "from_input": (3 * units, units + 1),
             "from_state": (3 * units, units),
-            "gate_bias": (3 * units, 1),
-            "to_class": (classes, units),
-            "class_bias": (classes, 1),
-            "to_word": (words, units),
-            "word_bias": (words, 1),
+            "to_class": (classes, units + 1),
+            "to_word": (words, units + 1),
         }
 
     def _views(self, flat: np.ndarray) -> SimpleNamespace:
@@ -208,28 +222,22 @@ def _windows(steps: int, length: int) -> list[slice]:
     return [slice(first, first + length) for first in range(0, steps, length)]
 
 
-def _softmax(matrix, bias, features: np.ndarray, targets: np.ndarray, learn: bool):
-    """Return the targets' log probabilities, and the slopes of matrix, bias and features."""
+def _softmax(matrix: np.ndarray, features: np.ndarray, targets: np.ndarray, learn: bool):
+    """Return the targets' log probabilities, and the slopes of the matrix and of the states."""
     logits = matrix @ features
-    logits += bias
-    logits -= logits.max(axis=0)
+    # Features lie between -1 and 1, so only large weights can take an exponential out of range.
+    if np.abs(matrix).sum(axis=1).max() > _SAFE_EXPONENT:
+        logits -= logits.max(axis=0)
     picked = targets.astype(np.intp) * len(targets) + np.arange(len(targets))
     scores = logits.take(picked)
     odds = np.exp(logits, out=logits)
-    totals = odds.sum(axis=0)
+    totals = np.ones(len(odds), odds.dtype) @ odds
     scores -= np.log(totals)
     if not learn:
         return scores, None
     odds *= 1 / totals
     odds.ravel()[picked] -= 1
-    return scores, (odds @ features.T, odds.sum(axis=1, keepdims=True), matrix.T @ odds)
-
-
-def _sigmoid_in_place(values: np.ndarray) -> None:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values *= 0.5
-    values += 0.5
+    return scores, (odds @ features.T, matrix[:, :-1].T @ odds)
 
 
 def _assign_lanes(lengths: np.ndarray, lanes: int) -> tuple[np.ndarray, np.ndarray]:

@@ -17,15 +17,14 @@ from math import log, log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import pack, positions_in, row_sums, run_bounds, small_batches, unpack
 from gaugehouse.llm.gru import END, Network
 from gaugehouse.llm.tasks import Batches, share, sparse_batch, sum_entries, sum_over_batches
-from gaugehouse.llm.words import split_words
-from gaugehouse.operators.frames import spread
-from gaugehouse.operators.joins import never_broadcast
+from gaugehouse.llm.words import list_words, split_words
 from gaugehouse.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -48,15 +47,22 @@ class Lexicon:
     counts: np.ndarray
     head_words: int
 
-    def look_up(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return each word's symbol, and its count or else 0 if it is not listed."""
-        rank = positions_in(self.words, distinct)
-        data, bounds = unpack(distinct)
-        last, before_last = (data.take(bounds[1:] - back).astype(np.int64) for back in (1, 2))
+    def head(self) -> "Lexicon":
+        """Keep just the words that have symbols."""
+        rows = np.arange(self.head_words)
+        return Lexicon(self.words.take(rows), self.counts[rows], self.head_words)
+
+    def symbols_of(self, words: pa.Array) -> np.ndarray:
+        """Return each word's symbol: its own, or else that of its ending."""
+        rank = pc.index_in(words, self.words[: self.head_words]).fill_null(-1).to_numpy()
+        data, bounds = unpack(words)
+        last, before_last = (data.take(bounds[1:] - back).astype(np.int32) for back in (1, 2))
         ending = (before_last * (np.diff(bounds) > 1) * 257 + last) % _ENDINGS
-        in_head = (rank >= 0) & (rank < self.head_words)
-        symbols = END + 1 + np.where(in_head, rank, self.head_words + ending)
-        return symbols.astype(np.uint16), np.append(self.counts, 0)[rank]
+        return (END + 1 + np.where(rank >= 0, rank, self.head_words + ending)).astype(np.uint16)
+
+    def counts_of(self, distinct: pa.Array) -> np.ndarray:
+        """Return each word's count, or 0 if it is not listed."""
+        return np.append(self.counts, 0)[positions_in(self.words, distinct)]
 
 
 @dataclass(frozen=True)
@@ -88,8 +94,7 @@ class LanguageModel:
 
         rare = scored.select("row", F.explode("rare_words").alias("word"))
         rare = (
-            never_broadcast(rare)
-            .join(self.word_counts, "word")
+            rare.join(self.word_counts.hint("shuffle_hash"), "word")
             .groupBy("row")
             .agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
         )
@@ -128,7 +133,8 @@ def fit_language_model(
     if not 0 <= head_words <= min(lexicon_words, 1 << 15):
         raise ValueError("head_words must not exceed lexicon_words or 32768")
     docs = _texts(docs)
-    counted = docs.mapInArrow(_count_words, "word string, count long")
+    # Tasks have summed their own words already, so the counts go straight into the shuffle.
+    counted = docs.mapInArrow(_count_words, "word string, count long").repartition("word")
     word_counts = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "words")
     lexicon = _lexicon(word_counts, lexicon_words, head_words)
     tokens, words = _symbol_totals(word_counts, lexicon)
@@ -143,6 +149,7 @@ def fit_language_model(
     for first, stop in pairwise(sorted({0, *stops})):
         logger.info("training replicas %d to %d of %d", first + 1, stop, replicas)
         active = streams.where(F.col("replica").between(first, stop - 1))
+        active = active.repartitionById(stop - first, "replica")
         parameters = _train_round(active, network, parameters, rate)
     return LanguageModel(word_counts, lexicon, network, parameters, tokens, words)
 
@@ -171,23 +178,17 @@ def _lexicon(word_counts: DataFrame, size: int, head_words: int) -> Lexicon:
 def _symbol_totals(word_counts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     """Return how many tokens and how many distinct words each symbol stands for."""
     symbols = 1 + lexicon.head_words + _ENDINGS
-    head = _head_of(lexicon)
+    head = lexicon.head()
 
     def count(batches: Batches):
         for batch in batches:
-            symbol, _ = head.look_up(batch["word"])
+            symbol = head.symbols_of(batch["word"])
             tokens = np.bincount(symbol, batch["count"].to_numpy(), symbols).astype(np.int64)
             yield np.concatenate([tokens, np.bincount(symbol, minlength=symbols)])
 
     return sum_over_batches(word_counts, count, 2 * symbols).reshape(2, symbols)
 
 
-def _head_of(lexicon: Lexicon) -> Lexicon:
-    """Keep just what decides the symbols."""
-    rows = np.arange(lexicon.head_words)
-    return Lexicon(lexicon.words.take(rows), lexicon.counts[rows], lexicon.head_words)
-
-
 def _classes(head_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bin the head by equal sums of root frequency, and deal the endings over the tail classes."""
     mass = np.sqrt(head_counts + 1)
@@ -203,17 +204,17 @@ def _with_ends(symbols: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _training_streams(docs: DataFrame, lexicon: Lexicon, replicas: int, seed: int) -> DataFrame:
-    head = _head_of(lexicon)
+    head = lexicon.head()
 
     def encode(batches: Batches) -> Batches:
         for batch in small_batches(batches, "text"):
-            words = split_words(batch["text"])
-            symbols = _with_ends(head.look_up(words.distinct)[0].take(words.codes), words.bounds)
+            words, bounds = list_words(batch["text"])
+            symbols = _with_ends(head.symbols_of(words), bounds)
             yield pa.record_batch({"turn": batch["turn"], "symbols": symbols})
 
     rows = docs.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("turn"), "text")
     streams = rows.mapInArrow(encode, "turn long, symbols binary")
-    streams = streams.withColumn("replica", F.pmod("turn", F.lit(replicas)))
+    streams = streams.withColumn("replica", F.pmod("turn", F.lit(replicas)).cast("int"))
     return materialize(streams, "symbols", compression="zstd")
 
 
@@ -225,8 +226,8 @@ def _train_round(docs: DataFrame, network: Network, start: np.ndarray, rate: flo
         change = np.append(network.train(start, stream, rate) - start, 1)
         return pa.table(sparse_batch(np.rint(change * _STEP_UNITS)))
 
-    replicas = spread(docs, "replica").groupBy("replica")
-    total = sum_entries(replicas.applyInArrow(train, "index long, value long"), len(start) + 1)
+    changes = docs.groupBy("replica").applyInArrow(train, "index long, value long")
+    total = sum_entries(changes, len(start) + 1)
     return (start + total[:-1] / max(total[-1], 1)).astype(np.float32)
 
 
@@ -255,7 +256,7 @@ class _Scorer:
 
     def _read(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         codes, bounds, distinct = split_words(batch["text"])
-        symbols, counts = self.lexicon.look_up(distinct)
+        symbols, counts = self.lexicon.symbols_of(distinct), self.lexicon.counts_of(distinct)
         logs = np.log10(counts + 1)
         in_tail = symbols > self.lexicon.head_words
         shares = np.where(in_tail, logs - self.class_logs[self.network.class_of[symbols]], 0)

@@ -18,6 +18,13 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array, lower: bool = True) -> Words:
+    """Split texts as :func:`list_words` does, and number the distinct words."""
+    words, bounds = list_words(texts, lower)
+    encoded = words.dictionary_encode()
+    return Words(encoded.indices.to_numpy(), bounds, encoded.dictionary)
+
+
+def list_words(texts: pa.Array, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
     """Split at ASCII white space, after lower-casing A to Z. A null text has no words."""
     texts = texts.fill_null("")
     fields = pc.ascii_split_whitespace(pc.ascii_lower(texts) if lower else texts)
@@ -25,8 +32,7 @@ def split_words(texts: pa.Array, lower: bool = True) -> Words:
     filled = pc.binary_length(words).to_numpy() > 0
     if not filled.all():
         words, bounds = words.filter(filled), bounds_of(filled)[bounds]
-    encoded = words.dictionary_encode()
-    return Words(encoded.indices.to_numpy(), bounds, encoded.dictionary)
+    return words, bounds
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
