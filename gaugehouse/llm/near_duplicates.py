@@ -7,7 +7,8 @@ of bounded size, and only links that span a group's components leave a task.
 
 1. The sorted orders are cut into regions. Where few documents share a prefix the region is
    shallow, and where many do it is cut deeper, between the neighbours whose common prefix is
-   shortest. This connects nearly all copies, however many, with linear work.
+   shortest. Each part of a crowded prefix is also shown its hub, the document most typical of it.
+   This connects nearly all copies, however many, with linear work.
 2. A cut may separate two linked documents. So wherever documents of several components still
    share a prefix, those outside the largest component are compared with all the rest, in tiles.
    Documents with too many shingles of their own to have any link are ruled out beforehand.
@@ -175,18 +176,21 @@ def _candidates(distinct: DataFrame, forest: Forest) -> DataFrame:
     tree = F.explode(F.sequence(F.lit(0), F.lit(forest.trees - 1)))
     root = F.xxhash64("tree", forest.path(F.col("tree"), forest.min_depth))
     roots = distinct.withColumn("tree", tree).select("doc_id", "tree", root.alias("root"))
-    shared = roots.groupBy("root").count().where("count > 1").select("root")
+    shared = roots.groupBy("root").agg(F.count("*").alias("size")).where("size > 1")
     in_company = (
-        roots.join(broadcast_if_small(materialize(shared, "roots")), "root", "left_semi")
+        roots.join(broadcast_if_small(materialize(shared, "roots")), "root")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_set(F.struct("tree", "root"))).alias("roots"))
+        .agg(
+            F.sort_array(F.collect_set(F.struct("size", "tree", "root")), False).alias("roots"),
+            F.sum("size").alias("company"),
+        )
         .where(F.size("roots") >= forest.min_trees)
     )
     return in_company.join(distinct.drop("digest"), "doc_id")
 
 
 def _regions(candidates: DataFrame, forest: Forest) -> DataFrame:
-    """Group each document with its neighbours in the first trees where it has any."""
+    """Group each document with its neighbours in the trees where it has the most."""
     min_depth, max_depth, region_size = forest.min_depth, forest.max_depth, forest.region_size
 
     def cut(batches: Batches) -> Batches:
@@ -200,21 +204,30 @@ def _regions(candidates: DataFrame, forest: Forest) -> DataFrame:
             names = row_sums(mix(ids), bounds).astype(np.int64)
             members = pa.record_batch({"group": names[region], "doc_id": ids})
             yield members.filter(np.diff(bounds)[region] > 1)
+            yield members.set_column(1, "doc_id", batch["hub"]).drop_null()
 
+    hubs = (
+        candidates.select("doc_id", "company", F.inline("roots"))
+        .where(F.col("size") > region_size)
+        .groupBy("root")
+        .agg(F.max(F.struct("company", "doc_id"))["doc_id"].alias("hub"))
+    )
     order = "tree", "path", F.xxhash64("tree", "doc_id")
     return (
-        candidates.withColumn("tree", F.explode(F.slice("roots.tree", 1, _REGIONS_PER_DOCUMENT)))
-        .select("tree", forest.path(F.col("tree"), max_depth).alias("path"), "doc_id")
+        candidates.select("*", F.inline(F.slice("roots", 1, _REGIONS_PER_DOCUMENT)))
+        .withColumn("path", forest.path(F.col("tree"), max_depth))
+        .join(broadcast_if_small(materialize(hubs, "hubs")), "root", "left")
+        .select("tree", "path", "doc_id", "hub")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(cut, "group long, doc_id long")
-        .groupBy("doc_id")
-        .agg(F.col("doc_id").alias("component"), F.collect_set("group").alias("groups"))
+        .distinct()
+        .withColumn("component", F.col("doc_id"))
     )
 
 
 def _confirm(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send each document to its ``groups``, and link the components that turn out to touch."""
+    """Compare the texts of each ``group``, and link the components that turn out to touch."""
 
     def link(group: pa.Table) -> pa.Table:
         group = group.sort_by("component")
@@ -223,8 +236,7 @@ def _confirm(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
         return pa.table({"high": high[high != low], "low": low[high != low]})
 
     members = broadcast_if_small(materialize(members, "group-members"))
-    rows = texts.join(members, "doc_id")
-    rows = rows.select(F.explode("groups").alias("group"), "component", "text")
+    rows = texts.join(members, "doc_id").select("group", "component", "text")
     return spread(rows, "group").groupBy("group").applyInArrow(link, "high long, low long")
 
 
@@ -237,7 +249,7 @@ def _relabel(rows: DataFrame, stars: DataFrame) -> DataFrame:
 def _unsettled(
     candidates: DataFrame, texts: DataFrame, similarity: Similarity, forest: Forest
 ) -> DataFrame:
-    """Find the documents that may yet link with another component, and their ``crowds``.
+    """Find the documents that may yet link with another component, under each ``crowd``.
 
     A crowd is named after the lowest component under a root. The roots of one group of near
     copies mostly agree on that, so its documents meet once and not once in every tree.
@@ -258,9 +270,27 @@ def _unsettled(
     unsettled = materialize(unsettled, "unsettled")
     texts = texts.join(broadcast_if_small(unsettled), "doc_id", "left_semi")
     own = _own_shingles(texts, similarity)
-    shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
-    possible = 100 * shared >= similarity.percent * F.col("n_shingles")
-    return materialize(unsettled.join(own, "doc_id", "left").where(possible), "linkable")
+    members = unsettled.join(own, "doc_id", "left").fillna(0, "own")
+    members = members.withColumn("crowd", F.explode("crowds")).drop("crowds", "trees")
+    return _linkable(materialize(members, "crowd-members"), similarity)
+
+
+def _linkable(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rule out the members of each crowd that have too many shingles of their own for any link.
+
+    A document shares at most what is not its own, while a union holds its own shingles and all
+    of the partner's. So the smaller document of a link could also link with one of its own size,
+    and every document needs such a partner that is small enough.
+    """
+    size, own = F.col("n_shingles"), F.col("own")
+
+    def could_link_with(partner_size: Column) -> Column:
+        union = own + F.greatest(partner_size, size - own)
+        return 100 * (size - own) >= similarity.percent * union
+
+    partners = members.where(could_link_with(size)).groupBy("crowd").agg(F.min(size).alias("least"))
+    partners = broadcast_if_small(materialize(partners, "partners"))
+    return members.join(partners, "crowd").where(could_link_with(F.col("least")))
 
 
 def _own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -284,10 +314,9 @@ def _own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _tiles(unsettled: DataFrame, forest: Forest) -> DataFrame:
+def _tiles(members: DataFrame, forest: Forest) -> DataFrame:
     """Tile each crowd, with its outsiders along one side and all its members along the other."""
-    weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
-    members = unsettled.select("doc_id", "component", weight, F.explode("crowds").alias("crowd"))
+    members = members.withColumn("weight", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
     crowds = (
         members.groupBy("crowd", "component")
         .agg(F.sum("weight").alias("weight"))
@@ -309,6 +338,6 @@ def _tiles(unsettled: DataFrame, forest: Forest) -> DataFrame:
     down = F.transform(every("rows"), lambda row: F.xxhash64("crowd", row, own("columns")))
     across = F.transform(every("columns"), lambda column: F.xxhash64("crowd", own("rows"), column))
     outside = F.col("component") != F.col("largest")
-    groups = F.when(outside, F.array_union(down, across)).otherwise(down).alias("groups")
+    group = F.explode(F.when(outside, F.array_union(down, across)).otherwise(down)).alias("group")
     crowds = broadcast_if_small(materialize(crowds, "crowds"))
-    return never_broadcast(members).join(crowds, "crowd").select("doc_id", "component", groups)
+    return members.join(crowds, "crowd").select("doc_id", "component", group)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from gaugehouse.llm import near_duplicates
 from gaugehouse.llm.near_duplicates import (
     Forest,
     drop_near_duplicates,
@@ -79,6 +80,22 @@ def test_crowds_lose_no_link_when_regions_and_tiles_are_tiny(spark, no_broadcast
     assert Counter(map(tuple, found.collect())) == brute_force(rows, 2)
 
 
+def test_crowds_around_an_original_or_a_template_need_no_tiles(spark, monkeypatch):
+    draw, original, passage = random.Random(1), numbered("w", 0, 100), numbered("p", 0, 85)
+    texts = [edited(original, draw.randint(4, 8), draw) for _ in range(300)] + [original]
+    texts += [f"{passage} {numbered(f'own{at}-', 0, 15)}" for at in range(200)]
+    rows, compared, confirm = list(enumerate(texts)), [], near_duplicates._confirm
+
+    def counting(members, *others):
+        compared.append(members.count())
+        return confirm(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    found = find_near_duplicates(documents(spark, rows), Similarity(width=2), Forest(region_size=8))
+    assert Counter(map(tuple, found.collect())) == brute_force(rows, 2)
+    assert compared[0] < 3 * len(rows) and compared[1] == 0
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     docs = documents(spark, [*awkward_rows(), *[(-999, "a repeated row")] * 3])
     kept = {row[0] for row in brute_force(docs.collect(), 5) if row[3]}
