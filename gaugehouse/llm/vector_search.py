@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import bounds_of, mix, owners, ranges, run_bounds
+from gaugehouse.llm.block_search import FOUND, Block, as_matrix
 from gaugehouse.llm.kmeans_tree import KMeansTree
 from gaugehouse.llm.tasks import Batches, share
 from gaugehouse.operators.frames import spread
@@ -24,9 +25,8 @@ from gaugehouse.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-_FOUND = "query_id long, found array<struct<vec_id:long,score:double,leaf:int>>"
 _QUERIES_PER_TASK = 1 << 15
-_QUERIES_PER_PRODUCT = 256
+_QUERIES_PER_BATCH = 256
 _LEAST_POINTS_PER_LEAF = 8
 _WIDENING = 1.1
 
@@ -87,18 +87,19 @@ class VectorIndex:
 
         def route(batches: Batches) -> Batches:
             for batch in batches:
-                for first in range(0, len(batch), _QUERIES_PER_PRODUCT):
-                    yield _probes(layout(), batch.slice(first, _QUERIES_PER_PRODUCT), visits, k + 1)
+                for first in range(0, len(batch), _QUERIES_PER_BATCH):
+                    yield _probes(layout(), batch.slice(first, _QUERIES_PER_BATCH), visits, k + 1)
 
         @F.arrow_udf("long")
         def block_of(leaves: pa.Array, ids: pa.Array) -> pa.Array:
             return pa.array(layout().blocks_of(leaves.to_numpy(), ids.to_numpy()))
 
         def search_block(probes: pa.Table, rows: pa.Table) -> pa.Table:
-            return _nearest_rows(probes, rows, width, k)
+            return Block(rows, width, k).nearest(probes)
 
-        schema = "vec_id long, embedding array<double>, block long, leaves array<int>"
-        probes = _usable(queries).mapInArrow(route, schema)
+        queries = _usable(queries)
+        schema = f"{queries.schema.toDDL()}, block long, leaves array<int>"
+        probes = queries.mapInArrow(route, schema)
         probes = materialize(probes, "probes")
         # A block that very many queries visit is copied, and they are dealt over the copies.
         copies = probes.groupBy("block").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("n"))
@@ -110,7 +111,7 @@ class VectorIndex:
             spread(side.drop("n"), "block", "copy").groupBy("block", "copy")
             for side in (probes, rows)
         )
-        found = left.cogroup(right).applyInArrow(search_block, _FOUND)
+        found = left.cogroup(right).applyInArrow(search_block, FOUND)
         return _ranked(found, k).drop("leaf")
 
     def calibrate(
@@ -129,13 +130,13 @@ class VectorIndex:
 
         def brute_force(batches: Batches) -> Batches:
             for batch in batches:
-                yield from _nearest_rows(shared(), pa.table(batch), width, k).to_batches()
+                yield from Block(pa.table(batch), width, k).nearest(shared()).to_batches()
 
-        truth = _ranked(self.rows.mapInArrow(brute_force, _FOUND), k)
+        truth = _ranked(self.rows.mapInArrow(brute_force, FOUND), k)
         true_leaves = dict(truth.groupBy("query_id").agg(F.collect_list("leaf")).collect())
         needed = [
             _visits_needed(tree.best_bins(vector), true_leaves[query_id])
-            for query_id, vector in zip(sample["vec_id"].to_pylist(), _matrix(sample, width))
+            for query_id, vector in zip(sample["vec_id"].to_pylist(), as_matrix(sample, width))
             if query_id in true_leaves
         ]
         visits = 1
@@ -152,13 +153,15 @@ def build_index(
     leaf_rows: int = 48,
     branching: int = 32,
     sample_size: int = 1 << 16,
-    block_rows: int = 2048,
+    block_bytes: int = 32 << 20,
     seed: int = 0,
 ) -> VectorIndex:
     """Index every usable row of ``vectors`` (``vec_id``, ``embedding``).
 
     The tree is fitted to at most ``sample_size`` rows, chosen by a hash of their id. It aims at
-    leaves of ``leaf_rows`` rows, as far as the sample can support so many.
+    leaves of ``leaf_rows`` rows, as far as the sample can support so many. A query costs a list
+    of candidates for every block that it travels to, so blocks are as large as ``block_bytes``
+    allows while there is one for every core. Their size changes no result.
 
     A row is unusable if it has no id or its vector is null, zero or holds a null or non-finite
     component. Rows with one id count once, by the least vector. Shorter vectors are padded with
@@ -168,7 +171,7 @@ def build_index(
     count, width = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
     draw = F.xxhash64(F.lit(seed), "vec_id") / 2.0**64 + 0.5
     sample = usable.where(draw < 1.1 * sample_size / max(count, 1)).orderBy(draw)
-    points = _matrix(sample.limit(sample_size).toArrow(), width or 1)
+    points = as_matrix(sample.limit(sample_size).toArrow(), width or 1)
     points = points if len(points) else np.ones((1, width or 1))
     leaf_points = max(leaf_rows * len(points) / max(count, 1), _LEAST_POINTS_PER_LEAF)
     tree = KMeansTree(points, leaf_points, branching, seed)
@@ -176,37 +179,30 @@ def build_index(
 
     def file_under_leaves(batches: Batches) -> Batches:
         for batch in batches:
-            leaves = shared().leaves_of(_matrix(pa.table(batch), width))
+            leaves = shared().leaves_of(as_matrix(pa.table(batch), width))
             yield batch.append_column("leaf", pa.array(leaves))
 
-    rows = usable.mapInArrow(file_under_leaves, "vec_id long, embedding array<double>, leaf int")
+    rows = usable.mapInArrow(file_under_leaves, f"{usable.schema.toDDL()}, leaf int")
     rows = materialize(rows, "index")
     sizes = np.zeros(len(tree.centres), np.int64)
     for leaf, size in rows.groupBy("leaf").count().collect():
         sizes[leaf] = size
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    block_rows = max(1, min(block_bytes // points[0].nbytes, -(-count // cores)))
     return VectorIndex(rows, _Layout(tree, bounds_of(sizes), block_rows))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    rows = vectors.select(F.col("vec_id").cast("long"), "embedding")
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
     by_id = spread(rows.where(usable), "vec_id").groupBy("vec_id")
     return by_id.agg(F.min("embedding").alias("embedding"))
 
 
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
-    """Return the embeddings as a matrix, padded with zeros or cut to the index's width."""
-    vectors = rows["embedding"].combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), max(width, lengths.max(initial=0))))
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix[:, :width]
-
-
 def _probes(layout: _Layout, queries: pa.RecordBatch, visits: int, rows: int) -> pa.RecordBatch:
     """Give each query one row for every block that it travels to, with its leaves there."""
-    vectors = _matrix(pa.table(queries), layout.tree.centres.shape[1])
+    vectors = as_matrix(pa.table(queries), layout.tree.centres.shape[1])
     blocks, leaves = zip(*(layout.route(vector, visits, rows) for vector in vectors))
     query = owners(bounds_of([len(own) for own in blocks]))
     blocks, leaves = np.concatenate(blocks), np.concatenate(leaves).astype(np.int32)
@@ -215,61 +211,6 @@ def _probes(layout: _Layout, queries: pa.RecordBatch, visits: int, rows: int) ->
     return probes.append_column("leaves", pa.ListArray.from_arrays(bounds, leaves))
 
 
-def _nearest_rows(queries: pa.Table, rows: pa.Table, width: int, k: int) -> pa.Table:
-    """List each query's ``k`` nearest rows among its ``leaves``, or among all if it names none."""
-    rows = rows.sort_by("leaf")
-    ids, leaves, vectors = rows["vec_id"].to_numpy(), rows["leaf"].to_numpy(), _matrix(rows, width)
-    parts = []
-    for first in range(0, max(len(queries), 1), _QUERIES_PER_PRODUCT):
-        some = queries.slice(first, _QUERIES_PER_PRODUCT)
-        wanted = _matrix(some, width)
-        if "leaves" in some.column_names:
-            scores = _leaf_scores(wanted, some["leaves"].combine_chunks(), vectors, leaves)
-        else:
-            scores = wanted @ vectors.T
-        scores[some["vec_id"].to_numpy()[:, None] == ids] = -np.inf
-        bounds, row, score = _best_exactly(scores, wanted, vectors, ids, k)
-        found = pa.record_batch({"vec_id": ids[row], "score": score, "leaf": leaves[row]})
-        found = pa.ListArray.from_arrays(bounds.astype(np.int32), found.to_struct_array())
-        parts.append(pa.table({"query_id": some["vec_id"], "found": found}))
-    return pa.concat_tables(parts)
-
-
-def _leaf_scores(
-    wanted: np.ndarray, visited: pa.ListArray, vectors: np.ndarray, leaves: np.ndarray
-) -> np.ndarray:
-    """Multiply each leaf's rows with just the queries that visit it."""
-    scores = np.full((len(wanted), len(vectors)), -np.inf)
-    visitor, visited_leaf = visited.value_parent_indices().to_numpy(), visited.flatten().to_numpy()
-    bounds = run_bounds(leaves)
-    for start, stop in zip(bounds[:-1], bounds[1:]):
-        visitors = visitor[visited_leaf == leaves[start]]
-        scores[visitors, start:stop] = wanted[visitors] @ vectors[start:stop].T
-    return scores
-
-
-def _best_exactly(
-    scores: np.ndarray, wanted: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return the best rows of each query as a ragged array, with their exact scores.
-
-    A matrix product may round equal vectors differently. So whatever comes close to the k-th
-    score is summed again in a fixed order, which lets ties go by id.
-    """
-    floor = np.finfo(float).min
-    if len(ids) > k:
-        slack = 1e-12 * np.abs(wanted).sum(axis=1, keepdims=True) * np.abs(vectors).max()
-        floor = np.maximum(np.partition(scores, -k, axis=1)[:, -k, None] - slack, floor)
-    query, row = np.nonzero(scores >= floor)
-    exact = np.zeros(len(query))
-    for left, right in zip(wanted.T, vectors.T):
-        exact += left.take(query) * right.take(row)
-    counts = np.bincount(query, minlength=len(wanted))
-    kept = np.minimum(counts, k)
-    best = np.lexsort((ids[row], -exact, query))[ranges(bounds_of(counts)[:-1], kept)]
-    return bounds_of(kept), row[best], exact[best]
-
-
 def _ranked(found: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.select("query_id", F.inline("found")).select(

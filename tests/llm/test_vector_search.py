@@ -39,7 +39,7 @@ def test_recall_with_uneven_lengths_and_a_third_of_the_rows_equal(spark, no_broa
     vectors = vectors.astype(np.float32).astype(float)
     rows = table(spark, enumerate(vectors.tolist()))
     queries = rows.where("vec_id % 20 = 0")
-    index = build_index(rows, leaf_rows=16, branching=6, sample_size=2000, block_rows=200)
+    index = build_index(rows, leaf_rows=16, branching=6, sample_size=2000, block_bytes=200 * 12 * 8)
     calibration = index.calibrate(queries, 10, sample_size=80)
     assert calibration.recall >= 0.95 and calibration.visits < 40
     found, hits = neighbours(index.search(queries, 10, visits=calibration.visits)), 0
