@@ -234,11 +234,27 @@ def with_spans(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     return docs.withColumn("spans", find_spans(F.col("text"), threshold=threshold))
 
 
-def redact_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Redact each row's ``text``. One without personal data, also a null one, stays as it is."""
-    text = F.col("text")
-    redacted = let(find_spans(text, threshold=threshold), lambda spans: redact(text, spans))
-    return docs.withColumn("text", redacted)
+def redact_documents(
+    docs: DataFrame, threshold: float = THRESHOLD, length_column: str | None = None
+) -> DataFrame:
+    """Redact each row's ``text``, and update its ``length_column`` if the rows have one.
+
+    A row without personal data, also one with a null text, stays as it is.
+    """
+    text, redacted = F.col("text"), F.col("redacted")
+    rewritten = let(
+        find_spans(text, threshold=threshold),
+        lambda spans: F.when(F.size(spans) > 0, redact(text, spans)),
+    )
+    row = F.col("row").withField("text", redacted)
+    if length_column in docs.columns:
+        length = F.length(redacted).cast(docs.schema[length_column].dataType)
+        row = row.withField(length_column, length)
+    return (
+        docs.select(F.struct("*").alias("row"), rewritten.alias("redacted"))
+        .select(F.when(redacted.isNotNull(), row).otherwise(F.col("row")).alias("row"))
+        .select("row.*")
+    )
 
 
 def _propose(text: Column, recognizer: Recognizer) -> Column:

@@ -19,9 +19,9 @@ ODD_TEXTS = [
     "one",
     "Two  Spaces ,  and\n\n\nbreaks \n",
     "it's we'll 'sure' l'été",
-    "ระดับน้ำ 水位 🌧️ É é x   y\u0085 z",
+    "ระดับน้ำ 水位 🌧️ É\u00a0é\u2003x \u00a0 y\u0085 z",
     "a\n\n<|endoftext|> <|endoftext|>b.",
-    "﻿mark \x00 nul ▁low▁ line",
+    "\ufeffmark \x00 nul ▁low▁ line",
     "x" * 5000,
     "7" * 5000,
 ]

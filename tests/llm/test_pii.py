@@ -13,7 +13,7 @@ CARD = "4111 1111 1111 1111"
 FRAGMENTS = [*"@.+-_ ()a10🌧\n", "255.", "256.", "1.2.3.4", "007.", "a@b.c", "+66 2 123 4567", CARD]
 REDACTED = {
     "🌧 a.b@mail.example, 192.0.2.7!": "🌧 [EMAIL], [IP]!",
-    f"{CARD}﻿ and 4111 1111 1111 1112": "[CARD]﻿ and 4111 1111 1111 1112",
+    f"{CARD}\ufeff and 4111 1111 1111 1112": "[CARD]\ufeff and 4111 1111 1111 1112",
     "x@192.0.2.7.example twice": "[EMAIL] twice",
     "+1 (202) 555-0142 4111111111111111": "[PHONE_LAYOUT] [CARD_LAYOUT]",
     "GB82 WEST 1234 5698 7654 32, GB83WEST12345698765432": "[IBAN], GB83WEST12345698765432",

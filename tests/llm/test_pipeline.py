@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 
 import corpus_pipeline
+from gaugehouse.llm import pii
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.llm.test_quality import labelled
 
@@ -32,11 +33,13 @@ def test_junk_copies_and_personal_data_do_not_reach_the_sequences(spark, target,
     assert packed == {doc_id: token_ids(text) for doc_id, text in expected.items()}
 
 
-def test_redaction_recounts_the_characters(spark):
-    docs = spark.createDataFrame([("é a@b.c", 7), (None, None)], "text string, n_chars long")
+def test_redaction_recounts_the_characters_and_searches_once(spark):
+    docs = spark.createDataFrame([("é a@b.c", 7), (None, 3)], "text string, n_chars long")
     redacted = corpus_pipeline.redact(spark, docs, "unused")
     assert redacted.dtypes == docs.dtypes
-    assert redacted.collect() == [("é [EMAIL]", 9), (None, None)]
+    assert redacted.collect() == [("é [EMAIL]", 9), (None, 3)]
+    plan = redacted._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_extract_all") == len(pii.CORE + pii.EXTENDED)
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, target):

@@ -10,7 +10,7 @@ from gaugehouse.llm import tokens
 from gaugehouse.llm.tokens import TokenEncoder, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, prose
 
-FRAGMENTS = [*" \n\t\r.,!'-sa1Z<é水  　\x1c\x85", "  ", "\n\n", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,!'-sa1Z<é水\u00a0\u2028\u3000\x1c\x85", "  ", "\n\n", "'ll", "<|endoftext|>"]
 
 
 def encoded(encoder: TokenEncoder, texts: list) -> list[list[int]]:

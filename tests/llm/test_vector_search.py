@@ -62,3 +62,9 @@ def test_few_rows_are_all_returned_and_unusable_ones_take_no_part(spark):
 
 def test_an_empty_index_finds_nothing(spark):
     assert build_index(table(spark, [])).search(table(spark, [(1, [0.0, 1.0])]), 5).count() == 0
+
+
+def test_no_queries_and_a_query_that_is_the_only_row_find_nothing(spark):
+    alone = table(spark, [(0, [1.0])])
+    index = build_index(alone)
+    assert index.search(alone, 5).count() == index.search(table(spark, []), 5).count() == 0
