@@ -6,7 +6,6 @@ next one reads it, so a lost executor costs only the tasks that it was running.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugehouse.llm import jobs
 from gaugehouse.llm.near_duplicates import drop_near_duplicates
@@ -34,11 +33,11 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and recount ``n_chars``. A null text stays null."""
-    redacted = redact_documents(docs)
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace personal data by placeholders, and recount ``n_chars`` where there was any.
+
+    Every other row stays as it is, also one with a null text.
+    """
+    return redact_documents(docs, length_column="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
