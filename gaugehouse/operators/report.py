@@ -122,19 +122,17 @@ def with_station_and_rule(
 ) -> DataFrame:
     """Add the station's directory entry and each matching rule to station-hours.
 
-    Both come in one join, made last, so the long names never travel through a shuffle.
+    Station and rule come in one join. The lookups' long names are added after it, so they are
+    neither repeated for each rule nor shuffled.
     """
-    stations = directory(tables).withColumnRenamed("vertical_datum", "station_datum")
+    stations = tables[STATION].withColumnRenamed("vertical_datum", "station_datum")
     ruled_stations = tables[STATION_RULE].join(stations, "station_id")
-    return join_rules(rows, ruled_stations, match, time="report_hour")
+    return _with_lookups(join_rules(rows, ruled_stations, match, time="report_hour"), tables)
 
 
 def directory(tables: Tables) -> DataFrame:
     """Flatten stations with their basin, province and agency; one that lacks any drops out."""
-    stations = tables[STATION]
-    for lookup in STATION.parents:
-        stations = stations.join(broadcast_if_small(tables[lookup]), lookup.id_column)
-    return stations
+    return _with_lookups(tables[STATION], tables)
 
 
 def with_provenance(result: DataFrame, label: str, time: str = "report_hour") -> DataFrame:
@@ -149,3 +147,9 @@ def with_provenance(result: DataFrame, label: str, time: str = "report_hour") ->
             "period_end": result.select(F.max(time)).scalar(),
         }
     )
+
+
+def _with_lookups(rows: DataFrame, tables: Tables) -> DataFrame:
+    for lookup in STATION.parents:
+        rows = rows.join(broadcast_if_small(tables[lookup]), lookup.id_column)
+    return rows
