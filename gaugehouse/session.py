@@ -15,6 +15,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression takes longer than planning does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and streams run many small plans: keep their code, and describe them briefly.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     # Split a hot key's join partition even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -11,7 +12,7 @@ from gaugehouse.sources.folders import Folder, publishing
 from gaugehouse.sources.period_tables import days_of, reading_table
 from gaugehouse.sources.schemas import BASIN, RAINFALL
 from gaugehouse.sources.tables import Tables, write_table
-from gaugehouse.sources.workspace import materialize
+from gaugehouse.sources.workspace import materialize, work_folder
 from tests.builders import at, rain
 from tests.compare import values
 
@@ -108,6 +109,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(SimpleNamespace(conf={}, sparkContext=context), "trial")
+
+
 def test_a_managed_table_is_not_dropped_to_make_room(spark, network, target):
     create_namespace(spark, "occupied", target)
     spark.range(1).write.saveAsTable("occupied.basin")
