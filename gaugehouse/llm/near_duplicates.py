@@ -26,7 +26,6 @@ from gaugehouse.llm.arrays import mix, owners, pack, row_sums, small_batches, un
 from gaugehouse.llm.shingles import Similarity, digests, minhash
 from gaugehouse.llm.tasks import Batches
 from gaugehouse.operators.components import contract_to_stars
-from gaugehouse.operators.frames import spread
 from gaugehouse.operators.joins import broadcast_if_small, never_broadcast
 from gaugehouse.sources.workspace import materialize
 
@@ -42,7 +41,7 @@ class Forest:
 
     Two documents are always compared, or else connected, if they share a prefix of ``min_depth``
     symbols in ``min_trees`` of the ``trees``. The other fields only divide the work: regions are
-    deepened towards ``max_depth`` to hold ``region_size`` documents, and a tile's side holds about
+    deepened towards ``max_depth`` to hold ``region_size`` documents, and a tile's side holds up to
     ``tile_shingles`` shingles.
     """
 
@@ -107,7 +106,7 @@ def find_near_duplicates(
     classes = distinct.select("digest", F.col("doc_id").alias("component"))
     classes = materialize(_relabel(_relabel(classes, near), far), "classes")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return signed.join(broadcast_if_small(classes), "digest", "left").select(
+    return signed.join(classes, "digest", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -237,7 +236,13 @@ def _confirm(members: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
 
     members = broadcast_if_small(materialize(members, "group-members"))
     rows = texts.join(members, "doc_id").select("group", "component", "text")
-    return spread(rows, "group").groupBy("group").applyInArrow(link, "high long, low long")
+    # Groups differ much in size, and ranges of them fill tasks more evenly than hashing does.
+    groups = rows.repartitionByRange(_partitions(rows), "group").groupBy("group")
+    return groups.applyInArrow(link, "high long, low long")
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _relabel(rows: DataFrame, stars: DataFrame) -> DataFrame:
@@ -315,16 +320,23 @@ def _own_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _tiles(members: DataFrame, forest: Forest) -> DataFrame:
-    """Tile each crowd, with its outsiders along one side and all its members along the other."""
+    """Tile each crowd, with its outsiders along one side and all its members along the other.
+
+    Tiles are made just large enough for a crowd to have one in every shuffle partition.
+    """
     members = members.withColumn("weight", F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
+    outsiders = F.sum("weight") - F.max("weight")
+    side = F.sqrt(outsiders / _partitions(members) * F.sum("weight"))
+    side = F.greatest(side, F.lit(forest.region_size * _LEAST_WEIGHT))
+    side = F.least(side, F.lit(forest.tile_shingles))
     crowds = (
         members.groupBy("crowd", "component")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("crowd")
         .agg(
             F.max(F.struct("weight", "component"))["component"].alias("largest"),
-            F.ceil((F.sum("weight") - F.max("weight")) / forest.tile_shingles).alias("rows"),
-            F.ceil(F.sum("weight") / forest.tile_shingles).alias("columns"),
+            F.ceil(outsiders / side).alias("rows"),
+            F.ceil(F.sum("weight") / side).alias("columns"),
         )
         .where("rows > 0")
     )
