@@ -92,7 +92,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a string or binary column into runs of whole rows with about ``limit`` bytes."""
     sizes = pc.binary_length(column).fill_null(0).to_numpy() + _ROW_BYTES
-    for start, stop in pairwise(run_bounds(bounds_of(sizes)[:-1] // limit)):
+    even_size = sizes.sum() // max(1, round(sizes.sum() / limit)) + 1
+    for start, stop in pairwise(run_bounds(bounds_of(sizes)[:-1] // even_size)):
         yield slice(start, stop)
 
 
@@ -103,3 +104,4 @@ def small_batches(
     for batch in batches:
         for rows in slices(batch[column], limit):
             yield batch[rows]
+        pa.default_memory_pool().release_unused()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import mix, owners, pack, row_sums, small_batches, unpack
 from gaugehouse.llm.shingles import Similarity, digests, minhash
-from gaugehouse.llm.tasks import Batches
+from gaugehouse.llm.tasks import Batches, store_pass
 from gaugehouse.operators.components import contract_to_stars
 from gaugehouse.operators.joins import broadcast_if_small, never_broadcast
 from gaugehouse.sources.workspace import materialize
@@ -86,7 +86,7 @@ def find_near_duplicates(
     if forest.miss_chance(similarity.percent / 100) > 0.01:
         raise ValueError("the forest would miss links: add trees or lower min_depth")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = materialize(_signatures(docs, similarity, forest), "signatures")
+    signed = store_pass(_signatures(docs, similarity, forest), "signatures")
     distinct = (
         signed.dropna(subset=["doc_id", "digest"])
         .groupBy("digest")

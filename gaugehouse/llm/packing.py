@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import bounds_of, pack, ranges, small_batches, unpack
-from gaugehouse.llm.tasks import Batches, share, with_running_total
+from gaugehouse.llm.tasks import Batches, share, store_pass, with_running_total
 from gaugehouse.llm.tokens import BATCH_BYTES, ID_TYPE, TokenEncoder
-from gaugehouse.sources.workspace import materialize
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -58,7 +57,7 @@ def pack_mixture(
         raise ValueError("window and min_turn must be at least 1")
     encoder = TokenEncoder(tokenizer_path, end_id)
     stored_type = encoder.dtype
-    encoded = materialize(_encode(docs, encoder), "token-ids", compression="zstd")
+    encoded = store_pass(_encode(docs, encoder), "token-ids", compression="zstd")
     names = [name for name, weight in (weights or {}).items() if weight > 0]
     names = sorted(names) if weights is not None else _largest_sources(encoded, max_queues)
     queued = encoded.select(

@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import mix, owners, pack, row_sums, slices, small_batches, unpack
 from gaugehouse.llm.svm import SparseRow, fit_hinge, fit_platt, sigmoid
-from gaugehouse.llm.tasks import Batches, share, sum_over_batches
+from gaugehouse.llm.tasks import Batches, share, store_pass, sum_over_batches
 from gaugehouse.llm.words import hash_ngrams, hash_strings, split_words
 from gaugehouse.operators.joins import broadcast_if_small
-from gaugehouse.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -83,7 +82,7 @@ def fit_quality_model(
     count once and repeated documents each time. Without examples of both classes every text gets
     the smoothed share of label 1, which is 0.5 if there are no labels.
     """
-    examples = materialize(_examples(docs, labels), "examples", compression="zstd")
+    examples = store_pass(_examples(docs, labels), "examples", compression="zstd")
     counts = sum_over_batches(examples, _count_by_class, 2 * FEATURES).reshape(2, FEATURES)
     shared = share(docs.sparkSession, counts)
     # Each fold is fitted in a task of its own. The last one holds nothing out.

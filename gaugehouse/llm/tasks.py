@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from gaugehouse.llm.arrays import bounds_of
+from gaugehouse.session import settings_in_force
 from gaugehouse.sources.workspace import materialize
 
 T = TypeVar("T")
@@ -32,6 +33,15 @@ def share(spark: SparkSession, model: T) -> Callable[[], T]:
     return fetch
 
 
+def store_pass(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
+    """Run a pass over texts and store its result, handing tasks a few megabytes at a time.
+
+    Spark's own batches can be ten times as large, and an executor holds several copies of each.
+    """
+    with settings_in_force(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}):
+        return materialize(rows, purpose, compression=compression)
+
+
 def sparse_batch(vector: np.ndarray) -> pa.RecordBatch:
     """List the entries of an integer vector that are not zero, for :func:`sum_entries`."""
     index = np.flatnonzero(vector)
