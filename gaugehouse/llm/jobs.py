@@ -2,6 +2,9 @@
 
 The folder holds ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (``doc_id``,
 ``quality``) and ``embeddings`` (``vec_id``, ``embedding``), each as ``<table>.parquet``.
+
+A job that fits something stores it in ``save_model``, if that folder is given. With ``model`` it
+uses what is stored there and fits nothing.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from gaugehouse.llm import pii
 from gaugehouse.llm.columns import let
 from gaugehouse.llm.fingerprints import with_fingerprints
-from gaugehouse.llm.language_model import fit_language_model
+from gaugehouse.llm.language_model import LanguageModel, fit_language_model
 from gaugehouse.llm.near_duplicates import find_near_duplicates
 from gaugehouse.llm.packing import pack_mixture
 from gaugehouse.llm.pieces import sample_pieces
@@ -19,7 +22,7 @@ from gaugehouse.llm.sharding import write_shards
 from gaugehouse.llm.shingles import Similarity
 from gaugehouse.llm.token_files import read_token_files, write_token_files
 from gaugehouse.llm.tokens import tokenizer_file
-from gaugehouse.llm.vector_search import build_index
+from gaugehouse.llm.vector_search import VectorIndex, build_index
 from gaugehouse.sources.workspace import work_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -54,15 +57,27 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *place)
 
 
-def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+def language_model_scores(
+    spark: SparkSession, source: str, model: str | None = None, save_model: str | None = None
+) -> DataFrame:
     """Train a recurrent language model on six sevenths of the documents and score them all."""
     docs, held_out = read_table(spark, source), is_held_out(_LANGUAGE_MODEL_FOLDS)
-    scores = fit_language_model(docs.where(~held_out)).score(docs)
+    training = docs.where(~held_out)
+    fitted = LanguageModel.load(spark, model) if model else fit_language_model(training)
+    if save_model:
+        fitted.save(spark, save_model)
+    scores = fitted.score(docs)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
 def embedding_neighbours(
-    spark: SparkSession, source: str, k: int = 20, query_every: int = 20, recall: float = 0.95
+    spark: SparkSession,
+    source: str,
+    k: int = 20,
+    query_every: int = 20,
+    recall: float = 0.95,
+    model: str | None = None,
+    save_model: str | None = None,
 ) -> DataFrame:
     """Find the nearest embeddings of each one whose id is divisible by ``query_every``.
 
@@ -70,7 +85,9 @@ def embedding_neighbours(
     """
     vectors = read_table(spark, source, "embeddings")
     queries = vectors.where(F.col("vec_id") % query_every == 0)
-    index = build_index(vectors)
+    index = VectorIndex.load(spark, model) if model else build_index(vectors)
+    if save_model:
+        index.save(spark, save_model)
     calibration = index.calibrate(queries, k, recall)
     return index.search(queries, k, visits=calibration.visits).withColumns(
         {"leaf_visits": F.lit(calibration.visits), "sample_recall": F.lit(calibration.recall)}
@@ -84,9 +101,18 @@ def quality_model(spark: SparkSession, source: str) -> QualityModel:
     return fit_quality_model(read_table(spark, source), labels)
 
 
-def quality_scores(spark: SparkSession, source: str, threshold: float = THRESHOLD) -> DataFrame:
+def quality_scores(
+    spark: SparkSession,
+    source: str,
+    threshold: float = THRESHOLD,
+    model: str | None = None,
+    save_model: str | None = None,
+) -> DataFrame:
     """Learn quality from the labels, and give every document a score and a verdict."""
-    scored = quality_model(spark, source).score(read_table(spark, source))
+    fitted = QualityModel.load(spark, model) if model else quality_model(spark, source)
+    if save_model:
+        fitted.save(spark, save_model)
+    scored = fitted.score(read_table(spark, source))
     return scored.select(
         "doc_id",
         is_held_out(_QUALITY_FOLDS).alias("held_out"),

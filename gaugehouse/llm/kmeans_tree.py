@@ -2,33 +2,40 @@
 
 import heapq
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 
 _LLOYD_STEPS = 12
 
 
+@dataclass(frozen=True)
 class KMeansTree:
-    """A tree fitted to a sample. Nodes are numbered so that siblings are neighbours.
+    """Each node's centre and reach, and the inner nodes' children. Siblings are neighbours."""
 
-    A node is split into up to ``branching`` clusters for as long as it holds enough points for two
-    leaves of ``leaf_points``, and they are not all equal.
-    """
+    centres: np.ndarray
+    reach: np.ndarray
+    children: dict[int, range]
 
-    def __init__(self, points: np.ndarray, leaf_points: float, branching: int, seed: int):
+    @classmethod
+    def fit(cls, points: np.ndarray, leaf_points: float, branching: int, seed: int) -> "KMeansTree":
+        """Fit a tree to a sample.
+
+        A node is split into up to ``branching`` clusters for as long as it holds enough points for
+        two leaves of ``leaf_points``, and they are not all equal.
+        """
         random = np.random.default_rng(seed)
-        centres, reach = [points.mean(axis=0)], [0.0]
-        self.children: dict[int, range] = {}
+        centres, reach, children = [points.mean(axis=0)], [0.0], {}
         pending = [(0, points)]
         while pending:
             node, members = pending.pop()
             clusters = _cluster(members, min(branching, int(len(members) / leaf_points)), random)
             if len(clusters) > 1:
-                self.children[node] = range(len(centres), len(centres) + len(clusters))
-                pending += zip(self.children[node], clusters)
+                children[node] = range(len(centres), len(centres) + len(clusters))
+                pending += zip(children[node], clusters)
                 centres += [cluster.mean(axis=0) for cluster in clusters]
                 reach += [_reach(cluster) for cluster in clusters]
-        self.centres, self.reach = np.array(centres), np.array(reach)
+        return cls(np.array(centres), np.array(reach), children)
 
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """Send each vector down to a leaf by the nearest centre at every level."""

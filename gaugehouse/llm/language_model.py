@@ -18,11 +18,12 @@ from math import log, log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import pack, positions_in, row_sums, run_bounds, small_batches, unpack
 from gaugehouse.llm.gru import END, Network
+from gaugehouse.llm.model_files import read_arrays, read_part, write_model
 from gaugehouse.llm.tasks import Batches, share, sparse_batch, sum_entries, sum_over_batches
 from gaugehouse.llm.words import list_words, split_words
 from gaugehouse.sources.workspace import materialize
@@ -31,6 +32,7 @@ logger = logging.getLogger(__name__)
 
 HEAD_CLASSES = 16
 TAIL_CLASSES = 24
+_KIND = "language model"
 _ENDINGS = 509
 _LONGEST_COMMON_WORD = 48
 _COUNT_BYTES = 16 << 20
@@ -110,6 +112,33 @@ class LanguageModel:
             (F.col("partial_score") + F.col("logs")).alias("score"),
         )
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model, with its whole table of word counts, for :meth:`load`."""
+        letters, word_bounds = unpack(self.lexicon.words)
+        arrays = vars(self.network) | {
+            "letters": letters,
+            "word_bounds": word_bounds,
+            "counts": self.lexicon.counts,
+            "head_words": self.lexicon.head_words,
+            "parameters": self.parameters,
+            "totals": [self.symbol_tokens, self.symbol_words],
+        }
+        write_model(spark, folder, _KIND, arrays, word_counts=self.word_counts)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """Return a stored model, which scores as the saved one did."""
+        arrays = read_arrays(spark, folder, _KIND)
+        words = pack(arrays["letters"], arrays["word_bounds"]).view(pa.string())
+        sizes = int(arrays["hidden"]), int(arrays["window"])
+        return cls(
+            read_part(spark, folder, "word_counts"),
+            Lexicon(words, arrays["counts"], int(arrays["head_words"])),
+            Network(arrays["class_of"], arrays["head_bounds"], *sizes),
+            arrays["parameters"],
+            *arrays["totals"],
+        )
+
 
 def fit_language_model(
     docs: DataFrame,

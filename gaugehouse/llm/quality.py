@@ -15,10 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import mix, owners, pack, row_sums, slices, small_batches, unpack
+from gaugehouse.llm.model_files import read_arrays, write_model
 from gaugehouse.llm.svm import SparseRow, fit_hinge, fit_platt, sigmoid
 from gaugehouse.llm.tasks import Batches, share, store_pass, sum_over_batches
 from gaugehouse.llm.words import hash_ngrams, hash_strings, split_words
@@ -30,6 +31,7 @@ THRESHOLD = 0.7
 # Shapes have buckets of their own, where the far more numerous word pairs cannot blur them.
 _WORD_BITS, _SHAPE_BITS = 18, 16
 FEATURES = (1 << _WORD_BITS) + (1 << _SHAPE_BITS)
+_KIND = "quality model"
 _FOLDS = 3
 _FIT = "fold int, weights binary, converged boolean, margins array<double>, labels array<int>"
 _ROWS_PER_KEY = (1 << 32) // FEATURES
@@ -65,6 +67,16 @@ class QualityModel:
         margins = row_sums(scaled * self.weights.take(features), bounds)
         return sigmoid(margins / np.where(lengths > 0, lengths, 1) + self.intercept)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model for :meth:`load`."""
+        write_model(spark, folder, _KIND, vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        """Return a stored model, which scores exactly as the saved one did."""
+        arrays = read_arrays(spark, folder, _KIND)
+        return cls(arrays["ratios"], arrays["weights"], float(arrays["intercept"]))
+
 
 def fit_quality_model(
     docs: DataFrame,

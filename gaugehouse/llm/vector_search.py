@@ -12,12 +12,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.llm.arrays import bounds_of, mix, owners, ranges, run_bounds
 from gaugehouse.llm.block_search import FOUND, Block, as_matrix
 from gaugehouse.llm.kmeans_tree import KMeansTree
+from gaugehouse.llm.model_files import read_arrays, read_part, write_model
 from gaugehouse.llm.tasks import Batches, share
 from gaugehouse.operators.frames import spread
 from gaugehouse.operators.joins import broadcast_if_small
@@ -25,6 +26,7 @@ from gaugehouse.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+_KIND = "vector index"
 _QUERIES_PER_TASK = 1 << 15
 _QUERIES_PER_BATCH = 256
 _LEAST_POINTS_PER_LEAF = 8
@@ -147,6 +149,27 @@ class VectorIndex:
                 return Calibration(visits, float(recalls.mean()))
             visits = int(np.ceil(visits * _WIDENING))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the tree and all rows for :meth:`load`."""
+        tree = self.layout.tree
+        arrays = {
+            "centres": tree.centres,
+            "reach": tree.reach,
+            "children": [(node, own.start, own.stop) for node, own in tree.children.items()],
+            "bounds": self.layout.bounds,
+            "block_rows": self.layout.block_rows,
+        }
+        write_model(spark, folder, _KIND, arrays, rows=self.rows)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        """Return a stored index, which finds exactly what the saved one did."""
+        arrays = read_arrays(spark, folder, _KIND)
+        children = {node: range(start, stop) for node, start, stop in arrays["children"].tolist()}
+        tree = KMeansTree(arrays["centres"], arrays["reach"], children)
+        layout = _Layout(tree, arrays["bounds"], int(arrays["block_rows"]))
+        return cls(read_part(spark, folder, "rows"), layout)
+
 
 def build_index(
     vectors: DataFrame,
@@ -174,7 +197,7 @@ def build_index(
     points = as_matrix(sample.limit(sample_size).toArrow(), width or 1)
     points = points if len(points) else np.ones((1, width or 1))
     leaf_points = max(leaf_rows * len(points) / max(count, 1), _LEAST_POINTS_PER_LEAF)
-    tree = KMeansTree(points, leaf_points, branching, seed)
+    tree = KMeansTree.fit(points, leaf_points, branching, seed)
     shared = share(vectors.sparkSession, tree)
 
     def file_under_leaves(batches: Batches) -> Batches:

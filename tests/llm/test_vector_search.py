@@ -26,7 +26,7 @@ def neighbours(result) -> dict[int, list[tuple]]:
 
 def test_a_traversal_lists_each_leaf_once_and_the_promising_first():
     points = np.random.default_rng(0).normal(size=(3000, 4))
-    tree = KMeansTree(points, leaf_points=10, branching=4, seed=0)
+    tree = KMeansTree.fit(points, leaf_points=10, branching=4, seed=0)
     order, leaves = list(tree.best_bins(np.array([1.0, 0, 0, 0]))), tree.leaves_of(points)
     assert sorted(order) == sorted(set(range(len(tree.centres))) - set(tree.children))
     assert set(leaves[np.argsort(-points[:, 0])[:10]]) <= set(order[: len(order) // 8])
