@@ -5,6 +5,8 @@ All but the last return the columns that they were given. A stage's result is st
 next one reads it, so a lost executor costs only the tasks that it was running.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugehouse.llm import jobs
@@ -13,7 +15,10 @@ from gaugehouse.llm.packing import pack_mixture
 from gaugehouse.llm.pii import redact_documents
 from gaugehouse.llm.quality import keep_good
 from gaugehouse.llm.tokens import tokenizer_file
-from gaugehouse.sources.workspace import materialize
+from gaugehouse.sources.folders import Folder, publishing
+from gaugehouse.sources.workspace import work_folder
+
+logger = logging.getLogger(__name__)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +61,20 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents and return the last one's stored result."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents and return the last one's stored result.
+
+    Each result appears as ``<target>/<stage>.parquet`` once it is whole. A run that was cut short
+    is resumed by giving the same ``target`` again, so every corpus needs a target of its own.
+    """
+    target = target or work_folder(spark, "pipeline")
     docs = jobs.read_table(spark, sf_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name, compression="zstd")
+        if Folder(spark, target).has(f"{name}.parquet"):
+            logger.info("%s is stored already", name)
+        else:
+            with publishing(spark, target) as folder:
+                result = stage(spark, docs, sf_dir)
+                result.write.parquet(f"{folder}/{name}.parquet", compression="zstd")
+        docs = jobs.read_table(spark, target, name)
     return docs
