@@ -3,6 +3,8 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gaugehouse.llm import pii
@@ -45,3 +47,19 @@ def test_redaction_recounts_the_characters_and_searches_once(spark):
 def test_an_empty_corpus_gives_no_sequences(spark, target):
     write_corpus(spark, target, [], [])
     assert corpus_pipeline.run(spark, target).count() == 0
+
+
+def test_a_run_resumes_at_the_stage_that_failed(spark, target, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("cut short").cast("string"))
+
+    def run(*stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(zip(("first", "second"), stages)))
+        return corpus_pipeline.run(spark, target, f"{target}/stages")
+
+    # The address is made up.
+    write_corpus(spark, target, [(1, "to a@b.example")], [])
+    with pytest.raises(Exception, match="cut short"):
+        run(corpus_pipeline.redact, failing)
+    resumed = run(failing, lambda spark, docs, sf_dir: docs)
+    assert resumed.select("doc_id", "text").collect() == [(1, "to [EMAIL]")]
