@@ -37,6 +37,7 @@ _ENDINGS = 509
 _LONGEST_COMMON_WORD = 48
 _COUNT_BYTES = 16 << 20
 _SCORE_BYTES = 32 << 20
+_TASKS_PER_CORE = 16
 # Parameter changes are summed as integers in these units, so their order does not matter.
 _STEP_UNITS = 1 << 24
 
@@ -175,10 +176,12 @@ def fit_language_model(
     replicas = max(rounds, -(-int(tokens.sum()) // replica_tokens))
     streams = _training_streams(docs, lexicon, replicas, seed)
     stops = np.geomspace(replicas, 1, rounds)[::-1].round().astype(int).tolist()
+    # A large corpus has millions of replicas, so a task may train several, one after another.
+    most_tasks = _TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
     for first, stop in pairwise(sorted({0, *stops})):
         logger.info("training replicas %d to %d of %d", first + 1, stop, replicas)
         active = streams.where(F.col("replica").between(first, stop - 1))
-        active = active.repartitionById(stop - first, "replica")
+        active = active.repartitionById(min(stop - first, most_tasks), "replica")
         parameters = _train_round(active, network, parameters, rate)
     return LanguageModel(word_counts, lexicon, network, parameters, tokens, words)
 

@@ -5,6 +5,7 @@ from math import log10
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from gaugehouse.llm.arrays import bounds_of
 from gaugehouse.llm.gru import END, Network
@@ -89,6 +90,16 @@ def test_partitioning_and_the_lexicon_size_change_no_score(spark, model, no_broa
     np.testing.assert_allclose(first, second, rtol=1e-6)
 
 
+def test_replicas_that_share_a_task_train_as_they_do_apart(spark, monkeypatch):
+    def parameters(cores: int) -> np.ndarray:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        options = {"head_words": 60, "replica_tokens": 400, "rounds": 1}
+        return fit_language_model(training, **options).parameters
+
+    training = documents(spark, TRAINING[:60])
+    np.testing.assert_array_equal(parameters(cores=1), parameters(cores=2))
+
+
 def test_empty_tables(spark, model):
     assert model.score(documents(spark, [])).count() == 0
     untrained = fit_language_model(documents(spark, []))
