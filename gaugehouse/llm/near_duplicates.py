@@ -117,7 +117,11 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), forest: Forest = Forest()
 ) -> DataFrame:
-    """Keep one row, that with the smallest id, of each component, with its columns unchanged."""
+    """Keep one row, that with the smallest id, of each component, with its columns unchanged.
+
+    Of rows with one id and text, one stays. Different texts under one id count as parts of one
+    document: all of them stay, unless any is a near copy of an earlier document.
+    """
     dropped = find_near_duplicates(docs, similarity, forest).where("NOT kept")
     staying = docs.select("doc_id", F.struct("*").alias("row")).join(
         broadcast_if_small(_stored_ids(dropped.distinct())), "doc_id", "left_anti"
@@ -125,7 +129,12 @@ def drop_near_duplicates(
     repeated = docs.dropna(subset="doc_id").groupBy("doc_id").count().where("count > 1")
     repeated = broadcast_if_small(_stored_ids(repeated))
     if not repeated.isEmpty():
-        once = staying.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        once = (
+            staying.join(repeated, "doc_id", "left_semi")
+            .withColumn("digest", F.sha2(F.col("row.text").cast("string"), 256))
+            .dropDuplicates(["doc_id", "digest"])
+            .drop("digest")
+        )
         staying = staying.join(repeated, "doc_id", "left_anti").union(once)
     return staying.select("row.*")
 

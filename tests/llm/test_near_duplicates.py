@@ -103,6 +103,12 @@ def test_one_row_of_each_group_stays_unchanged(spark):
     assert Counter(drop_near_duplicates(docs).collect()) == Counter(expected)
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    rows = [(1, "a text"), (1, "another text"), (1, None), (2, "a third")]
+    kept = drop_near_duplicates(documents(spark, [*rows, *rows, (3, "another text")]))
+    assert Counter(map(tuple, kept.select("doc_id", "text").collect())) == Counter(rows)
+
+
 def test_no_documents_and_a_forest_that_is_too_strict(spark):
     assert find_near_duplicates(documents(spark, [])).count() == 0
     assert Forest().miss_chance(0.8) < 2e-6
