@@ -5,6 +5,7 @@ the sizes beyond. The two limits can be changed in the session's settings.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ BROADCAST_LIMIT = "spark.gaugehouse.broadcastLimitBytes"
 SINGLE_TASK_LIMIT = "spark.gaugehouse.singleTaskLimitBytes"
 _DEFAULT_LIMITS = {BROADCAST_LIMIT: 8 * 2**20, SINGLE_TASK_LIMIT: 128 * 2**20}
 SALTS = 16
+_MOST_HOT_KEYS = 64
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -32,12 +34,17 @@ def join_dimension(
     how: str = "inner",
     condition: Column | None = None,
     spread_by: str = "observed_at",
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows to a table that grows with the network, such as stations or their rules.
 
-    A small dimension is broadcast. A large one is repeated for each of ``SALTS`` salts and every
-    key's rows are dealt over the salts by ``spread_by``, so that a hot station fills many tasks,
-    which adaptive execution may split further. ``condition`` narrows the match beyond the key.
+    A small dimension is broadcast. A large one is repeated for each salt and every key's rows are
+    dealt over its salts by ``spread_by``, so that a hot station fills many tasks, which adaptive
+    execution may split further. ``condition`` narrows the match beyond the key.
+
+    ``traffic`` is a frame that is cheap to count and whose keys are about as frequent as in
+    ``rows``. With it only the hot keys are salted, and without it each key gets ``SALTS``.
+    It never changes the result.
     """
     dimension = dimension.withColumnRenamed(key, "_dimension_key")
     match = F.col(key) == F.col("_dimension_key")
@@ -45,12 +52,31 @@ def join_dimension(
         match &= condition
     if _is_within(dimension, BROADCAST_LIMIT):
         return rows.join(F.broadcast(dimension), match, how).drop("_dimension_key")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = dimension.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    hot, usual = ({}, SALTS) if traffic is None else (hot_keys(traffic, key), 1)
+
+    def salts(column: str) -> Column:
+        own = (F.when(F.col(column).eqNullSafe(value), count) for value, count in hot.items())
+        return F.coalesce(*own, F.lit(usual))
+
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts(key)))
+    every_salt = F.sequence(F.lit(0), salts("_dimension_key") - 1)
+    copies = dimension.withColumn("_copy", F.explode(every_salt))
     joined = salted.join(never_broadcast(copies), match & (F.col("_salt") == F.col("_copy")), how)
     return joined.drop("_dimension_key", "_salt", "_copy")
 
 
+def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
+    """Return the keys with more than a shuffle partition's share of rows, and how many they fill.
+
+    Null counts as a key. Only the ``_MOST_HOT_KEYS`` largest are listed.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.rollup(key).agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
+    largest = sizes.orderBy(F.desc("_is_total"), F.desc("_rows"), key).take(_MOST_HOT_KEYS + 1)
+    filled = {value: ceil(partitions * size / largest[0][1]) for value, size, _ in largest[1:]}
+    return {value: count for value, count in filled.items() if count > 1}
+
+
 def join_totals(
     rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

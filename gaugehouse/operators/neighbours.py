@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugehouse.functions.geo import cartesian_km, great_circle_km, is_located, z_order
-from gaugehouse.operators.joins import join_totals, never_broadcast
+from gaugehouse.operators.joins import join_dimension, join_totals, never_broadcast
 from gaugehouse.operators.numbering import number_rows
 from gaugehouse.sources.workspace import materialize
 
@@ -72,17 +72,24 @@ def _search_radii(spots: DataFrame, others: DataFrame, wanted: int) -> DataFrame
 
 
 def _within_radius(searches: DataFrame, others: DataFrame) -> DataFrame:
-    """Pair spots with the stations in their radius. Grid ``g`` has cubes of side 2^g km."""
+    """Pair spots with the stations in their radius. Grid ``g`` has cubes of side 2^g km.
+
+    One cube of a remote spot's grid can hold nearly every station, so full cubes are salted.
+    """
     grids = searches.agg(F.collect_set("grid")).first()[0]
     side = F.pow(2.0, "grid")
     radius = F.col("radius")
-    for axis, at in cartesian_km(F.col("spot")).items():
+    place = cartesian_km(F.col("spot"))
+    for axis, at in place.items():
         cubes = F.sequence(F.floor((at - radius) / side), F.floor((at + radius) / side))
         searches = searches.withColumn(axis, F.explode(cubes))
-    own_cube = {axis: F.floor(at / side) for axis, at in cartesian_km(F.col("other_spot")).items()}
+    searches = searches.select("spot", "radius", F.concat_ws(",", "grid", *place).alias("cube"))
+    own_cube = [F.floor(at / side) for at in cartesian_km(F.col("other_spot")).values()]
     filed = others.withColumn("grid", F.explode(F.lit(grids).cast("array<bigint>")))
+    filed = filed.withColumn("cube", F.concat_ws(",", "grid", *own_cube))
+    looks = materialize(searches, "searched-cubes")
     return (
-        searches.join(never_broadcast(filed.withColumns(own_cube)), ["grid", *own_cube])
+        join_dimension(filed, looks, "cube", spread_by="neighbour_id", traffic=filed)
         .withColumn("distance_km", _distance())
         .where(F.col("distance_km") <= radius)
     )

@@ -60,14 +60,16 @@ def current_report(tables: Tables, periods: DataFrame | None = None) -> DataFram
         WATER_LEVEL: current_hourly_levels(tables[WATER_LEVEL]),
         STATION_RULE: governing_periods(tables[STATION_RULE]) if periods is None else periods,
     }
-    return situation_rows(tables.replacing(settled))
+    return situation_rows(tables.replacing(settled), traffic=tables[WATER_LEVEL])
 
 
-def situation_rows(tables: Tables, match: RuleMatch = "interval") -> DataFrame:
+def situation_rows(
+    tables: Tables, match: RuleMatch = "interval", traffic: DataFrame | None = None
+) -> DataFrame:
     """Return the report with all the columns of its level, rain, station and rule."""
     levels = with_quality(tables[WATER_LEVEL], tables[QUALITY_FLAG])
     rain = hourly_rollup(tables[RAINFALL], tables[QUALITY_FLAG])
-    rows = with_station_and_rule(align_to_hour(levels, rain), tables, match)
+    rows = with_station_and_rule(align_to_hour(levels, rain), tables, match, traffic)
 
     level, bank = F.col("water_level_m_msl"), F.col("bank_level_m_msl")
     usable, fill = F.col("usable_for_report"), F.col("channel_fill")
@@ -118,16 +120,19 @@ def align_to_hour(levels: DataFrame, hourly_rain: DataFrame) -> DataFrame:
 
 
 def with_station_and_rule(
-    rows: DataFrame, tables: Tables, match: RuleMatch = "interval"
+    rows: DataFrame, tables: Tables, match: RuleMatch = "interval", traffic: DataFrame | None = None
 ) -> DataFrame:
     """Add the station's directory entry and each matching rule to station-hours.
 
     Station and rule come in one join. The lookups' long names are added after it, so they are
-    neither repeated for each rule nor shuffled.
+    neither repeated for each rule nor shuffled. If the join is too large to broadcast, only the
+    stations that are hot in ``traffic``, by default the levels, are salted.
     """
+    traffic = tables[WATER_LEVEL] if traffic is None else traffic
     stations = tables[STATION].withColumnRenamed("vertical_datum", "station_datum")
     ruled_stations = tables[STATION_RULE].join(stations, "station_id")
-    return _with_lookups(join_rules(rows, ruled_stations, match, time="report_hour"), tables)
+    ruled = join_rules(rows, ruled_stations, match, time="report_hour", traffic=traffic)
+    return _with_lookups(ruled, tables)
 
 
 def directory(tables: Tables) -> DataFrame:

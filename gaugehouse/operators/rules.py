@@ -27,14 +27,17 @@ def join_rules(
     match: RuleMatch = "interval",
     how: str = "inner",
     time: str = "observed_at",
+    traffic: DataFrame | None = None,
 ) -> DataFrame:
     """Give each level one row per matching rule of its station.
 
     ``interval`` matches the rules in force at the level's time. ``started`` matches every rule
-    that has begun by then, even if it has ended.
+    that has begun by then, even if it has ended. ``traffic`` is as for :func:`join_dimension`.
     """
     conditions = {"interval": in_force_at(time), "started": F.col("effective_from") <= F.col(time)}
-    return join_dimension(levels, rules, how=how, condition=conditions[match], spread_by=time)
+    return join_dimension(
+        levels, rules, how=how, condition=conditions[match], spread_by=time, traffic=traffic
+    )
 
 
 def ever_in_force(rules: DataFrame) -> DataFrame:

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugehouse.operators.components import connected_components
+from gaugehouse.operators.joins import BROADCAST_LIMIT, hot_keys, join_dimension
 from gaugehouse.operators.numbering import number_rows
 from gaugehouse.operators.rules import governing_periods
+from gaugehouse.plans.integrity import diagnostics
 from gaugehouse.plans.network.neighbours import nearest_stations
 from gaugehouse.plans.rain.series import antecedent_rain_index
 from gaugehouse.plans.river.sensors import datum_mismatch_runs, level_clipped_baseline
@@ -32,6 +34,33 @@ def test_numbering_is_dense_and_ordered_with_a_huge_tie(spark, many_partitions):
     assert list(keys) == sorted(keys)
 
 
+def test_hot_keys_get_salts_by_their_share_and_fill_no_task(spark, configure, many_partitions):
+    configure(BROADCAST_LIMIT, "0")
+    configure("spark.sql.shuffle.partitions", "60")
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 6 != 1, F.col("id"))
+    rows = spark.range(6000).withColumn("key", key)
+    assert hot_keys(rows, "key") == {0: 20, None: 10}
+    assert hot_keys(rows.where("key = 0"), "key") == {0: 60}
+    assert hot_keys(rows.where("id < 0"), "key") == {}
+
+    names = spark.range(3000).selectExpr("id AS key", "-id AS name")
+    joined = join_dimension(rows, names, "key", "left", spread_by="id", traffic=rows)
+    columns = "id", "key", "name"
+    assert values(joined, *columns) == values(rows.join(names, "key", "left"), *columns)
+    assert max(values(joined.groupBy(F.spark_partition_id()).count(), "count")) < 600
+
+
+def test_a_fanout_beyond_bigint_is_an_error(spark, monkeypatch):
+    def fanout(count: int) -> int:
+        wide = spark.createDataFrame([(Decimal(count),)], "row_count decimal(38,0)")
+        monkeypatch.setattr(diagnostics, "wide_join_fanout", lambda *_: wide)
+        return diagnostics.join_fanout(spark, "unused").collect()[0].row_count
+
+    assert fanout(2**63 - 1) == 2**63 - 1
+    with pytest.raises(Exception, match="use wide_join_fanout"):
+        fanout(2**63)
+
+
 def test_governing_periods_name_the_latest_starting_rule_at_every_hour(spark, network):
     random = Random(11)
     rules = [
@@ -64,7 +93,11 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     }
 
 
-def test_neighbours_with_crowds_ties_poles_and_the_date_line(spark, network, many_partitions):
+@pytest.mark.parametrize("broadcast_bytes", ["0", "8000000"])
+def test_neighbours_with_crowds_ties_poles_and_the_date_line(
+    spark, network, many_partitions, configure, broadcast_bytes
+):
+    configure(BROADCAST_LIMIT, broadcast_bytes)
     random = Random(5)
     places = [
         *[(13, 100)] * 120,
