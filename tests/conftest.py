@@ -15,9 +15,12 @@ from tests.builders import write_network
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    """A session in a zone whose clocks jump on 2024-03-10, in the middle of the test readings."""
+    """A session in a zone whose clocks jump on 2024-03-10, in the middle of the test readings.
+
+    As on a cluster, a task that fails is run again.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.session.timeZone": "America/New_York",
