@@ -68,6 +68,8 @@ def test_on_the_sample_network(spark, sample, name):
         "correction_audit",
         "observation_load",
         "stage_observations",
+        "report_as_received",
+        "stream_hourly_situation",
     ],
 )
 def test_with_the_joins_used_for_large_tables(spark, configure, awkward, name):
