@@ -15,11 +15,13 @@ from gaugehouse import defaults
 from gaugehouse.functions.clock import HOUR, hour_number, wall_clock
 from gaugehouse.models import learning
 from gaugehouse.models.learning import clip
-from gaugehouse.operators.readings import good_levels, good_rain, levels_beside_rain, rain_by_hour
-from gaugehouse.operators.rules import governing_periods, join_rules
+from gaugehouse.operators.joins import never_broadcast
+from gaugehouse.operators.readings import good_levels, good_rain_by_hour, levels_beside_rain
+from gaugehouse.operators.rules import governing_periods, in_force_at
 from gaugehouse.operators.runs import timeline
 from gaugehouse.operators.versions import last_per_key
 from gaugehouse.session import run_together
+from gaugehouse.sizing import sized_to_input
 from gaugehouse.sources.folders import Folder
 from gaugehouse.sources.schemas import STATION_RULE
 from gaugehouse.sources.tables import Tables
@@ -71,6 +73,7 @@ def over_bank_risk(
     )
 
 
+@sized_to_input
 def river_outlook(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Forecast the level and the flood risk from each station's newest good level.
 
@@ -79,7 +82,7 @@ def river_outlook(spark: SparkSession, source: str, target: str | None = None) -
     """
     tables = Tables(spark, source)
     models = Folder(spark, target or work_folder(spark, "models"))
-    hours = _with_bank(_hours_in_context(tables), tables)
+    hours = _hours_in_context(tables, with_bank=True)
 
     def stored_or_trained(name: str, train: Callable) -> Transformer:
         if models.has(name):
@@ -133,12 +136,19 @@ def _risk_examples(hours: DataFrame) -> DataFrame:
 
 
 def _with_bank(hours: DataFrame, tables: Tables) -> DataFrame:
-    return join_rules(hours, governing_periods(tables[STATION_RULE]), how="left", time="issued_at")
+    """Add the bank in force. A station has one row an hour, so none is hot and none is salted."""
+    periods = governing_periods(tables[STATION_RULE]).withColumnRenamed("station_id", "ruled")
+    governs = (F.col("station_id") == F.col("ruled")) & in_force_at("issued_at")
+    banked = hours.join(never_broadcast(periods), governs, "left")
+    return banked.select(*hours.columns, "bank_level_m_msl")
 
 
-def _hours_in_context(tables: Tables) -> DataFrame:
-    """Give each good level the levels and rain of earlier hours, and the ``coming`` levels."""
-    series = levels_beside_rain(good_levels(tables), rain_by_hour(good_rain(tables)))
+def _hours_in_context(tables: Tables, with_bank: bool = False) -> DataFrame:
+    """Give each good level the levels and rain of earlier hours, and the ``coming`` levels.
+
+    The bank is joined while the hours lie by station, and stored so that no fit repeats the join.
+    """
+    series = levels_beside_rain(good_levels(tables), good_rain_by_hour(tables))
 
     def later(value: Column, hours: int) -> Column:
         return F.max(value).over(timeline("hour").rangeBetween(hours, hours))
@@ -156,6 +166,8 @@ def _hours_in_context(tables: Tables) -> DataFrame:
         .where(level.isNotNull())
         .select("station_id", F.col("report_hour").alias("issued_at"), "level", *context)
     )
+    if with_bank:
+        in_context = _with_bank(in_context, tables)
     return materialize(in_context, "hours-in-context")
 
 

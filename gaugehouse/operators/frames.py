@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugehouse.session import shuffle_partitions
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Put frames one under another by column name. A column that one of them lacks is null."""
@@ -22,7 +24,7 @@ def spread(frame: DataFrame, *key: str) -> DataFrame:
 
     Left to itself, adaptive execution would see how few bytes they are and put them in one task.
     """
-    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *key)
 
 
 def merge_figures(frames: Iterable[DataFrame]) -> DataFrame:

@@ -11,13 +11,28 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.clock import HOUR, floor_time
 from gaugehouse.functions.situation import RAIN_READINGS_PER_HOUR
 from gaugehouse.operators.frames import spread, stack
-from gaugehouse.operators.joins import broadcast_if_small, join_dimension, join_totals
-from gaugehouse.operators.versions import current_readings, has_key
-from gaugehouse.sources.schemas import QUALITY_FLAG, RAINFALL, STATION, WATER_LEVEL, TableSpec
+from gaugehouse.operators.joins import (
+    broadcast_if_small,
+    in_crowd,
+    join_dimension,
+    join_totals,
+    never_broadcast,
+)
+from gaugehouse.operators.versions import arrival_order, current_readings, has_key, last_per_key
+from gaugehouse.sources.schemas import (
+    QUALITY_FLAG,
+    RAINFALL,
+    READING_KEY,
+    STATION,
+    WATER_LEVEL,
+    TableSpec,
+)
 from gaugehouse.sources.tables import Tables
 
 # A day's rain total is trusted when it rests on this many of its 96 quarter hours.
 READINGS_PER_FULL_DAY = (80, 96)
+# Time first, as current levels are partitioned, so that joining them needs no further shuffle.
+HOUR_AND_STATION = ("report_hour", "station_id")
 
 
 def with_quality(readings: DataFrame, flags: DataFrame, how: str = "inner") -> DataFrame:
@@ -42,6 +57,32 @@ def current_hourly_levels(levels: DataFrame) -> DataFrame:
     return current_readings(on_the_hour(levels), WATER_LEVEL)
 
 
+def with_report_hour(readings: DataFrame) -> DataFrame:
+    """Add the clock hour of each reading. One that is there is kept, with its partitioning."""
+    if "report_hour" in readings.columns:
+        return readings
+    return readings.withColumn("report_hour", floor_time("observed_at", HOUR))
+
+
+def current_by_hour(
+    readings: DataFrame, spec: TableSpec, hours: DataFrame | None = None
+) -> DataFrame:
+    """Return the current readings, of all station-hours or of ``hours``, with their hour.
+
+    They are shuffled once, by station-hour, which also serves their rollups and joins. The
+    deliveries of a crowded station and time are reduced to the current one beforehand.
+    """
+    readings = readings.where(has_key())
+    crowded = in_crowd(readings, READING_KEY)
+    thinned = stack([readings.where(~crowded), current_readings(readings.where(crowded), spec)])
+    rows = with_report_hour(thinned)
+    if hours is None:
+        rows = rows.repartition(*HOUR_AND_STATION)
+    else:
+        rows = rows.join(never_broadcast(hours), list(HOUR_AND_STATION), "left_semi")
+    return last_per_key(rows, ["observed_at", "station_id", "report_hour"], arrival_order(spec))
+
+
 def good_levels(tables: Tables) -> DataFrame:
     """Return the current hourly levels that are usable, present and in their station's datum."""
     usable = usable_only(current_hourly_levels(tables[WATER_LEVEL]), tables[QUALITY_FLAG])
@@ -64,14 +105,19 @@ def in_station_datum(levels: DataFrame, stations: DataFrame) -> DataFrame:
 
 def good_rain(tables: Tables) -> DataFrame:
     """Return the current rain readings that are usable and not negative."""
-    usable = usable_only(current_readings(tables[RAINFALL], RAINFALL), tables[QUALITY_FLAG])
-    return usable.where("rainfall_mm >= 0").select("station_id", "observed_at", "rainfall_mm")
+    good = _good_only(current_readings(tables[RAINFALL], RAINFALL), tables)
+    return good.select("station_id", "observed_at", "rainfall_mm")
+
+
+def good_rain_by_hour(tables: Tables) -> DataFrame:
+    """Return :func:`rain_by_hour` of the good rain, in a single shuffle."""
+    return rain_by_hour(_good_only(current_by_hour(tables[RAINFALL], RAINFALL), tables))
 
 
 def rain_by_hour(rain: DataFrame) -> DataFrame:
     """Sum good rain per station and clock hour, and count the readings behind each sum."""
     return (
-        rain.withColumn("report_hour", floor_time("observed_at", HOUR))
+        with_report_hour(rain)
         .groupBy("station_id", "report_hour")
         .agg(F.sum("rainfall_mm").alias("rainfall_1h_mm"), F.count("*").alias("reading_count"))
     )
@@ -125,3 +171,7 @@ def within_hours(readings: DataFrame, hours: DataFrame) -> DataFrame:
     """Keep the readings that fall in the given station-hours."""
     with_hour = readings.withColumn("report_hour", floor_time("observed_at", HOUR))
     return join_totals(with_hour, hours, hours.columns, "left_semi").select(readings.columns)
+
+
+def _good_only(current_rain: DataFrame, tables: Tables) -> DataFrame:
+    return usable_only(current_rain, tables[QUALITY_FLAG]).where("rainfall_mm >= 0")

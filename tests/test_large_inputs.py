@@ -8,18 +8,21 @@ from pyspark.sql import DataFrameWriter
 
 from gaugehouse import sizing
 from gaugehouse.jobs import JOBS
+from gaugehouse.models import forecasts
 from gaugehouse.operators.joins import BROADCAST_LIMIT, SINGLE_TASK_LIMIT, join_dimension
+from gaugehouse.operators.readings import good_rain_by_hour
 from gaugehouse.plans.warehouse import dumps
 from gaugehouse.sources.schemas import RAINFALL, STATION
 from gaugehouse.sources.sql_dump import read_dump
 from gaugehouse.sources.tables import Tables
-from tests.builders import at, rain
+from tests.builders import at, level, rain
 from tests.compare import values
 from tests.test_query_plans import plan_of
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 HEAVY_JOBS = [
     "sql_dump_install",
+    "river_outlook",
 ]
 
 
@@ -78,3 +81,22 @@ def test_an_install_keeps_its_own_dump_compressed(spark, monkeypatch, network, t
     dump = dumps.sql_dump_install(spark, network(rainfall_15min=[rain(at(), 2)]), target)
     assert {path.suffix for path in Path(dump).glob("part-*")} == {".gz"}
     assert values(read_dump(spark, dump, [RAINFALL])[RAINFALL], "rainfall_mm") == [2]
+
+
+def test_rain_is_corrected_and_summed_in_one_shuffle(spark, configure, network):
+    corrections = [rain(at(), value, received_at=at(minutes=value)) for value in range(30)]
+    tables = Tables(spark, network(rainfall_15min=[*corrections, rain(at(0, 15), 1)]))
+    assert shuffles(plan_of(good_rain_by_hour(tables))) == ["hash"]
+    configure(SINGLE_TASK_LIMIT, "0")
+    assert values(good_rain_by_hour(tables), "rainfall_1h_mm", "reading_count") == [(30, 2)]
+
+
+def test_a_fit_reads_its_examples_without_a_join(spark, monkeypatch, network):
+    def stop(examples, *_):
+        raise Seen(plan_of(examples))
+
+    monkeypatch.setattr(forecasts.learning, "fit_classifier", stop)
+    monkeypatch.setattr(forecasts.learning, "fit_median_regression", stop)
+    with pytest.raises(Seen) as seen:
+        forecasts.river_outlook(spark, network(water_level_hourly=[level(at())]))
+    assert "Join" not in str(seen.value)
