@@ -5,34 +5,37 @@ and its value is possible. Good levels lie on the hour, so a station has at most
 many rows it sends: a window over one station's hours is bounded by the calendar, not by traffic.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugehouse.functions.clock import HOUR, floor_time
+from gaugehouse.functions.clock import HOUR, floor_time, hour_number
 from gaugehouse.functions.situation import RAIN_READINGS_PER_HOUR
 from gaugehouse.operators.frames import spread, stack
 from gaugehouse.operators.joins import (
     broadcast_if_small,
-    in_crowd,
     join_dimension,
     join_totals,
     never_broadcast,
 )
-from gaugehouse.operators.versions import arrival_order, current_readings, has_key, last_per_key
-from gaugehouse.sources.schemas import (
-    QUALITY_FLAG,
-    RAINFALL,
-    READING_KEY,
-    STATION,
-    WATER_LEVEL,
-    TableSpec,
+from gaugehouse.operators.versions import (
+    arrival_order,
+    current_readings,
+    has_key,
+    last_per_key,
+    without_crowds,
 )
+from gaugehouse.sources.schemas import QUALITY_FLAG, RAINFALL, STATION, WATER_LEVEL, TableSpec
 from gaugehouse.sources.tables import Tables
+from gaugehouse.sources.workspace import materialize
 
 # A day's rain total is trusted when it rests on this many of its 96 quarter hours.
 READINGS_PER_FULL_DAY = (80, 96)
 # Time first, as current levels are partitioned, so that joining them needs no further shuffle.
 HOUR_AND_STATION = ("report_hour", "station_id")
+_SIEVE_STATIONS = 2**18
+_MOST_SIEVE_WORDS = 2_000_000
 
 
 def with_quality(readings: DataFrame, flags: DataFrame, how: str = "inner") -> DataFrame:
@@ -72,10 +75,7 @@ def current_by_hour(
     They are shuffled once, by station-hour, which also serves their rollups and joins. The
     deliveries of a crowded station and time are reduced to the current one beforehand.
     """
-    readings = readings.where(has_key())
-    crowded = in_crowd(readings, READING_KEY)
-    thinned = stack([readings.where(~crowded), current_readings(readings.where(crowded), spec)])
-    rows = with_report_hour(thinned)
+    rows = with_report_hour(without_crowds(readings, spec))
     if hours is None:
         rows = rows.repartition(*HOUR_AND_STATION)
     else:
@@ -167,6 +167,35 @@ def touched_hours(readings: DataFrame) -> DataFrame:
     return readings.where(has_key()).select("station_id", hour).distinct()
 
 
+def hour_sieve(wanted: DataFrame, time: str = "report_hour") -> Callable[..., DataFrame]:
+    """Return a filter that spares an exact join most readings outside the wanted station-hours.
+
+    It broadcasts one word per station and 64 hours, with a bit for each hour. Stations may share
+    a word, so it lets some other readings pass, and all of them if the words are too many.
+    Asked for the ``rest``, the filter returns the readings that do not pass.
+    """
+
+    def word(column: str) -> Column:
+        station = F.pmod(F.xxhash64("station_id"), F.lit(_SIEVE_STATIONS))
+        return F.shiftright(hour_number(column), 6) * _SIEVE_STATIONS + station
+
+    def bit(column: str) -> Column:
+        place = hour_number(column).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    words = wanted.groupBy(word(time).alias("_word")).agg(F.bit_or(bit(time)).alias("_bits"))
+    words = materialize(words, "sieve")
+    fits = words.count() <= _MOST_SIEVE_WORDS
+
+    def sift(readings: DataFrame, column: str = "observed_at", rest: bool = False) -> DataFrame:
+        if not fits:
+            return readings.limit(0) if rest else readings
+        is_set = (word(column) == F.col("_word")) & (F.col("_bits").bitwiseAND(bit(column)) != 0)
+        return readings.join(F.broadcast(words), is_set, "left_anti" if rest else "left_semi")
+
+    return sift
+
+
 def within_hours(readings: DataFrame, hours: DataFrame) -> DataFrame:
     """Keep the readings that fall in the given station-hours."""
     with_hour = readings.withColumn("report_hour", floor_time("observed_at", HOUR))

@@ -9,18 +9,22 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gaugehouse.functions import situation
-from gaugehouse.functions.clock import HOUR, floor_time
-from gaugehouse.operators.joins import broadcast_if_small, join_totals
-from gaugehouse.operators.readings import current_hourly_levels, with_quality
+from gaugehouse.operators.joins import broadcast_if_small, join_totals, never_broadcast
+from gaugehouse.operators.readings import (
+    HOUR_AND_STATION,
+    current_by_hour,
+    hour_sieve,
+    on_the_hour,
+    with_quality,
+    with_report_hour,
+)
 from gaugehouse.operators.rules import RuleMatch, governing_periods, join_rules
-from gaugehouse.operators.versions import current_readings, has_key
+from gaugehouse.operators.versions import has_key
 from gaugehouse.sources.schemas import QUALITY_FLAG, RAINFALL, STATION, STATION_RULE, WATER_LEVEL
 from gaugehouse.sources.tables import Tables
 
 REPORT_VIEW = "vw_hourly_situation"
 STATION_HOUR = ("station_id", "report_hour")
-# Time first, as current readings are partitioned, so that joining them needs no further shuffle.
-_SHUFFLE_KEY = ("report_hour", "station_id")
 
 _PLACE = ("station_code", "station_name_th", "basin_name_th", "province_name_th", "agency_name_th")
 _RIVER = ("water_level_m_msl", "discharge_cms", "channel_capacity_percent", "water_situation")
@@ -48,19 +52,27 @@ def audit_report(tables: Tables) -> DataFrame:
     return situation_rows(tables).withColumn("rainfall_1h_mm", narrow_rain).select(*AUDIT_COLUMNS)
 
 
-def current_report(tables: Tables, periods: DataFrame | None = None) -> DataFrame:
+def current_report(
+    tables: Tables, periods: DataFrame | None = None, hours: DataFrame | None = None
+) -> DataFrame:
     """Return :func:`situation_rows` with exactly one row per station and hour.
 
     Corrections replace what they correct, levels off the hour are left out, and of several rules
     in force the latest-starting one applies. A caller that has already resolved the rules into
-    their governing ``periods`` can pass those.
+    their governing ``periods`` can pass those. With ``hours``, only those station-hours are built.
     """
-    settled = {
-        RAINFALL: current_readings(tables[RAINFALL], RAINFALL),
-        WATER_LEVEL: current_hourly_levels(tables[WATER_LEVEL]),
-        STATION_RULE: governing_periods(tables[STATION_RULE]) if periods is None else periods,
-    }
-    return situation_rows(tables.replacing(settled), traffic=tables[WATER_LEVEL])
+    readings = {RAINFALL: tables[RAINFALL], WATER_LEVEL: on_the_hour(tables[WATER_LEVEL])}
+    if hours is not None:
+        sift = hour_sieve(hours)
+        readings = {spec: sift(rows) for spec, rows in readings.items()}
+    rain, levels = (current_by_hour(rows, spec, hours) for spec, rows in readings.items())
+    flags = tables[QUALITY_FLAG]
+    # Both sides have one row per station-hour and lie by it, so this join shuffles nothing.
+    aligned = with_quality(levels.drop("observed_at"), flags).join(
+        never_broadcast(hourly_rollup(rain, flags)), list(HOUR_AND_STATION), "left"
+    )
+    periods = governing_periods(tables[STATION_RULE]) if periods is None else periods
+    return _judged(with_station_and_rule(aligned, tables.replacing({STATION_RULE: periods})))
 
 
 def situation_rows(
@@ -69,8 +81,10 @@ def situation_rows(
     """Return the report with all the columns of its level, rain, station and rule."""
     levels = with_quality(tables[WATER_LEVEL], tables[QUALITY_FLAG])
     rain = hourly_rollup(tables[RAINFALL], tables[QUALITY_FLAG])
-    rows = with_station_and_rule(align_to_hour(levels, rain), tables, match, traffic)
+    return _judged(with_station_and_rule(align_to_hour(levels, rain), tables, match, traffic))
 
+
+def _judged(rows: DataFrame) -> DataFrame:
     level, bank = F.col("water_level_m_msl"), F.col("bank_level_m_msl")
     usable, fill = F.col("usable_for_report"), F.col("channel_fill")
     mismatch = situation.datum_mismatch(F.col("vertical_datum"), F.col("station_datum"))
@@ -95,9 +109,7 @@ def hourly_rollup(rain: DataFrame, flags: DataFrame) -> DataFrame:
 
 def by_station_hour(readings: DataFrame) -> GroupedData:
     """Group readings by their station and by the clock hour they fall in."""
-    return readings.withColumn("report_hour", floor_time("observed_at", HOUR)).groupBy(
-        *_SHUFFLE_KEY
-    )
+    return with_report_hour(readings).groupBy(*HOUR_AND_STATION)
 
 
 def rain_measures(rain: Column, usable: Column) -> list[Column]:
@@ -116,7 +128,7 @@ def align_to_hour(levels: DataFrame, hourly_rain: DataFrame) -> DataFrame:
     The rain must be rolled up first: joined raw, it would repeat every level four times.
     """
     levels = levels.where(has_key()).withColumnRenamed("observed_at", "report_hour")
-    return join_totals(levels, hourly_rain, _SHUFFLE_KEY, "left")
+    return join_totals(levels, hourly_rain, HOUR_AND_STATION, "left")
 
 
 def with_station_and_rule(

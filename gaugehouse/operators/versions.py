@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import HOUR, floor_time, wall_clock
 from gaugehouse.functions.scalars import is_true
+from gaugehouse.operators.joins import in_crowd
 from gaugehouse.sources.schemas import READING_KEY, TableSpec
 
 
@@ -49,6 +50,16 @@ def current_readings(readings: DataFrame, spec: TableSpec) -> DataFrame:
     return last_per_key(readings.where(has_key()), READING_KEY, arrival_order(spec))
 
 
+def without_crowds(readings: DataFrame, spec: TableSpec) -> DataFrame:
+    """Keep the readings that have a key, but of a crowded key only the current one.
+
+    What is left can be shuffled by key as it is, without overfilling a task.
+    """
+    readings = readings.where(has_key())
+    crowded = in_crowd(readings, READING_KEY)
+    return readings.where(~crowded).unionByName(current_readings(readings.where(crowded), spec))
+
+
 def split_by_arrival(readings: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
     """Split into the rows received before ``cutoff`` or at an unknown time, and the rest."""
     received = F.col("received_at")

@@ -12,14 +12,15 @@ from gaugehouse.functions.scalars import first_match
 from gaugehouse.operators import staging
 from gaugehouse.operators.frames import stack
 from gaugehouse.operators.numbering import number_rows
-from gaugehouse.operators.readings import touched_hours
+from gaugehouse.operators.readings import hour_sieve, touched_hours
 from gaugehouse.operators.report import STATION_HOUR
-from gaugehouse.operators.versions import current_readings, last_per_key
+from gaugehouse.operators.versions import last_per_key
 from gaugehouse.plans.landing.manifest import check_claims, file_digests
 from gaugehouse.plans.landing.staging import stage_files
 from gaugehouse.plans.reporting.stored import merge_changes, open_current, report_changes
-from gaugehouse.plans.warehouse.readings import upsert_readings
+from gaugehouse.plans.warehouse.readings import store_current, upsert_readings
 from gaugehouse.session import map_together, run_together
+from gaugehouse.sizing import sized_to_input
 from gaugehouse.sources.landing_zone import landing_tables
 from gaugehouse.sources.period_tables import DailyTable, days_of, reading_table
 from gaugehouse.sources.quarantine import quarantine_folder
@@ -68,6 +69,7 @@ def landing_ingest(
     )
 
 
+@sized_to_input
 def landing_to_report(
     spark: SparkSession,
     source: str,
@@ -121,7 +123,8 @@ def merge_landed(
     """Merge the accepted lines of one kind into their table, and return them with their action."""
     lines = lines.where(F.col("reading_kind") == spec.kind)
     days = days_of(lines, "observed_at")
-    stored = table.read(days).select(*READING_KEY, F.struct(*spec.columns).alias("stored"))
+    sift = hour_sieve(lines, "observed_at")
+    stored = sift(table.read(days)).select(*READING_KEY, F.struct(*spec.columns).alias("stored"))
     actions = {
         "inserted": F.col("stored").isNull(),
         "unchanged": F.col("stored_value").eqNullSafe(F.col("reading_value"))
@@ -137,7 +140,8 @@ def merge_landed(
     received = F.greatest(wall_clock(landed_at), F.col("stored.received_at") + timedelta(seconds=1))
     changed = compared.where("merge_action != 'unchanged'").withColumn("received_at", received)
     lowest_id = table.read().agg(F.min(spec.id_column)).first()[0] or 0
-    table.replace_keys(changed, _as_readings(changed, spec, min(lowest_id, 0) - 1), days)
+    readings = _as_readings(changed, spec, min(lowest_id, 0) - 1)
+    table.replace_keys(changed, readings, days, hour_sieve(changed, "observed_at"))
     return compared
 
 
@@ -151,7 +155,7 @@ def _stage_admitted(tables: Tables, target: str) -> DataFrame:
 def _open_table(tables: Tables, target: str, spec: ReadingSpec) -> DailyTable:
     table = reading_table(tables.spark, target, spec)
     if table.is_empty():
-        table.replace_periods(current_readings(tables[spec], spec), periods=[])
+        store_current(table, tables[spec], spec)
     return table
 
 

@@ -136,7 +136,7 @@ def report_changes(stored: DailyTable, tables: Tables, touched: DataFrame) -> Da
     if days:
         tables = tables.observed_between(*_span(days))
     values = F.struct(*[name for name in stored.columns if name not in STATION_HOUR])
-    new = current_report(in_station_hours(tables, touched))
+    new = current_report(tables, hours=touched)
     old = stored.read(days).join(touched, list(STATION_HOUR), "left_semi")
     kinds = {"inserted": F.col("old").isNull(), "deleted": F.col("new").isNull()}
     differences = (

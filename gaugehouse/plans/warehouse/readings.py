@@ -1,6 +1,7 @@
 """Adding deliveries to the stored readings, by appending new ones or by merging corrections."""
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from gaugehouse.operators.versions import (
     has_key,
     last_per_key,
     split_by_arrival,
+    without_crowds,
 )
 from gaugehouse.session import map_together
 from gaugehouse.sources.folders import beside_stage, publishing
@@ -134,8 +136,15 @@ def upsert_readings(batch: DataFrame, target: str, spec: ReadingSpec) -> None:
     stored = reading_table(batch.sparkSession, target, spec)
     set_aside(batch.where(~has_key()).withColumn("reason", F.lit("missing_key")), target, spec)
     days = [] if stored.is_empty() else days_of(batch, "observed_at")
-    versions = stack([stored.read(days), batch.where(has_key())])
-    stored.replace_periods(last_per_key(versions, READING_KEY, arrival_order(spec)), days)
+    store_current(stored, batch, spec, days)
+
+
+def store_current(
+    stored: DailyTable, batch: DataFrame, spec: ReadingSpec, days: Collection[date] = ()
+) -> None:
+    """Store the last received row of each key among a batch and the stored ``days``."""
+    versions = stack([stored.read(days), without_crowds(batch, spec)]).select(spec.columns)
+    stored.replace_reduced(versions, partial(last_per_key, order=arrival_order(spec)), days)
 
 
 def _open_at_cutoff(

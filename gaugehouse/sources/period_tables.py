@@ -1,7 +1,7 @@
 """Stored tables that are changed a day or an hour at a time rather than rewritten whole."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -15,11 +15,15 @@ from gaugehouse.sources.tables import (
     DAY_COLUMN,
     ROWS_PER_FILE,
     no_rows,
+    placed_writer,
     sorted_writer,
     table_path,
     with_time_layout,
 )
 
+# Given rows and the columns of their key, returns the rows to be stored.
+Reduction = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 class PeriodTable(ABC):
     """Plain Parquet with one folder for each period of ``time_column``.
@@ -96,10 +100,30 @@ class PeriodTable(ABC):
         """Add the rows, all within ``periods``, whose key is not stored. A repeat adds nothing."""
         self.append(rows.join(self.read(periods).select(self.key), self.key, "left_anti"))
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame, periods: Collection[date]) -> None:
-        """Take out the stored rows of ``keys`` and put in ``rows``, all within ``periods``."""
-        kept = self.read(periods).join(keys.select(self.key), self.key, "left_anti")
-        self.replace_periods(kept.unionByName(rows.select(self.columns)), periods)
+    def replace_keys(
+        self,
+        keys: DataFrame,
+        rows: DataFrame,
+        periods: Collection[date],
+        sift: Callable[..., DataFrame] | None = None,
+    ) -> None:
+        """Take out the stored rows of ``keys`` and put in ``rows``, all within ``periods``.
+
+        ``sift`` is a sieve that passes those stored rows. The rest are then rewritten unshuffled.
+        """
+        stored = self.read(periods)
+        near = sift(stored, self.time_column) if sift else stored
+        kept = near.join(keys.select(self.key), self.key, "left_anti")
+        merged = kept.unionByName(rows.select(self.columns))
+        rest = sift(stored, self.time_column, rest=True) if sift else None
+        self._publish(self._writer(merged, rest), emptied=periods)
+
+    def replace_reduced(self, rows: DataFrame, keep: Reduction, periods: Collection[date]) -> None:
+        """Like :meth:`replace_periods`, for the rows that ``keep`` leaves of each key.
+
+        The shuffle that sorts rows into their files also brings each key's rows together.
+        """
+        self._publish(self._reducing_writer(rows, keep), emptied=periods)
 
     def replace_periods(
         self, rows: DataFrame, periods: Collection[date], marker: str | None = None
@@ -138,9 +162,19 @@ class PeriodTable(ABC):
             if marker:
                 staged.mark(marker)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, in_place: DataFrame | None = None) -> DataFrameWriter:
         rows = self._laid_out(rows.select(self.columns))
-        return sorted_writer(rows, [self.period_column], self.key, self.rows_per_file)
+        layout = [self.period_column], self.key, self.rows_per_file
+        if in_place is None:
+            return sorted_writer(rows, *layout)
+        dealt = rows.repartitionByRange(self.period_column, *self.key)
+        return placed_writer(dealt.unionByName(self._laid_out(in_place)), *layout)
+
+    def _reducing_writer(self, rows: DataFrame, keep: Reduction) -> DataFrameWriter:
+        place = [self.period_column, *self.key]
+        placed = self._laid_out(rows).select(*rows.columns, self.period_column)
+        kept = keep(placed.repartitionByRange(*place), place).select(self.columns)
+        return placed_writer(self._laid_out(kept), place[:1], self.key, self.rows_per_file)
 
 
 class DailyTable(PeriodTable):

@@ -10,8 +10,10 @@ from gaugehouse import sizing
 from gaugehouse.jobs import JOBS
 from gaugehouse.models import forecasts
 from gaugehouse.operators.joins import BROADCAST_LIMIT, SINGLE_TASK_LIMIT, join_dimension
-from gaugehouse.operators.readings import good_rain_by_hour
+from gaugehouse.operators.readings import good_rain_by_hour, hour_sieve
 from gaugehouse.plans.warehouse import dumps
+from gaugehouse.plans.warehouse.readings import store_current
+from gaugehouse.sources.period_tables import reading_table
 from gaugehouse.sources.schemas import RAINFALL, STATION
 from gaugehouse.sources.sql_dump import read_dump
 from gaugehouse.sources.tables import Tables
@@ -23,6 +25,7 @@ SPLIT = "spark.sql.files.maxPartitionBytes"
 HEAVY_JOBS = [
     "sql_dump_install",
     "river_outlook",
+    "landing_to_report",
 ]
 
 
@@ -100,3 +103,28 @@ def test_a_fit_reads_its_examples_without_a_join(spark, monkeypatch, network):
     with pytest.raises(Seen) as seen:
         forecasts.river_outlook(spark, network(water_level_hourly=[level(at())]))
     assert "Join" not in str(seen.value)
+
+
+def test_current_readings_are_chosen_in_the_shuffle_that_files_them(spark, network, target, writes):
+    rows = [rain(at(), 2, received_at=at(3)), rain(at(), 1), rain(None, 3)]
+    table = reading_table(spark, target, RAINFALL)
+    store_current(table, Tables(spark, network(rainfall_15min=rows))[RAINFALL], RAINFALL)
+    assert [shuffles(plan) for plan in writes.values()] == [["range"]]
+    assert values(table.read(), "rainfall_mm") == [2]
+
+
+def test_a_sieve_passes_every_reading_of_the_wanted_hours(spark, network):
+    hours = [*range(130), -600_000]
+    rows = [rain(at(hour, minute), hour % 3) for hour in hours for minute in (0, 59)]
+    readings = Tables(spark, network(rainfall_15min=rows))[RAINFALL]
+    sift = hour_sieve(readings.where("rainfall_mm = 0 AND minute(observed_at) = 0"), "observed_at")
+    assert values(sift(readings), "rainfall_mm") == [0] * 90
+
+
+def test_replacing_through_a_sieve_keeps_the_neighbours_and_the_rest(spark, network, target):
+    old = [rain(at(), 1), rain(at(0, 15), 2), rain(at(5), 3), rain(at(30), 4)]
+    table = reading_table(spark, target, RAINFALL)
+    table.append(Tables(spark, network(rainfall_15min=old))[RAINFALL])
+    new = Tables(spark, network(rainfall_15min=[rain(at(), 5), rain(at(1), 6)]))[RAINFALL]
+    table.replace_keys(new, new, [at().date()], hour_sieve(new, "observed_at"))
+    assert values(table.read(), "rainfall_mm") == [2, 3, 4, 5, 6]
