@@ -12,7 +12,7 @@ from gaugehouse.functions.clock import DAY, wall_clock
 from gaugehouse.functions.scalars import first_match
 from gaugehouse.operators.constraints import IntegrityError, repeated_keys
 from gaugehouse.operators.frames import stack
-from gaugehouse.operators.readings import on_the_hour, touched_hours, within_hours
+from gaugehouse.operators.readings import on_the_hour, touched_hours
 from gaugehouse.operators.report import STATION_HOUR, current_report, situation_report
 from gaugehouse.operators.rules import governing_periods, join_rules
 from gaugehouse.operators.versions import split_by_arrival
@@ -121,11 +121,6 @@ def open_current(tables: Tables, target: str) -> DailyTable:
     return publish_current(tables, target) if stored.is_empty() else stored
 
 
-def in_station_hours(tables: Tables, hours: DataFrame) -> Tables:
-    """Keep the readings of the given station-hours."""
-    return tables.replacing({spec: within_hours(tables[spec], hours) for spec in READINGS})
-
-
 def report_changes(stored: DailyTable, tables: Tables, touched: DataFrame) -> DataFrame:
     """Recompute the ``touched`` station-hours, and return those that differ from the stored ones.
 

@@ -22,8 +22,9 @@ from gaugehouse.operators.report import STATION_HOUR, current_report
 from gaugehouse.operators.rules import governing_periods, join_rules
 from gaugehouse.operators.runs import timeline
 from gaugehouse.operators.versions import arrival_order, has_key, last_per_key
-from gaugehouse.plans.reporting.stored import CURRENT_SCHEMA, in_station_hours
+from gaugehouse.plans.reporting.stored import CURRENT_SCHEMA
 from gaugehouse.session import map_together, run_together
+from gaugehouse.sizing import sized_to_input
 from gaugehouse.sources.period_tables import hours_of, reading_table
 from gaugehouse.sources.schemas import (
     QUALITY_FLAG,
@@ -40,6 +41,7 @@ from gaugehouse.streaming.job import StreamJob, receipt
 from gaugehouse.streaming.snapshots import Snapshots
 
 
+@sized_to_input
 def stream_hourly_situation(
     spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
@@ -89,8 +91,8 @@ class LiveReport(StreamJob):
         )
         hours = hours_of(touched, "report_hour")
         logged = {spec: self.logs[spec].read_hours(hours) for spec in READINGS}
-        readings = in_station_hours(self.tables.replacing(logged), touched)
-        self.report.replace_keys(touched, current_report(readings, self.periods), hours)
+        revised = current_report(self.tables.replacing(logged), self.periods, touched)
+        self.report.replace_keys(touched, revised, hours)
 
     def result(self) -> DataFrame:
         return self.report.read().drop("discharge_cms")

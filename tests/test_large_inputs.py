@@ -10,13 +10,19 @@ from gaugehouse import sizing
 from gaugehouse.jobs import JOBS
 from gaugehouse.models import forecasts
 from gaugehouse.operators.joins import BROADCAST_LIMIT, SINGLE_TASK_LIMIT, join_dimension
-from gaugehouse.operators.readings import good_rain_by_hour, hour_sieve
+from gaugehouse.operators.readings import (
+    current_by_hour,
+    good_rain_by_hour,
+    hour_sieve,
+    touched_hours,
+)
 from gaugehouse.plans.warehouse import dumps
 from gaugehouse.plans.warehouse.readings import store_current
 from gaugehouse.sources.period_tables import reading_table
 from gaugehouse.sources.schemas import RAINFALL, STATION
 from gaugehouse.sources.sql_dump import read_dump
 from gaugehouse.sources.tables import Tables
+from gaugehouse.sources.workspace import materialize
 from tests.builders import at, level, rain
 from tests.compare import values
 from tests.test_query_plans import plan_of
@@ -26,6 +32,7 @@ HEAVY_JOBS = [
     "sql_dump_install",
     "river_outlook",
     "landing_to_report",
+    "stream_hourly_situation",
 ]
 
 
@@ -128,3 +135,12 @@ def test_replacing_through_a_sieve_keeps_the_neighbours_and_the_rest(spark, netw
     new = Tables(spark, network(rainfall_15min=[rain(at(), 5), rain(at(1), 6)]))[RAINFALL]
     table.replace_keys(new, new, [at().date()], hour_sieve(new, "observed_at"))
     assert values(table.read(), "rainfall_mm") == [2, 3, 4, 5, 6]
+
+
+def test_touched_hours_are_picked_and_corrected_in_one_shuffle_a_side(spark, network):
+    rows = [rain(at(), 1), rain(at(), 2, received_at=at(3)), rain(at(0, 15), 3), rain(at(1), 4)]
+    readings = Tables(spark, network(rainfall_15min=rows))[RAINFALL]
+    hours = materialize(touched_hours(readings.where("rainfall_mm = 1")), "hours")
+    current = current_by_hour(readings, RAINFALL, hours)
+    assert shuffles(plan_of(current)) == ["hash", "hash"]
+    assert values(current, "rainfall_mm") == [2, 3]
