@@ -11,7 +11,9 @@ from gaugehouse import defaults
 from gaugehouse.functions.scalars import first_match
 from gaugehouse.operators import constraints
 from gaugehouse.operators.frames import stack, stack_labelled
+from gaugehouse.operators.joins import never_broadcast
 from gaugehouse.operators.loading import stage_readings
+from gaugehouse.operators.readings import hour_sieve
 from gaugehouse.operators.versions import (
     arrival_order,
     first_per_key,
@@ -34,7 +36,7 @@ from gaugehouse.sources.schemas import (
     ReadingSpec,
 )
 from gaugehouse.sources.tables import ROWS_PER_FILE, Tables, publish
-from gaugehouse.sources.workspace import work_folder
+from gaugehouse.sources.workspace import materialize, work_folder
 
 
 def observation_load(
@@ -79,12 +81,19 @@ def append_readings(stored: DailyTable, tables: Tables, spec: ReadingSpec) -> Da
 
 
 def _possible_rivals(stored: DailyTable, delivered: DataFrame, spec: ReadingSpec) -> DataFrame:
-    """Read the delivery's days, and from the other days just the range of its ids."""
-    days = days_of(delivered, "observed_at")
-    lowest, highest = delivered.agg(F.min(spec.id_column), F.max(spec.id_column)).first()
-    elsewhere = stored.read(set(stored.periods()).difference(days))
-    in_range = F.col(spec.id_column).between(F.lit(lowest), F.lit(highest))
-    return stack([stored.read(days), elsewhere.where(in_range)])
+    """Find the stored readings that hold a delivered id, and the delivered keys that are taken.
+
+    Only the delivery's days and the range of its ids are read, and only ids and keys are shuffled
+    to search them. A row that stands for a taken key has no other values.
+    """
+    key, identity = list(READING_KEY), spec.id_column
+    nearby = hour_sieve(delivered, "observed_at")(stored.read(days_of(delivered, "observed_at")))
+    rivals = nearby.select(key).join(delivered, key, "left_semi")
+    bounds = map(F.lit, delivered.agg(F.min(identity), F.max(identity)).first())
+    in_range = stored.read(stored.periods()).where(F.col(identity).between(*bounds))
+    ids = materialize(in_range.select(identity).join(delivered, identity, "left_semi"), "ids")
+    holders = in_range.join(never_broadcast(ids), identity, "left_semi")
+    return materialize(stack([holders.limit(0) if ids.isEmpty() else holders, rivals]), "rivals")
 
 
 def rainfall_upsert(

@@ -8,6 +8,7 @@ from gaugehouse.operators.frames import stack, stack_labelled
 from gaugehouse.operators.versions import arrival_order, last_per_key
 from gaugehouse.plans.warehouse.readings import append_readings, observation_load
 from gaugehouse.session import map_together
+from gaugehouse.sizing import sized_to_input
 from gaugehouse.sources.period_tables import reading_table
 from gaugehouse.sources.quarantine import has_quarantine, quarantine_folder, read_quarantine
 from gaugehouse.sources.schemas import (
@@ -24,6 +25,7 @@ from gaugehouse.sources.tables import Tables, publish
 from gaugehouse.sources.workspace import materialize, work_folder
 
 
+@sized_to_input
 def quarantine_release(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Load the quarantined readings that the corrected stations and flags now admit.
 

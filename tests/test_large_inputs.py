@@ -17,7 +17,7 @@ from gaugehouse.operators.readings import (
     touched_hours,
 )
 from gaugehouse.plans.warehouse import dumps
-from gaugehouse.plans.warehouse.readings import store_current
+from gaugehouse.plans.warehouse.readings import append_readings, store_current
 from gaugehouse.sources.period_tables import reading_table
 from gaugehouse.sources.schemas import RAINFALL, STATION
 from gaugehouse.sources.sql_dump import read_dump
@@ -33,6 +33,7 @@ HEAVY_JOBS = [
     "river_outlook",
     "landing_to_report",
     "stream_hourly_situation",
+    "quarantine_release",
 ]
 
 
@@ -144,3 +145,16 @@ def test_touched_hours_are_picked_and_corrected_in_one_shuffle_a_side(spark, net
     current = current_by_hour(readings, RAINFALL, hours)
     assert shuffles(plan_of(current)) == ["hash", "hash"]
     assert values(current, "rainfall_mm") == [2, 3]
+
+
+def test_an_append_compares_only_the_stored_readings_in_its_way(spark, network, target, writes):
+    old = [rain(at(hour), 1) for hour in range(9)]
+    table = reading_table(spark, target, RAINFALL)
+    table.append(Tables(spark, network(rainfall_15min=old))[RAINFALL])
+    reused = rain(at(50), 3, rainfall_id=old[2]["rainfall_id"])
+    new = network(rainfall_15min=[old[0], rain(at(1), 2), reused, rain(at(10), 4)])
+    refused = append_readings(table, Tables(spark, new), RAINFALL)
+    assert values(refused, "rainfall_mm", "reason") == [(2, "duplicate_key"), (3, "duplicate_id")]
+    assert values(table.read(), "rainfall_mm") == [1] * 9 + [4]
+    (rivals,) = (path for path in writes if "/rivals-" in path)
+    assert set(values(spark.read.parquet(rivals), "observed_at")) == {at(0), at(1), at(2)}
