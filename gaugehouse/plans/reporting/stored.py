@@ -12,11 +12,12 @@ from gaugehouse.functions.clock import DAY, wall_clock
 from gaugehouse.functions.scalars import first_match
 from gaugehouse.operators.constraints import IntegrityError, repeated_keys
 from gaugehouse.operators.frames import stack
-from gaugehouse.operators.readings import on_the_hour, touched_hours
+from gaugehouse.operators.readings import hour_sieve, on_the_hour, touched_hours
 from gaugehouse.operators.report import STATION_HOUR, current_report, situation_report
 from gaugehouse.operators.rules import governing_periods, join_rules
 from gaugehouse.operators.versions import split_by_arrival
 from gaugehouse.plans.warehouse.rule_history import rule_history_merge
+from gaugehouse.sizing import sized_to_input
 from gaugehouse.sources.folders import publishing
 from gaugehouse.sources.period_tables import DailyTable, days_of
 from gaugehouse.sources.schemas import READING_KEY, READINGS, STATION_RULE, WATER_LEVEL
@@ -97,6 +98,7 @@ def report_incremental_refresh(
     return changes.select(*STATION_HOUR, "change_kind", *WATCHED, "old_situation")
 
 
+@sized_to_input
 def rule_change_report_refresh(
     spark: SparkSession, source: str, target: str | None = None
 ) -> DataFrame:
@@ -132,7 +134,8 @@ def report_changes(stored: DailyTable, tables: Tables, touched: DataFrame) -> Da
         tables = tables.observed_between(*_span(days))
     values = F.struct(*[name for name in stored.columns if name not in STATION_HOUR])
     new = current_report(tables, hours=touched)
-    old = stored.read(days).join(touched, list(STATION_HOUR), "left_semi")
+    nearby = hour_sieve(touched)(stored.read(days), "report_hour")
+    old = nearby.join(touched, list(STATION_HOUR), "left_semi")
     kinds = {"inserted": F.col("old").isNull(), "deleted": F.col("new").isNull()}
     differences = (
         old.select(*STATION_HOUR, values.alias("old"))
@@ -152,7 +155,7 @@ def report_changes(stored: DailyTable, tables: Tables, touched: DataFrame) -> Da
 def merge_changes(stored: DailyTable, changes: DataFrame) -> None:
     """Make the changes in the stored report, rewriting only the days that have any."""
     staying = changes.where("change_kind != 'deleted'")
-    stored.replace_keys(changes, staying, days_of(changes, "report_hour"))
+    stored.replace_keys(changes, staying, days_of(changes, "report_hour"), hour_sieve(changes))
 
 
 def _hours_with_other_thresholds(tables: Tables, rules: DataFrame) -> DataFrame:

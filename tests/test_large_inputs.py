@@ -34,6 +34,7 @@ HEAVY_JOBS = [
     "landing_to_report",
     "stream_hourly_situation",
     "quarantine_release",
+    "rule_change_report_refresh",
 ]
 
 
