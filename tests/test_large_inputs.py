@@ -35,6 +35,7 @@ HEAVY_JOBS = [
     "stream_hourly_situation",
     "quarantine_release",
     "rule_change_report_refresh",
+    "sql_dump_restore",
 ]
 
 
@@ -159,3 +160,13 @@ def test_an_append_compares_only_the_stored_readings_in_its_way(spark, network,
     assert values(table.read(), "rainfall_mm") == [1] * 9 + [4]
     (rivals,) = (path for path in writes if "/rivals-" in path)
     assert set(values(spark.read.parquet(rivals), "observed_at")) == {at(0), at(1), at(2)}
+
+
+def test_a_restore_keeps_its_own_dump_compressed(spark, monkeypatch, network, target):
+    def stop(*_):
+        raise Seen
+
+    monkeypatch.setattr(dumps, "read_dump", stop)
+    with pytest.raises(Seen):
+        dumps.sql_dump_restore(spark, network(), target)
+    assert {path.suffix for path in Path(target, "dump").glob("part-*")} == {".gz"}
