@@ -58,6 +58,7 @@ def level_forecast(
     )
 
 
+@sized_to_input
 def over_bank_risk(
     spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = defaults.CUTOFF
 ) -> DataFrame:
@@ -65,8 +66,7 @@ def over_bank_risk(
 
     Returns the probabilities issued from ``cutoff`` on, beside what happened.
     """
-    tables = Tables(spark, source)
-    banked = _with_bank(_hours_in_context(tables), tables)
+    banked = _hours_in_context(Tables(spark, source), with_bank=True)
     model = _train_risk(banked, cutoff, target or work_folder(spark, "models"))
     return learning.score(model, _held_out(_risk_examples(banked), cutoff)).select(
         "station_id", "issued_at", F.col("label").alias("flooded"), _flood_probability()

@@ -36,6 +36,7 @@ HEAVY_JOBS = [
     "quarantine_release",
     "rule_change_report_refresh",
     "sql_dump_restore",
+    "over_bank_risk",
 ]
 
 
