@@ -74,6 +74,7 @@ def publish_current(tables: Tables, target: str) -> DailyTable:
     return current_table(tables.spark, target)
 
 
+@sized_to_input
 def report_incremental_refresh(
     spark: SparkSession, source: str, target: str | None = None, cutoff: datetime = defaults.CUTOFF
 ) -> DataFrame:

@@ -37,6 +37,7 @@ HEAVY_JOBS = [
     "rule_change_report_refresh",
     "sql_dump_restore",
     "over_bank_risk",
+    "report_incremental_refresh",
 ]
 
 
