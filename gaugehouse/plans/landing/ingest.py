@@ -33,6 +33,7 @@ CHANGE_LOG_SCHEMA = (
 )
 
 
+@sized_to_input
 def landing_ingest(
     spark: SparkSession,
     source: str,

@@ -38,6 +38,7 @@ HEAVY_JOBS = [
     "sql_dump_restore",
     "over_bank_risk",
     "report_incremental_refresh",
+    "landing_ingest",
 ]
 
 
