@@ -1,5 +1,6 @@
 """What keeps the heavy jobs' tasks small and their shuffles few as the tables grow."""
 
+import gzip
 import re
 from pathlib import Path
 
@@ -39,6 +40,7 @@ HEAVY_JOBS = [
     "over_bank_risk",
     "report_incremental_refresh",
     "landing_ingest",
+    "sql_dump_export",
 ]
 
 
@@ -173,3 +175,10 @@ def test_a_restore_keeps_its_own_dump_compressed(spark, monkeypatch, network, ta
     with pytest.raises(Seen):
         dumps.sql_dump_restore(spark, network(), target)
     assert {path.suffix for path in Path(target, "dump").glob("part-*")} == {".gz"}
+
+
+def test_a_compressed_export_holds_the_same_script(spark, network, target):
+    rows = dumps.sql_dump_export(spark, network(), target, compression="gzip").collect()
+    files = sorted(Path(target, "dump").glob("part-*"))
+    script = b"".join(gzip.decompress(path.read_bytes()) for path in files)
+    assert script.decode() == "".join(f"{row.insert_text}\n" for row in rows) != ""
