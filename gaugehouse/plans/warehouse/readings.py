@@ -23,6 +23,7 @@ from gaugehouse.operators.versions import (
     without_crowds,
 )
 from gaugehouse.session import map_together
+from gaugehouse.sizing import sized_to_input
 from gaugehouse.sources.folders import beside_stage, publishing
 from gaugehouse.sources.period_tables import DailyTable, days_of, reading_table
 from gaugehouse.sources.quarantine import set_aside
@@ -39,6 +40,7 @@ from gaugehouse.sources.tables import ROWS_PER_FILE, Tables, publish
 from gaugehouse.sources.workspace import materialize, work_folder
 
 
+@sized_to_input
 def observation_load(
     spark: SparkSession, source: str, target: str | None = None, rows_per_file: int = ROWS_PER_FILE
 ) -> DataFrame:

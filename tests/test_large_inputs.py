@@ -41,6 +41,7 @@ HEAVY_JOBS = [
     "report_incremental_refresh",
     "landing_ingest",
     "sql_dump_export",
+    "observation_load",
 ]
 
 
@@ -182,3 +183,14 @@ def test_a_compressed_export_holds_the_same_script(spark, network, target):
     files = sorted(Path(target, "dump").glob("part-*"))
     script = b"".join(gzip.decompress(path.read_bytes()) for path in files)
     assert script.decode() == "".join(f"{row.insert_text}\n" for row in rows) != ""
+
+
+@pytest.mark.parametrize("task_limit", ["0", "1000000"])
+def test_a_delivery_is_shuffled_once(spark, configure, network, target, writes, task_limit):
+    configure(SINGLE_TASK_LIMIT, task_limit)
+    crowd = [rain(at(), value, received_at=at(minutes=value)) for value in range(1, 31)]
+    tables = Tables(spark, network(rainfall_15min=[*crowd, crowd[0], rain(at(1), 7)]))
+    table = reading_table(spark, target, RAINFALL)
+    assert values(append_readings(table, tables, RAINFALL), "reason") == ["duplicate_key"] * 29
+    assert values(table.read(), "rainfall_mm") == [1, 7]
+    assert [shuffles(plan) for path, plan in writes.items() if "/piles" in path] == [["range"]]
