@@ -42,6 +42,7 @@ HEAVY_JOBS = [
     "landing_ingest",
     "sql_dump_export",
     "observation_load",
+    "strict_warehouse_rebuild",
 ]
 
 
