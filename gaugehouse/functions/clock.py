@@ -37,6 +37,12 @@ def floor_time(time: Time, step: timedelta) -> Column:
     return F.window(wall_clock(time), f"{step.total_seconds():.0f} seconds").start
 
 
+def floor_or_null(time: Time, step: timedelta) -> Column:
+    """Like :func:`floor_time`, also once per projection, but it keeps the rows without a time."""
+    known = F.coalesce(wall_clock(time), wall_clock(EPOCH))
+    return F.when(wall_clock(time).isNotNull(), floor_time(known, step))
+
+
 def hour_of(time: Time) -> Column:
     """Return the start of the clock hour. This is slower than a window, but keeps null times."""
     midnight = wall_clock(time).cast("date").cast("timestamp_ntz")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugehouse.functions.clock import hour_of, is_within
+from gaugehouse.functions.clock import HOUR, floor_or_null, is_within
 from gaugehouse.sources.folders import publishing
 from gaugehouse.sources.schemas import READING_KEY, READINGS, TableSpec
 
@@ -85,7 +85,8 @@ def with_time_layout(readings: DataFrame) -> DataFrame:
     A filter on a computed hour cannot reach the files, whereas one on a stored hour can.
     """
     observed = F.col("observed_at")
-    return readings.withColumns({HOUR_COLUMN: hour_of(observed), DAY_COLUMN: observed.cast("date")})
+    hour = floor_or_null(observed, HOUR)
+    return readings.withColumns({HOUR_COLUMN: hour, DAY_COLUMN: observed.cast("date")})
 
 
 def sorted_writer(

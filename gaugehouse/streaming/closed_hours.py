@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugehouse import defaults
-from gaugehouse.functions.clock import HOUR, hour_of, is_within, start_of_hour, wall_clock
+from gaugehouse.functions.clock import HOUR, floor_or_null, is_within, start_of_hour, wall_clock
 from gaugehouse.functions.scalars import first_match, is_true
 from gaugehouse.operators.constraints import is_orphan, with_reason
 from gaugehouse.operators.frames import stack, stack_labelled
@@ -16,6 +16,7 @@ from gaugehouse.operators.rules import governing_periods
 from gaugehouse.operators.versions import has_key
 from gaugehouse.plans.reporting.stored import current_table
 from gaugehouse.session import map_together, run_together
+from gaugehouse.sizing import sized_to_input
 from gaugehouse.sources.period_tables import reading_table
 from gaugehouse.sources.quarantine import quarantine_folder
 from gaugehouse.sources.schemas import READINGS, STATION, STATION_RULE, WATER_LEVEL, ReadingSpec
@@ -27,6 +28,7 @@ from gaugehouse.streaming.snapshots import Snapshots
 logger = logging.getLogger(__name__)
 
 
+@sized_to_input
 def stream_closed_hours(
     spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
@@ -61,14 +63,15 @@ class ClosedHours(StreamJob):
 
     def prepare(self, rain: DataFrame, levels: DataFrame) -> DataFrame:
         def judged(readings: DataFrame, spec: ReadingSpec) -> DataFrame:
-            hour = hour_of("observed_at")
+            hour = F.col("hour")
             faults = {
                 "missing_key": ~has_key(),
                 "unknown_station": is_orphan(STATION),
                 "off_the_hour": F.lit(spec is WATER_LEVEL) & (F.col("observed_at") != hour),
                 "late": ~is_true(F.col("received_at") <= hour + (HOUR + self.grace)),
             }
-            return with_reason(readings, spec, self.tables, faults)
+            timed = readings.withColumn("hour", floor_or_null("observed_at", HOUR))
+            return with_reason(timed, spec, self.tables, faults).drop("hour")
 
         streams = zip(READINGS, (rain, levels))
         return stack_labelled({spec.kind: judged(rows, spec) for spec, rows in streams}, "kind")

@@ -22,7 +22,7 @@ from gaugehouse.plans.warehouse.readings import append_readings, store_current
 from gaugehouse.sources.period_tables import reading_table
 from gaugehouse.sources.schemas import RAINFALL, STATION
 from gaugehouse.sources.sql_dump import read_dump
-from gaugehouse.sources.tables import Tables
+from gaugehouse.sources.tables import Tables, with_time_layout
 from gaugehouse.sources.workspace import materialize
 from tests.builders import at, level, rain
 from tests.compare import values
@@ -44,6 +44,7 @@ HEAVY_JOBS = [
     "observation_load",
     "strict_warehouse_rebuild",
     "warehouse_rebuild",
+    "stream_closed_hours",
 ]
 
 
@@ -196,3 +197,11 @@ def test_a_delivery_is_shuffled_once(spark, configure, network, target, writes,
     assert values(append_readings(table, tables, RAINFALL), "reason") == ["duplicate_key"] * 29
     assert values(table.read(), "rainfall_mm") == [1, 7]
     assert [shuffles(plan) for path, plan in writes.items() if "/piles" in path] == [["range"]]
+
+
+def test_the_stored_hour_needs_no_calendar_and_keeps_null_times(spark, network):
+    rows = [rain(at(2, 30), 1), rain(None, 2), rain(at(-600_000, 59), 3)]
+    laid_out = with_time_layout(Tables(spark, network(rainfall_15min=rows))[RAINFALL])
+    assert "hour(" not in plan_of(laid_out)
+    expected = [(1, at(2)), (2, None), (3, at(-600_000))]
+    assert values(laid_out, "rainfall_mm", "observed_hour") == expected
