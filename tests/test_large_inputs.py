@@ -22,7 +22,7 @@ from gaugehouse.plans.warehouse.readings import append_readings, store_current
 from gaugehouse.sources.period_tables import reading_table
 from gaugehouse.sources.schemas import RAINFALL, STATION
 from gaugehouse.sources.sql_dump import read_dump
-from gaugehouse.sources.tables import Tables, with_time_layout
+from gaugehouse.sources.tables import Tables, with_time_layout, write_table
 from gaugehouse.sources.workspace import materialize
 from tests.builders import at, level, rain
 from tests.compare import values
@@ -45,6 +45,7 @@ HEAVY_JOBS = [
     "strict_warehouse_rebuild",
     "warehouse_rebuild",
     "stream_closed_hours",
+    "rebuild_comparison",
 ]
 
 
@@ -205,3 +206,11 @@ def test_the_stored_hour_needs_no_calendar_and_keeps_null_times(spark, network):
     assert "hour(" not in plan_of(laid_out)
     expected = [(1, at(2)), (2, None), (3, at(-600_000))]
     assert values(laid_out, "rainfall_mm", "observed_hour") == expected
+
+
+def test_copies_are_dropped_in_the_shuffle_that_files_readings(spark, network, target, writes):
+    rows = [rain(at(), 1), rain(at(), 2), rain(None, 3)] * 2
+    readings = Tables(spark, network(rainfall_15min=rows))[RAINFALL]
+    write_table(readings, target, RAINFALL, distinct=True)
+    assert [shuffles(plan) for plan in writes.values()] == [["range"]]
+    assert values(Tables(spark, target)[RAINFALL], "rainfall_mm") == [1, 2, 3]
