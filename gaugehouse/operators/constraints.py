@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import iso_text
 from gaugehouse.functions.scalars import first_match
-from gaugehouse.operators.joins import join_dimension
+from gaugehouse.operators.frames import stack
+from gaugehouse.operators.joins import in_crowd, join_dimension
 from gaugehouse.sources.schemas import TIME, TableSpec
 from gaugehouse.sources.tables import Tables
 
@@ -79,12 +80,15 @@ def bad_primary_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def shared_unique_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Find the unique key values that several rows hold. An ``id_count`` of 1 means copies."""
-    return (
-        rows.groupBy(*spec.unique_key)
-        .agg(F.count("*").alias("row_count"), F.count_distinct(spec.id_column).alias("id_count"))
-        .where("row_count > 1")
-    )
+    """Find the unique key values that several rows hold. An ``id_count`` of 1 means copies.
+
+    One shuffle by key serves both counts. Only a crowded key's rows are first counted by id.
+    """
+    crowded = in_crowd(rows, spec.unique_key)
+    counts = F.count("*").alias("row_count"), F.count_distinct(spec.id_column).alias("id_count")
+    parts = rows.where(~crowded).repartition(*spec.unique_key), rows.where(crowded)
+    counted = stack(part.groupBy(*spec.unique_key).agg(*counts) for part in parts)
+    return counted.where("row_count > 1")
 
 
 def orphan_values(rows: DataFrame, parent_rows: DataFrame, column: str) -> DataFrame:

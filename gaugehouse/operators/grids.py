@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugehouse.functions.clock import add_steps
 from gaugehouse.functions.scalars import first_match, quotient
 
-ROWS_PER_TASK = 5_000_000
+ROWS_PER_TASK = 1_000_000
 VERIFIED_CODE = "V"
 MISSING_CODE = "M"
 

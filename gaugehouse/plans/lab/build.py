@@ -9,10 +9,11 @@ from gaugehouse.plans.lab import formulas
 from gaugehouse.plans.lab.formulas import LabProfile
 from gaugehouse.plans.reporting.views import LAYERED_NAMESPACES, register_in_catalog
 from gaugehouse.session import map_together
+from gaugehouse.sizing import sized_to_input
 from gaugehouse.sources.folders import publishing
 from gaugehouse.sources.schemas import STATION, WAREHOUSE
 from gaugehouse.sources.tables import Tables, write_table
-from gaugehouse.sources.workspace import work_folder
+from gaugehouse.sources.workspace import materialize, work_folder
 
 
 def build_lab(
@@ -45,10 +46,12 @@ def build_lab(
     )
 
 
+@sized_to_input
 def lab_profile_build(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Build a lab with the source's lookups and as many stations, and sum up its report."""
     stations = _sized_like(Tables(spark, source)).stations
-    return build_lab(spark, target or work_folder(spark, "lab"), stations, lookups=source)
+    summary = build_lab(spark, target or work_folder(spark, "lab"), stations, lookups=source)
+    return materialize(summary, "summary")
 
 
 def lab_station_fill(spark: SparkSession, source: str) -> DataFrame:

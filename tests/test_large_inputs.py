@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from gaugehouse import sizing
 from gaugehouse.jobs import JOBS
 from gaugehouse.models import forecasts
+from gaugehouse.operators.constraints import shared_unique_keys
 from gaugehouse.operators.joins import BROADCAST_LIMIT, SINGLE_TASK_LIMIT, join_dimension
 from gaugehouse.operators.readings import (
     current_by_hour,
@@ -46,6 +47,7 @@ HEAVY_JOBS = [
     "warehouse_rebuild",
     "stream_closed_hours",
     "rebuild_comparison",
+    "lab_profile_build",
 ]
 
 
@@ -214,3 +216,12 @@ def test_copies_are_dropped_in_the_shuffle_that_files_readings(spark, network, t
     write_table(readings, target, RAINFALL, distinct=True)
     assert [shuffles(plan) for plan in writes.values()] == [["range"]]
     assert values(Tables(spark, target)[RAINFALL], "rainfall_mm") == [1, 2, 3]
+
+
+def test_shared_keys_take_one_shuffle_unless_they_are_crowded(spark, configure, network):
+    rows = [*[rain(at(), 1) for _ in range(15)], rain(None, 1)] * 2 + [rain(at(1), 1)]
+    readings = Tables(spark, network(rainfall_15min=rows))[RAINFALL]
+    assert shuffles(plan_of(shared_unique_keys(readings, RAINFALL))) == ["hash"]
+    configure(SINGLE_TASK_LIMIT, "0")
+    shared = shared_unique_keys(readings, RAINFALL)
+    assert values(shared, "row_count", "id_count") == [(2, 1), (30, 15)]
