@@ -6,8 +6,10 @@ from gaugehouse.operators import constraints
 from gaugehouse.operators.frames import stack, stack_labelled
 from gaugehouse.operators.report import situation_report
 from gaugehouse.session import map_together
+from gaugehouse.sizing import sized_to_input
 from gaugehouse.sources.schemas import WAREHOUSE
 from gaugehouse.sources.tables import Tables
+from gaugehouse.sources.workspace import materialize
 
 
 def primary_key_violations(spark: SparkSession, source: str) -> DataFrame:
@@ -18,13 +20,15 @@ def primary_key_violations(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+@sized_to_input
 def unique_violations(spark: SparkSession, source: str) -> DataFrame:
     """Find station codes used twice, and stations with several readings for one time."""
     tables = Tables(spark, source)
     keyed = [spec for spec in WAREHOUSE if spec.unique_key]
     found = {spec.name: constraints.shared_unique_keys(tables[spec], spec) for spec in keyed}
     key_columns = dict.fromkeys(name for spec in keyed for name in spec.unique_key)
-    return stack_labelled(found).select("table_name", *key_columns, "row_count", "id_count")
+    shared = stack_labelled(found).select("table_name", *key_columns, "row_count", "id_count")
+    return materialize(shared, "shared-keys")
 
 
 def orphan_references(spark: SparkSession, source: str) -> DataFrame:
