@@ -12,12 +12,12 @@ from gaugehouse.sources.tables import Tables
 from gaugehouse.sources.workspace import materialize
 
 
+@sized_to_input
 def primary_key_violations(spark: SparkSession, source: str) -> DataFrame:
     """Find the primary key values that more than one row holds, in all eight tables."""
     tables = Tables(spark, source)
-    return stack_labelled(
-        {spec.name: constraints.bad_primary_keys(tables[spec], spec) for spec in WAREHOUSE}
-    )
+    found = {spec.name: constraints.bad_primary_keys(tables[spec], spec) for spec in WAREHOUSE}
+    return materialize(stack_labelled(found), "bad-keys")
 
 
 @sized_to_input

@@ -49,6 +49,7 @@ HEAVY_JOBS = [
     "rebuild_comparison",
     "lab_profile_build",
     "unique_violations",
+    "primary_key_violations",
 ]
 
 
