@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date, datetime, time
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,6 +100,18 @@ class PeriodTable(ABC):
         """Add the rows, all within ``periods``, whose key is not stored. A repeat adds nothing."""
         self.append(rows.join(self.read(periods).select(self.key), self.key, "left_anti"))
 
+    def append_distinct(self, rows: DataFrame, periods: Collection[date]) -> None:
+        """Like :meth:`append_missing`, but copies among the rows are added once, in one shuffle."""
+        held = self.read(periods).select(sorted({*self.key, self.time_column}))
+        new = rows.select(*self.columns, F.lit(True).alias("_is_new"))
+        both = new.unionByName(held.withColumn("_is_new", F.lit(False)), allowMissingColumns=True)
+
+        def missing(placed: DataFrame, key: Sequence[str]) -> DataFrame:
+            is_free = F.min("_is_new").over(Window.partitionBy(*key))
+            return placed.distinct().withColumn("_is_free", is_free).where("_is_free")
+
+        self._publish(self._reducing_writer(both, missing), append=True)
+
     def replace_keys(
         self,
         keys: DataFrame,

@@ -15,6 +15,7 @@ from gaugehouse.operators.readings import touched_hours, usable_only, with_quali
 from gaugehouse.operators.report import STATION_HOUR, hourly_rollup
 from gaugehouse.operators.versions import has_key, is_in_time, last_per_key
 from gaugehouse.session import run_together
+from gaugehouse.sizing import sized_to_input
 from gaugehouse.sources.period_tables import days_of, hours_of
 from gaugehouse.sources.quarantine import quarantine_folder
 from gaugehouse.sources.schemas import QUALITY_FLAG, RAINFALL, READING_KEY, STATION
@@ -23,6 +24,7 @@ from gaugehouse.sources.workspace import materialize
 from gaugehouse.streaming.job import StreamJob, receipt
 
 
+@sized_to_input
 def stream_rainfall_ingest(
     spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
@@ -65,13 +67,13 @@ class RainfallIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sound = batch.where("reason IS NULL").select(RAINFALL.columns)
-        accepted = with_quality(sound.distinct(), self.tables[QUALITY_FLAG]).withColumn(
+        accepted = with_quality(sound, self.tables[QUALITY_FLAG]).withColumn(
             "usable_mm", usable_value(F.col("rainfall_mm"), F.col("usable_for_report"))
         )
         rejected = batch.where("reason IS NOT NULL")
         run_together(
             self.spark,
-            lambda: self.facts.append_missing(accepted, days_of(sound, "observed_at")),
+            lambda: self.facts.append_distinct(accepted, days_of(sound, "observed_at")),
             lambda: publish_batch(
                 rejected, quarantine_folder(self.target), RAINFALL.name, batch_id
             ),

@@ -50,6 +50,7 @@ HEAVY_JOBS = [
     "lab_profile_build",
     "unique_violations",
     "primary_key_violations",
+    "stream_rainfall_ingest",
 ]
 
 
@@ -227,3 +228,12 @@ def test_shared_keys_take_one_shuffle_unless_they_are_crowded(spark, configure,
     configure(SINGLE_TASK_LIMIT, "0")
     shared = shared_unique_keys(readings, RAINFALL)
     assert values(shared, "row_count", "id_count") == [(2, 1), (30, 15)]
+
+
+def test_new_rows_are_appended_once_in_one_shuffle(spark, network, target, writes):
+    readings = Tables(spark, network(rainfall_15min=[rain(at(), 1), rain(at(1), 2)] * 2))[RAINFALL]
+    table = reading_table(spark, target, RAINFALL)
+    for batch in (readings.where("rainfall_mm = 1"), readings):
+        table.append_distinct(batch, [at().date()])
+    assert [shuffles(plan) for plan in writes.values()] == [["range"], ["range"]]
+    assert values(table.read(), "rainfall_mm") == [1, 2]
