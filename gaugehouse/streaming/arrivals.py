@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from gaugehouse.functions.clock import floor_time, seconds_between
 from gaugehouse.operators.frames import stack, stack_labelled
-from gaugehouse.operators.joins import join_totals
+from gaugehouse.operators.joins import in_crowd, join_totals
+from gaugehouse.operators.readings import hour_sieve
 from gaugehouse.operators.runs import number_spells, timeline
+from gaugehouse.sizing import sized_to_input
 from gaugehouse.sources.period_tables import days_of
 from gaugehouse.sources.schemas import RAINFALL, READING_KEY, READINGS
 from gaugehouse.sources.tables import Tables
@@ -18,6 +20,7 @@ from gaugehouse.streaming.job import OutOfOrderError, StreamJob, receipt
 ARRIVAL = ["station_id", "received_at"]
 
 
+@sized_to_input
 def stream_late_readings(
     spark: SparkSession, source: str, target: str | None = None, inbox: str | None = None
 ) -> DataFrame:
@@ -65,8 +68,9 @@ class LateReadings(StreamJob):
         arrivals = materialize(_with_newest_seen(stack([batch, self.marks.read()])), "arrivals")
         horizon = F.col("newest_seen") - self.tolerance
         lagging = arrivals.where(F.col("oldest") < horizon)
+        suspects = hour_sieve(lagging, "received_at")(batch, "received_at")
         late = (
-            join_totals(batch, lagging, ARRIVAL)
+            join_totals(suspects, lagging, ARRIVAL)
             .where(F.col("observed_at") < horizon)
             .distinct()
             .withColumn("behind_seconds", seconds_between("observed_at", "newest_seen"))
@@ -149,9 +153,18 @@ def _with_newest_seen(readings: DataFrame) -> DataFrame:
     carried = F.max("newest").over(timeline("day").rowsBetween(*earlier)).alias("carried")
     days = readings.groupBy("station_id", "day").agg(newest).select("station_id", "day", carried)
     in_day = Window.partitionBy("station_id", "day").orderBy("received_at").rowsBetween(*earlier)
+
+    def by_arrival(spans: DataFrame) -> DataFrame:
+        extremes = F.max("newest").alias("newest"), F.min("oldest").alias("oldest")
+        return spans.groupBy(*ARRIVAL, "day").agg(*extremes)
+
+    # One shuffle serves the totals, the join and the window. A crowded day is summed up before it.
+    spans = readings.withColumns({"newest": F.col("observed_at"), "oldest": F.col("observed_at")})
+    crowded = in_crowd(spans, ["station_id", "day"])
     return (
-        readings.groupBy(*ARRIVAL, "day")
-        .agg(newest, F.min("observed_at").alias("oldest"))
+        stack([spans.where(~crowded), by_arrival(spans.where(crowded))])
+        .repartition("station_id", "day")
+        .transform(by_arrival)
         .join(days, ["station_id", "day"])
         .withColumn("newest_seen", F.greatest(F.max("newest").over(in_day), "carried"))
         .drop("day", "carried")

@@ -25,6 +25,7 @@ from gaugehouse.sources.schemas import RAINFALL, STATION
 from gaugehouse.sources.sql_dump import read_dump
 from gaugehouse.sources.tables import Tables, with_time_layout, write_table
 from gaugehouse.sources.workspace import materialize
+from gaugehouse.streaming.arrivals import LateReadings
 from tests.builders import at, level, rain
 from tests.compare import values
 from tests.test_query_plans import plan_of
@@ -51,6 +52,7 @@ HEAVY_JOBS = [
     "unique_violations",
     "primary_key_violations",
     "stream_rainfall_ingest",
+    "stream_late_readings",
 ]
 
 
@@ -237,3 +239,12 @@ def test_new_rows_are_appended_once_in_one_shuffle(spark, network, target, write
         table.append_distinct(batch, [at().date()])
     assert [shuffles(plan) for plan in writes.values()] == [["range"], ["range"]]
     assert values(table.read(), "rainfall_mm") == [1, 2]
+
+
+def test_arrivals_are_shuffled_once_beside_their_daily_marks(spark, network, target, writes):
+    rows = [rain(at(2), 1), rain(at(), 1, received_at=at(30))]
+    job = LateReadings(Tables(spark, network(rainfall_15min=rows)), target)
+    job.apply(job.prepare(job.tables[RAINFALL]), 0)
+    (plan,) = (plan for path, plan in writes.items() if "/arrivals-" in path)
+    assert not re.search(r"hashpartitioning\([^)]*received_at", plan)
+    assert values(job.result(), "behind_seconds") == [7200]
